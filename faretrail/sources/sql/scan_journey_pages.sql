@@ -1,0 +1 @@
+SELECT * EXCLUDE (journeys), len(journeys)::INTEGER AS journey_count FROM {{pages_of_lines}}
