@@ -10,6 +10,10 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> set[str]:
+    return set(_FILES)
+
+
 def statement(name: str) -> str:
     """The SQL of that name, with the statements it uses filled in."""
     text = _FILES[name].read_text(encoding="utf-8")

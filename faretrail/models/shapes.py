@@ -40,7 +40,8 @@ def similar_curves(shapes: DataFrame, count: int = 5) -> DataFrame:
 def cluster_shapes(shapes: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Add each shape's `cluster_id` by k-means. Few distinct shapes give fewer clusters."""
     shapes = checkpointed(shapes)
-    if shapes.isEmpty():
+    # MLlib cannot fit fewer than two distinct points.
+    if shapes.selectExpr("min(shape) <=> max(shape)").first()[0]:
         return shapes.withColumn("cluster_id", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("shape")))
     model = KMeans(k=clusters, seed=seed, tol=1e-3, maxIter=100, predictionCol="cluster_id").fit(vectors)

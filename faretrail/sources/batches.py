@@ -19,6 +19,13 @@ class _BatchTable:
         self.table = table
         self._batches = Versions(spark, f"{folder}/{table.name}/batches")
 
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        if self._batches.between(batch_id, batch_id):
+            # The rows must still be computed, or the stateful operators that yield them lose the batch.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._batches.write(rows, batch_id)
+
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, self.table)
@@ -29,7 +36,7 @@ class AppendTable(_BatchTable):
     """Every batch adds its rows, exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._batches.write(rows.select(*self.table.columns), batch_id)
+        self._write(rows.select(*self.table.columns), batch_id)
 
     def read(self) -> DataFrame:
         return self._read(list(self._batches.between(0).values()))
@@ -39,7 +46,7 @@ class SnapshotTable(_BatchTable):
     """Every batch replaces all rows, which suits tables that stay small beside the stream."""
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._batches.write(rows.select(*self.table.columns), batch_id)
+        self._write(rows.select(*self.table.columns), batch_id)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table now, or as it was after batch `up_to`."""
@@ -60,7 +67,7 @@ class UpsertTable(_BatchTable):
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has one row per key."""
-        self._batches.write(self._stamped(rows, batch_id), batch_id)
+        self._write(self._stamped(rows, batch_id), batch_id)
         if batch_id >= self.compact_every and len(self._parts(batch_id)) > self.compact_every:
             self._snapshots.write(self._stamped(self.read(batch_id), batch_id), batch_id)
 

@@ -38,9 +38,7 @@ class Versions:
         }
 
     def write(self, rows: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
-        """Write a version unless it is complete already, and return its path."""
-        if written := self.between(number, number):
-            return written[number]
+        """Write a version and return its path."""
         path = f"{self.folder}/v{number:08d}-{uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(path)
