@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.graphs import connected_components
 from faretrail.algorithms.keys import first_per_key, join_on_group
 from faretrail.algorithms.quantiles import exact_quantiles
-from faretrail.functions.documents import JOURNEY_FIELDS, OPEN_OBJECT, parse_object, rides
+from faretrail.functions.columns import evaluated_once
+from faretrail.functions.documents import JOURNEY_FIELDS, OPEN_OBJECT, parse_object, rides, structure_of
 from faretrail.functions.times import readable_time, seconds_between
 from faretrail.operators.history import fare_history
 from faretrail.sources.scratch import checkpointed
@@ -17,9 +18,9 @@ def transfer_premium(offers: DataFrame, journeys: DataFrame) -> DataFrame:
     fields = "legs array<struct<walking boolean, line struct<product string>>>"
     ridden = rides(parse_object("payload", fields)["legs"])
     products = "transform(rides, ride -> coalesce(ride.line.product, 'unknown'))"
-    # The generator keeps the parse ahead of the join, so that no document is shuffled.
+    # Documents are read ahead of the join, so that none is shuffled.
     described = (
-        offers.select("journey_id", "scrape_ts", "price", "currency", F.explode(F.array(ridden)).alias("rides"))
+        offers.select("journey_id", "scrape_ts", "price", "currency", evaluated_once(ridden).alias("rides"))
         .where("array_size(rides) > 0")
         .selectExpr(
             "* EXCEPT (rides)",
@@ -50,7 +51,7 @@ def train_changes(offers: DataFrame) -> DataFrame:
     """
     wait = seconds_between(readable_time("inbound.plannedArrival"), readable_time("onward.plannedDeparture"))
     return (
-        latest.select("route_id", F.explode(F.array(ridden)).alias("rides"))
+        latest.select("route_id", evaluated_once(ridden).alias("rides"))
         .selectExpr("route_id", f"inline({consecutive})")
         .select("route_id", F.col("inbound.destination.id").alias("station_id"), wait.alias("wait"))
         .dropna()
@@ -105,15 +106,17 @@ def payload_field_census(offers: DataFrame) -> DataFrame:
         fields(F.map_entries(document["price"].try_cast(OPEN_OBJECT)), "price."),
         fields(F.flatten(F.transform(legs, lambda leg: F.map_entries(leg))), "legs."),
     )
-    # Most documents share their layout with many others, so layouts are counted before they fan out.
+    # Most documents share their structure with many others, and one of them can speak for all.
     layouts = (
-        offers.select("scrape_ts", F.explode(F.array(parse_object("payload"))).alias("document"))
-        .groupBy(layout.alias("layout"))
+        offers.groupBy(structure_of("payload").alias("structure"))
         .agg(
+            F.first("payload").alias("example"),
             F.count("*").alias("offers"),
             F.min("scrape_ts").alias("first_seen"),
             F.max("scrape_ts").alias("last_seen"),
         )
+        .withColumn("document", evaluated_once(parse_object("example")))
+        .withColumn("layout", layout)
     )
     return (
         layouts.withColumn("field_path", F.explode(F.array_distinct("layout.path")))
@@ -131,7 +134,7 @@ def payload_field_census(offers: DataFrame) -> DataFrame:
 def journey_lineage(offers: DataFrame, journeys: DataFrame) -> DataFrame:
     """Group the journeys of a route that share booking tokens, as those of a retimed train do."""
     token = parse_object("payload", "refreshToken string")["refreshToken"]
-    seen = offers.select("journey_id", F.explode(F.array(token)).alias("token"))
+    seen = offers.select("journey_id", evaluated_once(token).alias("token"))
     tokens = seen.unionByName(journeys.select("journey_id", "token")).where("token <> ''").distinct()
     tokens = checkpointed(tokens.join(journeys.select("journey_id", "route_id"), "journey_id"))
 

@@ -171,6 +171,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def list_queries() -> None:
+    for name, function in catalog.queries().items():
+        print(f"{name:30}{function.__doc__}")
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="faretrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -220,14 +225,18 @@ def build_parser() -> ArgumentParser:
     command(stream_summary, "offers", "journeys", "output")
 
     querying = command(query, "tables")
-    querying.add_argument("name", choices=catalog.queries(), metavar="NAME", help="one of: %(choices)s")
+    querying.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see the command `queries`")
     querying.add_argument("--output", help=PATH_HELP["output"])
+    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
     args = build_parser().parse_args(argv)
+    if args.run is None:
+        list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faretrail").setLevel(logging.INFO)
     try:

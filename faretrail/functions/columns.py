@@ -21,6 +21,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly column that is computed where it stands, and only there.
+
+    Spark copies an ordinary column's expression into every later filter on it. It cannot push a
+    filter through a generator, so the value is exploded from an array of one.
+    """
+    return F.explode(F.array(value))
+
+
 def length_of(items: ColumnOrName) -> Column:
     """The number of elements of an array; 0 for null."""
     return F.coalesce(F.array_size(items), F.lit(0))

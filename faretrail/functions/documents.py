@@ -45,6 +45,22 @@ def parse_object(text: ColumnOrName, fields: str | None = None) -> Column:
     return let(F.from_json(sealed, f"array<{element}>", _STRICT_JSON), head_if_whole)
 
 
+def structure_of(text: ColumnOrName) -> Column:
+    """A key that two documents share only if they have the same fields, and the same ones filled.
+
+    It is the schema of the text or, where that would not tell enough, the text itself.
+    """
+    text = as_column(text)
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"document":'), text, F.lit(f',"{_SEAL}":'), seal.cast("string"), F.lit("}"))
+
+    def schema_if_whole(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, f"$.{_SEAL}", "bigint") == seal, F.schema_of_variant(parsed))
+
+    schema = let(F.try_parse_json(sealed), schema_if_whole)
+    return F.coalesce(let(schema, lambda known: F.when(~known.contains("ARRAY<VARIANT>"), known)), text)
+
+
 def json_string(value: Column) -> Column:
     """A variant's text if it is a JSON string; a cast alone would spell out numbers and objects too."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import join_on_group
 from faretrail.functions.times import local_date
 from faretrail.models.features import MISQUOTE
 from faretrail.operators.history import by_journey, fare_history, within_horizon

@@ -53,12 +53,14 @@ def _captioned(figures: DataFrame, labels: DataFrame) -> DataFrame:
 
 def price_summary(history: DataFrame) -> DataFrame:
     """Per route, the numbers of offers and journeys and the ranges of price and lead time."""
-    return history.groupBy("route_id").agg(*_counts(), *_ranges())
+    figures = history.groupBy("route_id").agg(*_counts(), *_ranges())
+    return figures.withColumn("price_range", F.format_string("%.2f - %.2f", "min_price", "max_price"))
 
 
 def offer_coverage(history: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per route, an overlay's legend: caption, counts and the UTC dates of the first and last offer."""
-    return _captioned(history.groupBy("route_id").agg(*_counts(), *_dates()), labels)
+    """Per route, an overlay's legend: captions, counts and the UTC dates of the first and last offer."""
+    legend = _captioned(history.groupBy("route_id").agg(*_counts(), *_dates()), labels)
+    return legend.selectExpr("*", "concat('between ', first_date, ' and ', last_date) AS period_caption")
 
 
 def report_figures(history: DataFrame, labels: DataFrame) -> DataFrame:

@@ -60,21 +60,20 @@ def latest_fares(offers: DataFrame) -> DataFrame:
     )
 
 
-def price_development(
-    offers: DataFrame,
-    journeys: DataFrame,
-    routes: DataFrame,
-    stations: DataFrame,
-    period: Period,
-    route_ids: Sequence[int] | None = None,
+def labelled_journeys(
+    journeys: DataFrame, routes: DataFrame, stations: DataFrame, route_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """Every priced offer of a period with its lead time and the names of its route's stations.
+    """The journeys of some or all routes with their station names, where both stations are stored."""
+    labels = route_labels(select_routes(routes, route_ids), stations)
+    return select_routes(journeys, route_ids).drop("token").join(labels, "route_id")
+
 
-    Names are attached to journeys, so the offers are joined only once, and by journey rather than
+def price_development(offers: DataFrame, labelled: DataFrame, period: Period) -> DataFrame:
+    """Every priced offer of a period for the labelled journeys, with its lead time.
+
+    As the names come with the journeys, the offers are joined only once, and by journey rather than
     by route, where one key can be hot.
     """
-    labels = route_labels(select_routes(routes, route_ids), stations)
-    labelled = select_routes(journeys, route_ids).join(labels, "route_id")
     return priced_history(offers, labelled, period).select(
         "journey_id",
         "scrape_ts",

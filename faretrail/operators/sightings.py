@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import first_per_key
 from faretrail.algorithms.numbering import assign_ids
+from faretrail.functions.columns import evaluated_once
 from faretrail.functions.documents import JOURNEY_FIELDS, lacks_station, parse_object, payload_json, rides
 from faretrail.functions.times import whole_seconds
 from faretrail.sources.schemas import JOURNEY_KEY, OFFER_KEY, PAGE_KEY, RESULT_KEY
@@ -64,7 +65,7 @@ def with_payloads(offers: DataFrame, pages: DataFrame) -> DataFrame:
 def slim_documents(documents: DataFrame) -> DataFrame:
     """The stored form of every document that has one, with the rides that it keeps."""
     legs = parse_object("document", JOURNEY_FIELDS)["legs"]
-    parsed = documents.withColumn("legs", F.explode(F.array(legs))).withColumn("rides", rides("legs"))
+    parsed = documents.withColumn("legs", evaluated_once(legs)).withColumn("rides", rides("legs"))
     stops = "ride -> concat(coalesce(ride.origin.id, '?'), ',', coalesce(ride.destination.id, '?'))"
     return parsed.where((F.array_size("legs") > 0) & ~F.exists("rides", lacks_station)).select(
         *documents.columns,

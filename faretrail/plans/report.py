@@ -9,7 +9,7 @@ from faretrail.operators import curves, history
 from faretrail.operators.routes import route_labels, select_routes
 from faretrail.settings import Period
 from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, OFFERS, ROUTES, STATIONS
-from faretrail.sources.scratch import checkpointed
+from faretrail.sources.scratch import checkpointed, staged
 from faretrail.sources.store import Store
 from faretrail.sources.versions import publish, read_published
 
@@ -30,10 +30,11 @@ def period_history(store: Store, period: Period) -> DataFrame:
 def price_development(store: Store, period: Period, route_ids: Sequence[int] | None = None) -> DataFrame:
     """The period's priced offers with lead time and station names, for some routes or for all."""
     store.require(*HISTORY_TABLES)
-    offers = store.read_days(OFFERS, period.utc_days)
-    return history.price_development(
-        offers, store.read(JOURNEYS), store.read(ROUTES), store.read(STATIONS), period, route_ids
-    )
+    journeys = history.labelled_journeys(*map(store.read, (JOURNEYS, ROUTES, STATIONS)), route_ids)
+    if route_ids is not None:
+        # Once Spark knows how few the chosen journeys are, it need not shuffle all offers to meet them.
+        journeys = staged(journeys, "journeys")
+    return history.price_development(store.read_days(OFFERS, period.utc_days), journeys, period)
 
 
 def write_price_series(store: Store, output: str, period: Period) -> DataFrame:

@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, target = _resolve(spark, path)
+    return filesystem.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, target = _resolve(spark, path)
     filesystem.mkdirs(target)

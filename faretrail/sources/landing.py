@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import first_per_key
 from faretrail.algorithms.numbering import number_rows
-from faretrail.functions.columns import let
+from faretrail.functions.columns import evaluated_once, let
 from faretrail.functions.documents import json_integer, json_string, parse_object
 from faretrail.functions.times import readable_date, readable_time
 from faretrail.sources.schemas import JOURNEY_PAGES, LOCATION_LOOKUPS, PAGE_KEY, PAGE_LINES, Table
@@ -41,12 +41,26 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*PAGE_LINES.columns)
 
 
+def _document_texts(journeys: Column) -> Column:
+    """The JSON text of each element of a line's `journeys`, given them as a variant.
+
+    Parsing the line once more is several times quicker than writing its variants out again. Only
+    what is not an object is written out, since a string would otherwise lose its quotes.
+    """
+
+    def texts(elements: Column) -> Column:
+        def spelt(text: Column, place: Column) -> Column:
+            element = F.get(elements, place)
+            is_object = element.try_cast("struct<any_field int>").isNotNull()
+            return F.when(is_object | text.isNull() | element.isNull(), text).otherwise(F.to_json(element))
+
+        return F.transform(F.from_json("line_text", "journeys array<string>")["journeys"], spelt)
+
+    return let(journeys.try_cast("array<variant>"), texts)
+
+
 def _typed_page(line: Column) -> Column:
     page_no = json_integer(line["page_no"]).try_cast("int")
-    documents = F.transform(
-        line["journeys"].try_cast("array<variant>"),
-        lambda document: F.when(~F.is_variant_null(document), F.to_json(document)),
-    )
     page = F.struct(
         readable_time(json_string(line["scrape_ts"])).alias("scrape_ts"),
         json_integer(line["route_id"]).alias("route_id"),
@@ -55,7 +69,7 @@ def _typed_page(line: Column) -> Column:
         json_string(line["laterThan"]).alias("later_than"),
         json_string(line["laterRef"]).alias("later_ref"),
         json_string(line["error"]).alias("error_text"),
-        documents.alias("journeys"),
+        _document_texts(line["journeys"]).alias("journeys"),
     )
     return F.when(line.isNotNull(), page)
 
@@ -74,8 +88,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
         .when(F.expr(keyless), "invalid")
         .otherwise("ok")
     )
-    # Filters cannot sink below a generator, so none of them gets its own copy of the parse.
-    parsed = lines.withColumn("page", F.explode(F.array(page))).withColumn("status", status)
+    parsed = lines.withColumn("page", evaluated_once(page)).withColumn("status", status)
     usable = parsed.withColumn("page", F.expr("IF(status = 'ok', page, NULL)"))
     return usable.select(*lines.columns, "status", "page.*")
 

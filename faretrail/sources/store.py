@@ -1,5 +1,6 @@
 """The fare store: a folder of Parquet tables with one writer at a time."""
 
+import secrets
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -77,18 +78,23 @@ class Store:
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows that the caller knows to be new."""
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
+        writer = rows.write
         if table.by_day:
-            # Rebalancing gives a small day one file and splits a large day over many tasks.
+            # Rebalancing gives a small day one file and splits a large day over many tasks. Sorting by
+            # route puts similar documents next to each other, where they compress well.
             by_day = rows.withColumn("scrape_date", utc_date("scrape_ts")).hint("rebalance", "scrape_date")
-            writer = by_day.sortWithinPartitions("scrape_date", *table.key).write.partitionBy("scrape_date")
-        else:
-            writer = rows.write
+            in_order = by_day.sortWithinPartitions("scrape_date", "route_id", *table.key)
+            writer = in_order.write.partitionBy("scrape_date")
+        # Writes that share an attempt number share a staging folder, and a commit would then also
+        # publish the files that a killed job left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(table_path(self.root, table))
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
         if self._holds_files(table):
-            stored = self.read_days(table, scrape_days(rows)) if table.by_day else self.read(table)
+            is_timed = "scrape_ts" in table.key
+            stored = self.read_days(table, scrape_days(rows)) if is_timed else self.read(table)
             rows = join_on_group(rows, stored.select(*table.key).distinct(), table.key, "left_anti")
         self.append(table, rows)
 

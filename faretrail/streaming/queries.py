@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics.timelines import journey_coverage
-from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, PAGE_KEY
+from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, PAGE_KEY, Table
 from faretrail.sources.scratch import scratch_path
 from faretrail.sources.store import Store
-from faretrail.sources.tables import read_table
+from faretrail.sources.tables import read_table, table_path
 from faretrail.streaming.alerts import FailureAlerts, PriceDropAlerts
 from faretrail.streaming.fares import CollectionSpells, LatestFares, LeadTimeSummary, RollingRoutePrices
 from faretrail.streaming.ingest import ingest_landed_runs
-from faretrail.streaming.replay import in_any_order, in_run_order, replay
+from faretrail.streaming.replay import in_any_order, in_run_order, replay, session_sized_for
 
 
-def _offers(spark: SparkSession, folder: str) -> DataFrame:
-    """The offers without their documents, which no stream reads."""
-    return read_table(spark, folder, OFFERS).drop("payload")
+def _history(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """A table to replay, without the documents, which none of these streams reads."""
+    sized = session_sized_for(spark, table_path(folder, table))
+    return read_table(sized, folder, table).drop("payload", "journeys")
 
 
 def _replayed(spark: SparkSession, job_type: type, *streams: list[DataFrame]) -> DataFrame:
-    job = job_type(spark, scratch_path(spark, "stream"))
+    folder = scratch_path(spark, "stream")
     deliveries = {scratch_path(spark, "landing"): parts for parts in streams}
-    replay(deliveries, lambda: job.update(*deliveries))
-    return job.read()
+    replay(deliveries, lambda: job_type(streams[0][0].sparkSession, folder).update(*deliveries))
+    return job_type(spark, folder).read()
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,32 +37,31 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Each journey's current fare."""
-    return _replayed(spark, LatestFares, in_any_order(_offers(spark, folder), ["offer_id"]))
+    return _replayed(spark, LatestFares, in_any_order(_history(spark, folder, OFFERS), ["offer_id"]))
 
 
 def stream_rolling_route_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's price figures over sliding seven-day windows."""
-    return _replayed(spark, RollingRoutePrices, in_run_order(_offers(spark, folder)))
+    return _replayed(spark, RollingRoutePrices, in_run_order(_history(spark, folder, OFFERS)))
 
 
 def stream_collection_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken spells in which each route was collected."""
-    return _replayed(spark, CollectionSpells, in_run_order(_offers(spark, folder)))
+    return _replayed(spark, CollectionSpells, in_run_order(_history(spark, folder, OFFERS)))
 
 
 def stream_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Price figures per route and lead day, with many offers arriving before their journeys."""
-    offers = in_any_order(_offers(spark, folder), ["offer_id"])
+    offers = in_any_order(_history(spark, folder, OFFERS), ["offer_id"])
     journeys = in_any_order(read_table(spark, folder, JOURNEYS), ["journey_id"])
     return _replayed(spark, LeadTimeSummary, offers, journeys)
 
 
 def stream_price_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The fares that fell a tenth or more below their journey's lowest so far."""
-    return _replayed(spark, PriceDropAlerts, in_run_order(_offers(spark, folder)))
+    return _replayed(spark, PriceDropAlerts, in_run_order(_history(spark, folder, OFFERS)))
 
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox of alerts on failed requests."""
-    pages = read_table(spark, folder, JOURNEY_PAGES).drop("journeys")
-    return _replayed(spark, FailureAlerts, in_any_order(pages, PAGE_KEY))
+    return _replayed(spark, FailureAlerts, in_any_order(_history(spark, folder, JOURNEY_PAGES), PAGE_KEY))

@@ -2,12 +2,31 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.functions.times import epoch_seconds
+from faretrail.sources import filesystem
 
 DELIVERIES = 3
+BYTES_PER_STATE_PARTITION = 32 * 2**20
+
+
+def session_sized_for(spark: SparkSession, path: str) -> SparkSession:
+    """A session like the given one, with no more shuffle partitions than the files at `path` warrant.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and each of them writes files
+    in every batch. A replay knows its whole input beforehand, so it can leave out the surplus.
+    """
+    by_size = filesystem.size_in_bytes(spark, path) // BYTES_PER_STATE_PARTITION
+    needed = max(by_size, spark.sparkContext.defaultParallelism)
+    if needed >= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return spark
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        sized.conf.set(name, value)
+    sized.conf.set("spark.sql.shuffle.partitions", needed)
+    return sized
 
 
 def in_run_order(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from faretrail import cli
+from faretrail import catalog, cli
 from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTES, STATIONS
 from faretrail.sources.tables import read_table
 from faretrail.sources.versions import read_published
@@ -27,6 +27,13 @@ def test_a_job_without_a_store_path_is_refused(run, name, capsys):
     assert "--store" in capsys.readouterr().err
 
 
+def test_queries_are_listed_with_what_they_return(run, capsys):
+    assert run("queries") == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(catalog.queries())
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_errors_of_a_whole_run_give_a_failing_exit_code(run, store, tmp_path, caplog):
     assert run("price-report", store=store.root, output=tmp_path / "report") == 1
     assert "No store at" in caplog.text

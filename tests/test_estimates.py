@@ -22,7 +22,10 @@ def test_journey_counts_are_close(spark, tables, request):
 
 def test_a_large_route_keeps_small_sketches_and_counts_journeys_once(spark):
     offers = spark.range(600_000).selectExpr(
-        "id % 200000 AS journey_id", "1L AS route_id", "timestamp_seconds(id DIV 100000 * 86400) AS scrape_ts", "1D AS price"
+        "id % 200000 AS journey_id",
+        "1L AS route_id",
+        "timestamp_seconds(id DIV 100000 * 86400) AS scrape_ts",
+        "1D AS price",
     )
     daily = sketches.daily_journey_sketches(offers)
     assert daily.selectExpr("max(length(journeys))").first()[0] < 20_000

@@ -61,7 +61,7 @@ def test_cutoff_aborts_and_first_wins_decide_what_is_stored(store):
         ("search", "no_arrival", 1, PAGES[3]["journeys"][1]),
     ]
     summary = curves.price_summary(history.priced_history(store.read(OFFERS), store.read(JOURNEYS)))
-    assert tuples(summary) == [(1, 4, 4, 0.0, 64.99, 1, 7)]
+    assert tuples(summary) == [(1, 4, 4, 0.0, 64.99, 1, 7, "0.00 - 64.99")]
 
 
 def test_a_replay_adds_nothing_and_a_later_run_adds_only_offers(store):

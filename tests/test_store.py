@@ -115,3 +115,12 @@ def test_a_cluster_is_never_given_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_files_left_by_a_killed_write_never_join_the_table(spark, store):
+    rows = frame(spark, JOURNEYS, [(1,)])
+    # What a job leaves behind if it is killed after a task has finished but before its own commit.
+    rows.write.parquet(f"{store.root}/journeys.parquet/_temporary/0/task_20260604050000_0001_m_000000")
+    assert store.read(JOURNEYS).isEmpty()
+    store.append(JOURNEYS, rows)
+    assert store.read(JOURNEYS).count() == 1
