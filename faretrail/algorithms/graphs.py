@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
-from faretrail.sources.scratch import staged
+from faretrail.scratch import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

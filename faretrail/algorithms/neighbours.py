@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group, top_per_key
-from faretrail.sources.scratch import checkpointed
+from faretrail.scratch import checkpointed
 
 FANOUT = 8
 CUT_ACCURACY = 200

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.sources.scratch import checkpointed
+from faretrail.scratch import checkpointed
 
 ID_LANES = 65536
 

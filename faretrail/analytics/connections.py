@@ -13,8 +13,8 @@ from faretrail.functions.times import DAY_SECONDS, epoch_seconds, seconds_betwee
 from faretrail.operators.history import fare_history, latest_fares, with_travel_date
 from faretrail.operators.routes import reverse_routes, with_station_names
 from faretrail.operators.searches import search_windows
+from faretrail.scratch import checkpointed, staged
 from faretrail.sources.schemas import ROUTE_KEY, SEARCH_KEY
-from faretrail.sources.scratch import checkpointed, staged
 
 MIN_CHANGE = timedelta(minutes=5)
 

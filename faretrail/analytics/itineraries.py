@@ -10,7 +10,7 @@ from faretrail.functions.columns import evaluated_once
 from faretrail.functions.documents import JOURNEY_FIELDS, OPEN_OBJECT, parse_object, rides, structure_of
 from faretrail.functions.times import readable_time, seconds_between
 from faretrail.operators.history import fare_history
-from faretrail.sources.scratch import checkpointed
+from faretrail.scratch import checkpointed
 
 
 def transfer_premium(offers: DataFrame, journeys: DataFrame) -> DataFrame:

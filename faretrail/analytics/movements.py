@@ -1,6 +1,6 @@
 """How fares move: single jumps, the ladder of levels, the network's index and implausible prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group, top_per_key
@@ -8,6 +8,7 @@ from faretrail.algorithms.quantiles import exact_quantiles
 from faretrail.functions.money import cents, is_fare
 from faretrail.functions.times import local_date, monday_of
 from faretrail.operators.history import by_journey, fare_history, priced_history, within_horizon
+from faretrail.scratch import staged
 
 
 def fare_moves(offers: DataFrame) -> DataFrame:
@@ -71,12 +72,16 @@ def price_outliers(
     """The prices more than `factor` times off the median of their route, currency and lead week."""
     key = ["route_id", "currency", "lead_week"]
     history = within_horizon(priced_history(offers, journeys))
-    medians = exact_quantiles(history, key, "price", {"median_price": 0.5})
-    medians = medians.where(F.col("value_count") >= min_offers).select(*key, "median_price")
-    price, median = F.col("price"), F.col("median_price")
-    side = F.when(price > median * factor, "high").when(price < median / factor, "low")
+
+    def side(price: str) -> Column:
+        median = F.col("median_price")
+        return F.when(F.col(price) > median * factor, "high").when(F.col(price) < median / factor, "low")
+
+    # Few groups have an outlier at all, and only those need to meet their offers again.
+    groups = exact_quantiles(history, key, "price", {"median_price": 0.5}).where(f"value_count >= {min_offers}")
+    suspects = groups.where(side("value_min").isNotNull() | side("value_max").isNotNull())
     return (
-        join_on_group(history, medians, key)
-        .select("offer_id", *key, "price", "median_price", side.alias("side"))
+        join_on_group(history, staged(suspects.select(*key, "median_price"), "medians"), key)
+        .select("offer_id", *key, "price", "median_price", side("price").alias("side"))
         .where("side IS NOT NULL")
     )

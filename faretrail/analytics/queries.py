@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics import booking, connections, itineraries, market, movements, sketches, timelines
 from faretrail.operators.routes import hubs
+from faretrail.scratch import scratch_path
 from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTE_RULES, ROUTES, STATIONS
-from faretrail.sources.scratch import scratch_path
 from faretrail.sources.tables import read_table, read_tables
 from faretrail.sources.versions import publish
 

@@ -71,7 +71,7 @@ def _period(args: Namespace) -> Period:
 
 
 def _log_ingested(ingested: ingest.Ingested) -> None:
-    counts = ingested.journeys.rows().count(), ingested.offers.rows().count(), ingested.rejects.count()
+    counts = ingested.journeys.rows.count(), ingested.offers.rows.count(), ingested.rejects.count()
     log.info("Added %d journeys and %d offers; met %d failures", *counts)
 
 
@@ -115,7 +115,7 @@ def ingest_landed(spark: SparkSession, args: Namespace) -> None:
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
-    """Copy an existing history's four tables into the store."""
+    """Copy an existing history's four tables into a new store."""
     inventory.import_tables(_store(spark, args), args.tables)
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from faretrail.models.features import as_vectors, feature_values, linear_score, with_track_record
 from faretrail.operators.history import by_journey, fare_history, within_horizon
-from faretrail.sources.scratch import checkpointed
+from faretrail.scratch import checkpointed
 
 FINAL_DAYS = 3
 FORECAST_DAYS = 14
-RIDGE_PENALTY = 0.002
+# The features are all of about unit size. Standardising them would blow up any that hardly varies.
+RIDGE = {"regParam": 1e-4, "standardization": False}
 AUC_STEPS = 10_000
 
 
@@ -39,7 +40,7 @@ def fare_forecast(offers: DataFrame, journeys: DataFrame, cutoff: datetime) -> D
     training = examples.where("is_past").selectExpr("features", "ln(final_price / price) AS label")
     log_ratio = F.lit(0.0)
     if not training.isEmpty():
-        model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(as_vectors(training))
+        model = LinearRegression(**RIDGE, solver="normal").fit(as_vectors(training))
         log_ratio = linear_score(list(model.coefficients), model.intercept)
     predicted = (F.col("price") * F.exp(log_ratio)).alias("predicted_price")
     return examples.where("NOT is_past").select(*known, predicted)
@@ -72,7 +73,7 @@ def rise_probabilities(offers: DataFrame, journeys: DataFrame, cutoff: datetime)
     # Without both outcomes there is nothing to tell apart, and only the smoothed rate is left.
     probability = F.lit((rises + 1) / (total + 2))
     if 0 < rises < total:
-        model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4).fit(as_vectors(training))
+        model = LogisticRegression(**RIDGE, tol=1e-4).fit(as_vectors(training))
         probability = 1 / (1 + F.exp(-linear_score(list(model.coefficients), model.intercept)))
     return examples.where(F.col("scrape_ts") >= cutoff).select(*known, probability.alias("rise_probability"))
 

@@ -7,9 +7,9 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.models import predictions, search_rates, shapes, tariffs, trends
+from faretrail.scratch import scratch_path
 from faretrail.settings import LOCAL_ZONE
 from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTES
-from faretrail.sources.scratch import scratch_path
 from faretrail.sources.tables import read_tables
 from faretrail.sources.versions import publish
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.numbering import number_rows
 from faretrail.functions.times import DAY_SECONDS, seconds_between, utc_date
 from faretrail.operators.history import by_journey, offer_history, with_travel_date, within_horizon
+from faretrail.scratch import checkpointed
 from faretrail.settings import HORIZON_DAYS
-from faretrail.sources.scratch import checkpointed
 
 REQUESTS_PER_SECOND = 1.0
 REQUESTS_PER_SEARCH = 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faretrail.algorithms.neighbours import nearest_neighbours
 from faretrail.operators.history import fare_history, within_horizon
-from faretrail.sources.scratch import checkpointed
+from faretrail.scratch import checkpointed
 
 SHAPE_WEEKS = 6
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from faretrail.functions.times import local_date
 from faretrail.models.features import MISQUOTE
 from faretrail.operators.history import by_journey, fare_history, within_horizon
-from faretrail.sources.scratch import checkpointed
+from faretrail.scratch import checkpointed
 
 
 @dataclass(frozen=True)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.times import local_weekday
 from faretrail.operators.history import fare_history, within_horizon
+from faretrail.scratch import checkpointed
 from faretrail.settings import HORIZON_DAYS
-from faretrail.sources.scratch import checkpointed
 
 LEAD_WEEKS = HORIZON_DAYS // 7 + 1
 SHARED_EFFECTS = LEAD_WEEKS + 7

@@ -6,17 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.functions import documents, times
-from faretrail.operators import (
-    constraints,
-    curves,
-    history,
-    pages,
-    routes,
-    searches,
-    sightings,
-    spelling,
-    stations,
-)
+from faretrail.operators import constraints, curves, history, pages, routes, searches, sightings, spelling, stations
 from faretrail.settings import NEXT_RUN, REPORT_PERIOD
 from faretrail.sources.schemas import (
     HISTORY_TABLES,

@@ -10,28 +10,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.operators import pages as page_rules
+from faretrail.functions.times import epoch_seconds
 from faretrail.operators import sightings as first_wins
+from faretrail.operators import pages as page_rules
+from faretrail.scratch import checkpointed
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources import landing
-from faretrail.sources.schemas import JOURNEYS, OFFERS, QUARANTINED_LINES, REJECTS, Table
-from faretrail.sources.scratch import checkpointed, staged
+from faretrail.sources.schemas import JOURNEYS, OFFERS, REJECTS
 from faretrail.sources.store import Store, scrape_days
 
 
 @dataclass(frozen=True)
 class Inserted:
-    """What an insert added to a table: the rows whose id is greater than `above`."""
-
-    store: Store
-    table: Table
-    above: int
+    """What an insert added: the rows as read back, and a test that tells them from the table's others."""
 
-    def is_new(self) -> Column:
-        return F.col(self.table.id_column) > self.above
-
-    def rows(self) -> DataFrame:
-        return self.store.read(self.table).where(self.is_new())
+    rows: DataFrame
+    is_new: Column
 
 
 @dataclass(frozen=True)
@@ -41,33 +35,31 @@ class Ingested:
     rejects: DataFrame
 
 
-def journeys_around(store: Store, rows: DataFrame) -> DataFrame:
-    """The stored journeys in the rows' range of arrivals, so that a join leaves older history unread."""
-    first, last = rows.selectExpr("unix_seconds(min(arrival))", "unix_seconds(max(arrival))").first()
-    if first is None:
-        return store.read(JOURNEYS).limit(0)
-    in_range = f"arrival BETWEEN timestamp_seconds({first}) AND timestamp_seconds({last})"
-    return store.read(JOURNEYS).where(in_range)
+def among_arrivals(rows: DataFrame) -> Column:
+    """A filter for the journeys in the rows' range of arrivals, so that a join leaves older ones unread."""
+    first, last = rows.select(epoch_seconds(F.min("arrival")), epoch_seconds(F.max("arrival"))).first()
+    return F.col("arrival").between(*(F.timestamp_seconds(F.lit(end).cast("long")) for end in (first, last)))
 
 
-def insert_journeys(
-    store: Store, sightings: DataFrame, order: Sequence[str] = first_wins.SEEN_ORDER
-) -> Inserted:
+def insert_journeys(store: Store, sightings: DataFrame, order: Sequence[str] = first_wins.SEEN_ORDER) -> Inserted:
     """Append the sighted journeys that are new. Stored ones keep their id and token."""
-    above = store.highest_id(JOURNEYS, used_in=OFFERS)
-    known = journeys_around(store, sightings)
+    above = store.reserve_ids(JOURNEYS, OFFERS)
+    known = store.read(JOURNEYS).where(among_arrivals(sightings))
     store.append(JOURNEYS, first_wins.new_journeys(sightings, known, above, order))
-    return Inserted(store, JOURNEYS, above)
+    is_new = F.col("journey_id") > above
+    return Inserted(store.read(JOURNEYS).where(is_new), is_new)
 
 
 def insert_offers(store: Store, sightings: DataFrame, pages: DataFrame) -> Inserted:
     """Append each run's first offer for each stored journey, unless the store has one for that run."""
-    above = store.highest_id(OFFERS)
-    firsts = first_wins.first_offers(sightings)
-    candidates = first_wins.resolve_journey_ids(firsts, journeys_around(store, sightings))
-    new = first_wins.new_offers(candidates, store.read_days(OFFERS, scrape_days(sightings)), above)
+    above = store.reserve_ids(OFFERS)
+    days = scrape_days(sightings)
+    known = store.read(JOURNEYS).where(among_arrivals(sightings))
+    candidates = first_wins.resolve_journey_ids(first_wins.first_offers(sightings), known)
+    new = first_wins.new_offers(candidates, store.read_days(OFFERS, days), above)
     store.append(OFFERS, first_wins.with_payloads(new, pages))
-    return Inserted(store, OFFERS, above)
+    is_new = F.col("offer_id") > above
+    return Inserted(store.read_days(OFFERS, days).where(is_new), is_new)
 
 
 def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:
@@ -83,13 +75,7 @@ def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RU
     return Ingested(journeys, offers, rejects)
 
 
-def screen_lines(store: Store, lines: DataFrame) -> DataFrame:
-    """Parse raw page lines and quarantine the broken ones. Returns all lines with their status."""
-    parsed = staged(landing.parse_page_lines(lines), "lines")
-    store.append_missing(QUARANTINED_LINES, landing.broken_lines(parsed))
-    return parsed
-
-
 def ingest_lines(store: Store, lines: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:
     """Take in pages that are still JSON Lines text. A page whose line is broken counts as lost."""
-    return ingest_pages(store, landing.pages_of_lines(screen_lines(store, lines)), rules)
+    screened = landing.quarantine_broken(store, landing.parse_page_lines(lines))
+    return ingest_pages(store, landing.pages_of_lines(screened), rules)

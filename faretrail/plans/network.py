@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from faretrail.operators import routes, stations
+from faretrail.scratch import checkpointed
 from faretrail.sources.schemas import ROUTES, STATIONS, UNRESOLVED_REQUESTS
-from faretrail.sources.scratch import checkpointed
 from faretrail.sources.store import Store, StoreError
 
 log = logging.getLogger(__name__)

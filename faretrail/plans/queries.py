@@ -15,6 +15,7 @@ from faretrail.operators.history import offer_history
 from faretrail.operators.routes import with_station_names
 from faretrail.operators.stations import station_actions
 from faretrail.plans import ingest, merge, network, report
+from faretrail.scratch import checkpointed, scratch_path
 from faretrail.settings import NEXT_RUN, REPORT_PERIOD, REPORT_ROUTE_ID
 from faretrail.sources.schemas import (
     JOURNEY_EXPORTS,
@@ -32,7 +33,6 @@ from faretrail.sources.schemas import (
     STATION_REQUESTS,
     STATIONS,
 )
-from faretrail.sources.scratch import checkpointed, scratch_path
 from faretrail.sources.store import Store
 from faretrail.sources.tables import read_table, read_tables
 
@@ -98,14 +98,14 @@ def insert_journeys(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, folder)
     sightings = pages.accepted_results(pages.read_searches(read_table(spark, folder, JOURNEY_PAGES)))
     inserted = ingest.insert_journeys(store, checkpointed(sightings.drop("price", "currency")))
-    return store.read(JOURNEYS).select(*JOURNEY_KEY, "journey_id", "token", inserted.is_new().alias("is_new"))
+    return store.read(JOURNEYS).select(*JOURNEY_KEY, "journey_id", "token", inserted.is_new.alias("is_new"))
 
 
 def insert_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The offers that the landed pages add to the store."""
     store = Store.scratch(spark, folder)
     ingested = ingest.ingest_pages(store, read_table(spark, folder, JOURNEY_PAGES))
-    added = offer_history(ingested.offers.rows(), store.read(JOURNEYS))
+    added = offer_history(ingested.offers.rows, store.read(JOURNEYS))
     return added.select(*JOURNEY_KEY, "scrape_ts", "price", "currency")
 
 
@@ -122,7 +122,7 @@ def ingest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark, folder)
     ingested = ingest.ingest_pages(store, read_table(spark, folder, JOURNEY_PAGES))
     return offer_history(store.read(OFFERS), store.read(JOURNEYS)).select(
-        *JOURNEY_KEY, "scrape_ts", "price", "currency", ingested.offers.is_new().alias("is_new")
+        *JOURNEY_KEY, "scrape_ts", "price", "currency", ingested.offers.is_new.alias("is_new")
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.operators import curves, history
 from faretrail.operators.routes import route_labels, select_routes
+from faretrail.scratch import checkpointed, staged
 from faretrail.settings import Period
 from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, OFFERS, ROUTES, STATIONS
-from faretrail.sources.scratch import checkpointed, staged
 from faretrail.sources.store import Store
 from faretrail.sources.versions import publish, read_published
 

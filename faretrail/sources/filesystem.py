@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    filesystem, target = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(target))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     filesystem, target = _resolve(spark, path)
     return filesystem.getContentSummary(target).getLength()
@@ -24,6 +29,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(target)
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, failing if it exists."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.create(target, False).close()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
     filesystem, target = _resolve(spark, folder)

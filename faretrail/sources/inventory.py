@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.times import utc_date
 from faretrail.sources.schemas import HISTORY_TABLES, Table
-from faretrail.sources.store import Store
+from faretrail.sources.store import Store, StoreError
 from faretrail.sources.tables import read_table
 
 
 def import_tables(store: Store, folder: str, tables: tuple[Table, ...] = HISTORY_TABLES) -> None:
-    """Copy a folder's tables into the store with their ids. Importing them again adds nothing."""
+    """Copy a folder's tables into a new store with their ids. Importing them again adds nothing."""
+    if store.has_own_ids():
+        raise StoreError(f"The store at {store.root} has given out ids of its own; merge an export instead")
     for table in tables:
         rows = read_table(store.spark, folder, table)
         if table.versioned:

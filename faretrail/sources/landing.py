@@ -8,7 +8,9 @@ from faretrail.algorithms.numbering import number_rows
 from faretrail.functions.columns import evaluated_once, let
 from faretrail.functions.documents import json_integer, json_string, parse_object
 from faretrail.functions.times import readable_date, readable_time
-from faretrail.sources.schemas import JOURNEY_PAGES, LOCATION_LOOKUPS, PAGE_KEY, PAGE_LINES, Table
+from faretrail.scratch import staged
+from faretrail.sources.schemas import LOCATION_LOOKUPS, PAGE_KEY, PAGE_LINES, QUARANTINED_LINES, Table
+from faretrail.sources.store import Store
 
 # Variants keep the JSON type of each value, so that "7" is not mistaken for 7.
 PAGE_LINE_FIELDS = """
@@ -41,22 +43,20 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*PAGE_LINES.columns)
 
 
-def _document_texts(journeys: Column) -> Column:
-    """The JSON text of each element of a line's `journeys`, given them as a variant.
+def _document_texts(elements: Column) -> Column:
+    """The JSON text of each of a line's `journeys`, given them as variants.
 
     Parsing the line once more is several times quicker than writing its variants out again. Only
     what is not an object is written out, since a string would otherwise lose its quotes.
     """
 
-    def texts(elements: Column) -> Column:
-        def spelt(text: Column, place: Column) -> Column:
-            element = F.get(elements, place)
-            is_object = element.try_cast("struct<any_field int>").isNotNull()
-            return F.when(is_object | text.isNull() | element.isNull(), text).otherwise(F.to_json(element))
+    def spelt(text: Column, place: Column) -> Column:
+        element = F.get(elements, place)
+        is_object = element.try_cast("struct<any_field int>").isNotNull()
+        return F.when(is_object | text.isNull(), text).otherwise(F.to_json(element))
 
-        return F.transform(F.from_json("line_text", "journeys array<string>")["journeys"], spelt)
-
-    return let(journeys.try_cast("array<variant>"), texts)
+    texts = F.from_json("line_text", "journeys array<string>")["journeys"]
+    return F.when(elements.isNotNull(), F.transform(texts, spelt))
 
 
 def _typed_page(line: Column) -> Column:
@@ -69,7 +69,7 @@ def _typed_page(line: Column) -> Column:
         json_string(line["laterThan"]).alias("later_than"),
         json_string(line["laterRef"]).alias("later_ref"),
         json_string(line["error"]).alias("error_text"),
-        _document_texts(line["journeys"]).alias("journeys"),
+        line["journeys"].try_cast("array<variant>").alias("journeys"),
     )
     return F.when(line.isNotNull(), page)
 
@@ -90,15 +90,20 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = lines.withColumn("page", evaluated_once(page)).withColumn("status", status)
     usable = parsed.withColumn("page", F.expr("IF(status = 'ok', page, NULL)"))
-    return usable.select(*lines.columns, "status", "page.*")
+    return usable.select(*lines.columns, "status", "page.*").withColumns(
+        {"journeys": _document_texts(F.col("journeys")), "journey_count": F.array_size("journeys")}
+    )
 
 
-def broken_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to quarantine. Blank ones hold nothing worth keeping."""
-    return parsed.where("status IN ('corrupt', 'invalid')")
+def quarantine_broken(store: Store, parsed: DataFrame) -> DataFrame:
+    """Set corrupt and invalid lines aside whole. Returns all parsed lines, without their raw text."""
+    is_broken = "status IN ('corrupt', 'invalid')"
+    screened = staged(parsed.withColumn("line_text", F.expr(f"IF({is_broken}, line_text, NULL)")), "lines")
+    store.append_missing(QUARANTINED_LINES, screened.where(is_broken))
+    return screened.drop("file_name", "line_text")
 
 
 def pages_of_lines(parsed: DataFrame) -> DataFrame:
     """One row per page; of several lines for one page, the first to land counts."""
     first = first_per_key(parsed.where("status = 'ok'"), PAGE_KEY, ["line_id"])
-    return first.select(*JOURNEY_PAGES.columns)
+    return first.drop(*PAGE_LINES.columns, "status")

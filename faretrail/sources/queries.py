@@ -1,32 +1,28 @@
 """Scans and sinks, run over a folder of tables. Whatever they write goes to the shared working space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from faretrail.operators.routes import route_labels
 from faretrail.operators.stations import location_candidates
-from faretrail.plans.ingest import screen_lines
+from faretrail.scratch import scratch_path
 from faretrail.sources import inventory, landing
 from faretrail.sources.schemas import JOURNEYS, LOCATION_LOOKUPS, PAGE_LINES, ROUTES, STATIONS
-from faretrail.sources.scratch import scratch_path
 from faretrail.sources.store import Store
 from faretrail.sources.tables import read_table
 
 
-def _with_journey_count(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("journey_count", F.array_size("journeys")).drop("journeys")
+def _page_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.parse_page_lines(read_table(spark, folder, PAGE_LINES)).drop("journeys")
 
 
 def scan_page_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line with its status and page header; broken lines are quarantined on the way."""
-    parsed = screen_lines(Store.scratch(spark), read_table(spark, folder, PAGE_LINES))
-    return _with_journey_count(parsed).drop("file_name", "line_text")
+    return landing.quarantine_broken(Store.scratch(spark), _page_headers(spark, folder))
 
 
 def scan_journey_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct pages that the raw lines hold."""
-    parsed = landing.parse_page_lines(read_table(spark, folder, PAGE_LINES))
-    return _with_journey_count(landing.pages_of_lines(parsed))
+    return landing.pages_of_lines(_page_headers(spark, folder))
 
 
 def scan_locations(spark: SparkSession, folder: str) -> DataFrame:

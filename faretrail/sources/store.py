@@ -2,28 +2,31 @@
 
 import secrets
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
 from faretrail.functions.times import utc_date
+from faretrail.scratch import scratch_path
 from faretrail.sources import filesystem
 from faretrail.sources.schemas import Table
-from faretrail.sources.scratch import scratch_path
-from faretrail.sources.tables import empty_table, read_table, table_path
+from faretrail.sources.tables import DAY_PARTITION, empty_table, read_days, read_table, table_path
 from faretrail.sources.versions import Versions
 
+# The ids set aside for one insert: about 10^12, which leaves room for eight million inserts.
+ID_BLOCK = 2**40
+
 
 class StoreError(Exception):
-    """The store was not named, or lacks a table that the job cannot do without."""
+    """The store was not named, or is not in a state in which the job can run."""
 
 
 def scrape_days(rows: DataFrame) -> list[date]:
-    """The day partitions that the rows belong to. The calendar bounds their number."""
-    days = rows.select(utc_date("scrape_ts").alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.collect())
+    """The UTC days on which the rows were observed. The calendar bounds their number."""
+    return sorted(rows.select(F.collect_set(utc_date("scrape_ts"))).first()[0])
 
 
 class Store:
@@ -39,6 +42,7 @@ class Store:
         self.spark = spark
         self.root = root
         self._folders = [root, base] if base else [root]
+        self._reservations = f"{root}/_reserved_ids"
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
@@ -56,35 +60,21 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         if table.versioned and self._versions(table).latest():
             return read_table(self.spark, self.root, table)
-        return self._union(table, [read_table(self.spark, at, table) for at in self._folders_with(table)])
+        return self._union(table, [read_table(self.spark, folder, table) for folder in self._folders_with(table)])
 
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
-        """The rows observed on the given UTC days; other days' partitions are not opened."""
-        folders = self._folders_with(table) if days else []
-        return self._union(table, [self._read_days(folder, table, days) for folder in folders])
-
-    def highest_id(self, table: Table, used_in: Table | None = None) -> int:
-        """The id above which new ones are free; 0 for an empty table.
-
-        Ids in the child table `used_in` count too, so that no new row adopts an orphan.
-        """
-        # Ids grow with time, so past the newest day's highest the scan skips nearly every row group.
-        highest = 0
-        if table.by_day and (newest := self._newest_day(table)):
-            highest = _highest(self.read_days(table, [newest]), table.id_column, highest)
-        highest = _highest(self.read(table), table.id_column, highest)
-        return _highest(self.read(used_in), table.id_column, highest) if used_in else highest
+        """The rows observed on the given UTC days."""
+        return self._union(table, [read_days(self.spark, folder, table, days) for folder in self._folders_with(table)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows that the caller knows to be new."""
+        """Add rows whose keys and ids the caller knows to be new."""
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
         writer = rows.write
         if table.by_day:
             # Rebalancing gives a small day one file and splits a large day over many tasks. Sorting by
             # route puts similar documents next to each other, where they compress well.
-            by_day = rows.withColumn("scrape_date", utc_date("scrape_ts")).hint("rebalance", "scrape_date")
-            in_order = by_day.sortWithinPartitions("scrape_date", "route_id", *table.key)
-            writer = in_order.write.partitionBy("scrape_date")
+            by_day = rows.withColumn(DAY_PARTITION, utc_date("scrape_ts")).hint("rebalance", DAY_PARTITION)
+            writer = by_day.sortWithinPartitions(DAY_PARTITION, "route_id", *table.key).write.partitionBy(DAY_PARTITION)
         # Writes that share an attempt number share a staging folder, and a commit would then also
         # publish the files that a killed job left there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -92,9 +82,8 @@ class Store:
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        if self._holds_files(table):
-            is_timed = "scrape_ts" in table.key
-            stored = self.read_days(table, scrape_days(rows)) if is_timed else self.read(table)
+        if self._may_hold_rows(table):
+            stored = self.read_days(table, scrape_days(rows)) if "scrape_ts" in table.key else self.read(table)
             rows = join_on_group(rows, stored.select(*table.key).distinct(), table.key, "left_anti")
         self.append(table, rows)
 
@@ -102,36 +91,34 @@ class Store:
         """Swap in a new version of a versioned table, all or nothing."""
         self._versions(table).write_next(rows.select(*table.columns))
 
+    def highest_id(self, table: Table, *children: Table) -> int:
+        """The highest of a table's ids, at least 0. Its children's count too, so no new row adopts an orphan."""
+        ids = reduce(DataFrame.union, (self.read(holder).select(table.id_column) for holder in (table, *children)))
+        return ids.selectExpr(f"greatest(max({table.id_column}), 0)").first()[0]
+
+    def reserve_ids(self, table: Table, *children: Table) -> int:
+        """Set aside a block of ids for one insert, and return the id just below it.
+
+        The end of each block is noted in the store, so only the very first insert looks at stored ids.
+        """
+        notes = f"{self._reservations}/{table.name}"
+        ends = filesystem.entry_names(self.spark, notes)
+        above = int(ends[-1]) if ends else self.highest_id(table, *children)
+        filesystem.make_file(self.spark, f"{notes}/{above + ID_BLOCK:019d}")
+        return above
+
+    def has_own_ids(self) -> bool:
+        return filesystem.exists(self.spark, self._reservations)
+
     def _versions(self, table: Table) -> Versions:
         return Versions(self.spark, table_path(self.root, table))
 
     def _folders_with(self, table: Table) -> list[str]:
-        return [at for at in self._folders if filesystem.exists(self.spark, table_path(at, table))]
+        return [folder for folder in self._folders if filesystem.exists(self.spark, table_path(folder, table))]
 
-    def _holds_files(self, table: Table) -> bool:
+    def _may_hold_rows(self, table: Table) -> bool:
         in_base = any(folder != self.root for folder in self._folders_with(table))
-        return in_base or bool(filesystem.entry_names(self.spark, table_path(self.root, table)))
-
-    def _newest_day(self, table: Table) -> date | None:
-        names = filesystem.entry_names(self.spark, table_path(self.root, table))
-        days = [name.removeprefix("scrape_date=") for name in names if name.startswith("scrape_date=")]
-        return date.fromisoformat(days[-1]) if days else None
-
-    def _read_days(self, folder: str, table: Table, days: Sequence[date]) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(table_path(folder, table))
-        if "scrape_date" not in rows.columns:
-            start = datetime.combine(min(days), time(), UTC)
-            end = datetime.combine(max(days) + timedelta(1), time(), UTC)
-            rows = rows.where((F.col("scrape_ts") >= start) & (F.col("scrape_ts") < end))
-            rows = rows.withColumn("scrape_date", utc_date("scrape_ts"))
-        listed = ", ".join(f"DATE '{day}'" for day in days)
-        return rows.where(f"scrape_date IN ({listed})").drop("scrape_date")
+        return in_base or filesystem.any_match(self.spark, f"{table_path(self.root, table)}/*")
 
     def _union(self, table: Table, parts: list[DataFrame]) -> DataFrame:
-        if not parts:
-            return empty_table(self.spark, table)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-def _highest(rows: DataFrame, column: str, floor: int) -> int:
-    return rows.where(f"{column} > {floor}").agg(F.max(column)).first()[0] or floor
+        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, table)

@@ -1,10 +1,17 @@
 """Reading a folder of tables, each of which is a Parquet file or folder called `<name>.parquet`."""
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from faretrail.functions.times import utc_date
+from faretrail.sources import filesystem
 from faretrail.sources.schemas import Table
 from faretrail.sources.versions import Versions
 
+DAY_PARTITION = "scrape_date"
+
 
 def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
@@ -21,7 +28,23 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     if table.versioned and (latest := Versions(spark, path).latest()):
         path = latest[1]
     rows = spark.read.schema(table.ddl).parquet(path)
-    return rows.drop("scrape_date") if table.by_day else rows
+    return rows.drop(DAY_PARTITION) if table.by_day else rows
+
+
+def read_days(spark: SparkSession, folder: str, table: Table, days: Sequence[date]) -> DataFrame:
+    """The rows observed on the given UTC days. Of a table kept by day, no other day is even listed."""
+    if not days:
+        return empty_table(spark, table)
+    partitions = f"{table_path(folder, table)}/{DAY_PARTITION}="
+    if filesystem.any_match(spark, f"{partitions}*"):
+        wanted = partitions + "{" + ",".join(map(str, days)) + "}"
+        found = filesystem.any_match(spark, wanted)
+        return spark.read.schema(table.ddl).parquet(wanted) if found else empty_table(spark, table)
+
+    start, end = (f"TIMESTAMP '{day} 00:00:00Z'" for day in (min(days), max(days) + timedelta(days=1)))
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    in_range = read_table(spark, folder, table).where(f"scrape_ts >= {start} AND scrape_ts < {end}")
+    return in_range.withColumn("day", utc_date("scrape_ts")).where(f"day IN ({listed})").drop("day")
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

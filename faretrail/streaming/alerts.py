@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from faretrail.functions.documents import excerpt
 from faretrail.functions.money import cents, is_fare
 from faretrail.operators.searches import is_debug_search
+from faretrail.scratch import checkpointed
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources.batches import AppendTable, UpsertTable
 from faretrail.sources.schemas import JOURNEY_PAGES, OFFER_KEY, OFFERS, PAGE_KEY, PAGE_KEY_COLUMNS, Table
-from faretrail.sources.scratch import checkpointed
-from faretrail.streaming.files import drain, read_stream
+from faretrail.streaming.files import StreamJob, drain, read_stream
 
 FAILURE_OUTBOX = Table(
     "failure_outbox", {**PAGE_KEY_COLUMNS, "headline": "string", "detail": "string"}, key=PAGE_KEY
@@ -29,17 +29,16 @@ PRICE_DROPS = Table(
 LOWEST_FARES = Table("lowest_fares", {"journey_id": "bigint", "low_cents": "bigint"}, key=["journey_id"])
 
 
-class FailureAlerts:
+class FailureAlerts(StreamJob):
     """One alert per failed request, however often and however late its page is delivered.
 
     Debug searches raise none. The state is just the keys of the failed pages.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: SearchRules = DEFAULT_RULES) -> None:
-        self.spark = spark
+        super().__init__(spark, folder, FAILURE_OUTBOX)
         self.rules = rules
         self._outbox = AppendTable(spark, folder, FAILURE_OUTBOX)
-        self._progress = f"{folder}/{FAILURE_OUTBOX.name}/progress"
 
     def update(self, page_files: str) -> None:
         alerts = (
@@ -49,29 +48,28 @@ class FailureAlerts:
             .dropDuplicates(PAGE_KEY)
             .withColumn("headline", F.substring_index("detail", "\n", 1))
         )
-        drain(alerts.writeStream.foreachBatch(self._outbox.append), self._progress)
+        drain(alerts.writeStream.foreachBatch(self._outbox.append), self.progress)
 
     def read(self) -> DataFrame:
         return self._outbox.read()
 
 
-class PriceDropAlerts:
+class PriceDropAlerts(StreamJob):
     """One alert per fare that is at least `percent` below its journey's lowest fare so far.
 
     Runs must arrive in order, but a batch may hold many. The state is each journey's lowest fare.
     """
 
     def __init__(self, spark: SparkSession, folder: str, percent: int = 10) -> None:
-        self.spark = spark
+        super().__init__(spark, folder, PRICE_DROPS)
         self.percent = percent
         self._alerts = AppendTable(spark, folder, PRICE_DROPS)
         self._lows = UpsertTable(spark, folder, LOWEST_FARES)
-        self._progress = f"{folder}/{PRICE_DROPS.name}/progress"
 
     def update(self, offer_files: str) -> None:
         offers = read_stream(self.spark, offer_files, OFFERS)
         fares = offers.where(is_fare()).select(*OFFER_KEY, "route_id", cents("price").alias("price_cents"))
-        drain(fares.writeStream.foreachBatch(self._apply), self._progress)
+        drain(fares.writeStream.foreachBatch(self._apply), self.progress)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -1,17 +1,13 @@
-"""Tables of current fares and running figures, kept up to date from a stream of offers.
-
-Each class keeps its table and its progress under one folder. `update` takes the offer files that
-have landed since the last call, and `read` gives the table.
-"""
+"""Tables of current fares and running figures, kept up to date from a stream of offers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.operators.history import filter_priced_offers, with_days_in_advance
+from faretrail.scratch import checkpointed
 from faretrail.sources.batches import SnapshotTable, UpsertTable
 from faretrail.sources.schemas import JOURNEYS, OFFER_KEY, OFFERS, Table
-from faretrail.sources.scratch import checkpointed
-from faretrail.streaming.files import drain, read_stream
+from faretrail.streaming.files import StreamJob, drain, read_stream
 
 _PRICE_RANGE = {"offer_count": "bigint", "min_price": "double", "max_price": "double"}
 
@@ -63,13 +59,12 @@ LEAD_TIME_TOTALS = Table(
 )
 
 
-class LatestFares:
+class LatestFares(StreamJob):
     """Each journey's newest offer and its number of offers, in whatever order they arrive."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        super().__init__(spark, folder, LATEST_FARES)
         self._table = UpsertTable(spark, folder, LATEST_FARES)
-        self._progress = f"{folder}/{LATEST_FARES.name}/progress"
 
     def update(self, offer_files: str) -> None:
         newest = F.max_by(F.struct("offer_id", "route_id", "scrape_ts", "price", "currency"), "scrape_ts")
@@ -79,24 +74,23 @@ class LatestFares:
             .agg(newest.alias("newest"), F.count("*").alias("offer_count"))
             .select("journey_id", "newest.*", "offer_count")
         )
-        drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self._progress)
+        drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class RollingRoutePrices:
+class RollingRoutePrices(StreamJob):
     """Each route's price figures over seven-day windows that start at every UTC midnight.
 
     Runs are expected in order. A window's state is released once offers `lateness` past its end have
-    been seen; its row stays in the table.
+    been seen. Its row then stays as it is, and a run that comes later still is reported in the log.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str = "7 days") -> None:
-        self.spark = spark
+        super().__init__(spark, folder, ROLLING_PRICES)
         self.lateness = lateness
         self._table = UpsertTable(spark, folder, ROLLING_PRICES)
-        self._progress = f"{folder}/{ROLLING_PRICES.name}/progress"
 
     def update(self, offer_files: str) -> None:
         changed = (
@@ -112,20 +106,19 @@ class RollingRoutePrices:
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self._progress)
+        drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class CollectionSpells:
+class CollectionSpells(StreamJob):
     """The spells in which a route was collected with no pause longer than `max_pause`, open ones too."""
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: str = "84 hours") -> None:
-        self.spark = spark
+        super().__init__(spark, folder, COLLECTION_SPELLS)
         self.max_pause = max_pause
         self._table = SnapshotTable(spark, folder, COLLECTION_SPELLS)
-        self._progress = f"{folder}/{COLLECTION_SPELLS.name}/progress"
 
     def update(self, offer_files: str) -> None:
         # Offers are summed per route and run before the shuffle, and the state is one row per spell.
@@ -139,13 +132,13 @@ class CollectionSpells:
                 F.count("price").alias("priced_count"),
             )
         )
-        drain(spells.writeStream.outputMode("complete").foreachBatch(self._table.replace), self._progress)
+        drain(spells.writeStream.outputMode("complete").foreachBatch(self._table.replace), self.progress)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class LeadTimeSummary:
+class LeadTimeSummary(StreamJob):
     """Price figures per route and lead day, from offers and journeys that arrive independently.
 
     A stream-stream join would keep every offer in its state for good. Here an offer is held only
@@ -153,17 +146,16 @@ class LeadTimeSummary:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        super().__init__(spark, folder, LEAD_TIME_TOTALS)
         self._journeys = UpsertTable(spark, folder, KNOWN_JOURNEYS)
         self._held = SnapshotTable(spark, folder, HELD_OFFERS)
         self._totals = SnapshotTable(spark, folder, LEAD_TIME_TOTALS)
-        self._progress = f"{folder}/{LEAD_TIME_TOTALS.name}/progress"
 
     def update(self, offer_files: str, journey_files: str) -> None:
         offers = filter_priced_offers(read_stream(self.spark, offer_files, OFFERS))
         journeys = read_stream(self.spark, journey_files, JOURNEYS).select(*KNOWN_JOURNEYS.columns)
         arrivals = offers.select(*HELD_OFFERS.columns).unionByName(journeys, allowMissingColumns=True)
-        drain(arrivals.writeStream.foreachBatch(self._apply), self._progress)
+        drain(arrivals.writeStream.foreachBatch(self._apply), self.progress)
 
     def read(self) -> DataFrame:
         return self._totals.read().selectExpr(

@@ -1,10 +1,15 @@
 """Folders of Parquet files as streams."""
 
+import logging
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from faretrail.sources.schemas import Table
 
+log = logging.getLogger(__name__)
+
 
 def read_stream(spark: SparkSession, path: str, table: Table, max_files: int | None = None) -> DataFrame:
     """The files under `path` with a table's declared columns. The path may be a table of a store.
@@ -21,4 +26,24 @@ def read_stream(spark: SparkSession, path: str, table: Table, max_files: int | N
 
 def drain(writer: DataStreamWriter, progress: str) -> None:
     """Process the files that are new since the last call with this progress folder, then stop."""
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
+    query.awaitTermination()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("Some rows came too late to be counted by the stream at %s", progress)
+
+
+class StreamJob(ABC):
+    """A table that is kept current from landed files. It and the job's progress lie under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
+        self.spark = spark
+        self.progress = f"{folder}/{table.name}/progress"
+
+    @abstractmethod
+    def update(self, *landings: str) -> None:
+        """Take in the files that have landed in these folders since the last call."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as it stands."""

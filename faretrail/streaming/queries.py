@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.analytics.timelines import journey_coverage
-from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, PAGE_KEY, Table
-from faretrail.sources.scratch import scratch_path
+from faretrail.scratch import scratch_path
+from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, Table
 from faretrail.sources.store import Store
 from faretrail.sources.tables import read_table, table_path
 from faretrail.streaming.alerts import FailureAlerts, PriceDropAlerts
 from faretrail.streaming.fares import CollectionSpells, LatestFares, LeadTimeSummary, RollingRoutePrices
+from faretrail.streaming.files import StreamJob
 from faretrail.streaming.ingest import ingest_landed_runs
-from faretrail.streaming.replay import in_any_order, in_run_order, replay, session_sized_for
+from faretrail.streaming.replay import Cut, in_any_order, in_run_order, replay, session_sized_for
 
 
-def _history(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table to replay, without the documents, which none of these streams reads."""
-    sized = session_sized_for(spark, table_path(folder, table))
-    return read_table(sized, folder, table).drop("payload", "journeys")
-
-
-def _replayed(spark: SparkSession, job_type: type, *streams: list[DataFrame]) -> DataFrame:
-    folder = scratch_path(spark, "stream")
-    deliveries = {scratch_path(spark, "landing"): parts for parts in streams}
-    replay(deliveries, lambda: job_type(streams[0][0].sparkSession, folder).update(*deliveries))
-    return job_type(spark, folder).read()
+def _replayed(spark: SparkSession, folder: str, job_type: type[StreamJob], *feeds: tuple[Table, Cut]) -> DataFrame:
+    """A job's table after a replay of the tables that feed it. None of these jobs reads documents."""
+    deliveries = {
+        scratch_path(spark, table.name): cut(read_table(spark, folder, table).drop("payload", "journeys"))
+        for table, cut in feeds
+    }
+    sized = session_sized_for(spark, [table_path(folder, table) for table, _ in feeds])
+    output = scratch_path(spark, "stream")
+    replay(deliveries, lambda: job_type(sized, output).update(*deliveries))
+    return job_type(spark, output).read()
 
 
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,31 +37,29 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Each journey's current fare."""
-    return _replayed(spark, LatestFares, in_any_order(_history(spark, folder, OFFERS), ["offer_id"]))
+    return _replayed(spark, folder, LatestFares, (OFFERS, in_any_order))
 
 
 def stream_rolling_route_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's price figures over sliding seven-day windows."""
-    return _replayed(spark, RollingRoutePrices, in_run_order(_history(spark, folder, OFFERS)))
+    return _replayed(spark, folder, RollingRoutePrices, (OFFERS, in_run_order))
 
 
 def stream_collection_spells(spark: SparkSession, folder: str) -> DataFrame:
     """The unbroken spells in which each route was collected."""
-    return _replayed(spark, CollectionSpells, in_run_order(_history(spark, folder, OFFERS)))
+    return _replayed(spark, folder, CollectionSpells, (OFFERS, in_run_order))
 
 
 def stream_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Price figures per route and lead day, with many offers arriving before their journeys."""
-    offers = in_any_order(_history(spark, folder, OFFERS), ["offer_id"])
-    journeys = in_any_order(read_table(spark, folder, JOURNEYS), ["journey_id"])
-    return _replayed(spark, LeadTimeSummary, offers, journeys)
+    return _replayed(spark, folder, LeadTimeSummary, (OFFERS, in_any_order), (JOURNEYS, in_any_order))
 
 
 def stream_price_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The fares that fell a tenth or more below their journey's lowest so far."""
-    return _replayed(spark, PriceDropAlerts, in_run_order(_history(spark, folder, OFFERS)))
+    return _replayed(spark, folder, PriceDropAlerts, (OFFERS, in_run_order))
 
 
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox of alerts on failed requests."""
-    return _replayed(spark, FailureAlerts, in_any_order(_history(spark, folder, JOURNEY_PAGES), PAGE_KEY))
+    return _replayed(spark, folder, FailureAlerts, (JOURNEY_PAGES, in_any_order))

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from faretrail.functions.times import epoch_seconds
 from faretrail.sources import filesystem
 
+Cut = Callable[[DataFrame], list[DataFrame]]
+
 DELIVERIES = 3
 BYTES_PER_STATE_PARTITION = 32 * 2**20
 
 
-def session_sized_for(spark: SparkSession, path: str) -> SparkSession:
-    """A session like the given one, with no more shuffle partitions than the files at `path` warrant.
+def session_sized_for(spark: SparkSession, paths: Sequence[str]) -> SparkSession:
+    """A session like the given one, with no more shuffle partitions than the files at `paths` warrant.
 
     Adaptive execution cannot merge the partitions of a stream's state, and each of them writes files
     in every batch. A replay knows its whole input beforehand, so it can leave out the surplus.
     """
-    by_size = filesystem.size_in_bytes(spark, path) // BYTES_PER_STATE_PARTITION
+    by_size = sum(filesystem.size_in_bytes(spark, path) for path in paths) // BYTES_PER_STATE_PARTITION
     needed = max(by_size, spark.sparkContext.defaultParallelism)
     if needed >= int(spark.conf.get("spark.sql.shuffle.partitions")):
         return spark
@@ -43,9 +45,9 @@ def in_run_order(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     return [*deliveries, rows]
 
 
-def in_any_order(rows: DataFrame, key: Sequence[str], count: int = DELIVERIES) -> list[DataFrame]:
+def in_any_order(rows: DataFrame, count: int = DELIVERIES) -> list[DataFrame]:
     """Cut rows into deliveries of about equal size that pay no heed to time."""
-    part = F.pmod(F.xxhash64(*key), F.lit(count))
+    part = F.pmod(F.xxhash64(*rows.columns), F.lit(count))
     return [rows.where(part == number) for number in range(count)]
 
 

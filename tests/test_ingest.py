@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -55,7 +56,7 @@ def contents(store):
 def test_cutoff_aborts_and_first_wins_decide_what_is_stored(store):
     ingested = take_in(store, PAGES)
     assert stored_offers(store) == STORED
-    assert (ingested.journeys.rows().count(), ingested.offers.rows().count()) == (5, 5)
+    assert (ingested.journeys.rows.count(), ingested.offers.rows.count()) == (5, 5)
     assert tuples(store.read(REJECTS), "scope", "reason", "pos", "detail") == [
         ("row", "bad_departure", 1, PAGES[4]["journeys"][1]),
         ("search", "no_arrival", 1, PAGES[3]["journeys"][1]),
@@ -75,6 +76,15 @@ def test_a_replay_adds_nothing_and_a_later_run_adds_only_offers(store):
     assert len(set(tuples(store.read(OFFERS), "offer_id"))) == 10
 
 
+def test_a_new_day_is_taken_in_without_opening_earlier_offers(store):
+    take_in(store, PAGES)
+    # A file that is corrupted on purpose: any look at that day would fail.
+    (Path(store.root) / "offers.parquet/scrape_date=2026-06-04/broken.parquet").write_text("not parquet")
+    next_run = RUN + timedelta(days=1)
+    take_in(store, [row | {"scrape_ts": next_run} for row in PAGES])
+    assert store.read_days(OFFERS, [next_run.date()]).count() == 5
+
+
 def test_what_is_stored_wins_over_an_older_run_and_over_a_second_delivery(store):
     take_in(store, PAGES[:1])
     other = [document("other", FRIDAY, "08:10", "10:30", 5.0)]
@@ -161,7 +171,7 @@ def test_odd_pages_leave_sound_ids_and_matching_documents(spark, odd_folder):
         return tuples(audit.where("violation <> 'unknown_route_id'"))
 
     before = breaches()
-    added = records(ingest_pages(store, read_table(spark, odd_folder, JOURNEY_PAGES)).offers.rows())
+    added = records(ingest_pages(store, read_table(spark, odd_folder, JOURNEY_PAGES)).offers.rows)
     assert breaches() == before
     assert len(added) > 50
     for offer in added:

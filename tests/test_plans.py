@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -12,7 +13,7 @@ from faretrail.algorithms.graphs import detours
 from faretrail.analytics import connections, movements
 from faretrail.operators import spelling
 from faretrail.plans import report
-from faretrail.settings import REPORT_PERIOD
+from faretrail.settings import Period
 from faretrail.sources.inventory import import_tables
 from faretrail.sources.schemas import ROUTES
 from tests.building import configured, frame, tuples
@@ -62,9 +63,10 @@ def test_no_step_of_any_query_pairs_rows_blindly_or_calls_python_per_row(spark,
 def test_a_report_reads_only_its_days_and_columns(spark, store, odd_folder):
     import_tables(store, odd_folder)
     with configured(spark, AT_SCALE):
-        lines = plan_of(report.price_development(store, REPORT_PERIOD)).splitlines()
-    (scan,) = [line for line in lines if "offers.parquet" in line]
-    assert re.search(r"PartitionFilters: \[scrape_date#\d+ IN", scan)
+        development = report.price_development(store, Period(date(2026, 6, 5), date(2026, 6, 8)))
+        (scan,) = [line for line in plan_of(development).splitlines() if "offers.parquet" in line]
+    days = set(re.findall(r"scrape_date=2026-([\d-]+)", " ".join(development.inputFiles())))
+    assert days == {"06-04", "06-05", "06-08"}
     assert re.search(r"PushedFilters: .*IsNotNull\(price\).*GreaterThanOrEqual\(scrape_ts", scan)
     assert "payload" not in scan
 

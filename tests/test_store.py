@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from faretrail.sources import inventory, landing, scratch
+from faretrail import scratch
+from faretrail.sources import inventory, landing
 from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, OFFERS, STATIONS
-from faretrail.sources.store import Store, StoreError
+from faretrail.sources.store import ID_BLOCK, Store, StoreError
 from faretrail.sources.tables import read_table
 from faretrail.sources.versions import publish, read_published
 from tests.building import configured, frame, tuples, utc
@@ -51,14 +52,17 @@ def test_a_day_is_read_without_opening_the_others(spark, store):
     # A file that is corrupted on purpose: reading its day would fail.
     (Path(store.root) / "offers.parquet/scrape_date=2026-06-03/broken.parquet").write_text("not parquet")
     assert tuples(store.read_days(OFFERS, [date(2026, 6, 4)]), "offer_id") == [(20,)]
-    assert store.read_days(OFFERS, []).isEmpty()
+    assert tuples(store.read_days(OFFERS, [date(2026, 6, day) for day in (4, 5, 6)]), "offer_id") == [(20,), (30,)]
+    assert store.read_days(OFFERS, []).isEmpty() and store.read_days(OFFERS, [date(2020, 1, 1)]).isEmpty()
 
 
-def test_the_highest_id_is_found_on_any_day_and_among_orphans(spark, store):
+def test_ids_are_reserved_above_stored_ones_orphans_and_earlier_blocks(spark, store, odd_folder):
     store.append(OFFERS, frame(spark, OFFERS, THREE_DAYS))
     store.append(JOURNEYS, frame(spark, JOURNEYS, [(1,)]))
-    assert store.highest_id(OFFERS) == 70
-    assert (store.highest_id(JOURNEYS), store.highest_id(JOURNEYS, used_in=OFFERS)) == (1, 9)
+    assert (store.reserve_ids(OFFERS), store.reserve_ids(JOURNEYS, OFFERS)) == (70, 9)
+    assert Store(spark, store.root).reserve_ids(OFFERS) == 70 + ID_BLOCK
+    with pytest.raises(StoreError, match="ids of its own"):
+        inventory.import_tables(store, odd_folder)
 
 
 def test_a_store_continues_its_base_without_changing_it(spark, store):

@@ -11,7 +11,7 @@ from faretrail.sources.store import Store
 from faretrail.sources.versions import Versions
 from faretrail.streaming import alerts, fares, replay
 from faretrail.streaming.ingest import ingest_landed_runs
-from tests.building import RUN, document, frame, page, tuples, utc
+from tests.building import RUN, configured, document, frame, page, tuples, utc
 
 START = utc("2026-06-01 03:00")
 DAY = "2026-06-20"
@@ -132,11 +132,14 @@ def test_a_pause_of_exactly_84_hours_continues_a_spell(spark, land, tmp_path):
     ]
 
 
-def test_closed_windows_stay_in_the_table(spark, land, tmp_path):
+def test_closed_windows_stay_in_the_table_and_a_later_run_is_reported(spark, land, tmp_path, caplog):
     rolling = fares.RollingRoutePrices(spark, str(tmp_path))
     for hours in (0, 24, 900):
         rolling.update(land(OFFERS, [offer(1, hours, 10.0 + hours)]))
     assert tuples(rolling.read().groupBy("mean_price").count()) == [(10.0, 1), (22.0, 6), (34.0, 1), (910.0, 7)]
+    assert "too late" not in caplog.text
+    rolling.update(land(OFFERS, [offer(2, 0, 10.0)]))
+    assert "too late" in caplog.text
 
 
 def test_offers_wait_for_their_journey_and_count_once(spark, land, stop_once, tmp_path):
@@ -169,6 +172,13 @@ def test_upserts_are_compacted_without_changing_any_version(spark, tmp_path):
     assert all("snapshots" in file for file in table.read().inputFiles())
 
 
+def test_a_small_replay_gets_few_partitions_and_keeps_other_settings(spark, odd_folder):
+    with configured(spark, {"spark.sql.shuffle.partitions": "500", "spark.sql.ansi.enabled": "false"}):
+        sized = replay.session_sized_for(spark, [odd_folder])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert (sized.conf.get("spark.sql.shuffle.partitions"), sized.conf.get("spark.sql.ansi.enabled")) == ("8", "false")
+
+
 def test_deliveries_hold_whole_runs_in_order(spark):
     starts = [RUN + timedelta(days=day, milliseconds=late) for day in range(6) for late in (0, 700)]
     pages = frame(spark, JOURNEY_PAGES, [page(DAY, 0, [], scrape_ts=start) for start in starts])
