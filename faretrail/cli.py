@@ -17,7 +17,7 @@ from faretrail.operators.searches import search_plan
 from faretrail.plans import ingest, merge, network, report
 from faretrail.session import build_session
 from faretrail.settings import REPORT_PERIOD, REPORT_ROUTE_ID, Period
-from faretrail.sources import inventory, landing, schemas
+from faretrail.sources import inventory, landing, schemas, sqlite
 from faretrail.sources.store import Store, StoreError
 from faretrail.sources.versions import publish
 from faretrail.streaming import alerts, fares
@@ -43,6 +43,7 @@ PATH_HELP = {
     "landing": "folder in which Parquet files land",
     "progress": "folder in which the job remembers what it has read",
     "tables": "folder of tables, such as a store",
+    "file": "SQLite file that every machine can read at this path",
     "journeys": "journey files",
     "offers": "offer files",
     "output": "folder for the results; earlier results in it are kept",
@@ -119,6 +120,13 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
     inventory.import_tables(_store(spark, args), args.tables)
 
 
+def import_sqlite(spark: SparkSession, args: Namespace) -> None:
+    """Copy the history in a single-machine collector's SQLite file into a new store."""
+    history = sqlite.read_history(spark, args.file)
+    for table in schemas.HISTORY_TABLES:
+        inventory.import_rows(_store(spark, args), table, history[table.name])
+
+
 def merge_journeys(spark: SparkSession, args: Namespace) -> None:
     """Merge another collector's journeys and write the map from its ids to the store's."""
     journeys = _input(spark, args, args.journeys, schemas.JOURNEY_EXPORTS)
@@ -143,8 +151,13 @@ def price_report(spark: SparkSession, args: Namespace) -> None:
 
 
 def route_curves(spark: SparkSession, args: Namespace) -> None:
-    """Write one route's price curves for a period."""
-    report.write_route_curves(_store(spark, args), args.output, _period(args), args.route)
+    """Write one route's price curves for a period, as points and as an image."""
+    scope = _store(spark, args), args.output, _period(args), args.route
+    report.write_route_curves(*scope)
+    if image := report.draw_route(*scope):
+        log.info("Drew the curves in %s", image)
+    else:
+        log.info("Route %d has no curves in this period", args.route)
 
 
 def export_history(spark: SparkSession, args: Namespace) -> None:
@@ -213,6 +226,7 @@ def build_parser() -> ArgumentParser:
     landed.add_argument("--max-files", type=int, help="files per batch, if each holds whole runs")
 
     command(import_tables, "store", "tables")
+    command(import_sqlite, "store", "file")
     loader(merge_journeys, "journeys", "output")
     loader(merge_export, "journeys", "offers", "output")
 

@@ -168,6 +168,11 @@ def route_price_curves(spark: SparkSession, folder: str, route_id: int = REPORT_
     return report.write_route_curves(Store(spark, folder), output, REPORT_PERIOD, route_id)
 
 
+def overlay_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every route, an SVG image of all its price curves on top of each other."""
+    return report.route_charts(Store(spark, folder), REPORT_PERIOD)
+
+
 def ordered_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered export of the report period's history."""
     return report.export_history(Store(spark, folder), scratch_path(spark, "report"), REPORT_PERIOD)

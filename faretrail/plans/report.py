@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.operators import curves, history
+from faretrail.operators.charts import overlay_charts
 from faretrail.operators.routes import route_labels, select_routes
 from faretrail.scratch import checkpointed, staged
 from faretrail.settings import Period
+from faretrail.sources import filesystem
 from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, OFFERS, ROUTES, STATIONS
 from faretrail.sources.store import Store
 from faretrail.sources.versions import publish, read_published
@@ -55,12 +58,16 @@ def read_route_curves(spark: SparkSession, output: str, period: Period, route_id
     return curves.curve_points(select_routes(series, [route_id]))
 
 
+def series_figures(store: Store, series: DataFrame) -> DataFrame:
+    """The legend and summary of each route that has curves and both its stations."""
+    return curves.report_figures(curves.curve_points(series), route_labels(store.read(ROUTES), store.read(STATIONS)))
+
+
 def write_price_report(store: Store, output: str, period: Period) -> DataFrame:
     """Write all curves and each route's summary, and return the summary."""
     store.require(*HISTORY_TABLES)
     series = write_price_series(store, output, period)
-    labels = route_labels(store.read(ROUTES), store.read(STATIONS))
-    summary = curves.report_figures(curves.curve_points(series), labels)
+    summary = series_figures(store, series)
     if series.isEmpty():
         log.info("No priced offers from %s to %s", period.first_day, period.last_day)
         return summary
@@ -82,6 +89,22 @@ def write_route_curves(store: Store, output: str, period: Period, route_id: int)
     return publish(points, report_folder(output, period, route_id))
 
 
+def route_charts(store: Store, period: Period, route_ids: Sequence[int] | None = None) -> DataFrame:
+    """The overlay of each route's curves as an SVG image, for some routes or for all."""
+    series = checkpointed(curves.price_series(price_development(store, period, route_ids)))
+    return overlay_charts(series, checkpointed(series_figures(store, series)))
+
+
+def draw_route(store: Store, output: str, period: Period, route_id: int) -> str | None:
+    """Write one route's overlay as an image and return its path; None if the route has no curves."""
+    chart = route_charts(store, period, [route_id]).first()
+    if chart is None:
+        return None
+    path = f"{report_folder(output, period, route_id)}/overlay-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.svg"
+    filesystem.make_file(store.spark, path, chart.svg.encode())
+    return path
+
+
 def export_history(store: Store, output: str, period: Period) -> DataFrame:
     """Write the period's history so that its files, read in name order, are sorted by journey and time."""
     ordered = history.ordered_history(period_history(store, period))

@@ -1,5 +1,7 @@
 """Folder operations on whichever file system a path names: HDFS, an object store or a local disk."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,10 +31,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(target)
 
 
-def make_file(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def make_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if it exists."""
     filesystem, target = _resolve(spark, path)
-    filesystem.create(target, False).close()
+    with closing(filesystem.create(target, False)) as stream:
+        stream.write(content)
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:

@@ -11,17 +11,20 @@ from faretrail.sources.store import Store, StoreError
 from faretrail.sources.tables import read_table
 
 
-def import_tables(store: Store, folder: str, tables: tuple[Table, ...] = HISTORY_TABLES) -> None:
-    """Copy a folder's tables into a new store with their ids. Importing them again adds nothing."""
+def import_rows(store: Store, table: Table, rows: DataFrame) -> None:
+    """Copy a whole table into a new store with its ids. Importing it again adds nothing."""
     if store.has_own_ids():
         raise StoreError(f"The store at {store.root} has given out ids of its own; merge an export instead")
+    if table.versioned:
+        stored = store.read(table)
+        store.replace(table, stored.unionByName(rows.join(stored, table.key, "left_anti")))
+    else:
+        store.append_missing(table, rows)
+
+
+def import_tables(store: Store, folder: str, tables: tuple[Table, ...] = HISTORY_TABLES) -> None:
     for table in tables:
-        rows = read_table(store.spark, folder, table)
-        if table.versioned:
-            stored = store.read(table)
-            store.replace(table, stored.unionByName(rows.join(stored, table.key, "left_anti")))
-        else:
-            store.append_missing(table, rows)
+        import_rows(store, table, read_table(store.spark, folder, table))
 
 
 def _table_inventory(store: Store, table: Table) -> DataFrame:

@@ -1,20 +1,23 @@
 """What the report jobs write."""
 
-from collections import defaultdict
+from collections import Counter
 from datetime import date
+from pathlib import Path
 from statistics import mean
+from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
 
-from faretrail.operators import curves, history
+from faretrail.operators import charts, curves, history
 from faretrail.plans import report
 from faretrail.settings import REPORT_PERIOD, Period
 from faretrail.sources.schemas import JOURNEYS, OFFERS
 from faretrail.sources.store import Store, StoreError
 from faretrail.sources.tables import read_tables
 from faretrail.sources.versions import read_published
-from tests.building import configured, tuples
+from tests import odd_tables
+from tests.building import configured, frame, records, tuples
 
 
 @pytest.fixture
@@ -60,6 +63,35 @@ def test_exported_files_are_in_order_when_read_by_name(spark, odd_store, tmp_pat
     assert rows == sorted(rows, key=lambda row: (row["journey_id"], row["scrape_ts"]))
 
 
+def test_curves_are_traced_without_gaps_and_counted_where_they_coincide(spark):
+    columns = {"journey_id": "bigint", "days_in_advance": "int", "price": "double", "scrape_ts": "timestamp"}
+    ends = [(1, 0, 30.0), (1, 70, 10.0), (2, 0, 10.0), (2, 35, 10.0), (2, 70, 10.0), (3, 35, 10.0)]
+    series = curves.price_series(frame(spark, columns, ends).selectExpr("*", "1L AS route_id"))
+    figures = curves.price_summary(curves.curve_points(series))
+    cells = {(x, y): count for _, x, y, count in tuples(charts.traced_cells(series, figures))}
+
+    width, height = charts.GRID_WIDTH, charts.GRID_HEIGHT
+    falling = [(x, round(height * x / width)) for x in range(width + 1)]
+    flat = [(x, height) for x in range(width + 1)]
+    assert cells == Counter([*falling, *flat, (width // 2, height)])
+
+
+def test_every_reported_route_gets_a_well_formed_chart_with_its_figures(spark, odd_rows, tmp_path):
+    renamed = [station | {"station_name": f"<{station['station_name']}> & 100%"} for station in odd_rows["stations"]]
+    store = Store(spark, odd_tables.write(odd_rows | {"stations": renamed}, tmp_path))
+    output = str(tmp_path / "report")
+    drawn = dict(tuples(report.route_charts(store, REPORT_PERIOD)))
+    summary = records(report.write_price_report(store, output, REPORT_PERIOD))
+    assert sorted(drawn) == sorted(row["route_id"] for row in summary)
+    for row in summary:
+        text = "".join(ElementTree.fromstring(drawn[row["route_id"]]).itertext())
+        assert row["caption"] in text and f"{row['max_price']:.2f}" in text
+        assert "{offer_count} offers for {journey_count} journeys, seen between {first_date}".format(**row) in text
+
+    assert Path(report.draw_route(store, output, REPORT_PERIOD, 2)).read_text(encoding="utf-8") == drawn[2]
+    assert report.draw_route(store, output, REPORT_PERIOD, 12345) is None
+
+
 def test_a_sample_holds_whole_curves_and_is_repeatable(spark, odd_folder):
     priced = history.priced_history(*read_tables(spark, odd_folder, OFFERS, JOURNEYS), REPORT_PERIOD)
     sample = curves.curve_sample(priced)
@@ -77,9 +109,7 @@ def test_a_sample_favours_no_part_of_a_route(spark):
     priced = spark.range(10_000).selectExpr(
         "id AS journey_id", "0 AS scrape_ts", "id DIV 100 AS route_id", "1 AS days_in_advance", "1D AS price"
     )
-    tenths = defaultdict(int)
     places = [journey_id % 100 for (journey_id,) in tuples(curves.curve_sample(priced), "journey_id")]
-    for place in places:
-        tenths[place // 10] += 1
+    tenths = Counter(place // 10 for place in places)
     assert mean(places) == pytest.approx(49.5, abs=2)
     assert all(150 < count < 250 for count in tenths.values())
