@@ -10,7 +10,7 @@ from faretrail.functions.columns import evaluated_once
 from faretrail.functions.documents import JOURNEY_FIELDS, OPEN_OBJECT, parse_object, rides, structure_of
 from faretrail.functions.times import readable_time, seconds_between
 from faretrail.operators.history import fare_history
-from faretrail.scratch import checkpointed
+from faretrail.scratch import checkpointed, staged
 
 
 def transfer_premium(offers: DataFrame, journeys: DataFrame) -> DataFrame:
@@ -107,15 +107,16 @@ def payload_field_census(offers: DataFrame) -> DataFrame:
         fields(F.flatten(F.transform(legs, lambda leg: F.map_entries(leg))), "legs."),
     )
     # Most documents share their structure with many others, and one of them can speak for all.
+    structures = offers.groupBy(structure_of("payload").alias("structure")).agg(
+        F.min("offer_id").alias("offer_id"),
+        F.count("*").alias("offers"),
+        F.min("scrape_ts").alias("first_seen"),
+        F.max("scrape_ts").alias("last_seen"),
+    )
     layouts = (
-        offers.groupBy(structure_of("payload").alias("structure"))
-        .agg(
-            F.first("payload").alias("example"),
-            F.count("*").alias("offers"),
-            F.min("scrape_ts").alias("first_seen"),
-            F.max("scrape_ts").alias("last_seen"),
-        )
-        .withColumn("document", evaluated_once(parse_object("example")))
+        offers.select("offer_id", "payload")
+        .join(staged(structures.drop("structure"), "structures"), "offer_id")
+        .withColumn("document", evaluated_once(parse_object("payload")))
         .withColumn("layout", layout)
     )
     return (

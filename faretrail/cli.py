@@ -33,12 +33,14 @@ STREAMS = {
     "failures": alerts.FailureAlerts,
 }
 
+READERS = {"parquet": landing.read_parquet, "json": landing.read_json_lines}
+
 PATH_HELP = {
     "store": "folder of the fare store",
     "requests": "wanted station names",
     "lookups": "landed answers to name searches",
     "rules": "route rules",
-    "pages": "landed search pages",
+    "pages": "landed search pages, as Parquet",
     "lines": "folder of raw JSON Lines pages",
     "landing": "folder in which Parquet files land",
     "progress": "folder in which the job remembers what it has read",
@@ -55,9 +57,7 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _input(spark: SparkSession, args: Namespace, path: str, table: schemas.Table) -> DataFrame:
-    if args.format == "json":
-        return landing.read_json_lines(spark, path, table)
-    return spark.read.schema(table.ddl).parquet(path)
+    return READERS[args.format](spark, path, table)
 
 
 def _station_inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -101,7 +101,7 @@ def plan_searches(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_pages(spark: SparkSession, args: Namespace) -> None:
     """Add the journeys and offers on landed pages to the store."""
-    pages = _input(spark, args, args.pages, schemas.JOURNEY_PAGES)
+    pages = landing.read_parquet(spark, args.pages, schemas.JOURNEY_PAGES)
     _log_ingested(ingest.ingest_pages(_store(spark, args), pages))
 
 
@@ -204,7 +204,7 @@ def build_parser() -> ArgumentParser:
 
     def loader(run: Callable[[SparkSession, Namespace], None], *paths: str) -> None:
         options = command(run, "store", *paths)
-        options.add_argument("--format", choices=["parquet", "json"], default="parquet", help="of the input")
+        options.add_argument("--format", choices=READERS, default="parquet", help="of the input")
 
     def reporter(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
         options = command(run, "store", "output")
@@ -220,7 +220,7 @@ def build_parser() -> ArgumentParser:
     planning.add_argument("--run-start", type=datetime.fromisoformat, required=True, help="with an offset")
     planning.add_argument("--debug", action="store_true", help="plan the single search of a debug run")
 
-    loader(ingest_pages, "pages")
+    command(ingest_pages, "store", "pages")
     command(ingest_lines, "store", "lines")
     landed = command(ingest_landed, "store", "landing", "progress")
     landed.add_argument("--max-files", type=int, help="files per batch, if each holds whole runs")

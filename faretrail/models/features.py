@@ -5,10 +5,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.operators.history import by_journey
+from faretrail.scratch import checkpointed
 from faretrail.settings import HORIZON_DAYS
 
 # A change by more than this, in log terms about threefold, is a misquote and not a move of the fare.
 MISQUOTE = 1.2
+# Features are rounded to this many steps per unit, so that like situations become equal ones.
+FEATURE_STEPS = 25
 
 FEATURES = {
     "lead": f"days_in_advance / {HORIZON_DAYS}",
@@ -50,11 +53,17 @@ def with_track_record(fares: DataFrame) -> DataFrame:
 
 def feature_values() -> Column:
     """The features of a row with a track record, as an array."""
-    return F.expr(f"CAST(array({', '.join(FEATURES.values())}) AS array<double>) AS features")
+    rounded = (f"rint(({feature}) * {FEATURE_STEPS}) / {FEATURE_STEPS}" for feature in FEATURES.values())
+    return F.expr(f"array({', '.join(rounded)}) AS features")
 
 
-def as_vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("features")))
+def weighted_vectors(examples: DataFrame, *also_by: str) -> DataFrame:
+    """One row per distinct features, with the mean `label` and the number of examples as `weight`.
+
+    A fit passes over its rows many times, and there are far fewer situations than examples.
+    """
+    situations = examples.groupBy("features", *also_by).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return checkpointed(situations.select(array_to_vector(F.col("features")).alias("features"), "label", "weight"))
 
 
 def linear_score(coefficients: list[float], intercept: float) -> Column:

@@ -10,14 +10,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.models.features import as_vectors, feature_values, linear_score, with_track_record
+from faretrail.models.features import feature_values, linear_score, weighted_vectors, with_track_record
 from faretrail.operators.history import by_journey, fare_history, within_horizon
 from faretrail.scratch import checkpointed
 
 FINAL_DAYS = 3
 FORECAST_DAYS = 14
 # The features are all of about unit size. Standardising them would blow up any that hardly varies.
-RIDGE = {"regParam": 1e-4, "standardization": False}
+RIDGE = {"regParam": 1e-4, "standardization": False, "weightCol": "weight"}
 AUC_STEPS = 10_000
 
 
@@ -37,10 +37,10 @@ def fare_forecast(offers: DataFrame, journeys: DataFrame, cutoff: datetime) -> D
         .where(f"days_in_advance >= {FORECAST_DAYS} AND final_price IS NOT NULL")
         .select(*known, feature_values(), (F.col("departure") < cutoff).alias("is_past"))
     )
-    training = examples.where("is_past").selectExpr("features", "ln(final_price / price) AS label")
+    training = weighted_vectors(examples.where("is_past").selectExpr("features", "ln(final_price / price) AS label"))
     log_ratio = F.lit(0.0)
     if not training.isEmpty():
-        model = LinearRegression(**RIDGE, solver="normal").fit(as_vectors(training))
+        model = LinearRegression(**RIDGE, solver="normal").fit(training)
         log_ratio = linear_score(list(model.coefficients), model.intercept)
     predicted = (F.col("price") * F.exp(log_ratio)).alias("predicted_price")
     return examples.where("NOT is_past").select(*known, predicted)
@@ -68,12 +68,13 @@ def rise_probabilities(offers: DataFrame, journeys: DataFrame, cutoff: datetime)
         .withColumn("rose", F.expr("next.price > price"))
         .select(*known, feature_values(), "scrape_ts", F.col("next.scrape_ts").alias("settled_at"))
     )
-    training = examples.where(F.col("settled_at") < cutoff).selectExpr("features", "double(rose) AS label")
-    total, rises = training.selectExpr("count(*)", "count_if(label = 1)").first()
+    past = examples.where(F.col("settled_at") < cutoff)
+    training = weighted_vectors(past.selectExpr("*", "double(rose) AS label"), "rose")
+    total, rises = training.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
     # Without both outcomes there is nothing to tell apart, and only the smoothed rate is left.
     probability = F.lit((rises + 1) / (total + 2))
     if 0 < rises < total:
-        model = LogisticRegression(**RIDGE, tol=1e-4).fit(as_vectors(training))
+        model = LogisticRegression(**RIDGE, tol=1e-4).fit(training)
         probability = 1 / (1 + F.exp(-linear_score(list(model.coefficients), model.intercept)))
     return examples.where(F.col("scrape_ts") >= cutoff).select(*known, probability.alias("rise_probability"))
 

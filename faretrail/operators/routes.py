@@ -23,7 +23,7 @@ def _with_origin(rules: DataFrame, stations: DataFrame) -> DataFrame:
 
 def hubs(rules: DataFrame, stations: DataFrame) -> DataFrame:
     """The stations at which some rule starts, as `hub_id`."""
-    return _with_origin(rules, stations).selectExpr("origin_id AS hub_id").distinct()
+    return stations.join(rules, F.expr("station_name = origin_name"), "left_semi").selectExpr("station_id AS hub_id")
 
 
 def route_pairs(rules: DataFrame, stations: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def name_suggestions(requests: DataFrame, stations: DataFrame) -> DataFrame:
     # A name equal to the term also meets it at every place, as a substitution that changes nothing.
     match_count = f"sum(stations) - length(folded) * sum(IF(edit = {SAME}, stations, 0))"
     nearest = f"min(struct(IF(edit = {SAME}, 0, 1) AS distance, station))"
+    # Spark sizes both sides as if they had not been exploded, so the hint rules out a broadcast.
     matches = (
-        term_points.join(name_points, ["edit", "rest"])
+        term_points.join(name_points.hint("merge"), ["edit", "rest"])
         .groupBy("folded")
         .agg(F.expr(match_count).alias("match_count"), F.expr(nearest).alias("nearest"))
     )

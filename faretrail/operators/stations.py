@@ -83,8 +83,9 @@ def lookup_outcomes(requests: DataFrame, lookups: DataFrame, stations: DataFrame
 
 def upsert_stations(stations: DataFrame, hits: DataFrame) -> DataFrame:
     """The station table after the hits: new ids added, known ones renamed. The last request wins."""
-    incoming = hits.groupBy("station_id").agg(F.max_by("station_name", "seq").alias("station_name"))
-    return stations.join(incoming, "station_id", "left_anti").unionByName(incoming)
+    claims = stations.unionByName(hits, allowMissingColumns=True)
+    # A stored row has no `seq`, and within a struct that sorts before every request.
+    return claims.groupBy("station_id").agg(F.max_by("station_name", F.struct("seq")).alias("station_name"))
 
 
 def station_actions(after: DataFrame, before: DataFrame) -> DataFrame:

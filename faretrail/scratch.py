@@ -9,14 +9,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session is given one if it has none."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="faretrail-"))
-    return spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint folder, ready for use. Only a single machine is given one if it has none."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="faretrail-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -26,10 +28,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping their partitions and order."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

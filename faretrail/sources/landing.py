@@ -1,4 +1,4 @@
-"""Reading what the collector lands as JSON Lines: search pages and station lookups."""
+"""Reading what the collector lands: search pages and station lookups, as Parquet or as JSON Lines."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ PAGE_LINE_FIELDS = """
 """
 
 
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Parquet files with a table's declared columns."""
+    return spark.read.schema(table.ddl).parquet(path)
+
+
 def read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """JSON Lines files with a table's declared columns. A malformed line fails the read."""
     return spark.read.schema(table.ddl).option("mode", "FAILFAST").json(path)

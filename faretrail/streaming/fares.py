@@ -60,7 +60,10 @@ LEAD_TIME_TOTALS = Table(
 
 
 class LatestFares(StreamJob):
-    """Each journey's newest offer and its number of offers, in whatever order they arrive."""
+    """Each journey's newest offer and its number of offers, in whatever order they arrive.
+
+    Each offer is expected in one file only, as in the store's own table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, LATEST_FARES)

@@ -26,7 +26,8 @@ def session_sized_for(spark: SparkSession, paths: Sequence[str]) -> SparkSession
         return spark
     sized = spark.newSession()
     for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
-        sized.conf.set(name, value)
+        if sized.conf.isModifiable(name) or not name.startswith("spark."):
+            sized.conf.set(name, value)
     sized.conf.set("spark.sql.shuffle.partitions", needed)
     return sized
 

@@ -179,6 +179,12 @@ def test_a_small_replay_gets_few_partitions_and_keeps_other_settings(spark, odd_
     assert (sized.conf.get("spark.sql.shuffle.partitions"), sized.conf.get("spark.sql.ansi.enabled")) == ("8", "false")
 
 
+def test_a_replay_copes_with_settings_that_were_added_to_a_running_session(spark, odd_folder):
+    assert spark.builder.config("spark.locality.wait", "2s").getOrCreate() is spark
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        assert replay.session_sized_for(spark, [odd_folder]) is not spark
+
+
 def test_deliveries_hold_whole_runs_in_order(spark):
     starts = [RUN + timedelta(days=day, milliseconds=late) for day in range(6) for late in (0, 700)]
     pages = frame(spark, JOURNEY_PAGES, [page(DAY, 0, [], scrape_ts=start) for start in starts])
