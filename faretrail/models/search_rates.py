@@ -9,6 +9,8 @@ from faretrail.operators.history import by_journey, offer_history, with_travel_d
 from faretrail.scratch import checkpointed
 from faretrail.settings import HORIZON_DAYS
 
+TARGET = ["route_id", "travel_date"]
+
 REQUESTS_PER_SECOND = 1.0
 REQUESTS_PER_SEARCH = 3
 # Part of each day is left free, for retries and because the number of searches due varies a little.
@@ -17,31 +19,36 @@ UTILISATION = 0.95
 PRIOR_CHANGES = 5
 
 
-def change_rates(offers: DataFrame, journeys: DataFrame, routes: DataFrame) -> DataFrame:
-    """The fare changes per day to expect for every route and travel date, on the day after the last run.
-
-    The rate is the network's for that lead week, scaled by how lively the route and the date have
-    proved and by the number of journeys. What has never been seen counts as one average journey.
-    """
+def observed_changes(offers: DataFrame, journeys: DataFrame) -> DataFrame:
+    """Per route, travel date and lead week: how often prices changed, in how many days of watching."""
     changed = ~F.col("price").eqNullSafe(F.lag("price").over(by_journey()))
     days_watched = seconds_between(F.lag("scrape_ts").over(by_journey()), "scrape_ts") / DAY_SECONDS
-    dated = with_travel_date(journeys)
-    watched = checkpointed(
-        within_horizon(offer_history(offers, dated))
+    return (
+        within_horizon(offer_history(offers, with_travel_date(journeys)))
         .withColumns({"changed": changed, "days_watched": days_watched})
         .where("days_watched > 0")
-        .groupBy("route_id", "travel_date", "lead_week")
+        .groupBy(*TARGET, "lead_week")
         .agg(F.count_if("changed").alias("changes"), F.sum("days_watched").alias("days_watched"))
     )
+
+
+def change_rates(offers: DataFrame, journeys: DataFrame, routes: DataFrame) -> DataFrame:
+    """The fare changes per day to expect for every route and travel date, on the day after the last run.
+
+    The rate is the network's for that lead week, scaled by how lively the route and the date have
+    proved and by the number of journeys. What has never been seen counts as one average journey.
+    """
+    watched = checkpointed(observed_changes(offers, journeys))
+    timetabled = with_travel_date(journeys).groupBy(*TARGET).agg(F.count("*").alias("journeys"))
     # One row per lead week of the booking horizon.
     weekly = F.broadcast(
         watched.groupBy("lead_week").agg(F.expr("(sum(changes) + 1) / (sum(days_watched) + 1) AS base_rate"))
     )
     by_date = (
         watched.join(weekly, "lead_week")
-        .groupBy("route_id", "travel_date")
+        .groupBy(*TARGET)
         .agg(F.sum("changes").alias("changes"), F.expr("sum(days_watched * base_rate) AS expected"))
-        .join(dated.groupBy("route_id", "travel_date").agg(F.count("*").alias("journeys")), ["route_id", "travel_date"])
+        .join(timetabled, TARGET)
     )
     by_route = by_date.groupBy("route_id").agg(
         F.expr(f"(sum(changes) + {PRIOR_CHANGES}) / (sum(expected) + {PRIOR_CHANGES}) AS route_factor"),
@@ -59,7 +66,7 @@ def change_rates(offers: DataFrame, journeys: DataFrame, routes: DataFrame) -> D
         .selectExpr("*", "date_add(plan_date, offset_days) AS travel_date", "offset_days DIV 7 AS lead_week")
         .join(weekly, "lead_week", "left")
         .join(by_route, "route_id", "left")
-        .join(by_date, ["route_id", "travel_date"], "left")
+        .join(by_date, TARGET, "left")
         .select(
             "plan_date",
             *routes.columns,
@@ -84,8 +91,8 @@ def search_frequencies(rates: DataFrame, requests_per_second: float = REQUESTS_P
 def search_timetable(frequencies: DataFrame, requests_per_second: float = REQUESTS_PER_SECOND) -> DataFrame:
     """The searches due on the UTC day `plan_date`, spaced so that their requests keep to the limit.
 
-    Each route and date recurs at its own frequency from a phase of its own, so those that are due less
-    than once a day take turns.
+    Each route and date recurs at its own frequency from a phase of its own, so one with half a search
+    a day is due on about every second day.
     """
     phase = "unix_date(plan_date) * searches_per_day + pmod(xxhash64(route_id, travel_date), 1000000) / 1e6"
     due = (
@@ -96,5 +103,5 @@ def search_timetable(frequencies: DataFrame, requests_per_second: float = REQUES
     )
     spacing = REQUESTS_PER_SEARCH / requests_per_second
     search_at = f"timestamp_seconds(unix_date(plan_date) * {DAY_SECONDS}L + (search_no - 1) * {spacing}D)"
-    numbered = number_rows(due, ["due", "route_id", "travel_date"], "search_no")
+    numbered = number_rows(due, ["due", *TARGET], "search_no")
     return numbered.selectExpr("search_no", f"{search_at} AS search_at", *frequencies.columns).drop("plan_date")

@@ -11,8 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.times import epoch_seconds
-from faretrail.operators import sightings as first_wins
-from faretrail.operators import pages as page_rules
+from faretrail.operators.pages import accepted_results, failures, read_searches
+from faretrail.operators.sightings import (
+    SEEN_ORDER,
+    first_offers,
+    new_journeys,
+    new_offers,
+    resolve_journey_ids,
+    with_payloads,
+)
 from faretrail.scratch import checkpointed
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources import landing
@@ -41,11 +48,11 @@ def among_arrivals(rows: DataFrame) -> Column:
     return F.col("arrival").between(*(F.timestamp_seconds(F.lit(end).cast("long")) for end in (first, last)))
 
 
-def insert_journeys(store: Store, sightings: DataFrame, order: Sequence[str] = first_wins.SEEN_ORDER) -> Inserted:
+def insert_journeys(store: Store, sightings: DataFrame, order: Sequence[str] = SEEN_ORDER) -> Inserted:
     """Append the sighted journeys that are new. Stored ones keep their id and token."""
     above = store.reserve_ids(JOURNEYS, OFFERS)
     known = store.read(JOURNEYS).where(among_arrivals(sightings))
-    store.append(JOURNEYS, first_wins.new_journeys(sightings, known, above, order))
+    store.append(JOURNEYS, new_journeys(sightings, known, above, order))
     is_new = F.col("journey_id") > above
     return Inserted(store.read(JOURNEYS).where(is_new), is_new)
 
@@ -55,9 +62,9 @@ def insert_offers(store: Store, sightings: DataFrame, pages: DataFrame) -> Inser
     above = store.reserve_ids(OFFERS)
     days = scrape_days(sightings)
     known = store.read(JOURNEYS).where(among_arrivals(sightings))
-    candidates = first_wins.resolve_journey_ids(first_wins.first_offers(sightings), known)
-    new = first_wins.new_offers(candidates, store.read_days(OFFERS, days), above)
-    store.append(OFFERS, first_wins.with_payloads(new, pages))
+    candidates = resolve_journey_ids(first_offers(sightings), known)
+    new = new_offers(candidates, store.read_days(OFFERS, days), above)
+    store.append(OFFERS, with_payloads(new, pages))
     is_new = F.col("offer_id") > above
     return Inserted(store.read_days(OFFERS, days).where(is_new), is_new)
 
@@ -65,9 +72,9 @@ def insert_offers(store: Store, sightings: DataFrame, pages: DataFrame) -> Inser
 def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:
     """Take in pages that hold whole searches. Failed searches and results are logged, not raised."""
     store.create_missing(JOURNEYS, OFFERS, REJECTS)
-    readings = checkpointed(page_rules.read_searches(pages, rules).where("verdict <> 'late'"))
-    sightings = page_rules.accepted_results(readings)
-    rejects = page_rules.rejects(readings)
+    readings = checkpointed(read_searches(pages, rules).where("verdict <> 'late'"))
+    sightings = accepted_results(readings)
+    rejects = failures(readings)
 
     journeys = insert_journeys(store, sightings)
     offers = insert_offers(store, sightings, pages)

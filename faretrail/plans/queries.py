@@ -113,7 +113,7 @@ def reject_log(spark: SparkSession, folder: str) -> DataFrame:
     """The reject table for the landed pages."""
     store = Store.scratch(spark)
     readings = pages.read_searches(read_table(spark, folder, JOURNEY_PAGES))
-    store.append_missing(REJECTS, pages.rejects(readings))
+    store.append_missing(REJECTS, pages.failures(readings))
     return store.read(REJECTS)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import first_per_key
-from faretrail.algorithms.numbering import number_rows
 from faretrail.functions.columns import evaluated_once, let
 from faretrail.functions.documents import json_integer, json_string, parse_object
 from faretrail.functions.times import readable_date, readable_time
@@ -35,33 +34,34 @@ def read_lookups(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a folder of text files, numbered by file path and then by place in the file."""
+    """The lines of a folder of text files.
+
+    `line_id` orders them by file path and then by place in the file. It is a struct, since turning it
+    into one number would mean sorting all the text.
+    """
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    placed = lines.select(
-        F.col("value").alias("line_text"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place"),
-    )
-    numbered = number_rows(placed, ["file_path", "file_block_start", "place"], "line_id")
-    return numbered.select(*PAGE_LINES.columns)
+    order = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS place)"
+    return lines.selectExpr(f"{order} AS line_id", "_metadata.file_name", "value AS line_text")
 
 
-def _document_texts(elements: Column) -> Column:
-    """The JSON text of each of a line's `journeys`, given them as variants.
+def _page_documents(elements: Column) -> dict[str, Column]:
+    """A line's `journeys` as JSON texts, and their `journey_count`, given them as variants.
 
-    Parsing the line once more is several times quicker than writing its variants out again. Only
-    what is not an object is written out, since a string would otherwise lose its quotes.
+    Parsing the line once more is several times quicker than writing its variants out again, and also
+    copes with repeated keys, which leave no variants. Only what is not an object is written out,
+    since a string would otherwise lose its quotes.
     """
 
     def spelt(text: Column, place: Column) -> Column:
         element = F.get(elements, place)
         is_object = element.try_cast("struct<any_field int>").isNotNull()
-        return F.when(is_object | text.isNull(), text).otherwise(F.to_json(element))
+        return F.when(is_object | text.isNull() | element.isNull(), text).otherwise(F.to_json(element))
 
-    texts = F.from_json("line_text", "journeys array<string>")["journeys"]
-    return F.when(elements.isNotNull(), F.transform(texts, spelt))
+    texts = F.from_json(F.expr("IF(status = 'ok', line_text, NULL)"), "journeys array<string>")["journeys"]
+    return {
+        "journeys": F.transform(texts, spelt),
+        "journey_count": F.coalesce(F.array_size(elements), F.array_size(texts)),
+    }
 
 
 def _typed_page(line: Column) -> Column:
@@ -95,9 +95,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = lines.withColumn("page", evaluated_once(page)).withColumn("status", status)
     usable = parsed.withColumn("page", F.expr("IF(status = 'ok', page, NULL)"))
-    return usable.select(*lines.columns, "status", "page.*").withColumns(
-        {"journeys": _document_texts(F.col("journeys")), "journey_count": F.array_size("journeys")}
-    )
+    return usable.select(*lines.columns, "status", "page.*").withColumns(_page_documents(F.col("journeys")))
 
 
 def quarantine_broken(store: Store, parsed: DataFrame) -> DataFrame:

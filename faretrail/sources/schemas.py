@@ -145,9 +145,11 @@ UNRESOLVED_REQUESTS = Table(
     {**STATION_REQUESTS.columns, "lookup_id": "bigint", "outcome": "string", "detail": "string"},
     key=["seq", "search_term", "lookup_id"],
 )
-# Line numbers shift as a landing folder grows, so a quarantined line is known by its file and text.
+# Line ids shift as a landing folder grows, so a quarantined line is known by its file and text.
 QUARANTINED_LINES = Table(
-    "quarantined_lines", {**PAGE_LINES.columns, "status": "string"}, key=["file_name", "line_text"]
+    "quarantined_lines",
+    {"line_id": "string", "file_name": "string", "line_text": "string", "status": "string"},
+    key=["file_name", "line_text"],
 )
 # Row numbers start afresh in every export, so a quarantined row is known by all its values.
 QUARANTINED_JOURNEYS = Table(

@@ -166,6 +166,17 @@ def test_the_usual_climb_is_no_tariff_change(spark):
     assert tariffs.tariff_changes(*planted_history(spark, lambda *_: 1, steep_at_the_end)).isEmpty()
 
 
+def test_learnt_rates_point_to_the_changes_of_the_following_week(spark, sample_folder):
+    offers, journeys, routes = read_tables(spark, sample_folder, OFFERS, JOURNEYS, ROUTES)
+    cutoff = utc("2026-07-10")
+    rates = search_rates.change_rates(offers.where(F.col("scrape_ts") < cutoff), journeys, routes)
+    held_out = offers.where(F.col("scrape_ts").between(cutoff, cutoff + timedelta(days=10)))
+    seen = search_rates.observed_changes(held_out, journeys).groupBy(*search_rates.TARGET).sum("changes")
+    changes = [count for _, count in tuples(rates.join(seen, search_rates.TARGET), "changes_per_day", "sum(changes)")]
+    assert len(changes) > 50
+    assert sum(changes[len(changes) // 2 :]) >= 2 / 3 * sum(changes)
+
+
 def test_lively_routes_get_more_of_a_limit_that_is_kept(spark):
     history = planted_history(spark, lambda *_: 1, lambda route_id, _: {1: 0.8, 2: 0.2}.get(route_id, 0.01))
     routes = frame(spark, ROUTES, [(route_id, "1", str(route_id)) for route_id in range(1, 6)])

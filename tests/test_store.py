@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 
 from faretrail import scratch
 from faretrail.sources import inventory, landing
-from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, OFFERS, STATIONS
+from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, OFFERS, PAGE_LINES, STATIONS
 from faretrail.sources.store import ID_BLOCK, Store, StoreError
 from faretrail.sources.tables import read_table
 from faretrail.sources.versions import publish, read_published
-from tests.building import configured, frame, tuples, utc
+from tests.building import configured, frame, records, tuples, utc
 from tests.comparing import assert_same_table
 
 THREE_DAYS = [
@@ -101,13 +101,30 @@ def test_publishing_keeps_what_the_folder_held(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_lines_are_numbered_in_file_order_when_files_are_split(spark, tmp_path):
+def test_line_ids_follow_file_order_when_files_are_split(spark, tmp_path):
     texts = {name: [f"{name} line {number}" for number in range(size)] for name, size in [("a", 40), ("b", 900)]}
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        read = tuples(landing.read_page_lines(spark, str(tmp_path)))
-    assert read == [(number, text[0], text) for number, text in enumerate(texts["a"] + texts["b"], 1)]
+        read = records(landing.read_page_lines(spark, str(tmp_path)).orderBy("line_id").drop("line_id"))
+    assert read == [{"file_name": text[0], "line_text": text} for text in texts["a"] + texts["b"]]
+
+
+@pytest.mark.parametrize(
+    ("journeys", "documents"),
+    [
+        ('[{"a":1,"a":2},{}]', ['{"a":1,"a":2}', "{}"]),
+        ('[null,"{}",7,[{}],{"a":null}]', [None, '"{}"', "7", "[{}]", '{"a":null}']),
+        ("[]", []),
+        *((not_an_array, None) for not_an_array in ['""', '"[]"', "{}", "null"]),
+    ],
+)
+def test_documents_keep_their_json_type_and_never_spoil_their_line(spark, journeys, documents):
+    header = '"scrape_ts":"2026-06-04T03:00:00Z","route_id":1,"travel_date":"2026-06-05","page_no":0'
+    lines = frame(spark, PAGE_LINES, [(1, "a.jsonl", f'{{"journeys":{journeys},{header}}}')])
+    (parsed,) = records(landing.parse_page_lines(lines))
+    count = None if documents is None else len(documents)
+    assert (parsed["status"], parsed["journeys"], parsed["journey_count"]) == ("ok", documents, count)
 
 
 def test_working_space_is_taken_from_the_session(spark):
