@@ -5,9 +5,10 @@ lookups and rows are recorded in the store and do not stop it.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from faretrail.streaming.ingest import ingest_landed_runs
 
 log = logging.getLogger(__name__)
 
+Command = Callable[[SparkSession, Namespace], None]
+
 STREAMS = {
     "latest-fares": fares.LatestFares,
     "rolling-prices": fares.RollingRoutePrices,
@@ -71,25 +74,34 @@ def _period(args: Namespace) -> Period:
     return Period(args.first_day, args.last_day)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        publish(result, output)
+    else:
+        result.show(truncate=60)
+
+
 def _log_ingested(ingested: ingest.Ingested) -> None:
     counts = ingested.journeys.rows.count(), ingested.offers.rows.count(), ingested.rejects.count()
     log.info("Added %d journeys and %d offers; met %d failures", *counts)
 
 
 def sync_stations(spark: SparkSession, args: Namespace) -> None:
-    """Resolve wanted station names and update the station table, all or nothing."""
-    network.sync_stations(_store(spark, args), *_station_inputs(spark, args))
+    """Resolve wanted station names and update the station table, all or nothing; report the hits."""
+    _deliver(network.sync_stations(_store(spark, args), *_station_inputs(spark, args)), args.output)
 
 
 def build_routes(spark: SparkSession, args: Namespace) -> None:
-    """Insert the routes that the rules yield."""
-    network.build_routes(_store(spark, args), _input(spark, args, args.rules, schemas.ROUTE_RULES))
+    """Insert the routes that the rules yield, and report them."""
+    rules = _input(spark, args, args.rules, schemas.ROUTE_RULES)
+    _deliver(network.build_routes(_store(spark, args), rules), args.output)
 
 
 def build_network(spark: SparkSession, args: Namespace) -> None:
-    """Update the stations and then the routes."""
+    """Update the stations and then the routes, and report how many of each."""
     rules = _input(spark, args, args.rules, schemas.ROUTE_RULES)
-    network.build_network(_store(spark, args), *_station_inputs(spark, args), rules)
+    built = network.build_network(_store(spark, args), *_station_inputs(spark, args), rules)
+    _deliver(built.load_counts(), args.output)
 
 
 def plan_searches(spark: SparkSession, args: Namespace) -> None:
@@ -128,16 +140,16 @@ def import_sqlite(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge_journeys(spark: SparkSession, args: Namespace) -> None:
-    """Merge another collector's journeys and write the map from its ids to the store's."""
+    """Merge another collector's journeys and report the map from its ids to the store's."""
     journeys = _input(spark, args, args.journeys, schemas.JOURNEY_EXPORTS)
-    publish(merge.merge_journeys(_store(spark, args), journeys), args.output)
+    _deliver(merge.merge_journeys(_store(spark, args), journeys), args.output)
 
 
 def merge_export(spark: SparkSession, args: Namespace) -> None:
-    """Merge another collector's journeys and offers and write what became of each offer."""
+    """Merge another collector's journeys and offers and report what became of each offer."""
     journeys = _input(spark, args, args.journeys, schemas.JOURNEY_EXPORTS)
     offers = _input(spark, args, args.offers, schemas.OFFER_EXPORTS)
-    publish(merge.merge_export(_store(spark, args), journeys, offers), args.output)
+    _deliver(merge.merge_export(_store(spark, args), journeys, offers), args.output)
 
 
 def price_development(spark: SparkSession, args: Namespace) -> None:
@@ -176,12 +188,8 @@ def stream_summary(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query and show the start of its result, or write all of it."""
-    result = catalog.queries()[args.name](spark, args.tables)
-    if args.output:
-        publish(result, args.output)
-    else:
-        result.show()
+    """Run a ready-made query."""
+    _deliver(catalog.queries()[args.name](spark, args.tables), args.output)
 
 
 def list_queries() -> None:
@@ -189,24 +197,29 @@ def list_queries() -> None:
         print(f"{name:30}{function.__doc__}")
 
 
+def _add_command(commands: Action, run: Command, *paths: str) -> ArgumentParser:
+    """Add a command that is named after its function and requires the given paths."""
+    options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
+    options.set_defaults(run=run)
+    for path in paths:
+        options.add_argument(f"--{path}", required=True, help=PATH_HELP[path])
+    if "store" in paths:
+        options.add_argument("--base", help="read-only folder of tables that the store continues")
+    return options
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="faretrail", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    command = partial(_add_command, commands)
+    optional_output = "folder for the whole result; without it, the first rows are shown"
 
-    def command(run: Callable[[SparkSession, Namespace], None], *paths: str) -> ArgumentParser:
-        options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
-        options.set_defaults(run=run)
-        for path in paths:
-            options.add_argument(f"--{path}", required=True, help=PATH_HELP[path])
-        if "store" in paths:
-            options.add_argument("--base", help="read-only folder of tables that the store continues")
-        return options
-
-    def loader(run: Callable[[SparkSession, Namespace], None], *paths: str) -> None:
+    def loader(run: Command, *paths: str) -> None:
         options = command(run, "store", *paths)
         options.add_argument("--format", choices=READERS, default="parquet", help="of the input")
+        options.add_argument("--output", help=optional_output)
 
-    def reporter(run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+    def reporter(run: Command) -> ArgumentParser:
         options = command(run, "store", "output")
         options.add_argument("--first-day", type=date.fromisoformat, default=REPORT_PERIOD.first_day)
         options.add_argument("--last-day", type=date.fromisoformat, default=REPORT_PERIOD.last_day)
@@ -227,8 +240,8 @@ def build_parser() -> ArgumentParser:
 
     command(import_tables, "store", "tables")
     command(import_sqlite, "store", "file")
-    loader(merge_journeys, "journeys", "output")
-    loader(merge_export, "journeys", "offers", "output")
+    loader(merge_journeys, "journeys")
+    loader(merge_export, "journeys", "offers")
 
     reporter(price_development).add_argument("--routes", type=int, nargs="+", help="default: all")
     reporter(price_report)
@@ -240,7 +253,7 @@ def build_parser() -> ArgumentParser:
 
     querying = command(query, "tables")
     querying.add_argument("name", choices=catalog.queries(), metavar="NAME", help="see the command `queries`")
-    querying.add_argument("--output", help=PATH_HELP["output"])
+    querying.add_argument("--output", help=optional_output)
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=None)
     return parser
 

@@ -50,8 +50,8 @@ def sync_stations(store: Store, requests: DataFrame, lookups: DataFrame) -> Data
         raise StationUpdateRefused(f"Station names would be missing or repeated, among them {names}")
     store.replace(STATIONS, updated)
 
-    saved, aliases = hits.selectExpr("count(*)", "count_if(is_alias)").first()
-    log.info("Saved %d stations, %d of them named unlike their search term", saved, aliases)
+    counts = answers.selectExpr("count(station_id)", "count_if(outcome = 'alias')", "count_if(station_id IS NULL)")
+    log.info("Saved %d stations, %d of them named unlike their search term; %d names had no hit", *counts.first())
     return hits
 
 
