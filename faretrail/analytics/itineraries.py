@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.graphs import connected_components
 from faretrail.algorithms.keys import first_per_key, join_on_group
 from faretrail.algorithms.quantiles import exact_quantiles
-from faretrail.functions.columns import evaluated_once
-from faretrail.functions.documents import JOURNEY_FIELDS, OPEN_OBJECT, parse_object, rides, structure_of
+from faretrail.functions.columns import evaluated_once, let
+from faretrail.functions.documents import JOURNEY_FIELDS, element_texts, parse_all_fields, parse_object, rides
 from faretrail.functions.times import readable_time, seconds_between
 from faretrail.operators.history import fare_history
 from faretrail.scratch import checkpointed, staged
@@ -89,25 +89,47 @@ def frequent_segments(offers: DataFrame, min_share: float = 0.0015) -> DataFrame
     return counts.where(F.col("ride_estimate") >= all_rides * min_share)
 
 
-def payload_field_census(offers: DataFrame) -> DataFrame:
-    """Every field of the documents, their prices and their legs: how often it occurs, and since when."""
+def _layout(payload: Column) -> Column:
+    """The `path` of each field of a document, its price and its legs, and whether it is `filled`."""
 
     def fields(entries: Column, prefix: str) -> Column:
         def describe(entry: Column) -> Column:
-            filled = entry["value"].isNotNull() & ~F.is_variant_null(entry["value"])
-            return F.struct(F.concat(F.lit(prefix), entry["key"]).alias("path"), filled.alias("filled"))
+            path = F.concat(F.lit(prefix), entry["key"])
+            return F.struct(path.alias("path"), entry["value"].isNotNull().alias("filled"))
+
+        return F.transform(entries, describe)
 
-        return F.coalesce(F.transform(entries, describe), F.array())
+    def part(name: str, kind: str) -> Column:
+        return F.from_json(payload, f"{name} {kind}")[name]
 
-    document = F.col("document")
-    legs = F.array_compact(document["legs"].try_cast(f"array<{OPEN_OBJECT}>"))
-    layout = F.concat(
-        fields(F.map_entries(document), ""),
-        fields(F.map_entries(document["price"].try_cast(OPEN_OBJECT)), "price."),
-        fields(F.flatten(F.transform(legs, lambda leg: F.map_entries(leg))), "legs."),
+    legs = element_texts(part("legs", "array<string>"), part("legs", "array<variant>"))
+    leg_entries = F.transform(legs, lambda leg: F.map_entries(parse_all_fields(leg, "string")))
+    return F.concat(
+        fields(F.map_entries(parse_all_fields(payload, "string")), ""),
+        F.coalesce(fields(F.map_entries(part("price", "map<string, string>")), "price."), F.array()),
+        F.coalesce(fields(F.flatten(F.array_compact(leg_entries)), "legs."), F.array()),
     )
+
+
+def _structure(payload: Column) -> Column:
+    """A key that is quicker to compute than the layout, and that only documents of one layout share."""
+
+    def describe(document: Column) -> Column:
+        return F.struct(
+            F.map_keys(document),
+            F.transform(F.map_values(document), lambda value: value.isNull() | F.is_variant_null(value)),
+            F.schema_of_variant(document["price"]),
+            F.transform(document["legs"].try_cast("array<variant>"), lambda leg: F.schema_of_variant(leg)),
+            F.when(document.isNull(), payload),
+        )
+
+    return let(parse_all_fields(payload, "variant"), describe)
+
+
+def payload_field_census(offers: DataFrame) -> DataFrame:
+    """Every field of the documents, their prices and their legs: how often it occurs, and since when."""
     # Most documents share their structure with many others, and one of them can speak for all.
-    structures = offers.groupBy(structure_of("payload").alias("structure")).agg(
+    structures = offers.groupBy(_structure(F.col("payload")).alias("structure")).agg(
         F.min("offer_id").alias("offer_id"),
         F.count("*").alias("offers"),
         F.min("scrape_ts").alias("first_seen"),
@@ -116,8 +138,7 @@ def payload_field_census(offers: DataFrame) -> DataFrame:
     layouts = (
         offers.select("offer_id", "payload")
         .join(staged(structures.drop("structure"), "structures"), "offer_id")
-        .withColumn("document", evaluated_once(parse_object("payload")))
-        .withColumn("layout", layout)
+        .withColumn("layout", _layout(F.col("payload")))
     )
     return (
         layouts.withColumn("field_path", F.explode(F.array_distinct("layout.path")))

@@ -24,17 +24,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
-def parse_object(text: ColumnOrName, fields: str | None = None) -> Column:
+def _parse_whole(text: ColumnOrName, element: str) -> Column:
     """Parse text that is exactly one JSON object; anything else gives null.
 
-    The result is a struct of the given DDL `fields`, or without them a map of all fields.
-
     Spark's JSON functions stop at the first closing brace and overlook whatever follows. The text
     is therefore parsed as the head of a two-element array whose tail holds the text's own hash: the
     tail comes out intact only if the head was one whole value.
     """
     text = as_column(text)
-    element = OPEN_OBJECT if fields is None else f"struct<{fields}, {_SEAL} bigint>"
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
 
@@ -45,20 +42,29 @@ def parse_object(text: ColumnOrName, fields: str | None = None) -> Column:
     return let(F.from_json(sealed, f"array<{element}>", _STRICT_JSON), head_if_whole)
 
 
-def structure_of(text: ColumnOrName) -> Column:
-    """A key that two documents share only if they have the same fields, and the same ones filled.
+def parse_object(text: ColumnOrName, fields: str) -> Column:
+    """One whole JSON object as a struct of the given DDL fields; null for any other text."""
+    return _parse_whole(text, f"struct<{fields}, {_SEAL} bigint>")
+
+
+def parse_all_fields(text: ColumnOrName, value_type: str) -> Column:
+    """One whole JSON object as a map to strings or to variants; null for any other text."""
+    return _parse_whole(text, f"map<string, {value_type}>")
+
 
-    It is the schema of the text or, where that would not tell enough, the text itself.
+def element_texts(texts: Column, variants: Column) -> Column:
+    """The JSON text of each element of an array that was parsed both as strings and as variants.
+
+    A second parse is several times quicker than writing variants out, and copes with repeated keys,
+    which leave no variants. Only what is not an object is written out, so that strings keep their quotes.
     """
-    text = as_column(text)
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"document":'), text, F.lit(f',"{_SEAL}":'), seal.cast("string"), F.lit("}"))
 
-    def schema_if_whole(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, f"$.{_SEAL}", "bigint") == seal, F.schema_of_variant(parsed))
+    def spelt(text: Column, place: Column) -> Column:
+        element = F.get(variants, place)
+        is_object = element.try_cast("struct<any_field int>").isNotNull()
+        return F.when(is_object | text.isNull() | element.isNull(), text).otherwise(F.to_json(element))
 
-    schema = let(F.try_parse_json(sealed), schema_if_whole)
-    return F.coalesce(let(schema, lambda known: F.when(~known.contains("ARRAY<VARIANT>"), known)), text)
+    return F.transform(texts, spelt)
 
 
 def json_string(value: Column) -> Column:

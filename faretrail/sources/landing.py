@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import first_per_key
 from faretrail.functions.columns import evaluated_once, let
-from faretrail.functions.documents import json_integer, json_string, parse_object
+from faretrail.functions.documents import element_texts, json_integer, json_string, parse_object
 from faretrail.functions.times import readable_date, readable_time
 from faretrail.scratch import staged
 from faretrail.sources.schemas import LOCATION_LOOKUPS, PAGE_KEY, PAGE_LINES, QUARANTINED_LINES, Table
@@ -44,26 +44,6 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr(f"{order} AS line_id", "_metadata.file_name", "value AS line_text")
 
 
-def _page_documents(elements: Column) -> dict[str, Column]:
-    """A line's `journeys` as JSON texts, and their `journey_count`, given them as variants.
-
-    Parsing the line once more is several times quicker than writing its variants out again, and also
-    copes with repeated keys, which leave no variants. Only what is not an object is written out,
-    since a string would otherwise lose its quotes.
-    """
-
-    def spelt(text: Column, place: Column) -> Column:
-        element = F.get(elements, place)
-        is_object = element.try_cast("struct<any_field int>").isNotNull()
-        return F.when(is_object | text.isNull() | element.isNull(), text).otherwise(F.to_json(element))
-
-    texts = F.from_json(F.expr("IF(status = 'ok', line_text, NULL)"), "journeys array<string>")["journeys"]
-    return {
-        "journeys": F.transform(texts, spelt),
-        "journey_count": F.coalesce(F.array_size(elements), F.array_size(texts)),
-    }
-
-
 def _typed_page(line: Column) -> Column:
     page_no = json_integer(line["page_no"]).try_cast("int")
     page = F.struct(
@@ -95,7 +75,13 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     )
     parsed = lines.withColumn("page", evaluated_once(page)).withColumn("status", status)
     usable = parsed.withColumn("page", F.expr("IF(status = 'ok', page, NULL)"))
-    return usable.select(*lines.columns, "status", "page.*").withColumns(_page_documents(F.col("journeys")))
+    texts = F.from_json(F.expr("IF(status = 'ok', line_text, NULL)"), "journeys array<string>")["journeys"]
+    return usable.select(*lines.columns, "status", "page.*").withColumns(
+        {
+            "journeys": element_texts(texts, F.col("journeys")),
+            "journey_count": F.coalesce(F.array_size("journeys"), F.array_size(texts)),
+        }
+    )
 
 
 def quarantine_broken(store: Store, parsed: DataFrame) -> DataFrame:

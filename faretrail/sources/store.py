@@ -1,9 +1,9 @@
 """The fare store: a folder of Parquet tables with one writer at a time."""
 
-import secrets
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,7 +77,7 @@ class Store:
             writer = by_day.sortWithinPartitions(DAY_PARTITION, "route_id", *table.key).write.partitionBy(DAY_PARTITION)
         # Writes that share an attempt number share a staging folder, and a commit would then also
         # publish the files that a killed job left there.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
         writer.mode("append").parquet(table_path(self.root, table))
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:

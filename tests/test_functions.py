@@ -59,12 +59,19 @@ def test_cents_round_half_up(spark):
     assert evaluate(spark, "double", [19.99, 0.125, 0.004, 1.1], money.cents("value")) == [1999, 13, 0, 110]
 
 
-@pytest.mark.parametrize("fields", [None, "legs array<string>"])
-def test_only_one_whole_object_parses(spark, fields):
+@pytest.mark.parametrize(
+    ("parse", "shape"),
+    [
+        (documents.parse_object, "legs array<string>"),
+        (documents.parse_all_fields, "variant"),
+        (documents.parse_all_fields, "string"),
+    ],
+)
+def test_only_one_whole_object_parses(spark, parse, shape):
     # Deliberately corrupted text, made up for the test; the last one imitates the parser's own wrapping.
     broken = [None, *NOT_ONE_OBJECT, '{"a":NaN}', '{},{"_seal":0}]']
     whole = ["{}", ' {"legs": 3} ', '{"a":1,"a":2}']
-    parses = documents.parse_object("value", fields).isNotNull()
+    parses = parse("value", shape).isNotNull()
     assert evaluate(spark, "string", broken + whole, parses) == [False] * len(broken) + [True] * len(whole)
 
 
