@@ -15,13 +15,17 @@ from faretrail.models.features import MISQUOTE
 from faretrail.operators.history import by_journey, fare_history, within_horizon
 from faretrail.scratch import checkpointed
 
+MOVE_KIND = ["day", "gap_days", "lead_week"]
+# The days on which a change would have shown in a move: after its first observation, up to its second.
+STRADDLED_DAYS = "explode(transform(sequence(0, gap_days - 1), back -> date_sub(day, back)))"
+
 
 @dataclass(frozen=True)
 class Sensitivity:
     """When a day counts as a shift of fares, and when two shifts count as one passing episode.
 
     `min_breadth` is the share of the journeys that would usually have stayed put but moved.
-    `min_evidence` is a log likelihood ratio; 20 leaves about one false shift in 10^9 route days.
+    `min_evidence` is a log likelihood ratio against journeys moving independently as usual.
     """
 
     min_breadth: float = 0.5
@@ -41,57 +45,82 @@ def observed_moves(offers: DataFrame, journeys: DataFrame) -> DataFrame:
     ).where(f"gap_days > 0 AND abs(log_change) <= {MISQUOTE}")
 
 
-def daily_movement(moves: DataFrame) -> DataFrame:
-    """Per route and day, how the straddling moves went and how they usually go.
-
-    The rows with a null `route_id` are for the whole network.
-    """
-    cells = checkpointed(
-        moves.groupBy("route_id", "day", "gap_days", "lead_week").agg(
-            F.count("*").alias("moves"),
-            F.expr("count_if(log_change > 0) AS rises"),
-            F.expr("count_if(log_change < 0) AS drops"),
-            F.sum("log_change").alias("climb"),
-        )
+def count_moves(moves: DataFrame) -> DataFrame:
+    """Rises, drops and total climb per route and kind of move. A null `route_id` is the whole network."""
+    return moves.groupingSets([["route_id", *MOVE_KIND], MOVE_KIND], "route_id", *MOVE_KIND).agg(
+        F.count("*").alias("moves"),
+        F.expr("count_if(log_change > 0) AS rises"),
+        F.expr("count_if(log_change < 0) AS drops"),
+        F.sum("log_change").alias("climb"),
     )
-    usual = cells.groupBy("gap_days", "lead_week").agg(
-        F.expr("(sum(rises) + 1) / (sum(moves) + 3) AS rise_rate"),
-        F.expr("(sum(drops) + 1) / (sum(moves) + 3) AS drop_rate"),
-        F.expr("sum(climb) / sum(moves) AS usual_climb"),
+
+
+def usual_movement(network: DataFrame, shifts: DataFrame | None = None) -> DataFrame:
+    """How moves of each length and lead week usually go, disregarding those that straddle a known shift."""
+    weighted = network.withColumn("weight", F.lit(1))
+    if shifts is not None:
+        straddling = network.withColumn("shift_day", F.expr(STRADDLED_DAYS))
+        disturbed = straddling.join(shifts.selectExpr("day AS shift_day"), "shift_day", "left_semi")
+        zeros = disturbed.selectExpr(*MOVE_KIND, "0 AS weight").distinct()
+        weighted = network.join(zeros, MOVE_KIND, "left").fillna(1, ["weight"])
+    return weighted.groupBy("gap_days", "lead_week").agg(
+        F.expr("(sum(weight * rises) + 1) / (sum(weight * moves) + 3) AS rise_rate"),
+        F.expr("(sum(weight * drops) + 1) / (sum(weight * moves) + 3) AS drop_rate"),
+        F.expr("sum(weight * climb) / (sum(weight * moves) + 1) AS usual_climb"),
     )
+
+
+def daily_movement(counts: DataFrame, usual: DataFrame) -> DataFrame:
+    """Per route and day, how the straddling moves went and how they usually go."""
     # Both keys lie within the booking horizon, which bounds the broadcast to some hundred rows.
-    straddled = cells.join(F.broadcast(usual), ["gap_days", "lead_week"]).withColumn(
-        "day", F.expr("explode(transform(sequence(0, gap_days - 1), back -> date_sub(day, back)))")
-    )
-    return straddled.groupingSets([["route_id", "day"], ["day"]], "route_id", "day").agg(
-        F.sum("moves").alias("moves"),
-        F.expr("sum(rises) / sum(moves) AS rise_share"),
-        F.expr("sum(drops) / sum(moves) AS drop_share"),
-        F.expr("sum(moves * rise_rate) / sum(moves) AS usual_rise_share"),
-        F.expr("sum(moves * drop_rate) / sum(moves) AS usual_drop_share"),
-        F.expr("sum(climb - moves * usual_climb) / sum(moves) AS log_shift"),
+    compared = counts.join(F.broadcast(usual), ["gap_days", "lead_week"])
+    return (
+        compared.withColumn("day", F.expr(STRADDLED_DAYS))
+        .groupBy("route_id", "day")
+        .agg(
+            F.sum("moves").alias("moves"),
+            F.expr("sum(rises) / sum(moves) AS rise_share"),
+            F.expr("sum(drops) / sum(moves) AS drop_share"),
+            F.expr("sum(moves * rise_rate) / sum(moves) AS usual_rise_share"),
+            F.expr("sum(moves * drop_rate) / sum(moves) AS usual_drop_share"),
+            F.expr("sum(climb - moves * usual_climb) / sum(moves) AS log_shift"),
+        )
     )
 
 
 def fare_shifts(movement: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The days on which fares shifted together. A route's part in a network-wide shift is left out.
+    """The days on which fares shifted together.
 
-    A shift also shows, more weakly, on the days around it; the broadest day of each streak is its date.
+    A shift also shows, more weakly, on the days around it; its date is the best attested day of the streak.
     """
     evidence = """
         moves * (share * ln(share / usual) + IF(share < 1, (1 - share) * ln((1 - share) / (1 - usual)), 0))
     """
     directed = "stack(2, 1, rise_share, usual_rise_share, -1, drop_share, usual_drop_share)"
     streak = "date_sub(day, row_number() OVER (PARTITION BY route_id, direction ORDER BY day))"
-    shifts = checkpointed(
+    return (
         movement.selectExpr("*", f"{directed} AS (direction, share, usual)")
-        .selectExpr("*", "(share - usual) / (1 - usual) AS breadth")
-        .where(f"breadth >= {sensitivity.min_breadth} AND {evidence} >= {sensitivity.min_evidence}")
+        .where(f"(share - usual) / (1 - usual) >= {sensitivity.min_breadth}")
+        .withColumn("evidence", F.round(F.expr(evidence), 6))
+        .where(F.col("evidence") >= sensitivity.min_evidence)
         .withColumn("streak", F.expr(streak))
         .groupBy("route_id", "direction", "streak")
-        .agg(F.expr("max(struct(round(breadth, 9) AS breadth, day, share, moves, log_shift)) AS peak"))
+        .agg(F.expr("max(struct(evidence, day, share, moves, log_shift)) AS peak"))
         .select("route_id", "direction", "peak.*")
     )
+
+
+def detect_shifts(moves: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The network's shifts, and those of routes that are not just their part in one of the network's.
+
+    Shifts distort what is usual, so the network's are located once before that is settled.
+    """
+    counts = checkpointed(count_moves(moves))
+    network = counts.where("route_id IS NULL")
+    located = fare_shifts(daily_movement(network, usual_movement(network)), sensitivity)
+    usual = checkpointed(usual_movement(network, located))
+    shifts = checkpointed(fare_shifts(daily_movement(counts, usual), sensitivity))
+
     near = sensitivity.same_shift_days
     network_days = shifts.where("route_id IS NULL").selectExpr(
         "direction", f"explode(sequence(date_sub(day, {near}), date_add(day, {near}))) AS day"
@@ -107,7 +136,7 @@ def tariff_changes(offers: DataFrame, journeys: DataFrame, sensitivity: Sensitiv
     day. Any other shift is a `tariff_change`, at least until later offers show it being undone.
     `price_factor` is the mean effect on the scope's fares, net of the usual climb.
     """
-    shifts = fare_shifts(daily_movement(observed_moves(offers, journeys)), sensitivity)
+    shifts = detect_shifts(observed_moves(offers, journeys), sensitivity)
     in_order = Window.partitionBy("route_id").orderBy("day", "direction")
     undone = f"""
         (next.direction <> direction

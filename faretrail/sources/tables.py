@@ -37,9 +37,8 @@ def read_days(spark: SparkSession, folder: str, table: Table, days: Sequence[dat
         return empty_table(spark, table)
     partitions = f"{table_path(folder, table)}/{DAY_PARTITION}="
     if filesystem.any_match(spark, f"{partitions}*"):
-        wanted = partitions + "{" + ",".join(map(str, days)) + "}"
-        found = filesystem.any_match(spark, wanted)
-        return spark.read.schema(table.ddl).parquet(wanted) if found else empty_table(spark, table)
+        found = filesystem.matches(spark, partitions + "{" + ",".join(map(str, set(days))) + "}")
+        return spark.read.schema(table.ddl).parquet(*found) if found else empty_table(spark, table)
 
     start, end = (f"TIMESTAMP '{day} 00:00:00Z'" for day in (min(days), max(days) + timedelta(days=1)))
     listed = ", ".join(f"DATE '{day}'" for day in days)
