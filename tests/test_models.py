@@ -162,6 +162,15 @@ def test_planted_campaigns_and_tariff_changes_are_dated(spark):
     ]
 
 
+def test_a_campaign_is_sized_right_when_few_travel_dates_are_watched(spark):
+    offers, journeys = planted_history(spark, lambda _, day: 0.8 if 10 <= day < 31 else 1, lambda *_: 0.03)
+    departs_on = F.expr("30 + journey_id DIV 12")
+    found = tariffs.tariff_changes(offers, journeys.where(departs_on.between(60, 67)))
+    assert tuples(found, "began_on", "ended_on", "kind", "price_factor") == [
+        (date(2026, 5, 11), date(2026, 5, 31), "campaign", pytest.approx(0.8, abs=0.02))
+    ]
+
+
 def test_the_usual_climb_is_no_tariff_change(spark):
     assert tariffs.tariff_changes(*planted_history(spark, lambda *_: 1, steep_at_the_end)).isEmpty()
 
