@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
-from faretrail.scratch import staged
+from faretrail.scratch import LoopState, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("one", "other").where("one <> other")
     links = links.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    links = staged(links.distinct(), "links")
+    state = LoopState("links")
+    links = state.replace(links.distinct())
     while not _are_stars(links):
-        links = staged(_small_star(_large_star(links)), "links")
+        links = state.replace(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -1,11 +1,16 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names, safe from lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faretrail.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +43,39 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the table can be read by column and tells the optimizer its true size,
     which matters when it is joined again and again.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+class LoopState:
+    """The scratch table of a loop. Each pass writes a new one, which makes the one before it obsolete."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._own_path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Stage the rows, then delete the table that the previous call wrote."""
+        path = scratch_path(rows.sparkSession, self._purpose)
+        table = _written(rows, path)
+        if self._own_path:
+            store, obsolete = filesystem.resolve(rows.sparkSession, self._own_path)
+            store.delete(obsolete, True)
+        self._own_path = path
+        return table
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with _shuffles_released(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

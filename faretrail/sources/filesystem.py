@@ -6,46 +6,47 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     return filesystem.exists(target)
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
-    filesystem, target = _resolve(spark, pattern)
+    filesystem, target = resolve(spark, pattern)
     return bool(filesystem.globStatus(target))
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, target = _resolve(spark, pattern)
+    filesystem, target = resolve(spark, pattern)
     return [status.getPath().toString() for status in filesystem.globStatus(target) or []]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     return filesystem.getContentSummary(target).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     filesystem.mkdirs(target)
 
 
 def make_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file, failing if it exists."""
-    filesystem, target = _resolve(spark, path)
+    filesystem, target = resolve(spark, path)
     with closing(filesystem.create(target, False)) as stream:
         stream.write(content)
 
 
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if there is no such folder."""
-    filesystem, target = _resolve(spark, folder)
+    filesystem, target = resolve(spark, folder)
     if not filesystem.isDirectory(target):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
