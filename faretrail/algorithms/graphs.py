@@ -1,6 +1,7 @@
 """Connected components, triangles and best paths over edge tables."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.keys import join_on_group
 from faretrail.scratch import LoopState, staged
 
+FOLD_EVERY = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of undirected edges, given as two columns, with their component's least node.
@@ -80,18 +83,27 @@ def least_labels(
     """The least label that any number of steps can give each key.
 
     `extend` turns labels into those one step further on. It is only given labels that have just
-    improved, and the search ends when none does, so no path is too long to be found.
-    """
+    improved, and the search ends when none does, so no path is too long to be found. The last column
+    of the key is the node; the others name a search, which a step never leaves.
 
-    def settle(labels: DataFrame) -> DataFrame:
-        known = f"min(IF(is_new, NULL, {label}))"
-        improved = F.expr(f"NOT (min({label}) <=> {known})").alias("is_new")
-        return staged(labels.groupBy(*key).agg(F.min(label).alias(label), improved), "labels")
-
-    def marked(labels: DataFrame, is_new: bool) -> DataFrame:
-        return labels.selectExpr(*key, label, f"{is_new} AS is_new")
+    A step writes only the labels that it improved. Every few steps these are folded together, and
+    the searches that have ended are set aside, so that later steps do not read them.
+    """
 
-    best = settle(marked(first_steps, True))
-    while not (frontier := best.where("is_new")).isEmpty():
-        best = settle(marked(best, False).unionByName(marked(extend(frontier), True)))
-    return best.drop("is_new")
+    def least(*parts: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts).groupBy(*key).agg(F.min(label).alias(label))
+
+    frontier = staged(least(first_steps), "frontier")
+    open_labels, settled, folds = [frontier], [], LoopState("labels")
+    while not frontier.isEmpty():
+        if len(open_labels) > FOLD_EVERY:
+            known, searching = least(*open_labels), frontier.select(F.xxhash64(F.lit(0), *key[:-1]).alias("search"))
+            goes_on = F.xxhash64(F.lit(0), *key[:-1]) == F.col("search")
+            settled.append(staged(known.join(searching.distinct(), goes_on, "left_anti"), "settled"))
+            open_labels = [folds.replace(known.join(searching.distinct(), goes_on, "left_semi"))]
+        proposed = least(extend(frontier))
+        known = least(*open_labels).withColumnRenamed(label, "known")
+        improved = proposed.join(known, list(key), "left").where(f"known IS NULL OR {label} < known")
+        frontier = staged(improved.drop("known"), "frontier")
+        open_labels.append(frontier)
+    return reduce(DataFrame.unionByName, settled, least(*open_labels))

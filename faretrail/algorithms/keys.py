@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from faretrail.functions.columns import ColumnOrName
 
+# The rows of the bitmap that `sift` broadcasts, 64 bits each.
+BITMAP_WORDS = 1 << 20
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
@@ -35,3 +38,18 @@ def join_on_group(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: s
     aliases = {name: f"_group_{name}" for name in key}
     same_group = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of `rows`: those whose key may be among `wanted`, and those whose key is not.
+
+    A bitmap of fixed size marks the hashes of the wanted keys. The fuller it gets, the more rows pass
+    for nothing, so an exact step must follow.
+    """
+    key_hash = F.xxhash64(*key)
+    word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS)), key_hash.bitwiseAND(63).cast("int")
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(mask.alias("_mask"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_marked = F.getbit(F.coalesce("_mask", F.lit(0)), bit) == 1
+    return marked.where(is_marked).select(rows.columns), marked.where(~is_marked).select(rows.columns)

@@ -34,14 +34,14 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int, cell_size
 
     visitors = seekers
     if levels:
-        at_home = _search_cells(seekers, residents, wanted).groupBy("seeker")
+        at_home = _search_cells(seekers, residents, wanted, cell_size).groupBy("seeker")
         bounds = at_home.agg(F.expr(f"IF(count(*) = {wanted}, max(distance), NULL) AS bound"))
         bounded = seekers.join(bounds, F.expr("id = seeker")).selectExpr(
             "id", "vector", f"least(bound + {REACH_SLACK}, reach) AS reach", "'' AS cell"
         )
         visitors = _cells_within_reach(bounded, levels)
 
-    found = _search_cells(visitors, residents, wanted)
+    found = _search_cells(visitors, residents, wanted, cell_size)
     nearest = (
         top_per_key(found, ["seeker"], ["distance", "neighbour"], wanted, "place")
         .groupBy("seeker")
@@ -108,17 +108,37 @@ def _splits(placed: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
 
 
 def _cells_within_reach(visitors: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Walk down the tree. `gaps` holds, axis by axis, how far a visitor is outside its current cell."""
     children = f"sequence({_child('vector[axis] - reach')}, {_child('vector[axis] + reach')})"
+    outside = "greatest(gap, get(cuts, child - 1) - vector[axis], vector[axis] - get(cuts, child))"
+    gaps = f"transform(gaps, (gap, place) -> IF(place = axis, {outside}, gap)) AS gaps"
+    visitors = visitors.selectExpr("*", "array_repeat(0D, array_size(vector)) AS gaps")
     for splits in levels:
         visitors = (
             join_on_group(visitors, splits, ["cell"], "left")
-            .selectExpr("id", "vector", "reach", "cell", f"explode_outer({children}) AS child")
-            .selectExpr("id", "vector", "reach", "concat_ws('/', cell, child) AS cell")
+            .selectExpr("*", f"explode_outer({children}) AS child")
+            .selectExpr("id", "vector", "reach", "concat_ws('/', cell, child) AS cell", gaps)
+            .where("sqrt(aggregate(gaps, 0D, (total, gap) -> total + gap * gap)) <= reach")
         )
-    return visitors
+    return checkpointed(visitors.drop("gaps"))
 
 
-def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int) -> DataFrame:
+def cell_groups(visitors: DataFrame, residents: DataFrame, group_size: int) -> DataFrame:
+    """Deal each cell's visitors into shifts of about `group_size`, and copy its residents to every shift.
+
+    Residents come without a reach, which is how a group tells them from its visitors.
+    """
+    shifts = visitors.groupBy("cell").agg(F.ceil(F.count("*") / group_size).alias("shifts"))
+    dealt = join_on_group(visitors, shifts, ["cell"]).selectExpr(
+        "cell", "pmod(xxhash64(id), shifts) AS shift", "id", "vector", "reach"
+    )
+    copied = join_on_group(residents, shifts, ["cell"]).selectExpr(
+        "cell", "explode(sequence(0, shifts - 1)) AS shift", "id", "vector"
+    )
+    return dealt.unionByName(copied, allowMissingColumns=True)
+
+
+def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int, group_size: int) -> DataFrame:
     """Each visitor's nearest residents of the cell, as far as they are within its reach."""
     block_size = VISITORS_PER_BLOCK
 
@@ -137,8 +157,5 @@ def _search_cells(visitors: DataFrame, residents: DataFrame, wanted: int) -> Dat
             found.append(pd.DataFrame(dict(zip(found[0], columns, strict=True))))
         return pd.concat(found)
 
-    # Residents come without a reach, which is how a cell tells them from its visitors.
-    everybody = visitors.select("cell", "id", "vector", "reach").unionByName(
-        residents.select("cell", "id", "vector"), allowMissingColumns=True
-    )
-    return everybody.groupBy("cell").applyInPandas(search, "seeker bigint, neighbour bigint, distance double")
+    groups = cell_groups(visitors, residents, group_size).groupBy("cell", "shift")
+    return groups.applyInPandas(search, "seeker bigint, neighbour bigint, distance double")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from faretrail import scratch
 from faretrail.algorithms import graphs, keys, neighbours, numbering, quantiles, ranges
 from tests.building import configured, frame, records, tuples
 
@@ -110,6 +111,32 @@ def test_a_long_cheap_path_replaces_a_short_dear_one(spark):
     assert tuples(graphs.least_labels(start, ["node"], "cost", extend)) == [(n, n) for n in range(10)]
 
 
+def test_a_hop_writes_its_frontier_and_an_ended_search_is_written_once_more_at_most(spark, monkeypatch):
+    star, chain = [(100, 101 + n, 1) for n in range(500)], [(n, n + 1, 1) for n in range(14)]
+    edges, written = frame(spark, longs("node", "onward", "toll"), star + chain), []
+
+    def extend(labels):
+        return labels.join(edges, "node").selectExpr("start", "onward AS node", "cost + toll AS cost")
+
+    def counted(rows, path, write=scratch._written):
+        table = write(rows, path)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(scratch, "_written", counted)
+    starts = frame(spark, longs("start", "node", "cost"), [(0, 0, 0), (100, 100, 0)])
+    assert graphs.least_labels(starts, ["start", "node"], "cost", extend).count() == 516
+    assert [rows for rows in written if rows > 15] == [501, 501]
+
+
+def test_a_cell_with_many_visitors_is_searched_in_shifts(spark):
+    visitors = spark.range(5000).selectExpr("'' AS cell", "id", "array(0D) AS vector", "1D AS reach")
+    groups = neighbours.cell_groups(visitors, visitors.where("id < 20"), 100).groupBy("cell", "shift")
+    sizes = tuples(groups.agg(F.count("reach").alias("guests"), F.count("*").alias("rows")), "guests", "rows")
+    assert sum(guests for guests, _ in sizes) == 5000
+    assert all(rows == guests + 20 < 170 for guests, rows in sizes)
+
+
 def lumpy_points():
     """A cloud, a tight knot, many copies of one point, a line along one axis and two far outliers."""
     random = np.random.default_rng(6)
