@@ -1,4 +1,4 @@
-"""Reading and slimming the provider's journey documents.
+"""Reading the provider's journey documents.
 
 A document is a JSON object with a `refreshToken`, a `price` and `legs` in travel order. Any field
 may be missing, and others come and go. A ride is a leg that is not marked as a walk.
@@ -18,7 +18,6 @@ JOURNEY_FIELDS = """
         plannedDeparture string, plannedArrival string, walking boolean,
         origin struct<id string>, destination struct<id string>>>
 """
-OPEN_OBJECT = "map<string, variant>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
@@ -47,11 +46,6 @@ def parse_object(text: ColumnOrName, fields: str) -> Column:
     return _parse_whole(text, f"struct<{fields}, {_SEAL} bigint>")
 
 
-def parse_all_fields(text: ColumnOrName, value_type: str) -> Column:
-    """One whole JSON object as a map to strings or to variants; null for any other text."""
-    return _parse_whole(text, f"map<string, {value_type}>")
-
-
 def element_texts(texts: Column, variants: Column) -> Column:
     """The JSON text of each element of an array that was parsed both as strings and as variants.
 
@@ -140,26 +134,3 @@ def digest_journey(text: Column) -> Column:
         return result.withField("detail", F.when(suspect, excerpt(text)))
 
     return let(let(parse_object(text, JOURNEY_FIELDS), digest), with_detail)
-
-
-def slim_legs(legs: Column) -> Column:
-    """The rides of a variant array of legs, with each station cut down to its id."""
-
-    def slim_field(name: Column, value: Column) -> Column:
-        only_id = F.map_filter(value.try_cast(OPEN_OBJECT), lambda key, _: key == "id")
-        return F.when(name.isin("origin", "destination"), F.to_variant_object(only_id)).otherwise(value)
-
-    open_legs = legs.try_cast(f"array<{OPEN_OBJECT}>")
-    ridden = F.filter(open_legs, lambda leg: ~F.to_json(leg["walking"]).eqNullSafe("true"))
-    return F.transform(ridden, lambda ride: F.transform_values(ride, slim_field))
-
-
-def payload_json(text: ColumnOrName) -> Column:
-    """A document as it is stored: legs slimmed, every other field kept, explicit nulls included."""
-
-    def slim_field(name: Column, value: Column) -> Column:
-        return F.when(name == "legs", F.to_variant_object(slim_legs(value))).otherwise(value)
-
-    slimmed = F.transform_values(F.try_parse_json(text).try_cast(OPEN_OBJECT), slim_field)
-    # A variant cannot hold an object with a repeated key; such a document is stored as it came.
-    return F.coalesce(F.to_json(slimmed), as_column(text))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.keys import first_per_key
 from faretrail.algorithms.numbering import assign_ids
 from faretrail.functions.columns import evaluated_once
-from faretrail.functions.documents import JOURNEY_FIELDS, lacks_station, parse_object, payload_json, rides
+from faretrail.functions.documents import JOURNEY_FIELDS, lacks_station, parse_object, rides
+from faretrail.functions.slimming import payload_json
 from faretrail.functions.times import whole_seconds
 from faretrail.sources.schemas import JOURNEY_KEY, OFFER_KEY, PAGE_KEY, RESULT_KEY
 

@@ -6,7 +6,7 @@ from datetime import date, time
 import pytest
 from pyspark.sql import functions as F
 
-from faretrail.functions import documents, money, times
+from faretrail.functions import documents, slimming, money, times
 from faretrail.settings import REPORT_PERIOD, Period
 from tests.building import berlin, frame, records, ride, utc
 from tests.odd_tables import NOT_ONE_OBJECT
@@ -60,18 +60,13 @@ def test_cents_round_half_up(spark):
 
 
 @pytest.mark.parametrize(
-    ("parse", "shape"),
-    [
-        (documents.parse_object, "legs array<string>"),
-        (documents.parse_all_fields, "variant"),
-        (documents.parse_all_fields, "string"),
-    ],
+    "parse", [lambda text: documents.parse_object(text, "legs array<string>"), slimming.payload_json]
 )
-def test_only_one_whole_object_parses(spark, parse, shape):
+def test_only_one_whole_object_parses(spark, parse):
     # Deliberately corrupted text, made up for the test; the last one imitates the parser's own wrapping.
     broken = [None, *NOT_ONE_OBJECT, '{"a":NaN}', '{},{"_seal":0}]']
     whole = ["{}", ' {"legs": 3} ', '{"a":1,"a":2}']
-    parses = parse("value", shape).isNotNull()
+    parses = parse("value").isNotNull()
     assert evaluate(spark, "string", broken + whole, parses) == [False] * len(broken) + [True] * len(whole)
 
 
@@ -87,14 +82,14 @@ def test_walks_count_for_the_times_but_are_not_stored(spark):
     assert (digest["departure"], digest["arrival"]) == (berlin("2026-06-05 08:00"), berlin("2026-06-05 10:07"))
     assert (digest["leg_count"], digest["ride_count"], digest["defect"], digest["detail"]) == (3, 1, None, None)
 
-    (payload,) = evaluate(spark, "string", [text], documents.payload_json("value"))
+    (payload,) = evaluate(spark, "string", [text], slimming.payload_json("value"))
     slim_train = train | {"origin": {"id": "1"}, "destination": {"id": "2"}}
     assert json.loads(payload) == {"legs": [slim_train], "remarks": [None, {"text": "é"}], "price": None}
 
 
 def test_a_journey_of_walks_is_stored_without_legs(spark):
     text = json.dumps({"legs": [ride(None, None, walking=True, origin=None)]})
-    assert evaluate(spark, "string", [text], documents.payload_json("value")) == ['{"legs":[]}']
+    assert evaluate(spark, "string", [text], slimming.payload_json("value")) == ['{"legs":[]}']
 
 
 def test_a_period_covers_whole_local_days():
