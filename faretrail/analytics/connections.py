@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.graphs import connected_components, detours, least_labels
 from faretrail.algorithms.keys import join_on_group
 from faretrail.algorithms.ranges import least_in_range
+from faretrail.functions.documents import parse_object, rides
 from faretrail.functions.money import cents, is_fare
 from faretrail.functions.times import DAY_SECONDS, epoch_seconds, seconds_between
 from faretrail.operators.history import fare_history, latest_fares, with_travel_date
-from faretrail.operators.routes import reverse_routes, with_station_names
+from faretrail.operators.routes import reverse_routes, route_degrees, with_station_names
 from faretrail.operators.searches import search_windows
 from faretrail.scratch import checkpointed, staged
 from faretrail.sources.schemas import ROUTE_KEY, SEARCH_KEY
@@ -97,19 +98,49 @@ def split_ticket_savings(
     )
 
 
+def beyond_ticket_savings(offers: DataFrame, journeys: DataFrame, routes: DataFrame) -> DataFrame:
+    """The searches whose cheapest ticket is undercut by one to a farther station, left at a change of trains.
+
+    Each offer bids for its destination and for every station at which it changes. One aggregation then
+    finds the best bid of either kind, so offers are never paired.
+    """
+    legs = parse_object("payload", "legs array<struct<walking boolean, destination struct<id string>>>")["legs"]
+    # Documents are read ahead of the join, so that none is shuffled.
+    stops = offers.where(is_fare()).withColumn("stops", rides(legs).destination.id).drop("payload")
+    changes = "array_remove(array_compact(slice(stops, 1, greatest(array_size(stops) - 1, 0))), destination_id)"
+    bids = fare_history(stops, with_travel_date(journeys).join(routes, "route_id")).select(
+        "scrape_ts",
+        "travel_date",
+        "origin_id",
+        F.struct(cents("price").alias("cents"), "offer_id", "destination_id").alias("ticket"),
+        F.expr(f"explode(array_union(array(destination_id), coalesce({changes}, array())))").alias("alight_at"),
+    )
+    return (
+        bids.groupBy("scrape_ts", "travel_date", "origin_id", F.col("alight_at").alias("destination_id"))
+        .agg(
+            F.expr("min(IF(ticket.destination_id = alight_at, ticket.cents, NULL)) AS direct_cents"),
+            F.expr("min(IF(ticket.destination_id = alight_at, NULL, ticket)) AS beyond"),
+        )
+        .where("beyond.cents < direct_cents")
+        .join(routes, ROUTE_KEY)
+        .selectExpr(
+            "route_id",
+            "scrape_ts",
+            "travel_date",
+            "direct_cents",
+            *(f"beyond.{name} AS beyond_{name}" for name in ("cents", "offer_id", "destination_id")),
+        )
+    )
+
+
 def network_components(stations: DataFrame, routes: DataFrame) -> DataFrame:
     """Each station with the network that routes join it to, in either direction, and its routes."""
     usable = with_station_names(routes, stations).select(*ROUTE_KEY)
     linked = connected_components(usable).toDF("station_id", "network_id")
     sizes = linked.groupBy("network_id").agg((F.count("*") + 1).alias("network_size"))
-    degrees = (
-        usable.selectExpr("stack(2, origin_id, true, destination_id, false) AS (station_id, starts)")
-        .groupBy("station_id")
-        .agg(F.expr("count_if(starts) AS out_routes"), F.expr("count_if(NOT starts) AS in_routes"))
-    )
     members = (
         stations.join(linked, "station_id", "left")
-        .join(degrees, "station_id", "left")
+        .join(route_degrees(usable), "station_id", "left")
         .withColumn("network_id", F.coalesce("network_id", "station_id"))
     )
     return (

@@ -1,16 +1,23 @@
 """What the stored documents tell: transfers, trains, segments, tokens and the fields themselves."""
 
+import json
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import suppress
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.graphs import connected_components
-from faretrail.algorithms.keys import first_per_key, join_on_group
+from faretrail.algorithms.keys import first_per_key, join_on_group, sift
 from faretrail.algorithms.quantiles import exact_quantiles
 from faretrail.functions.columns import evaluated_once, let
-from faretrail.functions.documents import JOURNEY_FIELDS, element_texts, parse_all_fields, parse_object, rides
+from faretrail.functions.documents import JOURNEY_FIELDS, parse_object, rides
 from faretrail.functions.times import readable_time, seconds_between
 from faretrail.operators.history import fare_history
-from faretrail.scratch import checkpointed, staged
+from faretrail.scratch import checkpointed
+from faretrail.sources.schemas import OFFER_KEY
 
 
 def transfer_premium(offers: DataFrame, journeys: DataFrame) -> DataFrame:
@@ -44,18 +51,22 @@ def transfer_premium(offers: DataFrame, journeys: DataFrame) -> DataFrame:
 
 def train_changes(offers: DataFrame) -> DataFrame:
     """The changes of train in each journey's latest document: `station_id` and `wait` in seconds."""
-    latest = first_per_key(offers.where("payload IS NOT NULL"), ["journey_id"], [F.desc("scrape_ts")])
-    ridden = rides(parse_object("payload", JOURNEY_FIELDS)["legs"])
-    consecutive = """
-        zip_with(rides, slice(rides, 2, array_size(rides)), (inbound, onward) -> struct(inbound, onward))
-    """
-    wait = seconds_between(readable_time("inbound.plannedArrival"), readable_time("onward.plannedDeparture"))
-    return (
-        latest.select("route_id", evaluated_once(ridden).alias("rides"))
-        .selectExpr("route_id", f"inline({consecutive})")
-        .select("route_id", F.col("inbound.destination.id").alias("station_id"), wait.alias("wait"))
-        .dropna()
-    )
+    documented = offers.where("payload IS NOT NULL")
+    last_seen = documented.groupBy("journey_id").agg(F.max("scrape_ts").alias("scrape_ts"))
+    maybe_latest, _ = sift(documented, last_seen, OFFER_KEY)
+
+    def change(inbound: Column, onward: Column) -> Column:
+        wait = seconds_between(readable_time(inbound.plannedArrival), readable_time(onward.plannedDeparture))
+        return F.struct(inbound.destination.id.alias("station_id"), wait.alias("wait"))
+
+    def changes(ridden: Column) -> Column:
+        return F.zip_with(ridden, F.slice(ridden, 2, F.array_size(ridden)), change)
+
+    # Few documents but the latest are parsed, and only their changes are shuffled.
+    described = let(rides(parse_object("payload", JOURNEY_FIELDS)["legs"]), changes).alias("changes")
+    reduced = maybe_latest.select(*OFFER_KEY, "route_id", described)
+    latest = first_per_key(reduced, ["journey_id"], [F.desc("scrape_ts")])
+    return latest.select("route_id", F.inline("changes")).dropna()
 
 
 def transfer_station_waits(offers: DataFrame, tight_seconds: int = 300) -> DataFrame:
@@ -89,66 +100,55 @@ def frequent_segments(offers: DataFrame, min_share: float = 0.0015) -> DataFrame
     return counts.where(F.col("ride_estimate") >= all_rides * min_share)
 
 
-def _layout(payload: Column) -> Column:
-    """The `path` of each field of a document, its price and its legs, and whether it is `filled`."""
-
-    def fields(entries: Column, prefix: str) -> Column:
-        def describe(entry: Column) -> Column:
-            path = F.concat(F.lit(prefix), entry["key"])
-            return F.struct(path.alias("path"), entry["value"].isNotNull().alias("filled"))
-
-        return F.transform(entries, describe)
-
-    def part(name: str, kind: str) -> Column:
-        return F.from_json(payload, f"{name} {kind}")[name]
-
-    legs = element_texts(part("legs", "array<string>"), part("legs", "array<variant>"))
-    leg_entries = F.transform(legs, lambda leg: F.map_entries(parse_all_fields(leg, "string")))
-    return F.concat(
-        fields(F.map_entries(parse_all_fields(payload, "string")), ""),
-        F.coalesce(fields(F.map_entries(part("price", "map<string, string>")), "price."), F.array()),
-        F.coalesce(fields(F.flatten(F.array_compact(leg_entries)), "legs."), F.array()),
-    )
-
+def payload_field_census(offers: DataFrame) -> DataFrame:
+    """Every field of the documents, their prices and their legs: how often it occurs, and since when.
 
-def _structure(payload: Column) -> Column:
-    """A key that is quicker to compute than the layout, and that only documents of one layout share."""
+    The names are not known beforehand, so no schema can be given to Spark's parser. Each task reads its
+    documents once in Python and passes on one row per field and Arrow batch.
+    """
 
-    def describe(document: Column) -> Column:
-        return F.struct(
-            F.map_keys(document),
-            F.transform(F.map_values(document), lambda value: value.isNull() | F.is_variant_null(value)),
-            F.schema_of_variant(document["price"]),
-            F.transform(document["legs"].try_cast("array<variant>"), lambda leg: F.schema_of_variant(leg)),
-            F.when(document.isNull(), payload),
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def layout(document: dict) -> frozenset[tuple[str, bool]]:
+        """The path of each field, and whether it has a value."""
+        legs = document["legs"] if isinstance(document.get("legs"), list) else []
+        holders = [("", document), ("price.", document.get("price")), *(("legs.", leg) for leg in legs)]
+        return frozenset(
+            (prefix + name, value is not None)
+            for prefix, holder in holders
+            if isinstance(holder, dict)
+            for name, value in holder.items()
         )
 
-    return let(parse_all_fields(payload, "variant"), describe)
-
-
-def payload_field_census(offers: DataFrame) -> DataFrame:
-    """Every field of the documents, their prices and their legs: how often it occurs, and since when."""
-    # Most documents share their structure with many others, and one of them can speak for all.
-    structures = offers.groupBy(_structure(F.col("payload")).alias("structure")).agg(
-        F.min("offer_id").alias("offer_id"),
-        F.count("*").alias("offers"),
-        F.min("scrape_ts").alias("first_seen"),
-        F.max("scrape_ts").alias("last_seen"),
-    )
-    layouts = (
-        offers.select("offer_id", "payload")
-        .join(staged(structures.drop("structure"), "structures"), "offer_id")
-        .withColumn("layout", _layout(F.col("payload")))
-    )
+    def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=refuse).decode
+        for batch in batches:
+            runs_by_layout = defaultdict(list)
+            for payload, run in zip(batch["payload"].to_numpy(zero_copy_only=False), batch["run"].to_numpy()):
+                with suppress(ValueError, RecursionError):
+                    if isinstance(document := read(payload.decode(errors="replace")), dict):
+                        runs_by_layout[layout(document)].append(run)
+            tallies = defaultdict(list)
+            for fields, runs in runs_by_layout.items():
+                seen = min(runs), max(runs)
+                for path in {path for path, _ in fields}:
+                    tallies[path].append((len(runs), len(runs) * ((path, True) in fields), *seen))
+            if tallies:
+                paths = pa.array([path.encode(errors="replace") for path in tallies], pa.string())
+                figures = zip(*(zip(*tally) for tally in tallies.values()))
+                totals = [list(map(total, values)) for total, values in zip((sum, sum, min, max), figures)]
+                yield pa.record_batch([paths, *totals], names=["field_path", "offers", "filled", "first", "last"])
+
+    documents = offers.where("payload IS NOT NULL").selectExpr("binary(payload)", "unix_micros(scrape_ts) AS run")
     return (
-        layouts.withColumn("field_path", F.explode(F.array_distinct("layout.path")))
-        .withColumn("filled", F.expr("exists(layout, field -> field.path = field_path AND field.filled)"))
+        documents.mapInArrow(count_fields, "field_path string, offers long, filled long, first long, last long")
         .groupBy("field_path")
         .agg(
             F.sum("offers").alias("offer_count"),
-            F.expr("sum(IF(filled, offers, 0)) AS filled_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.sum("filled").alias("filled_count"),
+            F.timestamp_micros(F.min("first")).alias("first_seen"),
+            F.timestamp_micros(F.max("last")).alias("last_seen"),
         )
     )
 

@@ -141,6 +141,11 @@ def split_ticket_savings(spark: SparkSession, folder: str) -> DataFrame:
     return connections.split_ticket_savings(*read_tables(spark, folder, OFFERS, JOURNEYS, ROUTES))
 
 
+def beyond_ticket_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a ticket to a farther station, left at a change of trains, is the cheaper way there."""
+    return connections.beyond_ticket_savings(*read_tables(spark, folder, OFFERS, JOURNEYS, ROUTES))
+
+
 def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
     """The separate networks that the routes form."""
     return connections.network_components(*read_tables(spark, folder, STATIONS, ROUTES))

@@ -102,3 +102,12 @@ def with_station_names(routes: DataFrame, stations: DataFrame, how: str = "inner
 
 def route_labels(routes: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
     return with_station_names(routes, stations, how).select("route_id", "origin_name", "destination_name")
+
+
+def route_degrees(routes: DataFrame) -> DataFrame:
+    """For each station that has routes, how many start and end there."""
+    return (
+        routes.selectExpr("stack(2, origin_id, true, destination_id, false) AS (station_id, starts)")
+        .groupBy("station_id")
+        .agg(F.expr("count_if(starts) AS out_routes"), F.expr("count_if(NOT starts) AS in_routes"))
+    )
