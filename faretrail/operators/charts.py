@@ -8,15 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
+from faretrail.scratch import checkpointed
+from faretrail.settings import HORIZON_DAYS
 
 GRID_WIDTH, GRID_HEIGHT = 280, 160
 SHADES = 10
 TICKS = (0, 0.25, 0.5, 0.75, 1)
+# A price is outlying if it is more than this many times its route's median, or less than that share of it.
+PRICE_SPAN = 4
 
-_CHART = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="-36 -24 {GRID_WIDTH + 46} {GRID_HEIGHT + 44}"
+_CHART = f"""<svg xmlns="http://www.w3.org/2000/svg" viewBox="-36 -31 {GRID_WIDTH + 46} {GRID_HEIGHT + 51}"
  font-family="sans-serif" font-size="5" fill="#444" style="background:white">
-<text y="-15" font-size="6" font-weight="bold">Price development %s</text>
-<text y="-7">%d offers for %d journeys, seen between %s and %s. Darker means more curves, up to %d.</text>
+<text y="-22" font-size="6" font-weight="bold">Price development %s</text>
+<text y="-14">%d offers for %d journeys, seen between %s and %s. Darker means more curves, up to %d.</text>
+<text y="-7">Outlying offers, drawn at the edge: %d. All prices range from %.2f to %.2f.</text>
 <text text-anchor="middle" transform="translate(-29 {GRID_HEIGHT // 2}) rotate(-90)">Price</text>
 <text text-anchor="middle" x="{GRID_WIDTH // 2}" y="{GRID_HEIGHT + 16}">Days in advance</text>
 %s
@@ -28,13 +33,40 @@ _GRID_LINES = f"""<path d="M0 {{y}}H{GRID_WIDTH}M{{x}} 0V{GRID_HEIGHT}" stroke="
 _LAYER = '<path opacity="%.1f" d="%s"><title>%d to %d curves</title></path>'
 
 
-def traced_cells(series: DataFrame, figures: DataFrame) -> DataFrame:
-    """Per route and grid cell, the number of curves through it. The grid spans the ranges in `figures`."""
+def chart_axes(series: DataFrame) -> DataFrame:
+    """Per route, the ranges of its ordinary lead times and prices, and the number of `outliers` beyond them.
+
+    A departure stored as 1970 or a tenfold fare would otherwise squeeze all real curves into a corner.
+    """
+    points = series.selectExpr("route_id", "inline(points)")
+    medians = points.where("price > 0").groupBy("route_id").agg(F.percentile_approx("price", 0.5).alias("median"))
+    distinct = points.groupBy("route_id", "days_in_advance", "price").count()
+    ordinary = join_on_group(distinct, medians, ["route_id"], "left").selectExpr(
+        "route_id",
+        "count",
+        f"IF(days_in_advance BETWEEN -1 AND {HORIZON_DAYS}, days_in_advance, NULL) AS days",
+        f"IF(price * {PRICE_SPAN} < median OR price > median * {PRICE_SPAN}, NULL, price) AS price",
+    )
+    return ordinary.groupBy("route_id").agg(
+        F.expr("coalesce(min(days), 0) AS min_days"),
+        F.expr(f"coalesce(max(days), {HORIZON_DAYS}) AS max_days"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.expr("sum(IF(days IS NULL OR price IS NULL, count, 0)) AS outliers"),
+    )
+
+
+def traced_cells(series: DataFrame, axes: DataFrame) -> DataFrame:
+    """Per route and grid cell, the number of curves through it. Points beyond the `axes` lie on the edge."""
+
+    def place(offset: str, span: str, cells: int) -> str:
+        share = f"coalesce(try_divide({offset}, {span}), 0.5 + sign({offset}))"
+        return f"int(rint(least(greatest({share}, 0), 1) * {cells}))"
 
     def cell(end: str) -> list[str]:
-        across = f"coalesce(try_divide({end}_days - min_days, max_days - min_days), 0.5)"
-        down = f"coalesce(try_divide(max_price - {end}_price, max_price - min_price), 0.5)"
-        return [f"int(rint({across} * {GRID_WIDTH})) AS {end}_x", f"int(rint({down} * {GRID_HEIGHT})) AS {end}_y"]
+        across = place(f"{end}_days - min_days", "max_days - min_days", GRID_WIDTH)
+        down = place(f"max_price - {end}_price", "max_price - min_price", GRID_HEIGHT)
+        return [f"{across} AS {end}_x", f"{down} AS {end}_y"]
 
     # A line leaves out its last cell, where the next one begins; a curve's last point leads to itself.
     lines = """
@@ -45,7 +77,7 @@ def traced_cells(series: DataFrame, figures: DataFrame) -> DataFrame:
     distinct_lines = series.selectExpr("route_id", lines)
     distinct_lines = distinct_lines.groupBy(*distinct_lines.columns).agg(F.count("*").alias("curves"))
     return (
-        join_on_group(distinct_lines, figures, ["route_id"])
+        join_on_group(distinct_lines, axes, ["route_id"])
         .selectExpr("route_id", "curves", *cell("from"), *cell("to"))
         .selectExpr("*", "greatest(abs(to_x - from_x), abs(to_y - from_y), 1) AS steps")
         .selectExpr("*", "explode(sequence(0, steps - 1)) AS step")
@@ -72,11 +104,12 @@ def _joined(pieces: Column) -> Column:
 
 def overlay_charts(series: DataFrame, figures: DataFrame) -> DataFrame:
     """One SVG image per route in `figures`, darker where more curves pass, with its legend and axes."""
+    axes = checkpointed(chart_axes(series))
     shade = f"ceil({SHADES} * (ln(1 + curves) / ln(1 + max(curves) OVER (PARTITION BY route_id))))"
     layer = F.format_string(_LAYER, F.col("shade") / SHADES, "strokes", "fewest", "most")
     # A route has no more cells than the grid, which bounds both the window and the lists.
     drawings = (
-        traced_cells(series, figures)
+        traced_cells(series, axes)
         .withColumn("shade", F.expr(shade))
         .groupBy("route_id", "shade")
         .agg(
@@ -89,5 +122,7 @@ def overlay_charts(series: DataFrame, figures: DataFrame) -> DataFrame:
     )
     caption = F.expr("replace(replace(replace(caption, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')")
     legend = ["offer_count", "journey_count", F.expr("string(first_date)"), F.expr("string(last_date)"), "most"]
-    svg = F.format_string(_CHART, caption, *legend, F.concat(*map(_grid_lines, TICKS)), "layers")
-    return figures.join(drawings, "route_id").select("route_id", svg.alias("svg"))
+    grid = F.concat(*map(_grid_lines, TICKS))
+    svg = F.format_string(_CHART, caption, *legend, "outliers", "lowest", "highest", grid, "layers")
+    totals = figures.withColumnsRenamed({"min_price": "lowest", "max_price": "highest"}).drop("min_days", "max_days")
+    return totals.join(axes, "route_id").join(drawings, "route_id").select("route_id", svg.alias("svg"))

@@ -1,5 +1,6 @@
 """What the report jobs write."""
 
+import re
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -58,7 +59,8 @@ def test_exported_files_are_in_order_when_read_by_name(spark, odd_store, tmp_pat
         exported = report.export_history(odd_store, str(tmp_path), REPORT_PERIOD)
     files = sorted(tmp_path.rglob("part-*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
-    assert len(files) > 1
+    assert len({file.parent for file in files}) == len(files) > 1
+    assert all(re.fullmatch(r"part=\d{10}", file.parent.name) for file in files)
     assert [row["row_no"] for row in rows] == list(range(1, exported.count() + 1))
     assert rows == sorted(rows, key=lambda row: (row["journey_id"], row["scrape_ts"]))
 
@@ -67,8 +69,7 @@ def test_curves_are_traced_without_gaps_and_counted_where_they_coincide(spark):
     columns = {"journey_id": "bigint", "days_in_advance": "int", "price": "double", "scrape_ts": "timestamp"}
     ends = [(1, 0, 30.0), (1, 70, 10.0), (2, 0, 10.0), (2, 35, 10.0), (2, 70, 10.0), (3, 35, 10.0)]
     series = curves.price_series(frame(spark, columns, ends).selectExpr("*", "1L AS route_id"))
-    figures = curves.price_summary(curves.curve_points(series))
-    cells = {(x, y): count for _, x, y, count in tuples(charts.traced_cells(series, figures))}
+    cells = {(x, y): count for _, x, y, count in tuples(charts.traced_cells(series, charts.chart_axes(series)))}
 
     width, height = charts.GRID_WIDTH, charts.GRID_HEIGHT
     falling = [(x, round(height * x / width)) for x in range(width + 1)]
@@ -76,6 +77,23 @@ def test_curves_are_traced_without_gaps_and_counted_where_they_coincide(spark):
     assert cells == Counter([*falling, *flat, (width // 2, height)])
 
 
+def test_dirty_points_go_to_the_edge_and_leave_the_grid_to_the_others(spark):
+    columns = {"journey_id": "bigint", "days_in_advance": "int", "price": "double", "scrape_ts": "timestamp"}
+    ordinary = [(days, days, 90.0 - days) for days in range(71)]
+    dirty = [(100, -20_640, 55.0), (101, 35, 550.0), (102, 35, 0.0)]
+    series = curves.price_series(frame(spark, columns, ordinary + dirty).selectExpr("*", "1L AS route_id"))
+    axes = charts.chart_axes(series)
+    assert tuples(axes) == [(1, 0, 70, 20.0, 90.0, 3)]
+
+    width, height = charts.GRID_WIDTH, charts.GRID_HEIGHT
+    spread = {(days * width // 70, round(days * height / 70)) for days in range(71)}
+    edges = {(0, height // 2), (width // 2, 0), (width // 2, height)}
+    assert set(tuples(charts.traced_cells(series, axes), "x", "y")) == spread | edges
+    labels = spark.sql("SELECT 1L AS route_id, 'A' AS origin_name, 'B' AS destination_name")
+    chart = charts.overlay_charts(series, curves.report_figures(curves.curve_points(series), labels))
+    assert "drawn at the edge: 3." in chart.first().svg
+
+
 def test_every_reported_route_gets_a_well_formed_chart_with_its_figures(spark, odd_rows, tmp_path):
     renamed = [station | {"station_name": f"<{station['station_name']}> & 100%"} for station in odd_rows["stations"]]
     store = Store(spark, odd_tables.write(odd_rows | {"stations": renamed}, tmp_path))
