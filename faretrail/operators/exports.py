@@ -4,14 +4,18 @@ An export shares route ids with the store, but has journey and offer ids of its
 as epoch seconds. Nothing in it has been checked.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import join_on_group
+from faretrail.algorithms.keys import first_per_key, join_on_group
+from faretrail.functions.money import cents
+from faretrail.functions.times import DAY_SECONDS
 from faretrail.sources.schemas import JOURNEY_KEY
 
 LAST_EPOCH = 9_999_999_999
 
+AGREEMENTS = ("unmatched", "both_unpriced", "one_unpriced", "other_currency", "cheaper", "dearer", "same_price")
+
 
 def _instant(epoch: str) -> Column:
     """The instant of a plausible epoch second; milliseconds and negative values give null."""
@@ -59,3 +63,54 @@ def keyed_offers(offer_exports: DataFrame, merged_journeys: DataFrame) -> DataFr
             "IF(reason IS NULL, run, NULL) AS scrape_ts",
         )
     )
+
+
+def price_agreement(
+    offer_exports: DataFrame, journey_exports: DataFrame, routes: DataFrame, history: DataFrame
+) -> DataFrame:
+    """Per route, how the offers that a merge would accept compare with the store's nearest observations.
+
+    `history` holds the stored offers with their journeys. Nothing is written, so this can be run to
+    decide whether an export should be merged at all.
+    """
+    usable = keyed_journeys(journey_exports, routes).where("reason IS NULL")
+    accepted = keyed_offers(offer_exports, usable.withColumn("journey_id", F.lit(0))).where("reason IS NULL")
+    agreement = """
+        CASE WHEN partner IS NULL THEN 'unmatched'
+             WHEN own.cents IS NULL AND partner.cents IS NULL THEN 'both_unpriced'
+             WHEN own.cents IS NULL OR partner.cents IS NULL THEN 'one_unpriced'
+             WHEN NOT own.currency <=> partner.currency THEN 'other_currency'
+             WHEN own.cents < partner.cents THEN 'cheaper'
+             WHEN own.cents > partner.cents THEN 'dearer'
+             ELSE 'same_price' END
+    """
+    classed = _with_partners(accepted, history, DAY_SECONDS).withColumn("agreement", F.expr(agreement))
+    return classed.groupBy("route_id").agg(*(F.count_if(F.col("agreement") == name).alias(name) for name in AGREEMENTS))
+
+
+def _with_partners(exported: DataFrame, history: DataFrame, max_seconds: int) -> DataFrame:
+    """Each exported offer as `own`, with the same journey's nearest stored one as `partner`; the earlier on a tie.
+
+    Both kinds are sorted into one timeline per journey and week, so none is paired with more than its
+    two neighbours. A stored offer near the edge of its week also appears in the adjoining one.
+    """
+    reach, key = max_seconds * 1_000_000, [*JOURNEY_KEY, "scrape_ts"]
+    at = F.unix_micros("scrape_ts").alias("at")
+    offer = F.struct(at, cents("price").alias("cents"), "currency")
+    before, own, after = (F.floor((at + shift) / (7 * reach)) for shift in (-reach, 0, reach))
+    asking = first_per_key(exported, key, ["row_no"]).select(*JOURNEY_KEY, at, own.alias("week"), offer.alias("own"))
+    stored = first_per_key(history, key, ["offer_id"]).select(
+        *JOURNEY_KEY, at, F.explode(F.sequence(before, after)).alias("week"), offer.alias("stored")
+    )
+    timeline = Window.partitionBy(*JOURNEY_KEY, "week").orderBy("at", F.isnull("stored"))
+    nearest = f"""
+        CASE WHEN at - earlier.at <= least(later.at - at, {reach}) THEN earlier
+             WHEN later.at - at <= {reach} THEN later END AS partner
+    """
+    return (
+        asking.unionByName(stored, allowMissingColumns=True)
+        .withColumn("earlier", F.expr("lag(stored) IGNORE NULLS").over(timeline))
+        .withColumn("later", F.expr("lead(stored) IGNORE NULLS").over(timeline))
+        .where("own IS NOT NULL")
+        .selectExpr("route_id", "own", nearest)
+    )

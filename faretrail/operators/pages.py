@@ -135,11 +135,11 @@ def accepted_results(readings: DataFrame) -> DataFrame:
     return readings.where("verdict = 'accepted'").drop("verdict", "detail", "is_read")
 
 
-def failures(readings: DataFrame) -> DataFrame:
+def failures(readings: DataFrame, *more_columns: str) -> DataFrame:
     """The failures that were met. `scope` tells whether one cost the rest of its search or a row."""
-    return readings.where("verdict NOT IN ('accepted', 'late')").selectExpr(
-        *RESULT_KEY, "IF(verdict = 'bad_departure', 'row', 'search') AS scope", "verdict AS reason", "detail"
-    )
+    scope = "IF(verdict = 'bad_departure', 'row', 'search') AS scope"
+    failed = readings.where("verdict NOT IN ('accepted', 'late')")
+    return failed.selectExpr(*RESULT_KEY, scope, "verdict AS reason", "detail", *more_columns)
 
 
 def search_outcomes(readings: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.functions import documents, times
+from faretrail.functions import slimming, times
 from faretrail.operators import constraints, curves, history, pages, routes, searches, sightings, spelling, stations
+from faretrail.operators.exports import price_agreement
 from faretrail.settings import NEXT_RUN, REPORT_PERIOD
 from faretrail.sources.schemas import (
     HISTORY_TABLES,
@@ -218,9 +219,8 @@ def payload_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def slim_legs(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ride of every landed document, as the JSON that is stored for it."""
-    legs = documents.slim_legs(documents.parse_object("document", "legs variant")["legs"])
-    rides = _documents(spark, folder).select(*RESULT_KEY, F.posexplode(legs).alias("place", "ride"))
-    return rides.selectExpr(*RESULT_KEY, "place + 1 AS ride_no", "to_json(ride) AS ride")
+    rides = F.posexplode(slimming.slim_rides("document")).alias("place", "ride")
+    return _documents(spark, folder).select(*RESULT_KEY, rides).selectExpr(*RESULT_KEY, "place + 1 AS ride_no", "ride")
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,6 +228,12 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.check_export(*read_tables(spark, folder, JOURNEY_EXPORTS, OFFER_EXPORTS, ROUTES))
 
 
+def collector_price_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per route, how often a second collector's prices agree with the store's nearest observations."""
+    stored = history.offer_history(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return price_agreement(*read_tables(spark, folder, OFFER_EXPORTS, JOURNEY_EXPORTS, ROUTES), stored)
+
+
 def store_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored rows break each of the store's rules."""
     return constraints.audit_store(*read_tables(spark, folder, *HISTORY_TABLES))
