@@ -69,3 +69,8 @@ def search_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 def adaptive_search_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """The next day's searches, timed to keep to one request a second."""
     return search_rates.search_timetable(search_frequencies(spark, folder))
+
+
+def search_schedule_backtest(spark: SparkSession, folder: str, cutoff: datetime = RISE_CUTOFF) -> DataFrame:
+    """How many held-out price changes the adaptive schedule catches, beside an even plan of the same cost."""
+    return search_rates.backtest(*read_tables(spark, folder, OFFERS, JOURNEYS, ROUTES), cutoff, search_rates.Budget())

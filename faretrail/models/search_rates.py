@@ -1,6 +1,9 @@
 """Spending the provider's request limit where fares change most."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.numbering import number_rows
@@ -11,14 +14,33 @@ from faretrail.settings import HORIZON_DAYS
 
 TARGET = ["route_id", "travel_date"]
 
-REQUESTS_PER_SECOND = 1.0
-REQUESTS_PER_SEARCH = 3
-# Part of each day is left free, for retries and because the number of searches due varies a little.
-UTILISATION = 0.95
 # A route or date needs about this many changes before its own record outweighs the average.
 PRIOR_CHANGES = 5
 
 
+@dataclass(frozen=True)
+class Budget:
+    """The provider's limit, and how it is spent.
+
+    `requests_per_search` is the mean number of pages, with some room for the longer searches.
+    `utilisation` leaves part of the day free for retries. `exploration_share` of the searches goes to
+    routes that never had an offer, to notice when they get one.
+    """
+
+    requests_per_second: float = 1.0
+    requests_per_search: float = 2.5
+    utilisation: float = 0.95
+    exploration_share: float = 0.05
+
+    @property
+    def seconds_per_search(self) -> float:
+        return self.requests_per_search / self.requests_per_second
+
+    @property
+    def searches_per_day(self) -> float:
+        return self.utilisation * DAY_SECONDS / self.seconds_per_search
+
+
 def observed_changes(offers: DataFrame, journeys: DataFrame) -> DataFrame:
     """Per route, travel date and lead week: how often prices changed, in how many days of watching."""
     changed = ~F.col("price").eqNullSafe(F.lag("price").over(by_journey()))
@@ -60,7 +82,9 @@ def change_rates(offers: DataFrame, journeys: DataFrame, routes: DataFrame) -> D
     date_factor = f"coalesce((changes + {PRIOR_CHANGES}) / (expected * route_factor + {PRIOR_CHANGES}), 1)"
     liveliness = F.expr(f"coalesce(route_factor, 1) * {date_factor} * coalesce(journeys, usual_journeys, 1)")
     return (
-        routes.withColumn("plan_date", plan_date)
+        routes.join(journeys.selectExpr("route_id", "true AS has_offers").distinct(), "route_id", "left")
+        .fillna(False, ["has_offers"])
+        .withColumn("plan_date", plan_date)
         .where("plan_date IS NOT NULL")
         .selectExpr("*", f"explode(sequence(1, {HORIZON_DAYS})) AS offset_days")
         .selectExpr("*", "date_add(plan_date, offset_days) AS travel_date", "offset_days DIV 7 AS lead_week")
@@ -72,23 +96,66 @@ def change_rates(offers: DataFrame, journeys: DataFrame, routes: DataFrame) -> D
             *routes.columns,
             "travel_date",
             "offset_days",
+            "has_offers",
             (F.coalesce("base_rate", mean_rate) * liveliness).alias("changes_per_day"),
         )
     )
 
 
-def search_frequencies(rates: DataFrame, requests_per_second: float = REQUESTS_PER_SECOND) -> DataFrame:
+def search_frequencies(rates: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """Share a day's searches out as `searches_per_day`, in proportion to the square root of each rate.
 
-    That minimises the mean time for which a change goes unseen, and starves no route or date.
+    That minimises the mean time for which a change goes unseen, and starves no route or date. Routes
+    without offers get no more than the budget's share for exploration.
     """
     rates = checkpointed(rates)
-    budget = UTILISATION * requests_per_second * DAY_SECONDS / REQUESTS_PER_SEARCH
-    total = rates.selectExpr("sum(sqrt(changes_per_day))").scalar()
-    return rates.withColumn("searches_per_day", F.sqrt("changes_per_day") / total * budget)
+    weight = F.sqrt("changes_per_day")
+    totals = {False: 0.0, True: 0.0} | dict(rates.groupBy("has_offers").agg(F.sum(weight)).collect())
+    exploring = min(budget.exploration_share, totals[False] / sum(totals.values())) if totals[True] else 1.0
+    proven, untried = (1 - exploring) / (totals[True] or 1), exploring / (totals[False] or 1)
+    per_weight = F.when(F.col("has_offers"), proven).otherwise(untried)
+    return rates.withColumn("searches_per_day", weight * per_weight * budget.searches_per_day)
+
+
+def backtest(offers: DataFrame, journeys: DataFrame, routes: DataFrame, cutoff: datetime, budget: Budget) -> DataFrame:
+    """Per route, the price changes from `cutoff` on, and how many of them two plans can expect to catch.
+
+    The adaptive plan learns only from the offers before the cut-off. The even plan spreads the same
+    number of searches equally over all routes and dates, as a fixed grid does. A change is caught if
+    a search falls into the time for which the new price is known to have lasted. `days_late` sums the
+    expected waits for the next search.
+    """
+    earlier = offers.where(F.col("scrape_ts") < cutoff)
+    known = journeys.join(earlier.select("journey_id"), "journey_id", "left_semi")
+    planned = search_frequencies(change_rates(earlier, known, routes), budget)
+    even = planned.select(F.avg("searches_per_day")).scalar()
+
+    before = F.lag(F.struct("price")).over(by_journey())
+    lasted_until = F.coalesce(F.lead("scrape_ts").over(by_journey()), "departure")
+    changes = (
+        within_horizon(offer_history(offers, with_travel_date(journeys)))
+        .withColumn("changed", before != F.struct("price"))
+        .where(F.col("changed") & (F.col("scrape_ts") >= cutoff))
+        .select(*TARGET, (seconds_between("scrape_ts", lasted_until) / DAY_SECONDS).alias("days"))
+    )
+
+    def caught(frequency: str) -> Column:
+        return F.sum(F.least(F.col("days") * F.col(frequency), F.lit(1.0)))
+
+    return (
+        changes.join(planned.withColumn("even", even), TARGET)
+        .groupBy("route_id")
+        .agg(
+            F.count("*").alias("changes"),
+            caught("searches_per_day").alias("caught_by_adaptive"),
+            caught("even").alias("caught_by_even"),
+            F.expr("sum(0.5 / searches_per_day) AS days_late_adaptive"),
+            F.expr("sum(0.5 / even) AS days_late_even"),
+        )
+    )
 
 
-def search_timetable(frequencies: DataFrame, requests_per_second: float = REQUESTS_PER_SECOND) -> DataFrame:
+def search_timetable(frequencies: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """The searches due on the UTC day `plan_date`, spaced so that their requests keep to the limit.
 
     Each route and date recurs at its own frequency from a phase of its own, so one with half a search
@@ -101,7 +168,7 @@ def search_timetable(frequencies: DataFrame, requests_per_second: float = REQUES
         .selectExpr("*", "explode(sequence(0, ceil(searches_per_day - wait) - 1)) AS turn")
         .selectExpr(*frequencies.columns, "(wait + turn) / searches_per_day AS due")
     )
-    spacing = REQUESTS_PER_SEARCH / requests_per_second
+    spacing = budget.seconds_per_search
     search_at = f"timestamp_seconds(unix_date(plan_date) * {DAY_SECONDS}L + (search_no - 1) * {spacing}D)"
     numbered = number_rows(due, ["due", *TARGET], "search_no")
     return numbered.selectExpr("search_no", f"{search_at} AS search_at", *frequencies.columns).drop("plan_date")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faretrail.crosscheck import statement
 from faretrail.models import predictions, queries, search_rates, shapes, tariffs
+from faretrail.settings import DEFAULT_RULES
 from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTES
 from faretrail.sources.tables import read_tables
 from faretrail.sources.versions import read_published
@@ -189,16 +190,33 @@ def test_learnt_rates_point_to_the_changes_of_the_following_week(spark, sample_f
 def test_lively_routes_get_more_of_a_limit_that_is_kept(spark):
     history = planted_history(spark, lambda *_: 1, lambda route_id, _: {1: 0.8, 2: 0.2}.get(route_id, 0.01))
     routes = frame(spark, ROUTES, [(route_id, "1", str(route_id)) for route_id in range(1, 6)])
-    limit = 0.02
+    limit = search_rates.Budget(requests_per_second=0.02)
     frequencies = search_rates.search_frequencies(search_rates.change_rates(*history, routes), limit)
     shares = dict(tuples(frequencies.groupBy("route_id").sum("searches_per_day")))
     assert shares[1] > shares[2] > shares[3] > 0 and shares[5] > 0
     assert frequencies.count() == 5 * 70
 
     searches = pd.DataFrame(records(search_rates.search_timetable(frequencies, limit))).sort_values("search_no")
-    spacing = timedelta(seconds=search_rates.REQUESTS_PER_SEARCH / limit)
+    spacing = timedelta(seconds=limit.requests_per_search / 0.02)
     assert searches.search_at.diff().min() >= spacing
     assert set(searches.search_at.dt.date) == {date(2026, 6, 30)}
     assert len(searches) * spacing >= timedelta(hours=21)
     made = searches.groupby(["route_id", "travel_date"]).searches_per_day.agg(["size", "first"])
     assert (abs(made["size"] - made["first"]) < 1).all()
+
+
+def test_the_schedule_spends_little_on_routes_without_offers(spark, sample_folder):
+    searches = pd.DataFrame(records(queries.adaptive_search_schedule(spark, sample_folder)))
+    budget = search_rates.Budget()
+    assert len(searches) == pytest.approx(budget.searches_per_day, rel=0.02)
+    assert (~searches.has_offers).mean() == pytest.approx(budget.exploration_share, abs=0.01)
+    assert searches.search_at.sort_values().diff().min() >= timedelta(seconds=budget.seconds_per_search)
+
+
+def test_the_schedule_catches_more_held_out_changes_than_the_fixed_grid_at_its_cost(spark, sample_folder):
+    offers, journeys, routes = read_tables(spark, sample_folder, OFFERS, JOURNEYS, ROUTES)
+    fixed_searches = routes.count() * len(DEFAULT_RULES.offsets)
+    budget = search_rates.Budget(requests_per_second=fixed_searches / search_rates.Budget().searches_per_day)
+    caught = pd.DataFrame(records(search_rates.backtest(offers, journeys, routes, queries.RISE_CUTOFF, budget))).sum()
+    assert caught.changes >= caught.caught_by_adaptive > caught.caught_by_even > 100
+    assert caught.days_late_adaptive < 0.7 * caught.days_late_even
