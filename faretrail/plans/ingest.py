@@ -6,11 +6,12 @@ rerun therefore completes a job that stopped halfway, and a replay adds nothing.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.functions.times import epoch_seconds
 from faretrail.operators.pages import accepted_results, failures, read_searches
 from faretrail.operators.sightings import (
     SEEN_ORDER,
@@ -23,63 +24,75 @@ from faretrail.operators.sightings import (
 from faretrail.scratch import checkpointed
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources import landing
-from faretrail.sources.schemas import JOURNEYS, OFFERS, REJECTS
-from faretrail.sources.store import Store, scrape_days
+from faretrail.sources.schemas import JOURNEYS, OFFERS, REJECTS, Table
+from faretrail.sources.store import ID_BLOCK, Store, days_of
 
 
 @dataclass(frozen=True)
 class Inserted:
-    """What an insert added: the rows as read back, and a test that tells them from the table's others."""
+    """An insert into some days of a table, whose rows got the ids greater than `above`."""
 
-    rows: DataFrame
-    is_new: Column
+    store: Store
+    table: Table
+    days: list[date]
+    above: int
+
+    @property
+    def is_new(self) -> Column:
+        return F.col(self.table.id_column) > self.above
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """All rows of those days, as read back."""
+        return self.store.read_days(self.table, self.days)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows that this insert added."""
+        return self.stored.where(F.col(self.table.id_column).between(self.above + 1, self.above + ID_BLOCK))
 
 
 @dataclass(frozen=True)
 class Ingested:
+    readings: DataFrame
     journeys: Inserted
     offers: Inserted
-    rejects: DataFrame
 
-
-def among_arrivals(rows: DataFrame) -> Column:
-    """A filter for the journeys in the rows' range of arrivals, so that a join leaves older ones unread."""
-    first, last = rows.select(epoch_seconds(F.min("arrival")), epoch_seconds(F.max("arrival"))).first()
-    return F.col("arrival").between(*(F.timestamp_seconds(F.lit(end).cast("long")) for end in (first, last)))
+    @property
+    def rejects(self) -> DataFrame:
+        return failures(self.readings)
 
 
 def insert_journeys(store: Store, sightings: DataFrame, order: Sequence[str] = SEEN_ORDER) -> Inserted:
     """Append the sighted journeys that are new. Stored ones keep their id and token."""
     above = store.reserve_ids(JOURNEYS, OFFERS)
-    known = store.read(JOURNEYS).where(among_arrivals(sightings))
-    store.append(JOURNEYS, new_journeys(sightings, known, above, order))
-    is_new = F.col("journey_id") > above
-    return Inserted(store.read(JOURNEYS).where(is_new), is_new)
+    days = days_of(sightings, "arrival")
+    store.append(JOURNEYS, new_journeys(sightings, store.read_days(JOURNEYS, days), above, order))
+    return Inserted(store, JOURNEYS, days, above)
 
 
-def insert_offers(store: Store, sightings: DataFrame, pages: DataFrame) -> Inserted:
-    """Append each run's first offer for each stored journey, unless the store has one for that run."""
+def insert_offers(store: Store, sightings: DataFrame, journeys: DataFrame, pages: DataFrame) -> Inserted:
+    """Append each run's first offer for each of the stored journeys, unless the store has one for that run."""
     above = store.reserve_ids(OFFERS)
-    days = scrape_days(sightings)
-    known = store.read(JOURNEYS).where(among_arrivals(sightings))
-    candidates = resolve_journey_ids(first_offers(sightings), known)
-    new = new_offers(candidates, store.read_days(OFFERS, days), above)
-    store.append(OFFERS, with_payloads(new, pages))
-    is_new = F.col("offer_id") > above
-    return Inserted(store.read_days(OFFERS, days).where(is_new), is_new)
+    days = days_of(sightings, "scrape_ts")
+    candidates = resolve_journey_ids(first_offers(sightings), journeys)
+    store.append(OFFERS, with_payloads(new_offers(candidates, store.read_days(OFFERS, days), above), pages))
+    return Inserted(store, OFFERS, days, above)
 
 
 def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:
-    """Take in pages that hold whole searches. Failed searches and results are logged, not raised."""
+    """Take in each search as far as the given pages reach. Failed searches and results are logged, not raised.
+
+    Of the store, only the days on which these pages were seen and their journeys arrive are opened.
+    """
     store.create_missing(JOURNEYS, OFFERS, REJECTS)
-    readings = checkpointed(read_searches(pages, rules).where("verdict <> 'late'"))
+    readings = checkpointed(read_searches(pages, rules))
     sightings = accepted_results(readings)
-    rejects = failures(readings)
 
     journeys = insert_journeys(store, sightings)
-    offers = insert_offers(store, sightings, pages)
-    store.append_missing(REJECTS, rejects)
-    return Ingested(journeys, offers, rejects)
+    ingested = Ingested(readings, journeys, insert_offers(store, sightings, journeys.stored, pages))
+    store.append_missing(REJECTS, ingested.rejects)
+    return ingested
 
 
 def ingest_lines(store: Store, lines: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:

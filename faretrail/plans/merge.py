@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.keys import first_per_key, join_on_group
 from faretrail.operators import exports
 from faretrail.operators.sightings import new_offers
-from faretrail.plans.ingest import among_arrivals, insert_journeys
+from faretrail.plans.ingest import insert_journeys
 from faretrail.scratch import checkpointed
 from faretrail.sources.schemas import (
     JOURNEY_KEY,
-    JOURNEYS,
     OFFER_KEY,
     OFFERS,
     QUARANTINED_JOURNEYS,
     QUARANTINED_OFFERS,
     ROUTES,
 )
-from faretrail.sources.store import Store, scrape_days
+from faretrail.sources.store import Store, days_of
 
 
 def merge_journeys(store: Store, journey_exports: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def merge_journeys(store: Store, journey_exports: DataFrame) -> DataFrame:
     stored_id = F.when(~inserted.is_new, F.col("journey_id")).alias("stored_journey_id")
     return (
         usable.drop("token")
-        .join(store.read(JOURNEYS).where(among_arrivals(usable)), JOURNEY_KEY)
+        .join(inserted.stored, JOURNEY_KEY)
         .select("row_no", "source_journey_id", *JOURNEY_KEY, "token", stored_id, "journey_id")
     )
 
@@ -48,7 +47,7 @@ def merge_export(store: Store, journey_exports: DataFrame, offer_exports: DataFr
     keyed = checkpointed(exports.keyed_offers(offer_exports, journeys))
     store.append_missing(QUARANTINED_OFFERS, keyed.where("reason IS NOT NULL"))
 
-    days = scrape_days(keyed)
+    days = days_of(keyed, "scrape_ts")
     above = store.reserve_ids(OFFERS)
     firsts = first_per_key(keyed.where("reason IS NULL"), OFFER_KEY, ["row_no"])
     new = new_offers(firsts, store.read_days(OFFERS, days), above)

@@ -2,18 +2,32 @@
 
 import logging
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from faretrail.operators import routes, stations
 from faretrail.scratch import checkpointed
-from faretrail.sources.schemas import ROUTES, STATIONS, UNRESOLVED_REQUESTS
+from faretrail.sources.landing import read_records
+from faretrail.sources.schemas import (
+    JOURNEYS,
+    LOCATION_LOOKUPS,
+    ROUTE_RULES,
+    ROUTES,
+    STATION_REQUESTS,
+    STATIONS,
+    UNRESOLVED_REQUESTS,
+)
 from faretrail.sources.store import Store, StoreError
 
 log = logging.getLogger(__name__)
 
 NAMES_IN_MESSAGE = 5
 
+# A network to start from: eight German main stations, and eight rules that give 42 routes between them.
+STARTER_NAMES = (Path(__file__).resolve().parents[1] / "starter/names.jsonl").as_uri()
+STARTER_RULES = (Path(__file__).resolve().parents[1] / "starter/rules.jsonl").as_uri()
+
 
 class StationUpdateRefused(StoreError):
     """The update would have left a null or repeated station name, so none of it was written."""
@@ -44,14 +58,15 @@ def sync_stations(store: Store, requests: DataFrame, lookups: DataFrame) -> Data
     store.append_missing(UNRESOLVED_REQUESTS, answers.where("station_id IS NULL"))
 
     hits = stations.resolved_stations(answers)
-    updated = stations.upsert_stations(stored, hits)
+    updated = checkpointed(stations.upsert_stations(stored, hits))
     if offending := stations.invalid_names(updated).take(NAMES_IN_MESSAGE):
         names = [row.station_name for row in offending]
         raise StationUpdateRefused(f"Station names would be missing or repeated, among them {names}")
     store.replace(STATIONS, updated)
 
-    counts = answers.selectExpr("count(station_id)", "count_if(outcome = 'alias')", "count_if(station_id IS NULL)")
-    log.info("Saved %d stations, %d of them named unlike their search term; %d names had no hit", *counts.first())
+    if log.isEnabledFor(logging.INFO):
+        counts = answers.selectExpr("count(station_id)", "count_if(outcome = 'alias')", "count_if(station_id IS NULL)")
+        log.info("Saved %d stations, %d of them named unlike their search term; %d names had no hit", *counts.first())
     return hits
 
 
@@ -59,9 +74,10 @@ def build_routes(store: Store, rules: DataFrame) -> DataFrame:
     """Insert the routes that the rules yield and the store lacks. Returns them with their `rule_no`."""
     store.create_missing(ROUTES)
     pairs = routes.route_union(routes.rule_yields(rules, store.read(STATIONS)))
-    new = routes.new_routes(pairs, store.read(ROUTES), store.highest_id(ROUTES))
+    new = routes.new_routes(pairs, store.read(ROUTES), store.highest_id(ROUTES, JOURNEYS))
     store.append(ROUTES, new)
-    log.info("Inserted %d routes", new.count())
+    if log.isEnabledFor(logging.INFO):
+        log.info("Inserted %d routes", new.count())
     return new
 
 
@@ -70,3 +86,9 @@ def build_network(store: Store, requests: DataFrame, lookups: DataFrame, rules:
     store.create_missing(STATIONS, ROUTES)
     hits = sync_stations(store, requests, lookups)
     return NetworkBuild(hits, build_routes(store, rules))
+
+
+def load_network(store: Store, lookups: str, names: str = STARTER_NAMES, rules: str = STARTER_RULES) -> NetworkBuild:
+    """Build the network from JSON Lines files. Broken lines are quarantined, once, and hold nothing up."""
+    files = (names, STATION_REQUESTS), (lookups, LOCATION_LOOKUPS), (rules, ROUTE_RULES)
+    return build_network(store, *(read_records(store, path, table) for path, table in files))

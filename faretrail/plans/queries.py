@@ -14,9 +14,9 @@ from faretrail.operators.curves import curve_points
 from faretrail.operators.history import offer_history
 from faretrail.operators.routes import with_station_names
 from faretrail.operators.stations import station_actions
-from faretrail.plans import ingest, merge, network, report
+from faretrail.plans import archive, daily, ingest, merge, network, report
 from faretrail.scratch import checkpointed, scratch_path
-from faretrail.settings import NEXT_RUN, REPORT_PERIOD, REPORT_ROUTE_ID
+from faretrail.settings import ARCHIVE_CUTOFF, NEXT_RUN, REPORT_PERIOD, REPORT_ROUTE_ID
 from faretrail.sources.schemas import (
     JOURNEY_EXPORTS,
     JOURNEY_KEY,
@@ -74,7 +74,8 @@ def _try_network(store: Store, folder: str) -> network.NetworkBuild | None:
 def build_network(spark: SparkSession, folder: str) -> DataFrame:
     """All routes with their current station names after both set-up stages."""
     store = Store.scratch(spark, folder)
-    is_new = (F.col("route_id") > store.highest_id(ROUTES)).alias("is_new")
+    highest_before = store.read(ROUTES).selectExpr("greatest(max(route_id), 0)").scalar()
+    is_new = (F.col("route_id") > highest_before).alias("is_new")
     _try_network(store, folder)
     named = with_station_names(store.read(ROUTES), store.read(STATIONS), "left")
     return named.select(*ROUTE_KEY, "origin_name", "destination_name", "route_id", is_new)
@@ -176,3 +177,18 @@ def overlay_charts(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_history_export(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered export of the report period's history."""
     return report.export_history(Store(spark, folder), scratch_path(spark, "report"), REPORT_PERIOD)
+
+
+def daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """What a whole day of set-up, ingest, audit and report means for each route that was stored before."""
+    store = Store.scratch(spark, folder)
+    routes_before = store.read(ROUTES)
+    inputs = read_tables(spark, folder, STATION_REQUESTS, LOCATION_LOOKUPS, ROUTE_RULES, JOURNEY_PAGES)
+    return daily.run_day(store, *inputs, scratch_path(spark, "report"), REPORT_PERIOD).by_route(routes_before)
+
+
+def archive_past_journeys(spark: SparkSession, folder: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Where each journey is after the past ones were archived, and how much space its documents take."""
+    places = Store.scratch(spark, folder), Store.scratch(spark)
+    archive.archive_past_journeys(*places, cutoff)
+    return archive.holdings(*places)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.operators import curves, history
 from faretrail.operators.charts import overlay_charts
@@ -34,10 +35,14 @@ def price_development(store: Store, period: Period, route_ids: Sequence[int] | N
     """The period's priced offers with lead time and station names, for some routes or for all."""
     store.require(*HISTORY_TABLES)
     journeys = history.labelled_journeys(*map(store.read, (JOURNEYS, ROUTES, STATIONS)), route_ids)
-    if route_ids is not None:
+    offers = store.read_days(OFFERS, period.utc_days)
+    if route_ids is not None and store.offers_follow_routes():
+        # Each day's files are sorted by route, so this filter skips the row groups of all others.
+        offers = select_routes(offers, route_ids)
+    elif route_ids is not None:
         # Once Spark knows how few the chosen journeys are, it need not shuffle all offers to meet them.
         journeys = staged(journeys, "journeys")
-    return history.price_development(store.read_days(OFFERS, period.utc_days), journeys, period)
+    return history.price_development(offers, journeys, period)
 
 
 def write_price_series(store: Store, output: str, period: Period) -> DataFrame:
@@ -106,6 +111,9 @@ def draw_route(store: Store, output: str, period: Period, route_id: int) -> str
 
 
 def export_history(store: Store, output: str, period: Period) -> DataFrame:
-    """Write the period's history so that its files, read in name order, are sorted by journey and time."""
+    """Write the period's history so that its files, read in path order, are sorted by journey and time."""
     ordered = history.ordered_history(period_history(store, period))
-    return publish(ordered, f"{report_folder(output, period)}/history")
+    # Spark's own five-digit file numbers stop sorting by name after 100,000 files.
+    filed = ordered.withColumn("part", F.format_string("%010d", F.spark_partition_id()))
+    folder = f"{report_folder(output, period)}/history"
+    return publish(filed.sortWithinPartitions("part", "row_no"), folder, ["part"]).drop("part")

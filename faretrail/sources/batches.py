@@ -4,14 +4,30 @@ Spark may run a batch again after a stop. Each batch is written as a version wit
 so the repeat changes nothing, and a batch can read the table exactly as its predecessor left it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import first_per_key
+from faretrail.algorithms.keys import first_per_key, join_on_group
+from faretrail.functions.times import DAY_SECONDS
+from faretrail.sources import filesystem
 from faretrail.sources.schemas import Table
 from faretrail.sources.tables import empty_table
 from faretrail.sources.versions import Versions
 
+MAX_PARTS = 4096
+
+
+def id_range(column: str, ids: int = 1 << 22) -> Column:
+    """A part for every so many ids. Ids grow with time, so a batch touches only the recent parts."""
+    return F.expr(f"{column} DIV {ids}")
+
+
+def period_of(column: str, days: int) -> Column:
+    """A part for every so many days of a column of instants."""
+    return F.expr(f"unix_seconds({column}) DIV {days * DAY_SECONDS}")
+
 
 class _BatchTable:
     def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
@@ -19,17 +35,12 @@ class _BatchTable:
         self.table = table
         self._batches = Versions(spark, f"{folder}/{table.name}/batches")
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         if self._batches.between(batch_id, batch_id):
             # The rows must still be computed, or the stateful operators that yield them lose the batch.
             rows.write.format("noop").mode("append").save()
         else:
-            self._batches.write(rows, batch_id)
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, self.table)
-        return self.spark.read.schema(self.table.ddl).parquet(*paths)
+            self._batches.write(rows, batch_id, partition_by)
 
 
 class AppendTable(_BatchTable):
@@ -39,51 +50,61 @@ class AppendTable(_BatchTable):
         self._write(rows.select(*self.table.columns), batch_id)
 
     def read(self) -> DataFrame:
-        return self._read(list(self._batches.between(0).values()))
-
-
-class SnapshotTable(_BatchTable):
-    """Every batch replaces all rows, which suits tables that stay small beside the stream."""
-
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows.select(*self.table.columns), batch_id)
-
-    def read(self, up_to: int | None = None) -> DataFrame:
-        """The table now, or as it was after batch `up_to`."""
-        latest = self._batches.latest(up_to)
-        return self._read([latest[1]] if latest else [])
+        paths = self._batches.between(0).values()
+        return self.spark.read.schema(self.table.ddl).parquet(*paths) if paths else empty_table(self.spark, self.table)
 
 
 class UpsertTable(_BatchTable):
     """Every batch writes only the rows it changed, and a read takes each key's newest row.
 
-    After `compact_every` batches the changes are folded into a snapshot, which bounds a read's work.
+    Rows are filed in parts by `part`, an integer made from their key. A lookup opens only the parts of
+    its keys. After `compact_every` batches, the parts that changed are folded into a snapshot.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, table: Table, compact_every: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, table: Table, part: Column | None = None, compact_every: int = 16
+    ) -> None:
         super().__init__(spark, folder, table)
         self.compact_every = compact_every
+        self._part = F.lit(0) if part is None else F.coalesce(F.pmod(part, F.lit(MAX_PARTS)), F.lit(0))
         self._snapshots = Versions(spark, f"{folder}/{table.name}/snapshots")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch that has one row per key."""
-        self._write(self._stamped(rows, batch_id), batch_id)
-        if batch_id >= self.compact_every and len(self._parts(batch_id)) > self.compact_every:
-            self._snapshots.write(self._stamped(self.read(batch_id), batch_id), batch_id)
+        self._write(self._stamped(rows, batch_id), batch_id, ["part"])
+        folded_up_to, _ = self._snapshots.latest(batch_id) or (-1, None)
+        if batch_id - max(folded_up_to, 0) >= self.compact_every:
+            changes = self._batches.between(folded_up_to + 1, batch_id).values()
+            changed = {name for path in changes for name in self._part_folders(path)}
+            folded = self._newest(self._rows(batch_id, changed))
+            self._snapshots.write(self._stamped(folded, batch_id), batch_id, ["part"])
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table now, or as it was after batch `up_to`."""
-        parts = self._parts(up_to)
-        if len(parts) <= 1:
-            return self._read(parts)
-        rows = self.spark.read.schema(f"{self.table.ddl}, batch_id bigint").parquet(*parts)
-        return first_per_key(rows, self.table.key, [F.desc("batch_id")]).drop("batch_id")
+        return self._newest(self._rows(up_to))
+
+    def lookup(self, keys: DataFrame, up_to: int) -> DataFrame:
+        """The rows after batch `up_to` that match `keys`, which has the key columns that decide the part."""
+        parts = {f"part={part}" for part in keys.select(F.collect_set(self._part)).first()[0]}
+        return self._newest(join_on_group(self._rows(up_to, parts), keys.distinct(), keys.columns, "left_semi"))
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.selectExpr(*self.table.columns, f"CAST({batch_id} AS bigint) AS batch_id")
+        stamp = F.lit(batch_id).cast("long").alias("batch_id")
+        return rows.select(*self.table.columns, stamp, self._part.alias("part"))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.table.key, [F.desc("batch_id")]).drop("batch_id")
+
+    def _rows(self, up_to: int | None, parts: Collection[str] | None = None) -> DataFrame:
+        """Each part's latest snapshot, and its changes since."""
+        snapshots = self._snapshots.between(0, up_to)
+        folded = {name: folder for path in snapshots.values() for name, folder in self._part_folders(path).items()}
+        changes = map(self._part_folders, self._batches.between(max(snapshots, default=-1) + 1, up_to).values())
+        paths = [path for found in (folded, *changes) for name, path in found.items() if parts is None or name in parts]
+        if not paths:
+            return empty_table(self.spark, self.table).withColumn("batch_id", F.lit(0))
+        return self.spark.read.schema(f"{self.table.ddl}, batch_id bigint").parquet(*paths)
 
-    def _parts(self, up_to: int | None) -> list[str]:
-        snapshot = self._snapshots.latest(up_to)
-        if snapshot is None:
-            return list(self._batches.between(0, up_to).values())
-        return [snapshot[1], *self._batches.between(snapshot[0] + 1, up_to).values()]
+    def _part_folders(self, version: str) -> dict[str, str]:
+        names = filesystem.entry_names(self.spark, version)
+        return {name: f"{version}/{name}" for name in names if name.startswith("part=")}

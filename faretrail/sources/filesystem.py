@@ -22,16 +22,6 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(target))
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, target = resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(target) or []]
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    filesystem, target = resolve(spark, path)
-    return filesystem.getContentSummary(target).getLength()
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, target = resolve(spark, path)
     filesystem.mkdirs(target)

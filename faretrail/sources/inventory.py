@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.times import utc_date
-from faretrail.sources.schemas import HISTORY_TABLES, Table
+from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, LIVE_TABLES, OFFERS, Table
 from faretrail.sources.store import Store, StoreError
 from faretrail.sources.tables import read_table
 
@@ -15,6 +15,11 @@ def import_rows(store: Store, table: Table, rows: DataFrame) -> None:
     """Copy a whole table into a new store with its ids. Importing it again adds nothing."""
     if store.has_own_ids():
         raise StoreError(f"The store at {store.root} has given out ids of its own; merge an export instead")
+    if table in LIVE_TABLES:
+        journeys, offers = (rows if side is table else store.read(side) for side in (JOURNEYS, OFFERS))
+        paired = offers.selectExpr("journey_id", "route_id AS named_route").distinct().join(journeys, "journey_id")
+        if not paired.where("NOT named_route <=> route_id").isEmpty():
+            store.note_stray_routes()
     if table.versioned:
         stored = store.read(table)
         store.replace(table, stored.unionByName(rows.join(stored, table.key, "left_anti")))
@@ -37,7 +42,7 @@ def _table_inventory(store: Store, table: Table) -> DataFrame:
         F.expr(text_bytes).alias("text_bytes"),
     ]
     rows = store.read(table)
-    if table.by_day:
+    if table is OFFERS:
         sliced = rows.groupBy(utc_date("scrape_ts").alias("slice")).agg(*figures)
     else:
         sliced = rows.agg(F.lit("all").alias("slice"), *figures)

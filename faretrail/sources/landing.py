@@ -8,7 +8,7 @@ from faretrail.functions.columns import evaluated_once, let
 from faretrail.functions.documents import element_texts, json_integer, json_string, parse_object
 from faretrail.functions.times import readable_date, readable_time
 from faretrail.scratch import staged
-from faretrail.sources.schemas import LOCATION_LOOKUPS, PAGE_KEY, PAGE_LINES, QUARANTINED_LINES, Table
+from faretrail.sources.schemas import PAGE_KEY, PAGE_LINES, QUARANTINED_LINES, Table
 from faretrail.sources.store import Store
 
 # Variants keep the JSON type of each value, so that "7" is not mistaken for 7.
@@ -23,17 +23,19 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """JSON Lines files with a table's declared columns. A malformed line fails the read."""
-    return spark.read.schema(table.ddl).option("mode", "FAILFAST").json(path)
+def read_records(store: Store, path: str, table: Table) -> DataFrame:
+    """JSON Lines files with a table's declared columns, in which a broken line costs only itself.
 
-
-def read_lookups(spark: SparkSession, path: str) -> DataFrame:
-    """Landed answers to station name searches."""
-    return read_json_lines(spark, path, LOCATION_LOOKUPS)
+    A line that is not one whole JSON object is `corrupt`, and one without the table's key is
+    `invalid`. Both go to the store's quarantine, and none of their content is used.
+    """
+    lines = read_lines(store.spark, path)
+    parsed = lines.withColumn("record", evaluated_once(parse_object("line_text", table.ddl)))
+    screened = quarantine_broken(store, parsed.withColumn("status", _status("record", table.key)))
+    return screened.where("status = 'ok'").select(*(f"record.{name}" for name in table.columns))
 
 
-def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a folder of text files.
 
     `line_id` orders them by file path and then by place in the file. It is a struct, since turning it
@@ -44,6 +46,16 @@ def read_page_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr(f"{order} AS line_id", "_metadata.file_name", "value AS line_text")
 
 
+def _status(parsed: str, key: list[str]) -> Column:
+    keyless = " OR ".join(f"{parsed}.{name} IS NULL" for name in key)
+    return (
+        F.when(F.trim("line_text") == "", "blank")
+        .when(F.isnull(parsed), "corrupt")
+        .when(F.expr(keyless), "invalid")
+        .otherwise("ok")
+    )
+
+
 def _typed_page(line: Column) -> Column:
     page_no = json_integer(line["page_no"]).try_cast("int")
     page = F.struct(
@@ -66,14 +78,7 @@ def parse_page_lines(lines: DataFrame) -> DataFrame:
     page of which search it is.
     """
     page = let(parse_object("line_text", PAGE_LINE_FIELDS), _typed_page)
-    keyless = " OR ".join(f"page.{name} IS NULL" for name in PAGE_KEY)
-    status = (
-        F.when(F.trim("line_text") == "", "blank")
-        .when(F.isnull("page"), "corrupt")
-        .when(F.expr(keyless), "invalid")
-        .otherwise("ok")
-    )
-    parsed = lines.withColumn("page", evaluated_once(page)).withColumn("status", status)
+    parsed = lines.withColumn("page", evaluated_once(page)).withColumn("status", _status("page", PAGE_KEY))
     usable = parsed.withColumn("page", F.expr("IF(status = 'ok', page, NULL)"))
     texts = F.from_json(F.expr("IF(status = 'ok', line_text, NULL)"), "journeys array<string>")["journeys"]
     return usable.select(*lines.columns, "status", "page.*").withColumns(

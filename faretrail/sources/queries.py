@@ -6,38 +6,40 @@ from faretrail.operators.routes import route_labels
 from faretrail.operators.stations import location_candidates
 from faretrail.scratch import scratch_path
 from faretrail.sources import inventory, landing
-from faretrail.sources.schemas import JOURNEYS, LOCATION_LOOKUPS, PAGE_LINES, ROUTES, STATIONS
+from faretrail.sources.schemas import JOURNEYS, LOCATION_LOOKUPS, OFFERS, PAGE_LINES, ROUTES, STATIONS
 from faretrail.sources.store import Store
 from faretrail.sources.tables import read_table
 
 
-def _page_headers(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.parse_page_lines(read_table(spark, folder, PAGE_LINES)).drop("journeys")
+def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.parse_page_lines(read_table(spark, folder, PAGE_LINES))
 
 
 def scan_page_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw line with its status and page header; broken lines are quarantined on the way."""
-    return landing.quarantine_broken(Store.scratch(spark), _page_headers(spark, folder))
+    return landing.quarantine_broken(Store.scratch(spark), _parsed_lines(spark, folder).drop("journeys"))
 
 
 def scan_journey_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The distinct pages that the raw lines hold."""
-    return landing.pages_of_lines(_page_headers(spark, folder))
+    """The documents on the distinct pages of the raw lines, a row each; a page without any has `pos` -1."""
+    pages = landing.pages_of_lines(_parsed_lines(spark, folder))
+    return pages.selectExpr("* EXCEPT (journeys)", "posexplode_outer(journeys) AS (pos, journey)").fillna(-1, ["pos"])
 
 
 def scan_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked candidates of all lookups, read in the JSON Lines form in which they land."""
     path = scratch_path(spark, "lookups")
     read_table(spark, folder, LOCATION_LOOKUPS).write.json(path)
-    return location_candidates(landing.read_lookups(spark, path))
+    return location_candidates(landing.read_records(Store.scratch(spark), path, LOCATION_LOOKUPS))
 
 
 def table_io(spark: SparkSession, folder: str) -> DataFrame:
-    """The timetable with its station names, after its three tables have been through a new store."""
+    """Every offer and journey with its station names, after all four tables have been through a new store."""
     store = Store.scratch(spark)
-    inventory.import_tables(store, folder, (STATIONS, ROUTES, JOURNEYS))
+    inventory.import_tables(store, folder)
     labels = route_labels(store.read(ROUTES), store.read(STATIONS), "left")
-    return store.read(JOURNEYS).join(labels, "route_id", "left")
+    offers = store.read(OFFERS).selectExpr("* EXCEPT (route_id, payload)", "md5(payload) AS payload_md5")
+    return store.read(JOURNEYS).join(labels, "route_id", "left").join(offers, "journey_id", "full")
 
 
 def store_history(spark: SparkSession, folder: str) -> DataFrame:

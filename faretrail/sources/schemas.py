@@ -14,7 +14,7 @@ OFFER_KEY = ["journey_id", "scrape_ts"]
 class Table:
     """A table's name, its columns with their SQL types, and the natural key that identifies a row.
 
-    A table that is `by_day` is partitioned by the UTC date of its `scrape_ts`. One that is
+    A table is partitioned by the UTC date of the column that `by_day_of` names, if any. One that is
     `versioned` is replaced as a whole; all others only grow.
     """
 
@@ -22,13 +22,17 @@ class Table:
     columns: dict[str, str]
     key: list[str]
     id_column: str | None = None
-    by_day: bool = False
+    by_day_of: str | None = None
     versioned: bool = False
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def day_partition(self) -> str:
+        return f"{self.by_day_of.removesuffix('_ts')}_date"
+
 
 STATIONS = Table(
     "stations",
@@ -53,6 +57,7 @@ JOURNEYS = Table(
     },
     key=JOURNEY_KEY,
     id_column="journey_id",
+    by_day_of="arrival",
 )
 OFFERS = Table(
     "offers",
@@ -67,9 +72,10 @@ OFFERS = Table(
     },
     key=OFFER_KEY,
     id_column="offer_id",
-    by_day=True,
+    by_day_of="scrape_ts",
 )
 HISTORY_TABLES = (STATIONS, ROUTES, JOURNEYS, OFFERS)
+LIVE_TABLES = (JOURNEYS, OFFERS)
 
 PAGE_KEY_COLUMNS = {"scrape_ts": "timestamp", "route_id": "bigint", "travel_date": "date", "page_no": "int"}
 
@@ -139,6 +145,7 @@ REJECTS = Table(
     "rejects",
     {**PAGE_KEY_COLUMNS, "pos": "int", "scope": "string", "reason": "string", "detail": "string"},
     key=RESULT_KEY,
+    by_day_of="scrape_ts",
 )
 UNRESOLVED_REQUESTS = Table(
     "unresolved_requests",

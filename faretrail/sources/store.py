@@ -11,22 +11,24 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.keys import join_on_group
 from faretrail.functions.times import utc_date
 from faretrail.scratch import scratch_path
-from faretrail.sources import filesystem
-from faretrail.sources.schemas import Table
-from faretrail.sources.tables import DAY_PARTITION, empty_table, read_days, read_table, table_path
+from faretrail.sources import filesystem, tables
+from faretrail.sources.schemas import JOURNEYS, OFFERS, Table
+from faretrail.sources.tables import empty_table, is_kept_by_day, read_days, read_table, table_path
 from faretrail.sources.versions import Versions
 
 # The ids set aside for one insert: about 10^12, which leaves room for eight million inserts.
 ID_BLOCK = 2**40
 
+_STRAY_ROUTES = "_stray_routes"
+
 
 class StoreError(Exception):
     """The store was not named, or is not in a state in which the job can run."""
 
 
-def scrape_days(rows: DataFrame) -> list[date]:
-    """The UTC days on which the rows were observed. The calendar bounds their number."""
-    return sorted(rows.select(F.collect_set(utc_date("scrape_ts"))).first()[0])
+def days_of(rows: DataFrame, column: str) -> list[date]:
+    """The UTC days of a column of instants. The calendar bounds their number."""
+    return sorted(rows.select(F.collect_set(utc_date(column))).first()[0])
 
 
 class Store:
@@ -49,9 +51,13 @@ class Store:
         """A new store in the shared working space, for running a job without changing `base`."""
         return cls(spark, scratch_path(spark, "store"), base)
 
+    def path(self, table: Table) -> str:
+        """The folder to which the table's new rows go."""
+        return table_path(self.spark, self.root, table)
+
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
-            filesystem.make_folder(self.spark, table_path(self.root, table))
+            filesystem.make_folder(self.spark, self.path(table))
 
     def require(self, *tables: Table) -> None:
         if missing := [table.name for table in tables if not self._folders_with(table)]:
@@ -63,27 +69,29 @@ class Store:
         return self._union(table, [read_table(self.spark, folder, table) for folder in self._folders_with(table)])
 
     def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
-        """The rows observed on the given UTC days."""
+        """The rows of the given UTC days."""
         return self._union(table, [read_days(self.spark, folder, table, days) for folder in self._folders_with(table)])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys and ids the caller knows to be new."""
+        """Add rows whose keys and ids the caller knows to be new. An offer must carry its journey's route."""
         rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        writer = rows.write
-        if table.by_day:
+        writer, path = rows.write, self.path(table)
+        # A table that was begun as plain files stays so, since Spark cannot read both layouts in one folder.
+        if table.by_day_of and not filesystem.any_match(self.spark, f"{path}/*.parquet"):
             # Rebalancing gives a small day one file and splits a large day over many tasks. Sorting by
             # route puts similar documents next to each other, where they compress well.
-            by_day = rows.withColumn(DAY_PARTITION, utc_date("scrape_ts")).hint("rebalance", DAY_PARTITION)
-            writer = by_day.sortWithinPartitions(DAY_PARTITION, "route_id", *table.key).write.partitionBy(DAY_PARTITION)
+            day = table.day_partition
+            by_day = rows.withColumn(day, utc_date(table.by_day_of)).hint("rebalance", day)
+            writer = by_day.sortWithinPartitions(day, "route_id", *table.key).write.partitionBy(day)
         # Writes that share an attempt number share a staging folder, and a commit would then also
         # publish the files that a killed job left there.
         writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
-        writer.mode("append").parquet(table_path(self.root, table))
+        writer.mode("append").parquet(path)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
         if self._may_hold_rows(table):
-            stored = self.read_days(table, scrape_days(rows)) if "scrape_ts" in table.key else self.read(table)
+            stored = self.read_days(table, days_of(rows, table.by_day_of)) if table.by_day_of else self.read(table)
             rows = join_on_group(rows, stored.select(*table.key).distinct(), table.key, "left_anti")
         self.append(table, rows)
 
@@ -110,15 +118,46 @@ class Store:
     def has_own_ids(self) -> bool:
         return filesystem.exists(self.spark, self._reservations)
 
+    def note_stray_routes(self) -> None:
+        """Record that some imported offers name another route than their journey does."""
+        filesystem.make_folder(self.spark, f"{self.root}/{_STRAY_ROUTES}")
+
+    def offers_follow_routes(self) -> bool:
+        """Whether every offer is known to carry its journey's route. A plain export gives no such promise."""
+        return all(
+            is_kept_by_day(self.spark, table_path(self.spark, folder, OFFERS), OFFERS)
+            and not filesystem.exists(self.spark, f"{folder}/{_STRAY_ROUTES}")
+            for folder in self._folders_with(OFFERS)
+        )
+
+    def start_generation(self, journeys: DataFrame, offers: DataFrame) -> None:
+        """Make these rows the store's only journeys and offers, all or nothing.
+
+        They go to a new folder. The former files are no longer read, and are left to a retention rule.
+        """
+        # From here on new ids come from the reservations, so those of the dropped rows never return.
+        self.reserve_ids(JOURNEYS, OFFERS)
+        self.reserve_ids(OFFERS)
+        if not self.offers_follow_routes():
+            self.note_stray_routes()
+        names = f"{self.root}/{tables.GENERATIONS}"
+        name = f"live-{len(filesystem.entry_names(self.spark, names)) + 1:08d}-{uuid4().hex[:8]}"
+        successor = Store(self.spark, f"{self.root}/{name}")
+        successor.append(JOURNEYS, journeys)
+        successor.append(OFFERS, offers)
+        filesystem.make_file(self.spark, f"{names}/{name}")
+
     def _versions(self, table: Table) -> Versions:
-        return Versions(self.spark, table_path(self.root, table))
+        return Versions(self.spark, self.path(table))
 
     def _folders_with(self, table: Table) -> list[str]:
-        return [folder for folder in self._folders if filesystem.exists(self.spark, table_path(folder, table))]
+        if tables.generation(self.spark, self.root, table):
+            return [self.root]
+        return [path for path in self._folders if filesystem.exists(self.spark, table_path(self.spark, path, table))]
 
     def _may_hold_rows(self, table: Table) -> bool:
         in_base = any(folder != self.root for folder in self._folders_with(table))
-        return in_base or filesystem.any_match(self.spark, f"{table_path(self.root, table)}/*")
+        return in_base or filesystem.any_match(self.spark, f"{self.path(table)}/*")
 
     def _union(self, table: Table, parts: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, table)

@@ -1,20 +1,32 @@
 """Reading a folder of tables, each of which is a Parquet file or folder called `<name>.parquet`."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faretrail.functions.times import utc_date
 from faretrail.sources import filesystem
-from faretrail.sources.schemas import Table
+from faretrail.sources.schemas import LIVE_TABLES, Table
 from faretrail.sources.versions import Versions
 
-DAY_PARTITION = "scrape_date"
+# Archiving starts a new generation of the live tables: a folder that counts once it is named here.
+GENERATIONS = "_generations"
 
 
-def table_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"
+def generation(spark: SparkSession, folder: str, table: Table) -> str | None:
+    """The name of the folder that has taken over this table, if any has."""
+    names = filesystem.entry_names(spark, f"{folder}/{GENERATIONS}") if table in LIVE_TABLES else []
+    return max(names, default=None)
+
+
+def table_path(spark: SparkSession, folder: str, table: Table) -> str:
+    return "/".join(filter(None, [folder, generation(spark, folder, table), f"{table.name}.parquet"]))
+
+
+def is_kept_by_day(spark: SparkSession, path: str, table: Table) -> bool:
+    """Whether the table at this path has a folder per day. Exports and older stores hold plain files."""
+    return filesystem.any_match(spark, f"{path}/{table.day_partition}=*")
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -24,26 +36,27 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table with its declared columns. The folder may be a store or a plain export."""
-    path = table_path(folder, table)
+    path = table_path(spark, folder, table)
     if table.versioned and (latest := Versions(spark, path).latest()):
         path = latest[1]
     rows = spark.read.schema(table.ddl).parquet(path)
-    return rows.drop(DAY_PARTITION) if table.by_day else rows
+    return rows.drop(table.day_partition) if table.by_day_of else rows
 
 
 def read_days(spark: SparkSession, folder: str, table: Table, days: Sequence[date]) -> DataFrame:
-    """The rows observed on the given UTC days. Of a table kept by day, no other day is even listed."""
+    """The rows of the given UTC days. Of a table kept by day, no other day is even listed."""
     if not days:
         return empty_table(spark, table)
-    partitions = f"{table_path(folder, table)}/{DAY_PARTITION}="
-    if filesystem.any_match(spark, f"{partitions}*"):
-        found = filesystem.matches(spark, partitions + "{" + ",".join(map(str, set(days))) + "}")
+    path = table_path(spark, folder, table)
+    if is_kept_by_day(spark, path, table):
+        wanted = {f"{table.day_partition}={day}" for day in days}
+        found = [f"{path}/{name}" for name in filesystem.entry_names(spark, path) if name in wanted]
         return spark.read.schema(table.ddl).parquet(*found) if found else empty_table(spark, table)
 
-    start, end = (f"TIMESTAMP '{day} 00:00:00Z'" for day in (min(days), max(days) + timedelta(days=1)))
+    in_range = f"BETWEEN TIMESTAMP '{min(days)} 00:00:00Z' AND TIMESTAMP '{max(days)} 23:59:59.999999Z'"
     listed = ", ".join(f"DATE '{day}'" for day in days)
-    in_range = read_table(spark, folder, table).where(f"scrape_ts >= {start} AND scrape_ts < {end}")
-    return in_range.withColumn("day", utc_date("scrape_ts")).where(f"day IN ({listed})").drop("day")
+    rows = read_table(spark, folder, table).where(f"{table.by_day_of} {in_range}")
+    return rows.withColumn("day", utc_date(table.by_day_of)).where(f"day IN ({listed})").drop("day")
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

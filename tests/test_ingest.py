@@ -201,9 +201,9 @@ def test_raw_files_are_loaded_once_and_broken_lines_set_aside(spark, store, tmp_
     (folder / "b.jsonl").write_text("\n".join([line(0, 10.0), "", line(0, 11.0), line(2, 30.0)[:-1], "{}"]))
     (folder / "c.jsonl").write_text("\n".join([line(0, 12.0), "<html>", line(1, 20.0), line(3, 40.0)]))
 
-    ingest_lines(store, landing.read_page_lines(spark, str(folder)))
+    ingest_lines(store, landing.read_lines(spark, str(folder)))
     (folder / "a.jsonl").write_text("\n")
-    ingest_lines(store, landing.read_page_lines(spark, str(folder)))
+    ingest_lines(store, landing.read_lines(spark, str(folder)))
 
     assert stored_offers(store) == [("t0", 10.0), ("t1", 20.0)]
     assert tuples(store.read(OFFERS), "scrape_ts") == [(berlin("2026-06-04 05:00"),)] * 2

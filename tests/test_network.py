@@ -1,7 +1,9 @@
 """Setting up stations and routes, and planning their searches."""
 
+import json
 import logging
 from datetime import date, datetime
+from urllib.request import urlopen
 
 import pytest
 
@@ -9,7 +11,9 @@ from faretrail.operators import routes, searches
 from faretrail.plans import network
 from faretrail.plans import queries as job_queries
 from faretrail.sources.schemas import (
+    JOURNEYS,
     LOCATION_LOOKUPS,
+    QUARANTINED_LINES,
     ROUTE_RULES,
     ROUTES,
     STATION_REQUESTS,
@@ -59,6 +63,27 @@ def test_a_new_store_gets_its_network_once(store, inputs):
     assert tuples(store.read(ROUTES)) == before
 
 
+def test_the_starter_files_give_42_routes_and_a_broken_line_costs_only_itself(store, tmp_path):
+    names = [json.loads(line)["search_term"] for line in urlopen(network.STARTER_NAMES)]
+    stops = [{"id": str(place), "name": name, "kind": "stop"} for place, name in enumerate(names)]
+    lines = [
+        json.dumps({"lookup_id": place, "search_term": stop["name"], "locations": [stop]})
+        for place, stop in enumerate(stops)
+    ]
+    # Deliberately corrupted lines, made up for the test: a later answer that is cut off, and one without an id.
+    broken = [f'{{"lookup_id": 99, "search_term": "{names[0]}", "locations": [', '{"search_term": "Nowhere"}']
+    (tmp_path / "lookups.jsonl").write_text("\n".join([*lines[:4], *broken, *lines[4:]]), encoding="utf-8")
+
+    for counts in ([("routes", 42), ("stations", 8)], [("routes", 0), ("stations", 0)]):
+        assert tuples(network.load_network(store, str(tmp_path / "lookups.jsonl")).load_counts()) == counts
+        assert tuples(store.read(QUARANTINED_LINES), "status", "line_text") == list(zip(["corrupt", "invalid"], broken))
+
+
+def test_a_new_route_does_not_adopt_orphaned_journeys(spark, store, inputs):
+    store.append(JOURNEYS, frame(spark, JOURNEYS, [(1, 7, utc("2026-06-20"), utc("2026-06-21"))]))
+    assert min(tuples(network.build_network(store, *inputs).new_routes, "route_id")) == (8,)
+
+
 def test_a_restart_between_the_stages_finishes_the_routes(store, inputs):
     network.sync_stations(store, *inputs[:2])
     assert tuples(network.build_network(store, *inputs).load_counts()) == [("routes", 42), ("stations", 0)]

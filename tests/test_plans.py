@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from faretrail import catalog
 from faretrail.algorithms.graphs import detours
-from faretrail.analytics import connections, movements
+from faretrail.analytics import connections, itineraries, movements
 from faretrail.operators import spelling
 from faretrail.plans import report
-from faretrail.settings import Period
-from faretrail.sources.inventory import import_tables
-from faretrail.sources.schemas import ROUTES
-from tests.building import configured, frame, tuples
+from faretrail.settings import REPORT_PERIOD, Period
+from faretrail.sources.inventory import import_rows, import_tables
+from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTES, STATIONS
+from faretrail.sources.store import Store
+from tests.building import configured, frame, tuples, utc
 
 QUERIES = catalog.queries()
 
@@ -57,7 +58,7 @@ def test_no_step_of_any_query_pairs_rows_blindly_or_calls_python_per_row(spark,
         plans += list(pool.map(plan, QUERIES))
 
     assert len(plans) > 2 * len(QUERIES)
-    assert not [text for text in plans if re.search("CartesianProduct|NestedLoopJoin|EvalPython", text)]
+    assert not [text for text in plans if re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", text)]
 
 
 def test_a_report_reads_only_its_days_and_columns(spark, store, odd_folder):
@@ -71,6 +72,37 @@ def test_a_report_reads_only_its_days_and_columns(spark, store, odd_folder):
     assert "payload" not in scan
 
 
+@pytest.mark.parametrize("named_route", [1, 2], ids=["own_route", "stray_route"])
+def test_a_route_filter_reaches_the_offers_unless_one_names_a_stray_route(spark, store, named_route):
+    seen, departs = utc("2026-06-10 03:00"), utc("2026-06-20 08:00")
+    history = {
+        "stations": [("A", "Alpha"), ("B", "Beta")],
+        "routes": [(1, "A", "B")],
+        "journeys": [(5, 1, departs, departs)],
+        "offers": [(9, 5, named_route, seen, 10.0)],
+    }
+    for table in (STATIONS, ROUTES, JOURNEYS, OFFERS):
+        import_rows(store, table, frame(spark, table, history[table.name]))
+    with configured(spark, AT_SCALE):
+        development = report.price_development(store, REPORT_PERIOD, [1])
+        (scan,) = [line for line in plan_of(development).splitlines() if "offers.parquet" in line]
+    assert bool(re.search(r"PushedFilters: [^\]]*route_id", scan)) == (named_route == 1)
+    assert development.count() == 1
+
+
+@pytest.mark.parametrize("analysis", [itineraries.train_changes, itineraries.payload_field_census])
+def test_no_shuffle_carries_the_stored_documents(spark, sample_folder, analysis):
+    def shuffled_columns(node):
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        own = [node.output().toString()] if "Exchange" in node.nodeName() else []
+        return own + [columns for child in children for columns in shuffled_columns(child)]
+
+    with configured(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false"}):
+        executed = analysis(Store(spark, sample_folder).read(OFFERS))._jdf.queryExecution().executedPlan()
+    assert shuffled_columns(executed) and not [names for names in shuffled_columns(executed) if "payload" in names]
+    assert analysis is itineraries.train_changes or executed.toString().count("FileScan") == 1
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [

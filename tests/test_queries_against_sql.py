@@ -19,6 +19,7 @@ PARTLY_STATED = {
     "insert_routes": "unstored_pairs",
     "merge_exported_journeys": "merged_journeys",
     "route_build": "built_routes",
+    "scan_journey_pages": "places_on_pages",
     "slim_payloads": "slimmed_rides",
 }
 STATED = [name for name in QUERIES if name in crosscheck.names()]

@@ -106,7 +106,7 @@ def test_line_ids_follow_file_order_when_files_are_split(spark, tmp_path):
     for name, lines in texts.items():
         (tmp_path / name).write_text("\n".join(lines))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
-        read = records(landing.read_page_lines(spark, str(tmp_path)).orderBy("line_id").drop("line_id"))
+        read = records(landing.read_lines(spark, str(tmp_path)).orderBy("line_id").drop("line_id"))
     assert read == [{"file_name": text[0], "line_text": text} for text in texts["a"] + texts["b"]]
 
 
