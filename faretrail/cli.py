@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail import catalog
 from faretrail.operators.searches import search_plan
-from faretrail.plans import ingest, merge, network, report
+from faretrail.plans import archive, daily, ingest, merge, network, report
 from faretrail.session import build_session
 from faretrail.settings import REPORT_PERIOD, REPORT_ROUTE_ID, Period
 from faretrail.sources import inventory, landing, schemas, sqlite
@@ -34,12 +34,14 @@ STREAMS = {
     "collection-spells": fares.CollectionSpells,
     "price-drops": alerts.PriceDropAlerts,
     "failures": alerts.FailureAlerts,
+    "rejects": alerts.RejectAlerts,
 }
 
-READERS = {"parquet": landing.read_parquet, "json": landing.read_json_lines}
+FORMATS = ("parquet", "json")
 
 PATH_HELP = {
     "store": "folder of the fare store",
+    "archive": "folder of the archive",
     "requests": "wanted station names",
     "lookups": "landed answers to name searches",
     "rules": "route rules",
@@ -60,7 +62,9 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
 
 
 def _input(spark: SparkSession, args: Namespace, path: str, table: schemas.Table) -> DataFrame:
-    return READERS[args.format](spark, path, table)
+    if args.format == "parquet":
+        return landing.read_parquet(spark, path, table)
+    return landing.read_records(_store(spark, args), path, table)
 
 
 def _station_inputs(spark: SparkSession, args: Namespace) -> list[DataFrame]:
@@ -104,6 +108,27 @@ def build_network(spark: SparkSession, args: Namespace) -> None:
     _deliver(built.load_counts(), args.output)
 
 
+def start_network(spark: SparkSession, args: Namespace) -> None:
+    """Build the shipped network of eight stations and 42 routes from JSON Lines lookups."""
+    network.load_network(_store(spark, args), args.lookups).load_counts().show()
+
+
+def run_day(spark: SparkSession, args: Namespace) -> None:
+    """Update the network, ingest the landed pages, audit the store and write the report."""
+    rules = _input(spark, args, args.rules, schemas.ROUTE_RULES)
+    pages = landing.read_parquet(spark, args.pages, schemas.JOURNEY_PAGES)
+    day = daily.run_day(_store(spark, args), *_station_inputs(spark, args), rules, pages, args.output, _period(args))
+    _log_ingested(day.ingested)
+    day.audit.where("breaches > 0").show()
+
+
+def archive_journeys(spark: SparkSession, args: Namespace) -> None:
+    """Move the journeys that arrived before a time, and their offers, to an archive."""
+    store = _store(spark, args)
+    archive.archive_past_journeys(store, Store(spark, args.archive), args.before)
+    log.info("The live offers are in %s", store.path(schemas.OFFERS))
+
+
 def plan_searches(spark: SparkSession, args: Namespace) -> None:
     """Write the searches that a run must make."""
     store = _store(spark, args)
@@ -119,7 +144,7 @@ def ingest_pages(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_lines(spark: SparkSession, args: Namespace) -> None:
     """Add the journeys and offers in raw JSON Lines pages, quarantining broken lines."""
-    _log_ingested(ingest.ingest_lines(_store(spark, args), landing.read_page_lines(spark, args.lines)))
+    _log_ingested(ingest.ingest_lines(_store(spark, args), landing.read_lines(spark, args.lines)))
 
 
 def ingest_landed(spark: SparkSession, args: Namespace) -> None:
@@ -178,7 +203,7 @@ def export_history(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Bring a table up to date with newly landed offers or, for failures, pages."""
+    """Bring a table up to date with newly landed offers or, for failures and rejects, pages."""
     STREAMS[args.name](spark, args.output).update(args.landing)
 
 
@@ -216,11 +241,11 @@ def build_parser() -> ArgumentParser:
 
     def loader(run: Command, *paths: str) -> None:
         options = command(run, "store", *paths)
-        options.add_argument("--format", choices=READERS, default="parquet", help="of the input")
+        options.add_argument("--format", choices=FORMATS, default="parquet", help="of the input")
         options.add_argument("--output", help=optional_output)
 
-    def reporter(run: Command) -> ArgumentParser:
-        options = command(run, "store", "output")
+    def reporter(run: Command, *paths: str) -> ArgumentParser:
+        options = command(run, "store", *paths, "output")
         options.add_argument("--first-day", type=date.fromisoformat, default=REPORT_PERIOD.first_day)
         options.add_argument("--last-day", type=date.fromisoformat, default=REPORT_PERIOD.last_day)
         return options
@@ -228,6 +253,7 @@ def build_parser() -> ArgumentParser:
     loader(sync_stations, "requests", "lookups")
     loader(build_routes, "rules")
     loader(build_network, "requests", "lookups", "rules")
+    command(start_network, "store", "lookups")
 
     planning = command(plan_searches, "store", "output")
     planning.add_argument("--run-start", type=datetime.fromisoformat, required=True, help="with an offset")
@@ -236,7 +262,7 @@ def build_parser() -> ArgumentParser:
     command(ingest_pages, "store", "pages")
     command(ingest_lines, "store", "lines")
     landed = command(ingest_landed, "store", "landing", "progress")
-    landed.add_argument("--max-files", type=int, help="files per batch, if each holds whole runs")
+    landed.add_argument("--max-files", type=int, help="files per batch")
 
     command(import_tables, "store", "tables")
     command(import_sqlite, "store", "file")
@@ -248,6 +274,11 @@ def build_parser() -> ArgumentParser:
     reporter(route_curves).add_argument("--route", type=int, default=REPORT_ROUTE_ID)
     reporter(export_history)
 
+    whole_day = reporter(run_day, "requests", "lookups", "rules", "pages")
+    whole_day.add_argument("--format", choices=FORMATS, default="parquet", help="of names, lookups and rules")
+    archiving = command(archive_journeys, "store", "archive")
+    archiving.add_argument("--before", type=datetime.fromisoformat, required=True, help="with an offset")
+
     command(stream, "landing", "output").add_argument("name", choices=STREAMS)
     command(stream_summary, "offers", "journeys", "output")
 

@@ -3,18 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from faretrail.algorithms.keys import join_on_group
 from faretrail.functions.documents import excerpt
 from faretrail.functions.money import cents, is_fare
+from faretrail.operators.pages import failures, read_searches
 from faretrail.operators.searches import is_debug_search
 from faretrail.scratch import checkpointed
 from faretrail.settings import DEFAULT_RULES, SearchRules
-from faretrail.sources.batches import AppendTable, UpsertTable
-from faretrail.sources.schemas import JOURNEY_PAGES, OFFER_KEY, OFFERS, PAGE_KEY, PAGE_KEY_COLUMNS, Table
+from faretrail.sources.batches import AppendTable, UpsertTable, id_range, period_of
+from faretrail.sources.schemas import JOURNEY_PAGES, OFFER_KEY, OFFERS, PAGE_KEY, PAGE_KEY_COLUMNS, REJECTS, Table
 from faretrail.streaming.files import StreamJob, drain, read_stream
+from faretrail.streaming.searches import OpenSearches
 
 FAILURE_OUTBOX = Table(
     "failure_outbox", {**PAGE_KEY_COLUMNS, "headline": "string", "detail": "string"}, key=PAGE_KEY
 )
+REJECT_OUTBOX = Table(
+    "reject_outbox",
+    {
+        **PAGE_KEY_COLUMNS,
+        "pos": "int",
+        "scope": "string",
+        "reason": "string",
+        "arrival": "timestamp",
+        "detail": "string",
+    },
+    key=REJECTS.key,
+)
 PRICE_DROPS = Table(
     "price_drops",
     {
@@ -26,7 +41,9 @@ PRICE_DROPS = Table(
     },
     key=OFFER_KEY,
 )
-LOWEST_FARES = Table("lowest_fares", {"journey_id": "bigint", "low_cents": "bigint"}, key=["journey_id"])
+LOWEST_FARES = Table(
+    "lowest_fares", {"journey_id": "bigint", "scrape_ts": "timestamp", "price_cents": "bigint"}, key=OFFER_KEY
+)
 
 
 class FailureAlerts(StreamJob):
@@ -54,17 +71,47 @@ class FailureAlerts(StreamJob):
         return self._outbox.read()
 
 
+class RejectAlerts(StreamJob):
+    """One alert per aborted search and per rejected result, in whatever order a search's pages land.
+
+    A page is judged once all pages before it are there, so no alert is ever withdrawn. Failed requests
+    are left to `FailureAlerts`, and debug searches raise none.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: SearchRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, folder, REJECT_OUTBOX)
+        self.rules = rules
+        self._outbox = UpsertTable(spark, folder, REJECT_OUTBOX, period_of("scrape_ts", 64))
+        self._open = OpenSearches(spark, f"{folder}/{REJECT_OUTBOX.name}")
+
+    def update(self, page_files: str) -> None:
+        pages = read_stream(self.spark, page_files, JOURNEY_PAGES).where(~is_debug_search(self.rules))
+        drain(pages.writeStream.foreachBatch(self._apply), self.progress)
+
+    def read(self) -> DataFrame:
+        return self._outbox.read()
+
+    def _apply(self, pages: DataFrame, batch_id: int) -> None:
+        readings = checkpointed(read_searches(self._open.with_earlier_pages(pages, batch_id), self.rules))
+        found = failures(readings, "IF(verdict = 'bad_departure', arrival, NULL) AS arrival")
+        found = found.where("reason <> 'request_failed'")
+        raised = self._outbox.lookup(found.select(*REJECT_OUTBOX.key), up_to=batch_id - 1)
+        self._outbox.upsert(join_on_group(found, raised, REJECT_OUTBOX.key, "left_anti"), batch_id)
+        self._open.hold_unfinished(pages, readings, batch_id)
+
+
 class PriceDropAlerts(StreamJob):
     """One alert per fare that is at least `percent` below its journey's lowest fare so far.
 
-    Runs must arrive in order, but a batch may hold many. The state is each journey's lowest fare.
+    The state is each journey's record lows with their times. A late offer is thus compared only with
+    what came before it, and one that is delivered again is recognised. Alerts are never withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, percent: int = 10) -> None:
         super().__init__(spark, folder, PRICE_DROPS)
         self.percent = percent
         self._alerts = AppendTable(spark, folder, PRICE_DROPS)
-        self._lows = UpsertTable(spark, folder, LOWEST_FARES)
+        self._lows = UpsertTable(spark, folder, LOWEST_FARES, id_range("journey_id"))
 
     def update(self, offer_files: str) -> None:
         offers = read_stream(self.spark, offer_files, OFFERS)
@@ -75,14 +122,17 @@ class PriceDropAlerts(StreamJob):
         return self._alerts.read()
 
     def _apply(self, fares: DataFrame, batch_id: int) -> None:
-        journey = Window.partitionBy("journey_id").orderBy("scrape_ts")
-        low_in_batch = F.min("price_cents").over(journey.rowsBetween(Window.unboundedPreceding, -1))
+        lows = self._lows.lookup(fares.select("journey_id"), up_to=batch_id - 1).withColumn("is_new", F.lit(False))
+        journey = Window.partitionBy("journey_id").orderBy("scrape_ts", "is_new")
+        earlier = journey.rowsBetween(Window.unboundedPreceding, -1)
+        is_drop = f"price_cents * 100 <= previous_low_cents * {100 - self.percent}"
         new_lows = checkpointed(
-            fares.join(self._lows.read(up_to=batch_id - 1), "journey_id", "left")
-            .withColumn("previous_low_cents", F.least("low_cents", low_in_batch))
-            .where("previous_low_cents IS NULL OR price_cents <= previous_low_cents")
+            fares.withColumn("is_new", F.lit(True))
+            .unionByName(lows, allowMissingColumns=True)
+            .withColumn("previous_low_cents", F.min("price_cents").over(earlier))
+            .withColumn("is_repeat", F.lag("scrape_ts").over(journey).eqNullSafe(F.col("scrape_ts")))
+            .where("is_new AND NOT is_repeat")
+            .where(f"previous_low_cents IS NULL OR price_cents < previous_low_cents OR {is_drop}")
         )
-        drops = new_lows.where(f"price_cents * 100 <= previous_low_cents * {100 - self.percent}")
-        self._alerts.append(drops, batch_id)
-        lowered = new_lows.where("low_cents IS NULL OR price_cents < low_cents")
-        self._lows.upsert(lowered.groupBy("journey_id").agg(F.min("price_cents").alias("low_cents")), batch_id)
+        self._alerts.append(new_lows.where(is_drop), batch_id)
+        self._lows.upsert(new_lows, batch_id)

@@ -1,14 +1,18 @@
 """Tables of current fares and running figures, kept up to date from a stream of offers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretrail.operators.history import filter_priced_offers, with_days_in_advance
 from faretrail.scratch import checkpointed
-from faretrail.sources.batches import SnapshotTable, UpsertTable
-from faretrail.sources.schemas import JOURNEYS, OFFER_KEY, OFFERS, Table
+from faretrail.sources.batches import UpsertTable, id_range, period_of
+from faretrail.sources.schemas import JOURNEYS, OFFERS, Table
 from faretrail.streaming.files import StreamJob, drain, read_stream
 
+ROUTES_PER_PART = 1 << 14
+
 _PRICE_RANGE = {"offer_count": "bigint", "min_price": "double", "max_price": "double"}
 
 LATEST_FARES = Table(
@@ -29,22 +33,25 @@ ROLLING_PRICES = Table(
     {"route_id": "bigint", "window_start": "timestamp", **_PRICE_RANGE, "mean_price": "double"},
     key=["route_id", "window_start"],
 )
+_SPELL_FIGURES = {
+    "first_seen": "timestamp",
+    "last_seen": "timestamp",
+    "offer_count": "bigint",
+    "priced_count": "bigint",
+}
 COLLECTION_SPELLS = Table(
-    "collection_spells",
+    "collection_spells", {"route_id": "bigint", "slot": "timestamp", **_SPELL_FIGURES}, key=["route_id", "slot"]
+)
+# A journey is here from the first mention of its id. Its offers are `held` until it arrives itself.
+KNOWN_JOURNEYS = Table(
+    "known_journeys",
     {
+        "journey_id": "bigint",
         "route_id": "bigint",
-        "first_seen": "timestamp",
-        "last_seen": "timestamp",
-        "offer_count": "bigint",
-        "priced_count": "bigint",
+        "departure": "timestamp",
+        "held": "array<struct<scrape_ts: timestamp, price: double>>",
     },
-    key=["route_id", "first_seen"],
-)
-KNOWN_JOURNEYS = Table(
-    "known_journeys", {"journey_id": "bigint", "route_id": "bigint", "departure": "timestamp"}, ["journey_id"]
-)
-HELD_OFFERS = Table(
-    "held_offers", {"journey_id": "bigint", "scrape_ts": "timestamp", "price": "double"}, key=OFFER_KEY
+    key=["journey_id"],
 )
 LEAD_TIME_TOTALS = Table(
     "lead_time_totals",
@@ -62,19 +69,19 @@ LEAD_TIME_TOTALS = Table(
 class LatestFares(StreamJob):
     """Each journey's newest offer and its number of offers, in whatever order they arrive.
 
-    Each offer is expected in one file only, as in the store's own table.
+    The state remembers a journey's runs, so an offer that is delivered again counts once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, LATEST_FARES)
-        self._table = UpsertTable(spark, folder, LATEST_FARES)
+        self._table = UpsertTable(spark, folder, LATEST_FARES, id_range("journey_id"))
 
     def update(self, offer_files: str) -> None:
         newest = F.max_by(F.struct("offer_id", "route_id", "scrape_ts", "price", "currency"), "scrape_ts")
         changed = (
             read_stream(self.spark, offer_files, OFFERS)
             .groupBy("journey_id")
-            .agg(newest.alias("newest"), F.count("*").alias("offer_count"))
+            .agg(newest.alias("newest"), F.size(F.collect_set("scrape_ts")).cast("long").alias("offer_count"))
             .select("journey_id", "newest.*", "offer_count")
         )
         drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
@@ -86,20 +93,18 @@ class LatestFares(StreamJob):
 class RollingRoutePrices(StreamJob):
     """Each route's price figures over seven-day windows that start at every UTC midnight.
 
-    Runs are expected in order. A window's state is released once offers `lateness` past its end have
-    been seen. Its row then stays as it is, and a run that comes later still is reported in the log.
+    A run counts however late it lands, so there is no watermark. The state is one row per route and
+    window, like the table, and a batch touches only its own windows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lateness: str = "7 days") -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, ROLLING_PRICES)
-        self.lateness = lateness
-        self._table = UpsertTable(spark, folder, ROLLING_PRICES)
+        self._table = UpsertTable(spark, folder, ROLLING_PRICES, period_of("window_start", 64))
 
     def update(self, offer_files: str) -> None:
         changed = (
             filter_priced_offers(read_stream(self.spark, offer_files, OFFERS))
             .select("route_id", "scrape_ts", "price")
-            .withWatermark("scrape_ts", self.lateness)
             .groupBy("route_id", F.window("scrape_ts", "7 days", "1 day"))
             .agg(
                 F.count("*").alias("offer_count"),
@@ -116,48 +121,54 @@ class RollingRoutePrices(StreamJob):
 
 
 class CollectionSpells(StreamJob):
-    """The spells in which a route was collected with no pause longer than `max_pause`, open ones too."""
+    """The spells in which a route was collected with no pause longer than `max_pause`, open ones too.
 
-    def __init__(self, spark: SparkSession, folder: str, max_pause: str = "84 hours") -> None:
+    The table has a row per route and time slot as long as that pause, so a slot is never broken and a
+    batch writes only its own slots. Reading joins adjacent slots into spells, and a late run can thus
+    still close a gap.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(hours=84)) -> None:
         super().__init__(spark, folder, COLLECTION_SPELLS)
-        self.max_pause = max_pause
-        self._table = SnapshotTable(spark, folder, COLLECTION_SPELLS)
+        self._pause = max_pause // timedelta(microseconds=1)
+        self._table = UpsertTable(spark, folder, COLLECTION_SPELLS, period_of("slot", 64))
 
     def update(self, offer_files: str) -> None:
-        # Offers are summed per route and run before the shuffle, and the state is one row per spell.
-        spells = (
-            read_stream(self.spark, offer_files, OFFERS)
-            .groupBy("route_id", F.session_window("scrape_ts", self.max_pause))
-            .agg(
-                F.min("scrape_ts").alias("first_seen"),
-                F.max("scrape_ts").alias("last_seen"),
-                F.count("*").alias("offer_count"),
-                F.count("price").alias("priced_count"),
-            )
-        )
-        drain(spells.writeStream.outputMode("complete").foreachBatch(self._table.replace), self.progress)
+        slot = F.timestamp_micros(F.floor(F.unix_micros("scrape_ts") / self._pause) * self._pause).alias("slot")
+        figures = F.min("scrape_ts"), F.max("scrape_ts"), F.count("*"), F.count("price")
+        slots = read_stream(self.spark, offer_files, OFFERS).groupBy("route_id", slot).agg(*self._named(figures))
+        drain(slots.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        route = Window.partitionBy("route_id").orderBy("slot")
+        pause = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(route))
+        numbered = self._table.read().withColumn("spell", F.count_if(pause > self._pause).over(route))
+        figures = F.min("first_seen"), F.max("last_seen"), F.sum("offer_count"), F.sum("priced_count")
+        return numbered.groupBy("route_id", "spell").agg(*self._named(figures)).drop("spell")
+
+    @staticmethod
+    def _named(figures: tuple[Column, ...]) -> list[Column]:
+        return [figure.alias(name) for figure, name in zip(figures, _SPELL_FIGURES, strict=True)]
 
 
 class LeadTimeSummary(StreamJob):
     """Price figures per route and lead day, from offers and journeys that arrive independently.
 
     A stream-stream join would keep every offer in its state for good. Here an offer is held only
-    until its journey is known, and is then folded into the totals.
+    until its journey is known, and is then folded into the totals. A batch opens only the parts of
+    both tables that hold its own journeys and routes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, LEAD_TIME_TOTALS)
-        self._journeys = UpsertTable(spark, folder, KNOWN_JOURNEYS)
-        self._held = SnapshotTable(spark, folder, HELD_OFFERS)
-        self._totals = SnapshotTable(spark, folder, LEAD_TIME_TOTALS)
+        self._journeys = UpsertTable(spark, folder, KNOWN_JOURNEYS, id_range("journey_id"))
+        self._totals = UpsertTable(spark, folder, LEAD_TIME_TOTALS, id_range("route_id", ROUTES_PER_PART))
 
     def update(self, offer_files: str, journey_files: str) -> None:
         offers = filter_priced_offers(read_stream(self.spark, offer_files, OFFERS))
-        journeys = read_stream(self.spark, journey_files, JOURNEYS).select(*KNOWN_JOURNEYS.columns)
-        arrivals = offers.select(*HELD_OFFERS.columns).unionByName(journeys, allowMissingColumns=True)
+        offers = offers.select("journey_id", F.array(F.struct("scrape_ts", "price")).alias("held"))
+        journeys = read_stream(self.spark, journey_files, JOURNEYS).select("journey_id", "route_id", "departure")
+        arrivals = offers.unionByName(journeys, allowMissingColumns=True)
         drain(arrivals.writeStream.foreachBatch(self._apply), self.progress)
 
     def read(self) -> DataFrame:
@@ -166,13 +177,20 @@ class LeadTimeSummary(StreamJob):
         )
 
     def _apply(self, arrivals: DataFrame, batch_id: int) -> None:
-        self._journeys.upsert(arrivals.where("price IS NULL").dropDuplicates(["journey_id"]), batch_id)
-        offers = arrivals.where("price IS NOT NULL").select(*HELD_OFFERS.columns)
-        waiting = offers.unionByName(self._held.read(up_to=batch_id - 1))
-        matched = checkpointed(waiting.join(self._journeys.read(up_to=batch_id), "journey_id", "left"))
-        self._held.replace(matched.where("route_id IS NULL"), batch_id)
+        before = self._journeys.lookup(arrivals.select("journey_id"), up_to=batch_id - 1)
+        journeys = checkpointed(
+            arrivals.unionByName(before.withColumn("was_known", F.isnotnull("route_id")), allowMissingColumns=True)
+            .groupBy("journey_id")
+            .agg(
+                *(F.max(name).alias(name) for name in ("route_id", "departure", "was_known")),
+                F.flatten(F.collect_list("held")).alias("held"),
+            )
+        )
+        changed = journeys.where("was_known IS NOT TRUE").withColumn("held", F.expr("IF(route_id IS NULL, held, NULL)"))
+        self._journeys.upsert(changed, batch_id)
 
-        counted = with_days_in_advance(matched.where("route_id IS NOT NULL")).selectExpr(
+        matched = journeys.where("route_id IS NOT NULL").select("route_id", "departure", F.inline("held"))
+        counted = with_days_in_advance(matched).selectExpr(
             *LEAD_TIME_TOTALS.key,
             "1L AS offer_count",
             "price AS min_price",
@@ -181,7 +199,7 @@ class LeadTimeSummary(StreamJob):
             "scrape_ts AS last_seen",
         )
         totals = (
-            counted.unionByName(self._totals.read(up_to=batch_id - 1))
+            counted.unionByName(self._totals.lookup(counted.select(*LEAD_TIME_TOTALS.key), up_to=batch_id - 1))
             .groupBy(*LEAD_TIME_TOTALS.key)
             .agg(
                 F.sum("offer_count").alias("offer_count"),
@@ -191,4 +209,4 @@ class LeadTimeSummary(StreamJob):
                 F.max("last_seen").alias("last_seen"),
             )
         )
-        self._totals.replace(totals, batch_id)
+        self._totals.upsert(totals, batch_id)

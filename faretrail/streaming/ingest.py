@@ -7,6 +7,7 @@ from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources.schemas import JOURNEY_PAGES
 from faretrail.sources.store import Store
 from faretrail.streaming.files import drain, read_stream
+from faretrail.streaming.searches import OpenSearches
 
 
 def ingest_landed_runs(
@@ -18,13 +19,16 @@ def ingest_landed_runs(
 ) -> None:
     """Take in the page files that have landed since the last call.
 
-    Runs may land in any order or twice, but must have landed whole when the job starts. Give
-    `max_files` to work off a backlog in smaller batches, provided that each file holds whole runs.
-    The store's keys are the only state, so no run is too old and a repeated batch adds nothing.
+    Runs may land in any order or twice, and a search may be spread over any files: its pages are held
+    until its end has been seen. Give `max_files` to work off a backlog in smaller batches. No run is too
+    old, and a repeated batch adds nothing. Should two searches of one run list the same journey, the
+    one in the earlier batch supplies the offer.
     """
+    open_searches = OpenSearches(store.spark, progress)
 
-    def take_in(pages: DataFrame, _batch_id: int) -> None:
-        ingest_pages(store, pages, rules)
+    def take_in(pages: DataFrame, batch_id: int) -> None:
+        ingested = ingest_pages(store, open_searches.with_earlier_pages(pages, batch_id), rules)
+        open_searches.hold_unfinished(pages, ingested.readings, batch_id)
 
     landed = read_stream(store.spark, landing, JOURNEY_PAGES, max_files)
     drain(landed.writeStream.foreachBatch(take_in), progress)

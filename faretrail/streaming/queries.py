@@ -6,23 +6,23 @@ from faretrail.analytics.timelines import journey_coverage
 from faretrail.scratch import scratch_path
 from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, Table
 from faretrail.sources.store import Store
-from faretrail.sources.tables import read_table, table_path
-from faretrail.streaming.alerts import FailureAlerts, PriceDropAlerts
+from faretrail.sources.tables import read_table
+from faretrail.streaming.alerts import FailureAlerts, PriceDropAlerts, RejectAlerts
 from faretrail.streaming.fares import CollectionSpells, LatestFares, LeadTimeSummary, RollingRoutePrices
 from faretrail.streaming.files import StreamJob
 from faretrail.streaming.ingest import ingest_landed_runs
-from faretrail.streaming.replay import Cut, in_any_order, in_run_order, replay, session_sized_for
+from faretrail.streaming.replay import Cut, in_any_order, in_run_order, replay
 
 
 def _replayed(spark: SparkSession, folder: str, job_type: type[StreamJob], *feeds: tuple[Table, Cut]) -> DataFrame:
-    """A job's table after a replay of the tables that feed it. None of these jobs reads documents."""
+    """A job's table after a replay of the tables that feed it."""
+    unread = () if job_type is RejectAlerts else ("payload", "journeys")
     deliveries = {
-        scratch_path(spark, table.name): cut(read_table(spark, folder, table).drop("payload", "journeys"))
+        scratch_path(spark, table.name): cut(read_table(spark, folder, table).drop(*unread))
         for table, cut in feeds
     }
-    sized = session_sized_for(spark, [table_path(folder, table) for table, _ in feeds])
     output = scratch_path(spark, "stream")
-    replay(deliveries, lambda: job_type(sized, output).update(*deliveries))
+    replay(deliveries, lambda: job_type(spark, output).update(*deliveries))
     return job_type(spark, output).read()
 
 
@@ -63,3 +63,8 @@ def stream_price_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The outbox of alerts on failed requests."""
     return _replayed(spark, folder, FailureAlerts, (JOURNEY_PAGES, in_any_order))
+
+
+def stream_reject_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The outbox of alerts on aborted searches and rejected results, with a search's pages arriving apart."""
+    return _replayed(spark, folder, RejectAlerts, (JOURNEY_PAGES, in_any_order))

@@ -5,13 +5,13 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from faretrail.sources.batches import UpsertTable
+from faretrail.sources.batches import UpsertTable, id_range
 from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, REJECTS, Table
 from faretrail.sources.store import Store
 from faretrail.sources.versions import Versions
 from faretrail.streaming import alerts, fares, replay
 from faretrail.streaming.ingest import ingest_landed_runs
-from tests.building import RUN, configured, document, frame, page, tuples, utc
+from tests.building import RUN, document, frame, page, tuples, utc
 
 START = utc("2026-06-01 03:00")
 DAY = "2026-06-20"
@@ -76,11 +76,11 @@ def test_ingest_takes_late_and_repeated_runs_once(store, land, stop_once, tmp_pa
     assert sorted((tmp_path / "store").rglob("*")) == files
 
 
-def test_an_older_offer_never_replaces_a_newer_one(spark, land, stop_once, tmp_path):
+def test_an_older_offer_never_replaces_a_newer_one_and_a_repeated_one_counts_once(spark, land, stop_once, tmp_path):
     latest = fares.LatestFares(spark, str(tmp_path))
     landing = land(OFFERS, [offer(1, 48, 30.0), offer(2, 0, 10.0)])
     latest.update(landing)
-    land(OFFERS, [offer(1, 24, 20.0), offer(2, 24, None)])
+    land(OFFERS, [offer(1, 24, 20.0), offer(2, 24, None), offer(1, 48, 30.0)])
     stop_once(lambda: latest.update(landing), Versions, "write", writes_to(fares.LATEST_FARES))
     latest.update(landing)
     assert tuples(latest.read(), "journey_id", "price", "offer_count") == [(1, 30.0, 2), (2, None, 2)]
@@ -130,16 +130,19 @@ def test_a_pause_of_exactly_84_hours_continues_a_spell(spark, land, tmp_path):
         (START, 2, 1),
         (START + timedelta(hours=169), 1, 1),
     ]
+    spells.update(land(OFFERS, [offer(1, 100, 1.0)]))
+    assert tuples(spells.read(), "first_seen", "offer_count") == [(START, 4)]
+    assert spark.read.parquet(*map(str, tmp_path.glob("collection_spells/batches/v00000003-*"))).count() == 1
 
 
-def test_closed_windows_stay_in_the_table_and_a_later_run_is_reported(spark, land, tmp_path, caplog):
-    rolling = fares.RollingRoutePrices(spark, str(tmp_path))
-    for hours in (0, 24, 900):
-        rolling.update(land(OFFERS, [offer(1, hours, 10.0 + hours)]))
-    assert tuples(rolling.read().groupBy("mean_price").count()) == [(10.0, 1), (22.0, 6), (34.0, 1), (910.0, 7)]
-    assert "too late" not in caplog.text
-    rolling.update(land(OFFERS, [offer(2, 0, 10.0)]))
-    assert "too late" in caplog.text
+def test_a_run_that_lands_months_late_counts_in_its_windows(spark, land, tmp_path):
+    rolling, at_once = (fares.RollingRoutePrices(spark, str(tmp_path / name)) for name in ("rolling", "at_once"))
+    for hours in (0, 1500, 1700, 24):
+        landing = land(OFFERS, [offer(1, hours, 10.0 + hours)])
+        rolling.update(landing)
+    at_once.update(landing)
+    assert tuples(rolling.read()) == tuples(at_once.read())
+    assert tuples(rolling.read().groupBy("mean_price").count())[:3] == [(10.0, 1), (22.0, 6), (34.0, 1)]
 
 
 def test_offers_wait_for_their_journey_and_count_once(spark, land, stop_once, tmp_path):
@@ -172,17 +175,48 @@ def test_upserts_are_compacted_without_changing_any_version(spark, tmp_path):
     assert all("snapshots" in file for file in table.read().inputFiles())
 
 
-def test_a_small_replay_gets_few_partitions_and_keeps_other_settings(spark, odd_folder):
-    with configured(spark, {"spark.sql.shuffle.partitions": "500", "spark.sql.ansi.enabled": "false"}):
-        sized = replay.session_sized_for(spark, [odd_folder])
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert (sized.conf.get("spark.sql.shuffle.partitions"), sized.conf.get("spark.sql.ansi.enabled")) == ("8", "false")
+def test_a_batch_opens_and_compacts_only_the_parts_of_its_keys(spark, tmp_path):
+    counters = Table("counters", {"id": "bigint", "value": "bigint"}, key=["id"])
+    table = UpsertTable(spark, str(tmp_path), counters, id_range("id", 10), compact_every=1)
+    for batch_id, ids in enumerate([range(30), [11], [12]]):
+        table.upsert(frame(spark, counters, [(number, batch_id) for number in ids]), batch_id)
 
+    found = table.lookup(spark.range(10, 13), up_to=2)
+    assert tuples(found) == [(10, 0), (11, 1), (12, 2)]
+    assert all("/part=1/" in file for file in found.inputFiles())
+    assert [path.name for path in tmp_path.glob("counters/snapshots/v00000002-*/part=*")] == ["part=1"]
+    assert table.read().count() == 30
 
-def test_a_replay_copes_with_settings_that_were_added_to_a_running_session(spark, odd_folder):
-    assert spark.builder.config("spark.locality.wait", "2s").getOrCreate() is spark
-    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
-        assert replay.session_sized_for(spark, [odd_folder]) is not spark
+
+def test_a_search_split_over_files_is_ingested_whole(store, land, tmp_path):
+    results = [("08:00", "09:00", 10.0), ("12:00", "13:00", 20.0), ("21:00", "22:00", 30.0), ("15:00", "16:00", 40.0)]
+    for page_no in (1, 3, 0, 2):
+        landing = land(JOURNEY_PAGES, [page(DAY, page_no, [document("t", DAY, *results[page_no])])])
+    ingest_landed_runs(store, landing, str(tmp_path / "progress"), max_files=1)
+    assert tuples(store.read(OFFERS), "price") == [(10.0,), (20.0,)]
+
+
+def test_rejects_alert_once_when_their_earlier_pages_have_landed(spark, land, stop_once, tmp_path):
+    first, second = page(DAY, 0, [document("t", DAY, None, "09:00", 1.0)]), page(DAY, 1, ["{}"])
+    rejects = alerts.RejectAlerts(spark, str(tmp_path))
+    landing = land(JOURNEY_PAGES, [second, page(DAY, 2, ["{}"]), page("2026-08-03", 0, ["{}"])])
+    rejects.update(landing)
+    assert rejects.read().isEmpty()
+
+    land(JOURNEY_PAGES, [first])
+    stop_once(lambda: rejects.update(landing), Versions, "write", writes_to(alerts.REJECT_OUTBOX))
+    rejects.update(land(JOURNEY_PAGES, [first, second]))
+    assert tuples(rejects.read(), "page_no", "scope", "reason", "arrival") == [
+        (0, "row", "bad_departure", utc(f"{DAY} 07:00")),
+        (1, "search", "no_legs", None),
+    ]
+
+
+def test_a_late_offer_is_compared_only_with_earlier_ones_and_a_repeated_one_not_again(spark, land, tmp_path):
+    drops = alerts.PriceDropAlerts(spark, str(tmp_path))
+    drops.update(land(OFFERS, [offer(1, 10, 100.0), offer(2, 0, 100.0), offer(2, 20, 50.0)]))
+    drops.update(land(OFFERS, [offer(1, 0, 50.0), offer(2, 10, 80.0), offer(2, 10, 80.0), offer(2, 20, 50.0)]))
+    assert tuples(drops.read(), "journey_id", "price_cents") == [(2, 5000), (2, 8000)]
 
 
 def test_deliveries_hold_whole_runs_in_order(spark):
