@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import first_per_key, join_on_group
+from faretrail.algorithms.keys import first_per_key, join_on_group, sift
 
 # Rows that agree in id and text are one document. Rows that share only the id are different ones.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-# The rows of the broadcast bitmap in `_sift`, 64 bits each.
-BITMAP_WORDS = 1 << 20
-
 _DRAWS = 1 << 53
 
 
@@ -21,8 +18,8 @@ def keyed_texts(documents: DataFrame, *carried: Column) -> DataFrame:
 
 
 def fetch(texts: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each row of facts, one per document, with one row of that document."""
-    suspects, _ = _sift(texts, facts)
+    """Each row of facts, one per document, with one row of that document. `facts` is read twice."""
+    suspects, _ = sift(texts, facts, DOCUMENT_KEY)
     # Structs are equal also where their fields are null, and one key lets both steps share a shuffle.
     key = F.struct(*DOCUMENT_KEY)
     once = first_per_key(suspects.withColumn("_key", key), ["_key"], DOCUMENT_KEY)
@@ -30,25 +27,12 @@ def fetch(texts: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def attach(texts: DataFrame, facts: DataFrame) -> DataFrame:
-    """Every row of texts with its document's row of facts, or with nulls."""
-    suspects, others = _sift(texts, facts)
-    return join_on_group(suspects, facts, DOCUMENT_KEY, "left").unionByName(others, allowMissingColumns=True)
-
+    """Every row of texts with its document's row of facts, or with nulls. `facts` is read twice.
 
-def _sift(texts: DataFrame, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The texts that may have facts, and those that have none. `facts` is read again, so stage it.
-
-    Texts are the bulk of the data, and most have no facts. A bitmap of fixed size marks the hashed
-    keys of those that do, so that the others need no shuffle. The fuller it gets, the more texts
-    take the shuffle for nothing; the result is the same.
+    Texts are the bulk of the data. Those without facts, which is most of them, are not shuffled.
     """
-    key_hash = F.xxhash64(*DOCUMENT_KEY)
-    word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS)), key_hash.bitwiseAND(63).cast("int")
-    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = facts.groupBy(word.alias("_word")).agg(mask.alias("_mask"))
-    marked = texts.join(F.broadcast(bitmap), word == F.col("_word"), "left")
-    is_marked = F.getbit(F.coalesce("_mask", F.lit(0)), bit) == 1
-    return marked.where(is_marked).select(texts.columns), marked.where(~is_marked).select(texts.columns)
+    suspects, others = sift(texts, facts, DOCUMENT_KEY)
+    return join_on_group(suspects, facts, DOCUMENT_KEY, "left").unionByName(others, allowMissingColumns=True)
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:

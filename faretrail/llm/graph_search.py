@@ -26,7 +26,7 @@ _QUERIES_AT_ONCE = 128
 
 
 def search_graph(
-    graph: NeighbourGraph, queries: DataFrame, count: int, beam: int = 192, entry_points: int = 64, patience: int = 2
+    graph: NeighbourGraph, queries: DataFrame, count: int, beam: int = 256, entry_points: int = 64, patience: int = 2
 ) -> DataFrame:
     """`query_id`, `rank`, `id` and exact cosine `score` of the `count` nearest other nodes found.
 

@@ -5,7 +5,13 @@ NAMES = {
     "Apache": ["Apache License", "Apache License, Version 2.0", "Apache-2.0", "Apache Software License"],
     "BSD": ["BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"],
     "CC-BY": ["CC BY 4.0", "CC BY 3.0", "CC BY 2.0", "Creative Commons Attribution"],
-    "CC-BY-NC": ["CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"],
+    "CC-BY-NC": [
+        "CC BY-NC",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+    ],
     "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],
     "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike"],
     "EPL": ["Eclipse Public License", "EPL-1.0", "EPL-2.0"],

@@ -133,8 +133,8 @@ def _neighbourhoods(points: DataFrame, links: DataFrame, degree: int) -> DataFra
 
 
 def _introduce(members: DataFrame, degree: int) -> DataFrame:
-    proposals = map_groups(members, ["group"], ["id"], partial(_propose, degree), "id long, neighbour long, score float")
-    return proposals.withColumn("is_new", F.lit(True))
+    schema = "id long, neighbour long, score float"
+    return map_groups(members, ["group"], ["id"], partial(_propose, degree), schema).withColumn("is_new", F.lit(True))
 
 
 def _propose(degree: int, members: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Columns]:
