@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
-from faretrail.scratch import LoopState, staged
+from faretrail.scratch import LoopState, staged, tidy_step
 
 FOLD_EVERY = 6
 
@@ -77,6 +77,7 @@ def detours(edges: DataFrame) -> DataFrame:
     )
 
 
+@tidy_step
 def least_labels(
     first_steps: DataFrame, key: Sequence[str], label: str, extend: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names, safe from lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from faretrail.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_step_paths: ContextVar[list[str]] = ContextVar("step_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, ready for use. Only a single machine is given one if it has none."""
@@ -46,6 +50,25 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def tidy_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is staged, and the tables that it staged on the way are deleted."""
+
+    @wraps(step)
+    def tidily(*args: object, **options: object) -> DataFrame:
+        own_paths: list[str] = []
+        outer = _step_paths.set(own_paths)
+        try:
+            rows = step(*args, **options)
+        finally:
+            _step_paths.reset(outer)
+        result = staged(rows, step.__name__.strip("_"))
+        for path in own_paths:
+            _delete_own(rows.sparkSession, path)
+        return result
+
+    return tidily
+
+
 class LoopState:
     """The scratch table of a loop. Each pass writes a new one, which makes the one before it obsolete."""
 
@@ -58,8 +81,7 @@ class LoopState:
         path = scratch_path(rows.sparkSession, self._purpose)
         table = _written(rows, path)
         if self._own_path:
-            store, obsolete = filesystem.resolve(rows.sparkSession, self._own_path)
-            store.delete(obsolete, True)
+            _delete_own(rows.sparkSession, self._own_path)
         self._own_path = path
         return table
 
@@ -67,15 +89,24 @@ class LoopState:
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with _shuffles_released(rows.sparkSession):
         rows.write.parquet(path)
+    _step_paths.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a table that this module has named and written in this run."""
+    file_system, table = filesystem.resolve(spark, path)
+    file_system.delete(table, True)
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+    if not was_on:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")

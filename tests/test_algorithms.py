@@ -111,7 +111,7 @@ def test_a_long_cheap_path_replaces_a_short_dear_one(spark):
     assert tuples(graphs.least_labels(start, ["node"], "cost", extend)) == [(n, n) for n in range(10)]
 
 
-def test_a_hop_writes_its_frontier_and_an_ended_search_is_written_once_more_at_most(spark, monkeypatch):
+def test_a_hop_writes_only_its_frontier_and_an_ended_search_is_set_aside(spark, monkeypatch):
     star, chain = [(100, 101 + n, 1) for n in range(500)], [(n, n + 1, 1) for n in range(14)]
     edges, written = frame(spark, longs("node", "onward", "toll"), star + chain), []
 
@@ -126,7 +126,7 @@ def test_a_hop_writes_its_frontier_and_an_ended_search_is_written_once_more_at_m
     monkeypatch.setattr(scratch, "_written", counted)
     starts = frame(spark, longs("start", "node", "cost"), [(0, 0, 0), (100, 100, 0)])
     assert graphs.least_labels(starts, ["start", "node"], "cost", extend).count() == 516
-    assert [rows for rows in written if rows > 15] == [501, 501]
+    assert [rows for rows in written if rows > 15] == [501, 501, 516]
 
 
 def test_a_cell_with_many_visitors_is_searched_in_shifts(spark):

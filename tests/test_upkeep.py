@@ -85,20 +85,21 @@ def test_nothing_leaves_the_live_store_if_the_archive_holds_something_else(spark
 def test_a_stopped_day_is_finished_by_a_rerun_despite_a_refused_station_update(spark, store, monkeypatch, tmp_path):
     store.replace(schemas.STATIONS, frame(spark, schemas.STATIONS, [("1", "A"), ("2", "B")]))
     store.append(schemas.ROUTES, frame(spark, schemas.ROUTES, [(1, "1", "2")]))
+    day = "2026-06-20"
     inputs = [
         frame(spark, schemas.STATION_REQUESTS, [(1, "Old A")]),
         frame(spark, schemas.LOCATION_LOOKUPS, [(1, "Old A", None, [("3", "A", "stop")])]),
         frame(spark, schemas.ROUTE_RULES, [(1, "B", "A", [])]),
-        frame(spark, JOURNEY_PAGES, [page("2026-06-20", 0, [document("t", "2026-06-20", "08:00", "09:00", 5.0), "{}"])]),
+        frame(spark, JOURNEY_PAGES, [page(day, 0, [document("t", day, "08:00", "09:00", 5.0), "{}"])]),
     ]
 
     def job():
         return daily.run_day(store, *inputs, str(tmp_path / "report"), REPORT_PERIOD)
 
     stopped_at(monkeypatch, OFFERS, job)
-    day = job()
-    assert tuples(day.by_route(store.read(schemas.ROUTES))) == [(1, 0, 1, 1, "from A to B", 1, 1, 5.0, 5.0)]
-    assert {row["breaches"] for row in records(day.audit)} == {0}
+    done = job()
+    assert tuples(done.by_route(store.read(schemas.ROUTES))) == [(1, 0, 1, 1, "from A to B", 1, 1, 5.0, 5.0)]
+    assert {row["breaches"] for row in records(done.audit)} == {0}
 
 
 def test_a_new_and_a_late_run_open_only_their_own_days(spark, store):
