@@ -22,7 +22,7 @@ from faretrail.llm.arrays import from_lists, mix, offsets_of, to_lists
 from faretrail.llm.corpus import DOCUMENT_KEY, attach, fetch, keyed_texts
 from faretrail.llm.tasks import Columns, map_texts, ship_library
 from faretrail.llm.tokenizer import TOKEN_TYPE, TOKENIZER_BLOCK_BYTES, Codec, codec_for
-from faretrail.scratch import staged
+from faretrail.scratch import staged, tidy_step
 
 MEAN_CHUNK_BYTES = 512
 MIN_CHUNK_BYTES = 64
@@ -41,19 +41,24 @@ def encode_documents(documents: DataFrame, tokenizer: str, round_trip: bool = Fa
     no ids, like an empty one. Every row gives one row, also a repeated one or one without an id.
     """
     texts = keyed_texts(documents)
+    schema = "doc_id long, ids array<int>, reused_bytes long" + (", decoded string" if round_trip else "")
+    with_shared = attach(texts, _encoded_shared_chunks(texts, tokenizer))
+    return map_texts(with_shared, partial(_assemble, tokenizer, round_trip), schema, TOKENIZER_BLOCK_BYTES)
+
+
+@tidy_step
+def _encoded_shared_chunks(texts: DataFrame, tokenizer: str) -> DataFrame:
+    """For each document that has any, the chunks that occur more than once, with their ids."""
     chunks = map_texts(texts, _chunks, "doc_id long, text_hash int, start int, end int, fingerprint binary")
     chunks = staged(chunks, "chunks")
     repeated = chunks.groupBy("fingerprint").count().where("count > 1").drop("count")
     uses = staged(join_on_group(chunks, repeated, ["fingerprint"], "left_semi").distinct(), "shared-chunks")
 
     sources = _by_document(first_per_key(uses, ["fingerprint"], [*DOCUMENT_KEY, "start"]), "fingerprint")
-    encode_chunks = partial(_encode_chunks, tokenizer)
-    encoded = map_texts(fetch(texts, sources), encode_chunks, "fingerprint binary, ids binary", TOKENIZER_BLOCK_BYTES)
-    reusable = _by_document(join_on_group(uses, encoded, ["fingerprint"]), "ids")
-
-    schema = "doc_id long, ids array<int>, reused_bytes long" + (", decoded string" if round_trip else "")
-    assemble = partial(_assemble, tokenizer, round_trip)
-    return map_texts(attach(texts, reusable), assemble, schema, TOKENIZER_BLOCK_BYTES)
+    sources = fetch(texts, staged(sources, "chunk-sources"))
+    schema = "fingerprint binary, ids binary"
+    encoded = map_texts(sources, partial(_encode_chunks, tokenizer), schema, TOKENIZER_BLOCK_BYTES)
+    return _by_document(join_on_group(uses, encoded, ["fingerprint"]), "ids")
 
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:
@@ -93,7 +98,7 @@ def _chunks(texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
 
 def _by_document(chunks: DataFrame, detail: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("start", "end", detail)))
-    return staged(chunks.groupBy(*DOCUMENT_KEY).agg(in_order.alias("chunks")), "chunks-by-document")
+    return chunks.groupBy(*DOCUMENT_KEY).agg(in_order.alias("chunks"))
 
 
 def _encode_all(codec: Codec, texts: list[bytes]) -> list[bytes]:

@@ -14,9 +14,10 @@ from faretrail.llm.minhash import SIGNATURE_COLUMNS, MinHashScheme
 from faretrail.llm.similar_sets import BLOCK_MEMBERS, candidate_families, confirm_components, distinct_sets
 from faretrail.llm.tasks import Columns, map_texts
 from faretrail.llm.text import Words
-from faretrail.scratch import staged
+from faretrail.scratch import staged, tidy_step
 
 
+@tidy_step
 def near_duplicate_groups(
     documents: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from faretrail.llm.minhash import SIGNATURE_COLUMNS, MinHashScheme
 from faretrail.llm.similar_sets import BLOCK_MEMBERS, candidate_families, confirm_components, distinct_sets
 from faretrail.llm.tasks import Columns, map_texts, text_column
 from faretrail.llm.text import NEWLINE, Words
-from faretrail.scratch import staged
+from faretrail.scratch import staged, tidy_step
 
 PARAGRAPH_SCHEME = MinHashScheme(threshold=0.8, shingle_words=5, samples=96, miss_rate=1e-4)
 
@@ -46,7 +46,12 @@ def remove_repeats(
     text without repeats, null and empty ones included, is returned unchanged, and one that is all
     repeats becomes empty. Repeated rows are one document and get the same result; a null id sorts first.
     """
-    texts = keyed_texts(documents)
+    return _cut_out(documents, _repeats(keyed_texts(documents), min_words, scheme, block_members))
+
+
+@tidy_step
+def _repeats(texts: DataFrame, min_words: int, scheme: MinHashScheme, block_members: int) -> DataFrame:
+    """For each document that has any, the spans to remove. They may overlap."""
     schema = f"doc_id long, text_hash int, start int, end int, anchor long, content long, {SIGNATURE_COLUMNS}"
     spans = map_texts(texts, partial(_sign_spans, min_words, scheme), schema)
     spans = staged(spans.withColumn("item", F.monotonically_increasing_id()), "spans")
@@ -65,8 +70,7 @@ def remove_repeats(
         .union(_as_removals(copied, "passage"))
         .union(_as_removals(windows, "passage"))
     )
-    repeats = staged(repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("removal").alias("repeats")), "repeats")
-    return _cut_out(documents, repeats)
+    return repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("removal").alias("repeats"))
 
 
 def _sign_spans(min_words: int, scheme: MinHashScheme, texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
