@@ -5,7 +5,7 @@ scored there on the original vectors, and the best come back with their own neig
 more than one block of the graph and a bounded number of its visitors.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,44 +16,43 @@ from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
 from faretrail.llm import arrays
-from faretrail.llm.corpus import bounded_sample
 from faretrail.llm.neighbour_graph import NeighbourGraph, block_of, unit_vectors, usable_vectors
 from faretrail.llm.tasks import Columns, map_batches
-from faretrail.scratch import LoopState
+from faretrail.scratch import LoopState, staged
 
 _FOUND = "array<struct<distance: double, id: long, neighbours: array<long>>>"
 _QUERIES_AT_ONCE = 128
 
+_Answer = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[Columns]]
+
 
 def search_graph(
     graph: NeighbourGraph, queries: DataFrame, count: int, beam: int = 256, entry_points: int = 64, patience: int = 2
 ) -> DataFrame:
     """`query_id`, `rank`, `id` and exact cosine `score` of the `count` nearest other nodes found.
 
-    `queries` has `id` and `vector`, of which the `usable_vectors` are answered. A query starts at fixed
-    entry points and at the node with its own id, if there is one. It follows the `beam` best nodes that
-    it has seen, until they are all expanded or `patience` hops have not changed its answer. Ties go to
-    the smaller id. Vectors of different lengths are compared as if filled up with zeros.
+    `queries` has `id` and `vector`, of which the `usable_vectors` are answered; equal vectors share one
+    search. A search starts at `entry_points` nodes of the block to which its id hashes, and at the node
+    with that id if there is one. It follows the `beam` best nodes that it has seen, until they are all
+    expanded or `patience` hops have not changed its answer. Ties go to the smaller id. Vectors of
+    different lengths are compared as if filled up with zeros.
     """
-    entries = [row.id for row in bounded_sample(graph.nodes.select("id"), "id", max(entry_points, count + 1)).collect()]
+    asked = staged(usable_vectors(queries).withColumnRenamed("id", "query_id"), "queries")
+    distinct = asked.groupBy("vector").agg(F.min("query_id").alias("query_id"))
+    start = {"idle_hops": F.lit(0), "found": F.array().cast(_FOUND), "frontier": F.array("query_id")}
     state = LoopState("searches")
-    searches = state.replace(
-        usable_vectors(queries).select(
-            F.col("id").alias("query_id"),
-            "vector",
-            F.lit(0).alias("idle_hops"),
-            F.array().cast(_FOUND).alias("found"),
-            F.array_union(F.lit(entries).cast("array<long>"), F.array("id")).alias("frontier"),
-        )
-    )
-    width = max(beam, count + 1)
+    searches = state.replace(distinct.withColumns(start))
+
+    width, entries = max(beam, count + 1), max(entry_points, count + 1)
+    # Ids are hashed to blocks, so a block rarely holds twice its share of a beam.
+    per_block = min(width, 2 * width // graph.blocks + count + 1)
     while not (active := searches.where(F.size("frontier") > 0)).isEmpty():
-        # Ids are hashed to blocks, so a block rarely holds twice its share of a beam.
-        replies = _visit(graph, active, min(width, 2 * width // graph.blocks + count + 1))
-        searches = state.replace(_advance(searches, replies, count + 1, width, patience))
+        replies = _visit(graph, active, partial(_answer, per_block, entries))
+        searches, entries = state.replace(_advance(searches, replies, count + 1, width, patience)), 0
 
+    answers = searches.select("vector", F.slice("found", 1, count + 1).alias("found"))
     others = F.slice(F.filter("found", lambda node: node.id != F.col("query_id")), 1, count)
-    ranked = searches.select("query_id", F.posexplode(others).alias("place", "node"))
+    ranked = join_on_group(asked, answers, ["vector"]).select("query_id", F.posexplode(others).alias("place", "node"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "node.id", "0 - node.distance AS score")
 
 
@@ -63,13 +62,13 @@ def recall(found: DataFrame, expected: DataFrame) -> float:
     return join_on_group(expected, found, ["query_id", "id"], "left_semi").count() / total if total else 1.0
 
 
-def _visit(graph: NeighbourGraph, searches: DataFrame, limit: int) -> DataFrame:
-    """For each search and block, the `limit` nearest nodes of its frontier there."""
+def _visit(graph: NeighbourGraph, searches: DataFrame, answer: _Answer) -> DataFrame:
+    """Send each search to the blocks that hold its frontier, and return their answers."""
     schema = "block long, query_id long, vector array<double>, wanted array<long>"
     requests = map_batches(searches.select("query_id", "vector", "frontier"), partial(_route, graph.blocks), schema)
     meeting = graph.nodes.unionByName(requests, allowMissingColumns=True)
     nodes_first = meeting.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("id"))
-    return map_batches(nodes_first, partial(_serve, limit), f"query_id long, found {_FOUND}")
+    return map_batches(nodes_first, partial(_serve, answer), f"query_id long, found {_FOUND}")
 
 
 def _route(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -85,7 +84,7 @@ def _route(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"block": targets, **carried, "wanted": arrays.to_lists(wanted[order], runs)}
 
 
-def _serve(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _serve(answer: _Answer, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Gather each block's nodes, which come first and in order of id, then answer its requests as they pass."""
     block, gathered = None, []
     for batch in batches:
@@ -96,10 +95,11 @@ def _serve(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             if rows["id"][0].is_valid:
                 gathered.append(rows)
             elif gathered:
-                yield from _answer(limit, pa.concat_batches(gathered), rows)
+                yield from answer(pa.concat_batches(gathered), rows)
 
 
-def _answer(limit: int, nodes: pa.RecordBatch, requests: pa.RecordBatch) -> Iterator[Columns]:
+def _answer(limit: int, entries: int, nodes: pa.RecordBatch, requests: pa.RecordBatch) -> Iterator[Columns]:
+    """For each request, the `limit` nearest among the nodes it wants and the block's first `entries`."""
     dimensions = max(pc.max(side["vector"].value_lengths()).as_py() for side in (nodes, requests))
     ids, units = nodes["id"].to_numpy(), unit_vectors(nodes["vector"], dimensions)
     for start in range(0, len(requests), _QUERIES_AT_ONCE):
@@ -108,7 +108,7 @@ def _answer(limit: int, nodes: pa.RecordBatch, requests: pa.RecordBatch) -> Iter
         places, distances = [], []
         for query, frontier in zip(unit_vectors(asking["vector"], dimensions), np.split(wanted, offsets[1:-1])):
             rows = np.minimum(np.searchsorted(ids, frontier), len(ids) - 1)
-            rows = np.sort(rows[ids[rows] == frontier])
+            rows = np.union1d(rows[ids[rows] == frontier], np.arange(min(entries, len(ids))))
             negated = -np.einsum("ij,j->i", units[rows], query)
             nearest = np.argsort(negated, kind="stable")[:limit]
             places.append(rows[nearest])

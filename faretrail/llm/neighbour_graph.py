@@ -129,7 +129,7 @@ def _neighbourhoods(points: DataFrame, links: DataFrame, degree: int) -> DataFra
     """The neighbours of each node as a group, each with the worst link that a proposal must beat."""
     members = _both_ways(links, degree).selectExpr("id AS group", "neighbour AS id", "is_new")
     worst = links.where(F.col("rank") == degree).selectExpr("id", "score AS worst_score", "neighbour AS worst_id")
-    return join_on_group(members, join_on_group(points.select("id", "code"), worst, ["id"], "left"), ["id"])
+    return join_on_group(members, points.select("id", "code").join(worst, "id", "left"), ["id"])
 
 
 def _introduce(members: DataFrame, degree: int) -> DataFrame:
