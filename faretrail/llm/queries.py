@@ -94,3 +94,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_quality(documents, read_labels(spark, folder, "quality").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        toxicity_scores,
+        near_duplicates,
+        texts_without_repeats,
+        document_languages,
+        largest_inner_products,
+        packed_pieces,
+        token_digests,
+        nearest_embeddings,
+        document_licenses,
+        quality_scores,
+    )
+}

@@ -1,7 +1,6 @@
 """The corpus queries and the pipeline, from a folder of tables to their results."""
 
 import hashlib
-import inspect
 import random
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -20,12 +19,6 @@ from tests.building import records
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import documents, edited, labels, prose
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 @pytest.mark.parametrize("query", [queries.near_duplicates, queries.largest_inner_products])
 def test_query_returns_what_its_statement_does(spark, sample_folder, query):
@@ -63,8 +56,8 @@ def test_empty_tables_give_empty_results(spark, sample_folder, tmp_path):
     for name in ("documents", "labels", "embeddings"):
         spark.read.parquet(f"{sample_folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     with ThreadPoolExecutor(max_workers=4) as pool:
-        results = pool.map(lambda query: records(query(spark, str(tmp_path))), [*QUERIES, corpus_pipeline.run])
-        assert list(results) == [[]] * 11
+        jobs = [*queries.QUERIES.values(), corpus_pipeline.run]
+        assert list(pool.map(lambda job: records(job(spark, str(tmp_path))), jobs)) == [[]] * 11
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
