@@ -1,5 +1,6 @@
 """What is known about a journey's fare at the moment of an offer. Nothing here looks ahead."""
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from faretrail.settings import HORIZON_DAYS
 MISQUOTE = 1.2
 # Features are rounded to this many steps per unit, so that like situations become equal ones.
 FEATURE_STEPS = 25
+# One in so many training journeys is set aside to judge the features.
+VALIDATION_FOLDS = 4
 
 FEATURES = {
     "lead": f"days_in_advance / {HORIZON_DAYS}",
@@ -57,6 +60,31 @@ def feature_values() -> Column:
     return F.expr(f"array({', '.join(rounded)}) AS features")
 
 
+def chosen_features(training: DataFrame) -> Column:
+    """`features` with those zeroed that do not help to predict `label` within the training rows.
+
+    One aggregation gives the moments of a fitting and a validation part. Features are then dropped one
+    by one, for as long as that lowers a linear fit's squared error on the validation part.
+    """
+    values = ["1D", *(f"features[{place}]" for place in range(len(FEATURES))), "label"]
+    rows, columns = np.triu_indices(len(values))
+    sums = ", ".join(f"sum({values[row]} * {values[column]})" for row, column in zip(rows, columns))
+    part = F.expr(f"int(pmod(xxhash64(journey_id), {VALIDATION_FOLDS}) = 0)")
+    fitting, validation = moments = np.zeros((2, len(values), len(values)))
+    for number, totals in training.groupBy(part).agg(F.expr(f"array({sums})")).collect():
+        moments[number, rows, columns] = moments[number, columns, rows] = totals
+
+    def error(features: set[int]) -> float:
+        used = [0, *(feature + 1 for feature in sorted(features))]
+        weights = np.linalg.solve(fitting[np.ix_(used, used)] + 1e-3 * np.eye(len(used)), fitting[used, -1])
+        return weights @ validation[np.ix_(used, used)] @ weights - 2 * weights @ validation[used, -1]
+
+    kept = set(range(len(FEATURES)))
+    while len(kept) > 1 and error(fewer := min((kept - {one} for one in kept), key=error)) < error(kept) - 1e-9:
+        kept = fewer
+    return F.array(*(F.col("features")[place] if place in kept else F.lit(0.0) for place in range(len(FEATURES))))
+
+
 def weighted_vectors(examples: DataFrame, *also_by: str) -> DataFrame:
     """One row per distinct features, with the mean `label` and the number of examples as `weight`.
 

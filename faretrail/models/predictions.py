@@ -1,6 +1,6 @@
 """Predicting a journey's final fare and its next move.
 
-Each model learns from before a cut-off and predicts what comes after it, so its score is held out.
+Each model chooses its features and learns from before a cut-off, and predicts what comes after it.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.models.features import feature_values, linear_score, weighted_vectors, with_track_record
+from faretrail.models.features import chosen_features, feature_values, linear_score, weighted_vectors, with_track_record
 from faretrail.operators.history import by_journey, fare_history, within_horizon
 from faretrail.scratch import checkpointed
 
@@ -37,7 +37,8 @@ def fare_forecast(offers: DataFrame, journeys: DataFrame, cutoff: datetime) -> D
         .where(f"days_in_advance >= {FORECAST_DAYS} AND final_price IS NOT NULL")
         .select(*known, feature_values(), (F.col("departure") < cutoff).alias("is_past"))
     )
-    training = weighted_vectors(examples.where("is_past").selectExpr("features", "ln(final_price / price) AS label"))
+    past = examples.where("is_past").selectExpr("journey_id", "features", "ln(final_price / price) AS label")
+    training = weighted_vectors(past.withColumn("features", chosen_features(past)))
     log_ratio = F.lit(0.0)
     if not training.isEmpty():
         model = LinearRegression(**RIDGE, solver="normal").fit(training)
@@ -68,8 +69,8 @@ def rise_probabilities(offers: DataFrame, journeys: DataFrame, cutoff: datetime)
         .withColumn("rose", F.expr("next.price > price"))
         .select(*known, feature_values(), "scrape_ts", F.col("next.scrape_ts").alias("settled_at"))
     )
-    past = examples.where(F.col("settled_at") < cutoff)
-    training = weighted_vectors(past.selectExpr("*", "double(rose) AS label"), "rose")
+    past = examples.where(F.col("settled_at") < cutoff).selectExpr("*", "double(rose) AS label")
+    training = weighted_vectors(past.withColumn("features", chosen_features(past)), "rose")
     total, rises = training.selectExpr("coalesce(sum(weight), 0)", "coalesce(sum(weight * label), 0)").first()
     # Without both outcomes there is nothing to tell apart, and only the smoothed rate is left.
     probability = F.lit((rises + 1) / (total + 2))
