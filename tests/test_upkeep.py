@@ -121,7 +121,7 @@ def test_repeated_keys_and_huge_numbers_do_not_keep_a_document_from_being_slimme
     times = '"plannedDeparture":"2026-06-20T08:00:00Z","plannedArrival":"2026-06-20T09:00:00Z"'
     extras = f'"big":1e400,"long":{"7" * 42},"fine":0.1000000000000000000001,"lone":"\\ud800"'
     ride = f'{{"origin":{{"id":"1","name":"A"}},"destination":{{"name":"B"}},"p":1,"p":2,{times},{extras}}}'
-    text = f'{{"x":1,"x":null,"remarks":[{{"a":1,"a":1}}],"legs":[{{"walking":true}},{ride}],{extras}}}'
+    text = f'{{"x":1,"x":null,"remarks":[{{"a":1,"a":1}}],"legs":[{{"walking":true,{times}}},{ride}],{extras}}}'
 
     def parsed(payload):
         return json.loads(payload, parse_float=Decimal)
