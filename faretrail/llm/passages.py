@@ -18,7 +18,7 @@ from faretrail.llm.arrays import owners_of, ranges, run_offsets
 from faretrail.llm.corpus import DOCUMENT_KEY
 from faretrail.llm.tasks import Columns, map_texts
 from faretrail.llm.text import Words
-from faretrail.scratch import staged
+from faretrail.scratch import staged, tidy_step
 
 _PLACE_MASK = np.uint64((1 << 32) - 1)
 
@@ -42,33 +42,39 @@ def stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, Column
     return firsts, lasts, {name: values.view(np.int64) for name, values in hashes.items()}
 
 
+def echoes(words: Words, firsts: np.ndarray, contents: np.ndarray) -> np.ndarray:
+    """Which stretches repeat an earlier one of their own text. They need no shuffle to be found."""
+    owners = np.searchsorted(words.offsets, firsts, side="right")
+    is_echo = np.ones(len(firsts), dtype=bool)
+    is_echo[np.unique(contents + owners, return_index=True)[1]] = False
+    return is_echo
+
+
 def mark_repeats(spans: DataFrame, key: list[str]) -> DataFrame:
     """Add `is_repeat` for all spans of a key but the first in the corpus, and that one's `source_id`."""
     place = F.struct(*DOCUMENT_KEY, "start")
-    firsts = spans.groupBy(*key).agg(F.min(place).alias("first"))
-    marks = {"is_repeat": place != F.col("first"), "source_id": F.col("first.doc_id")}
-    return join_on_group(spans, firsts, key).withColumns(marks).drop("first")
+    firsts = spans.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("uses")).where("uses > 1")
+    marks = {"is_repeat": (place != F.col("first")).eqNullSafe(True), "source_id": F.col("first.doc_id")}
+    return join_on_group(spans, firsts, key, "left").withColumns(marks).drop("first", "uses")
 
 
-def sharing(spans: DataFrame, key: str) -> DataFrame:
-    """The spans whose key another has too."""
-    shared = spans.groupBy(key).count().where("count > 1").drop("count")
-    return join_on_group(spans, shared, [key], "left_semi")
+def _colliding(some_stretches: DataFrame) -> DataFrame:
+    shared = some_stretches.groupBy("anchor").count().where("count > 1").drop("count")
+    return staged(join_on_group(some_stretches, shared, ["anchor"], "left_semi"), "colliding-stretches")
 
 
-def sort_out_stretches(all_stretches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stretches that repeat an earlier one whole, and those that need a look at each window."""
-    colliding = staged(sharing(all_stretches, "anchor"), "colliding-stretches")
-    marked = staged(mark_repeats(colliding, ["anchor", "content"]), "marked-stretches")
-    return marked.where("is_repeat"), sharing(marked.where("NOT is_repeat"), "anchor")
+@tidy_step
+def sort_out_stretches(all_stretches: DataFrame) -> DataFrame:
+    """The stretches that repeat an earlier one whole (`is_repeat`), and those that need a look at each window."""
+    marked = staged(mark_repeats(_colliding(all_stretches), ["anchor", "content"]), "marked-stretches")
+    return marked.where("is_repeat").union(_colliding(marked.where("NOT is_repeat"))).drop("content")
 
 
 def repeated_windows(unclear: DataFrame, window: int) -> DataFrame:
     """The windows of these stretches, given with their `text`, that repeat an earlier one."""
     schema = "doc_id long, text_hash int, anchor long, start int, content long"
     windows = staged(map_texts(unclear, partial(_windows, window), schema), "windows")
-    repeats = mark_repeats(staged(sharing(windows, "content"), "colliding-windows"), ["anchor", "content"])
-    return repeats.where("is_repeat").withColumn("end", F.col("start") + window)
+    return mark_repeats(windows, ["anchor", "content"]).where("is_repeat").withColumn("end", F.col("start") + window)
 
 
 def _windows(window: int, texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:

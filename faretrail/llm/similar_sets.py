@@ -21,7 +21,7 @@ from faretrail.algorithms.keys import first_per_key, join_on_group
 from faretrail.llm.arrays import from_binary, from_lists, owners_of, run_offsets
 from faretrail.llm.minhash import MinHashScheme, differing_bits, parity_bitmaps
 from faretrail.llm.tasks import Columns, map_groups
-from faretrail.scratch import staged
+from faretrail.scratch import staged, tidy_step
 
 BLOCK_MEMBERS = 1024
 # A set counts as one member of a block for every so many shingles, which bounds a block's memory.
@@ -54,6 +54,7 @@ def candidate_families(sets: DataFrame, scheme: MinHashScheme, block_members: in
     return sketches.join(families.union(roots).toDF("item", "family"), "item")
 
 
+@tidy_step
 def confirm_components(members: DataFrame, scheme: MinHashScheme, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """`item` and `component`, its least item, for every member that is not the least itself.
 

@@ -26,6 +26,9 @@ from faretrail.scratch import staged, tidy_step
 PARAGRAPH_SCHEME = MinHashScheme(threshold=0.8, shingle_words=5, samples=96, miss_rate=1e-4)
 
 _SPAN = (*DOCUMENT_KEY, "item", "start", "end")
+_SIGNED_SPAN = f"""
+    doc_id long, text_hash int, start int, end int, kind string, anchor long, content long, {SIGNATURE_COLUMNS}
+"""
 _REMOVALS = "array<struct<start: int, end: int, kind: string, source_id: long>>"
 
 
@@ -52,42 +55,49 @@ def remove_repeats(
 @tidy_step
 def _repeats(texts: DataFrame, min_words: int, scheme: MinHashScheme, block_members: int) -> DataFrame:
     """For each document that has any, the spans to remove. They may overlap."""
-    schema = f"doc_id long, text_hash int, start int, end int, anchor long, content long, {SIGNATURE_COLUMNS}"
-    spans = map_texts(texts, partial(_sign_spans, min_words, scheme), schema)
+    spans = map_texts(texts, partial(_sign_spans, min_words, scheme), _SIGNED_SPAN)
     spans = staged(spans.withColumn("item", F.monotonically_increasing_id()), "spans")
-    paragraphs = spans.where("anchor IS NULL")
+    paragraphs = spans.where("kind = 'paragraph'")
     sets = distinct_sets(paragraphs)
     candidates = candidate_families(sets, scheme, block_members).join(paragraphs.select(*_SPAN), "item")
-    copied, unclear = passages.sort_out_stretches(spans.where("anchor IS NOT NULL").select(*_SPAN, "anchor", "content"))
+    stretches = passages.sort_out_stretches(spans.where("kind = 'stretch'").select(*_SPAN, "anchor", "content"))
 
-    excerpts = _excerpts(texts, candidates.unionByName(unclear.select(*_SPAN, "anchor"), allowMissingColumns=True))
+    unclear = stretches.where("NOT is_repeat").select(*_SPAN, "anchor")
+    excerpts = _excerpts(texts, candidates.unionByName(unclear, allowMissingColumns=True))
     members = excerpts.where("anchor IS NULL").withColumn("shingles", scheme.shingle_set(F.col("text")))
     components = confirm_components(members, scheme, block_members)
     windows = passages.repeated_windows(excerpts.where("anchor IS NOT NULL"), min_words)
 
     repeats = (
         _as_removals(_repeated_paragraphs(paragraphs, sets, components), "paragraph")
-        .union(_as_removals(copied, "passage"))
+        .union(_as_removals(spans.where("kind = 'echo'").withColumn("source_id", F.col("doc_id")), "passage"))
+        .union(_as_removals(stretches.where("is_repeat"), "passage"))
         .union(_as_removals(windows, "passage"))
     )
     return repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("removal").alias("repeats"))
 
 
 def _sign_spans(min_words: int, scheme: MinHashScheme, texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
-    """Paragraphs with their signatures, then stretches with their hashes, from one reading of the texts."""
+    """From one reading of the texts: signed paragraphs, hashed stretches, and the runs of echoes."""
     words = Words.between_spaces(texts)
 
-    def located(firsts: np.ndarray, lasts: np.ndarray, details: Columns) -> Columns:
+    def located(kind: str, firsts: np.ndarray, lasts: np.ndarray, details: Columns) -> Columns:
         owners = np.searchsorted(words.offsets, firsts, side="right") - 1
         keys = {name: rows[name].take(owners) for name in DOCUMENT_KEY}
-        return {**keys, "start": firsts - words.offsets[owners], "end": lasts - words.offsets[owners], **details}
+        span = {"start": firsts - words.offsets[owners], "end": lasts - words.offsets[owners]}
+        return {**keys, **span, "kind": pa.repeat(kind, len(firsts)), **details}
 
     lasts = np.searchsorted(words.starts, np.flatnonzero(words.symbols == NEWLINE))
     lengths = np.diff(lasts, prepend=0)
     firsts, lasts = (lasts - lengths)[lengths >= min_words], lasts[lengths >= min_words]
     shingle_sets = distinct_per_row(*words.phrases(firsts, lasts, scheme.shingle_words))
-    yield located(firsts, lasts, scheme.signatures(*shingle_sets))
-    yield located(*passages.stretches(words, min_words))
+    yield located("paragraph", firsts, lasts, scheme.signatures(*shingle_sets))
+
+    firsts, lasts, hashes = passages.stretches(words, min_words)
+    is_echo = passages.echoes(words, firsts, hashes["content"])
+    yield located("stretch", firsts[~is_echo], lasts[~is_echo], {name: hashes[name][~is_echo] for name in hashes})
+    edges = np.flatnonzero(np.diff(is_echo, prepend=False, append=False))
+    yield located("echo", firsts[edges[::2]], lasts[edges[1::2] - 1], {})
 
 
 def _excerpts(texts: DataFrame, spans: DataFrame) -> DataFrame:
