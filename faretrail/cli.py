@@ -110,7 +110,7 @@ def build_network(spark: SparkSession, args: Namespace) -> None:
 
 def start_network(spark: SparkSession, args: Namespace) -> None:
     """Build the shipped network of eight stations and 42 routes from JSON Lines lookups."""
-    network.load_network(_store(spark, args), args.lookups).load_counts().show()
+    network.start_network(_store(spark, args), args.lookups).load_counts().show()
 
 
 def run_day(spark: SparkSession, args: Namespace) -> None:

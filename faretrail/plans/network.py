@@ -2,12 +2,13 @@
 
 import logging
 from dataclasses import dataclass
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
 from faretrail.operators import routes, stations
-from faretrail.scratch import checkpointed
+from faretrail.scratch import checkpointed, scratch_path
+from faretrail.sources import filesystem
 from faretrail.sources.landing import read_records
 from faretrail.sources.schemas import (
     JOURNEYS,
@@ -25,8 +26,7 @@ log = logging.getLogger(__name__)
 NAMES_IN_MESSAGE = 5
 
 # A network to start from: eight German main stations, and eight rules that give 42 routes between them.
-STARTER_NAMES = (Path(__file__).resolve().parents[1] / "starter/names.jsonl").as_uri()
-STARTER_RULES = (Path(__file__).resolve().parents[1] / "starter/rules.jsonl").as_uri()
+STARTER = resources.files("faretrail") / "starter"
 
 
 class StationUpdateRefused(StoreError):
@@ -88,7 +88,15 @@ def build_network(store: Store, requests: DataFrame, lookups: DataFrame, rules:
     return NetworkBuild(hits, build_routes(store, rules))
 
 
-def load_network(store: Store, lookups: str, names: str = STARTER_NAMES, rules: str = STARTER_RULES) -> NetworkBuild:
+def load_network(store: Store, names: str, lookups: str, rules: str) -> NetworkBuild:
     """Build the network from JSON Lines files. Broken lines are quarantined, once, and hold nothing up."""
     files = (names, STATION_REQUESTS), (lookups, LOCATION_LOOKUPS), (rules, ROUTE_RULES)
     return build_network(store, *(read_records(store, path, table) for path, table in files))
+
+
+def start_network(store: Store, lookups: str) -> NetworkBuild:
+    """Load the shipped names and rules, from copies that every executor can read."""
+    folder = scratch_path(store.spark, "starter")
+    for name in ("names.jsonl", "rules.jsonl"):
+        filesystem.make_file(store.spark, f"{folder}/{name}", (STARTER / name).read_bytes())
+    return load_network(store, f"{folder}/names.jsonl", lookups, f"{folder}/rules.jsonl")

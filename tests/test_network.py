@@ -3,7 +3,6 @@
 import json
 import logging
 from datetime import date, datetime
-from urllib.request import urlopen
 
 import pytest
 
@@ -64,7 +63,7 @@ def test_a_new_store_gets_its_network_once(store, inputs):
 
 
 def test_the_starter_files_give_42_routes_and_a_broken_line_costs_only_itself(store, tmp_path):
-    names = [json.loads(line)["search_term"] for line in urlopen(network.STARTER_NAMES)]
+    names = [json.loads(line)["search_term"] for line in (network.STARTER / "names.jsonl").read_bytes().splitlines()]
     stops = [{"id": str(place), "name": name, "kind": "stop"} for place, name in enumerate(names)]
     lines = [
         json.dumps({"lookup_id": place, "search_term": stop["name"], "locations": [stop]})
@@ -75,7 +74,7 @@ def test_the_starter_files_give_42_routes_and_a_broken_line_costs_only_itself(st
     (tmp_path / "lookups.jsonl").write_text("\n".join([*lines[:4], *broken, *lines[4:]]), encoding="utf-8")
 
     for counts in ([("routes", 42), ("stations", 8)], [("routes", 0), ("stations", 0)]):
-        assert tuples(network.load_network(store, str(tmp_path / "lookups.jsonl")).load_counts()) == counts
+        assert tuples(network.start_network(store, str(tmp_path / "lookups.jsonl")).load_counts()) == counts
         assert tuples(store.read(QUARANTINED_LINES), "status", "line_text") == list(zip(["corrupt", "invalid"], broken))
 
 
