@@ -78,6 +78,8 @@ class RejectAlerts(StreamJob):
     are left to `FailureAlerts`, and debug searches raise none.
     """
 
+    reads_documents = True
+
     def __init__(self, spark: SparkSession, folder: str, rules: SearchRules = DEFAULT_RULES) -> None:
         super().__init__(spark, folder, REJECT_OUTBOX)
         self.rules = rules

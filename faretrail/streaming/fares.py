@@ -1,4 +1,7 @@
-"""Tables of current fares and running figures, kept up to date from a stream of offers."""
+"""Tables of current fares and running figures, kept up to date from a stream of offers.
+
+Offers may arrive in any order. The running figures expect each offer once, as the store's table has them.
+"""
 
 from datetime import timedelta
 

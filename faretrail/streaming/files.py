@@ -29,6 +29,8 @@ def drain(writer: DataStreamWriter, progress: str) -> None:
 class StreamJob(ABC):
     """A table that is kept current from landed files. It and the job's progress lie under one folder."""
 
+    reads_documents = False
+
     def __init__(self, spark: SparkSession, folder: str, table: Table) -> None:
         self.spark = spark
         self.progress = f"{folder}/{table.name}/progress"

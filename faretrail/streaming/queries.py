@@ -16,7 +16,7 @@ from faretrail.streaming.replay import Cut, in_any_order, in_run_order, replay
 
 def _replayed(spark: SparkSession, folder: str, job_type: type[StreamJob], *feeds: tuple[Table, Cut]) -> DataFrame:
     """A job's table after a replay of the tables that feed it."""
-    unread = () if job_type is RejectAlerts else ("payload", "journeys")
+    unread = () if job_type.reads_documents else ("payload", "journeys")
     deliveries = {
         scratch_path(spark, table.name): cut(read_table(spark, folder, table).drop(*unread))
         for table, cut in feeds

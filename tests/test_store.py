@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -145,3 +146,22 @@ def test_files_left_by_a_killed_write_never_join_the_table(spark, store):
     assert store.read(JOURNEYS).isEmpty()
     store.append(JOURNEYS, rows)
     assert store.read(JOURNEYS).count() == 1
+
+
+def test_a_tidy_step_and_a_loop_leave_only_their_last_table(spark):
+    def files(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    given, on_the_way = scratch.staged(spark.range(3), "given"), []
+
+    @scratch.tidy_step
+    def doubled_twice(rows):
+        state = scratch.LoopState("doubling")
+        for _ in range(2):
+            rows = state.replace(rows.selectExpr("id * 2 AS id"))
+            assert not any(map(Path.exists, on_the_way))
+            on_the_way.extend(files(rows))
+        return rows
+
+    assert tuples(doubled_twice(given)) == [(0,), (4,), (8,)]
+    assert not any(map(Path.exists, on_the_way)) and all(map(Path.exists, files(given)))
