@@ -7,7 +7,8 @@ shingles AS (
     SELECT DISTINCT doc_id, shingle
     FROM (
         SELECT doc_id, unnest(list_transform(
-            range(1, greatest(len(words) - 4, 1) + 1), place -> array_to_string(words[place:place + 4], ' '))) AS shingle
+            range(1, greatest(len(words) - 4, 1) + 1),
+            lambda place: array_to_string(words[place:place + 4], ' '))) AS shingle
         FROM worded WHERE len(words) > 0)),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
