@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.keys import first_per_key, join_on_group
 from faretrail.llm.arrays import from_lists, mix, offsets_of, to_lists
 from faretrail.llm.corpus import DOCUMENT_KEY, attach, fetch, keyed_texts
-from faretrail.llm.tasks import Columns, map_texts, ship_library
+from faretrail.llm.tasks import Columns, map_texts, prepare_session
 from faretrail.llm.tokenizer import TOKEN_TYPE, TOKENIZER_BLOCK_BYTES, Codec, codec_for
 from faretrail.scratch import staged, tidy_step
 
@@ -63,7 +63,7 @@ def _encoded_shared_chunks(texts: DataFrame, tokenizer: str) -> DataFrame:
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:
     """The text of a column of ids, special tokens included. Null and unknown ids are skipped."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:

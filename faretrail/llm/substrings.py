@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
+from faretrail.functions.columns import evaluated_once
 from faretrail.llm import passages
 from faretrail.llm.arrays import distinct_per_row
 from faretrail.llm.corpus import DOCUMENT_KEY, attach, fetch, keyed_texts
@@ -134,7 +135,7 @@ def _cut_out(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     has_repeats = F.col("repeats").isNotNull()
     kind = f"struct<text: binary, removed_words: long, removals: {_REMOVALS}>"
     cut = text_column(_cut_texts, kind, F.when(has_repeats, F.col("original.text")), F.sort_array("repeats"))
-    return rows.withColumn("cut", cut).select(
+    return rows.withColumn("cut", evaluated_once(cut)).select(
         "original",
         F.when(has_repeats, F.col("cut.text").cast("string")).otherwise(F.col("original.text")).alias("text"),
         "cut.removed_words",

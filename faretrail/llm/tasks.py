@@ -1,6 +1,7 @@
 """Running vectorized Python in Spark tasks, on blocks of texts or on batches of whole groups."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
@@ -22,10 +23,21 @@ BLOCK_ROWS = 1 << 10
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+# Spark's default of 64 MB is held several times over per task, outside the heap of its JVM.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 _ARCHIVE = "faretrail-tasks.zip"
+_shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless their size has been chosen already."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    with _shipping:
+        _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, unless it came as an archive that Spark ships anyway."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
@@ -55,7 +67,7 @@ def text_column(function: Callable[..., pa.Array], kind: str, text: Column, *oth
 
     The function gets at most `BLOCK_ROWS` texts as UTF-8 bytes, a null as empty.
     """
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
@@ -71,7 +83,7 @@ def text_column(function: Callable[..., pa.Array], kind: str, text: Column, *oth
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterable[Columns]], schema: str) -> DataFrame:
     """Like `mapInArrow`, for a function that yields its columns by name. Columns left out are null."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +143,7 @@ def map_cogroups(
     schema: str,
 ) -> DataFrame:
     """The rows that `function(left_rows, right_rows)` yields for each key that both sides have."""
-    ship_library(left.sparkSession)
+    prepare_session(left.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def by_key(lefts: pa.Table, rights: pa.Table) -> pa.Table:

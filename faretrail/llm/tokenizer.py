@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from faretrail.llm.arrays import from_lists, offsets_of, to_lists
 
 # A word cache is searched anew for every block, which pays only for blocks of about this size.
-TOKENIZER_BLOCK_BYTES = 6 << 20
+TOKENIZER_BLOCK_BYTES = 3 << 20
 WORD_CACHE_BYTES = 32 << 20
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -60,7 +60,10 @@ class Codec:
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        return self._encode_by_word(texts) if self._is_wordwise else self._encode_directly(texts)
+        ids = self._encode_by_word(texts) if self._is_wordwise else self._encode_directly(texts)
+        # The cache is copied as it grows, and Arrow would keep the old copies' memory for the life of the process.
+        pa.default_memory_pool().release_unused()
+        return ids
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The library's decoding, special tokens included. Unknown ids are skipped."""

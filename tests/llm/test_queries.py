@@ -72,7 +72,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     kept = []
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, kept[-1] if kept else rows, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        result = stage(spark, kept[-1] if kept else rows, str(tmp_path))
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") <= 1 + plan.count("Union"), "A filter has copied a Python call"
+        result.write.parquet(f"{tmp_path}/{name}")
         kept.append(spark.read.parquet(f"{tmp_path}/{name}"))
     assert [{row["doc_id"] for row in records(result)} for result in kept] == [
         set(range(count)) for count in (123, 103, 101, 101, 101)
