@@ -94,14 +94,14 @@ def least_labels(
     def least(*parts: DataFrame) -> DataFrame:
         return reduce(DataFrame.unionByName, parts).groupBy(*key).agg(F.min(label).alias(label))
 
+    search = F.xxhash64(F.lit(0), *key[:-1])
     frontier = staged(least(first_steps), "frontier")
     open_labels, settled, folds = [frontier], [], LoopState("labels")
     while not frontier.isEmpty():
         if len(open_labels) > FOLD_EVERY:
-            known, searching = least(*open_labels), frontier.select(F.xxhash64(F.lit(0), *key[:-1]).alias("search"))
-            goes_on = F.xxhash64(F.lit(0), *key[:-1]) == F.col("search")
-            settled.append(staged(known.join(searching.distinct(), goes_on, "left_anti"), "settled"))
-            open_labels = [folds.replace(known.join(searching.distinct(), goes_on, "left_semi"))]
+            folded, ongoing = least(*open_labels), frontier.select(search.alias("ongoing")).distinct()
+            settled.append(staged(folded.join(ongoing, search == F.col("ongoing"), "left_anti"), "settled"))
+            open_labels = [folds.replace(folded.join(ongoing, search == F.col("ongoing"), "left_semi"))]
         proposed = least(extend(frontier))
         known = least(*open_labels).withColumnRenamed(label, "known")
         improved = proposed.join(known, list(key), "left").where(f"known IS NULL OR {label} < known")

@@ -23,8 +23,8 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
-def _parse_whole(text: ColumnOrName, element: str) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
+def parse_object(text: ColumnOrName, fields: str) -> Column:
+    """One whole JSON object as a struct of the given DDL fields; null for any other text.
 
     Spark's JSON functions stop at the first closing brace and overlook whatever follows. The text
     is therefore parsed as the head of a two-element array whose tail holds the text's own hash: the
@@ -35,15 +35,10 @@ def _parse_whole(text: ColumnOrName, element: str) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
 
     def head_if_whole(pair: Column) -> Column:
-        whole = (F.array_size(pair) == 2) & (F.get(pair, 1)[_SEAL].try_cast("bigint") == seal)
+        whole = (F.array_size(pair) == 2) & (F.get(pair, 1)[_SEAL] == seal)
         return F.when(whole, F.get(pair, 0))
 
-    return let(F.from_json(sealed, f"array<{element}>", _STRICT_JSON), head_if_whole)
-
-
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """One whole JSON object as a struct of the given DDL fields; null for any other text."""
-    return _parse_whole(text, f"struct<{fields}, {_SEAL} bigint>")
+    return let(F.from_json(sealed, f"array<struct<{fields}, {_SEAL} bigint>>", _STRICT_JSON), head_if_whole)
 
 
 def element_texts(texts: Column, variants: Column) -> Column:

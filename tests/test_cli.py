@@ -88,3 +88,19 @@ def test_a_store_is_filled_and_reported_on(spark, run, store, odd_folder, tmp_pa
     assert run("stream-summary", offers=offer_files, journeys=f"{store.root}/journeys.parquet", output=live) == 0
     assert LatestFares(spark, str(live)).read().selectExpr("sum(offer_count)").first()[0] == store.read(OFFERS).count()
     assert not LeadTimeSummary(spark, str(live)).read().isEmpty()
+
+
+def test_a_day_on_a_new_store_and_its_archiving(spark, run, store, odd_folder, tmp_path):
+    tables = {
+        "requests": "station_requests",
+        "lookups": "location_lookups",
+        "rules": "route_rules",
+        "pages": "journey_pages",
+    }
+    inputs = {flag: f"{odd_folder}/{name}.parquet" for flag, name in tables.items()}
+    assert run("run-day", store=store.root, output=tmp_path / "report", **inputs) == 0
+    assert not read_published(spark, f"{tmp_path}/report/audit").isEmpty()
+    assert not store.read(OFFERS).isEmpty()
+
+    assert run("archive-journeys", store=store.root, archive=tmp_path / "past", before="2100-01-01T00:00Z") == 0
+    assert store.read(OFFERS).isEmpty() and store.read(JOURNEYS).isEmpty()
