@@ -45,6 +45,7 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
         "spark.ui.showConsoleProgress": "false",
     }
