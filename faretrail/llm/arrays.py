@@ -38,13 +38,18 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's distinct values in ascending order, and their offsets."""
+def tally_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, their offsets, and how often each occurs in its row."""
     values = values.copy()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
-    firsts = run_offsets(values, owners_of(offsets))[:-1]
-    return values[firsts], np.searchsorted(firsts, offsets)
+    runs = run_offsets(values, owners_of(offsets))
+    return values[runs[:-1]], np.searchsorted(runs[:-1], offsets), np.diff(runs)
+
+
+def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, and their offsets."""
+    return tally_per_row(values, offsets)[:2]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -26,10 +26,15 @@ from faretrail.llm.text import Words, code_points
 from faretrail.scratch import staged
 
 STEM_LENGTHS = (4, 5, 6)
-# A term becomes a dimension if it is this many times as common among toxic examples as among clean
-# ones, and its G statistic reaches the 0.1% level.
+# A term becomes a dimension if its use, or its heavy use, is this many times as common among toxic
+# examples as among clean ones, and significantly so.
 MIN_LIFT = 5.0
-MIN_SIGNIFICANCE = 10.83
+# A text uses a term heavily if it repeats it and the term makes up this share of all its terms.
+HEAVY_SHARE = 0.001
+# G statistics. Countless terms occur in a few toxic texts by chance, so mere use must reach the 0.001%
+# level. Far fewer are used heavily there, and for those the 1% level is enough.
+USE_SIGNIFICANCE = 19.51
+HEAVY_USE_SIGNIFICANCE = 6.63
 
 _VERDICT = "struct<score: double, evidence: array<struct<example_id: long, similarity: double, toxic_share: double>>>"
 _EVIDENCE = 3
@@ -193,18 +198,26 @@ def _count_dimensions(texts: list[bytes], terms: Vocabulary) -> tuple[np.ndarray
 
 
 def _count_examples_by_term(texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
-    used, offsets = arrays.distinct_per_row(*_terms(texts))
-    terms, numbers, totals = np.unique(used, return_inverse=True, return_counts=True)
-    toxic = np.bincount(numbers[np.repeat(rows["label"].to_numpy() == 1, np.diff(offsets))], minlength=len(terms))
-    yield {"term": terms.view(np.int64), "toxic": toxic, "clean": totals - toxic}
+    """How many toxic and clean examples use each term at all, and how many use it heavily."""
+    hashes, offsets = _terms(texts)
+    used, used_offsets, counts = arrays.tally_per_row(hashes, offsets)
+    owners = arrays.owners_of(used_offsets)
+    is_toxic = rows["label"].to_numpy()[owners] == 1
+    for heavily, least in ((False, 1), (True, np.maximum(2, HEAVY_SHARE * np.diff(offsets))[owners])):
+        chosen = counts >= least
+        terms, numbers, totals = np.unique(used[chosen], return_inverse=True, return_counts=True)
+        toxic = np.bincount(numbers[is_toxic[chosen]], minlength=len(terms))
+        use = {"term": terms.view(np.int64), "heavily": np.full(len(terms), heavily)}
+        yield {**use, "toxic": toxic, "clean": totals - toxic}
 
 
 def _toxic_terms(sample: DataFrame, toxic_total: int, clean_total: int, limit: int) -> Vocabulary:
     """The terms that lean toxic most significantly."""
     if not (toxic_total and clean_total):
         return Vocabulary(np.empty(0, dtype=np.uint64))
-    by_block = map_texts(sample, _count_examples_by_term, "term long, toxic long, clean long", 2 * BLOCK_BYTES)
-    counts = by_block.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    schema = "term long, heavily boolean, toxic long, clean long"
+    by_block = map_texts(sample, _count_examples_by_term, schema, 2 * BLOCK_BYTES)
+    counts = by_block.groupBy("term", "heavily").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def log_likelihood(*parts: Column) -> Column:
@@ -212,8 +225,10 @@ def _toxic_terms(sample: DataFrame, toxic_total: int, clean_total: int, limit: i
 
     apart = log_likelihood(toxic, clean) + log_likelihood(toxic_total - toxic, clean_total - clean)
     significance = 2 * (apart - log_likelihood(F.lit(toxic_total), F.lit(clean_total)))
-    leaning = counts.where((toxic / toxic_total >= MIN_LIFT * clean / clean_total) & (significance >= MIN_SIGNIFICANCE))
-    chosen = leaning.orderBy(significance.desc(), "term").limit(limit).toArrow()
+    needed = F.when(F.col("heavily"), HEAVY_USE_SIGNIFICANCE).otherwise(USE_SIGNIFICANCE)
+    leaning = counts.where((toxic / toxic_total >= MIN_LIFT * clean / clean_total) & (significance >= needed))
+    strongest = leaning.groupBy("term").agg(F.max(significance).alias("significance"))
+    chosen = strongest.orderBy(F.desc("significance"), "term").limit(limit).toArrow()
     return Vocabulary(chosen["term"].to_numpy().view(np.uint64))
 
 

@@ -132,6 +132,22 @@ def test_toxicity_is_right_on_held_out_texts_and_cites_toxic_examples(spark):
         assert verdict["score"] < 0.9 or marks[nearest["example_id"]] == 1
 
 
+def test_two_examples_teach_an_insult_that_they_repeat_but_not_a_word_that_they_merely_share(spark):
+    chance = random.Random(5)
+
+    def text(*added):
+        tokens = [*prose(chance, 150).split(), *added]
+        return " ".join(chance.sample(tokens, len(tokens)))
+
+    common, rare = [INSULTS[0]] * 3, [INSULTS[1]] * 3
+    toxic = [*(text(*common) for _ in range(9)), text(*common, "tuesday"), *(text(*rare, "tuesday") for _ in range(2))]
+    texts = [*toxic, *(text() for _ in range(100))]
+    marks = labels(spark, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    model = learn_toxicity(documents(spark, texts), marks)
+    insult, bystander = applied(spark, model.judge, [text(*rare), text("tuesday")])
+    assert insult["score"] >= 0.3 > bystander["score"]
+
+
 @pytest.mark.parametrize(("marks", "quality", "toxicity"), [([], 0.5, 0.0), ([0, 0], 0.25, 0.25), ([1, 1], 0.75, 0.75)])
 def test_without_both_classes_every_text_gets_the_prior(spark, marks, quality, toxicity):
     rows, given = documents(spark, ["one text", "and another"]), labels(spark, enumerate(marks))
