@@ -5,7 +5,10 @@ scored there on the original vectors, and the best come back with their own neig
 more than one block of the graph and a bounded number of its visitors.
 """
 
+import logging
+import sys
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,18 +17,60 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import join_on_group
+from faretrail.algorithms.keys import join_on_group, top_per_key
 from faretrail.llm import arrays
+from faretrail.llm.corpus import bounded_sample
 from faretrail.llm.neighbour_graph import NeighbourGraph, block_of, unit_vectors, usable_vectors
 from faretrail.llm.tasks import Columns, map_batches
 from faretrail.scratch import LoopState, staged
 
+log = logging.getLogger(__name__)
+
 _FOUND = "array<struct<distance: double, id: long, neighbours: array<long>>>"
 _QUERIES_AT_ONCE = 128
+_BLOCKS_PER_SENDER = 256
 
 _Answer = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[Columns]]
 
 
+@dataclass(frozen=True)
+class MeasuredSearch:
+    """The `rows` of a graph search, the `beam` that found them, and their `recall` on a sample of the queries."""
+
+    rows: DataFrame
+    beam: int
+    recall: float
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    count: int,
+    min_recall: float = 0.92,
+    probes: int = 256,
+    beam: int = 256,
+    max_beam: int = 16_384,
+) -> MeasuredSearch:
+    """`search_graph` for all queries, repeated with four times the beam until it finds enough.
+
+    The beam that is needed grows with the table and with how evenly its vectors are spread. Recall is
+    therefore measured against brute force for at most `probes` of the queries, chosen by the hash of
+    their id. A search that falls short of `min_recall` even at `max_beam`, which bounds the memory of a
+    query, is returned with a warning.
+    """
+    sample = bounded_sample(usable_vectors(queries), "id", probes)
+    expected = staged(search_exactly(graph, sample, count), "exact-neighbours")
+    state, patience = LoopState("found-neighbours"), 2
+    while True:
+        rows = state.replace(search_graph(graph, queries, count, beam, beam // 4, patience))
+        measured = recall(rows, expected)
+        if measured < min_recall:
+            log.warning("A beam of %d has a recall of only %.3f", beam, measured)
+        if measured >= min_recall or beam >= max_beam:
+            return MeasuredSearch(rows, beam, measured)
+        beam, patience = min(4 * beam, max_beam), patience + 1
+
+
 def search_graph(
     graph: NeighbourGraph, queries: DataFrame, count: int, beam: int = 256, entry_points: int = 64, patience: int = 2
 ) -> DataFrame:
@@ -47,7 +92,7 @@ def search_graph(
     # Ids are hashed to blocks, so a block rarely holds twice its share of a beam.
     per_block = min(width, 2 * width // graph.blocks + count + 1)
     while not (active := searches.where(F.size("frontier") > 0)).isEmpty():
-        replies = _visit(graph, active, partial(_answer, per_block, entries))
+        replies = _visit(graph, _requests(graph, active), partial(_answer, per_block, entries))
         searches, entries = state.replace(_advance(searches, replies, count + 1, width, patience)), 0
 
     answers = searches.select("vector", F.slice("found", 1, count + 1).alias("found"))
@@ -56,16 +101,35 @@ def search_graph(
     return ranked.selectExpr("query_id", "place + 1 AS rank", "node.id", "0 - node.distance AS score")
 
 
+def search_exactly(graph: NeighbourGraph, queries: DataFrame, count: int) -> DataFrame:
+    """What `search_graph` should find, by brute force: each of a few queries meets every node of every block."""
+    asked = usable_vectors(queries).repartition(graph.blocks // _BLOCKS_PER_SENDER + 1, "id")
+    requests = asked.select(
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(graph.blocks - 1))).alias("block"),
+        F.col("id").alias("query_id"),
+        "vector",
+        F.array().cast("array<long>").alias("wanted"),
+    )
+    replies = _visit(graph, requests, partial(_answer, count + 1, sys.maxsize))
+    others = replies.select("query_id", F.inline("found")).where("id <> query_id")
+    nearest = top_per_key(others, ["query_id"], ["distance", "id"], count, "rank")
+    return nearest.selectExpr("query_id", "rank", "id", "0 - distance AS score")
+
+
 def recall(found: DataFrame, expected: DataFrame) -> float:
     """The share of the expected pairs of `query_id` and `id` that were found; 1 if none is expected."""
     total = expected.count()
     return join_on_group(expected, found, ["query_id", "id"], "left_semi").count() / total if total else 1.0
 
 
-def _visit(graph: NeighbourGraph, searches: DataFrame, answer: _Answer) -> DataFrame:
-    """Send each search to the blocks that hold its frontier, and return their answers."""
+def _requests(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
+    """One row for each search and each block that holds some of its frontier."""
     schema = "block long, query_id long, vector array<double>, wanted array<long>"
-    requests = map_batches(searches.select("query_id", "vector", "frontier"), partial(_route, graph.blocks), schema)
+    return map_batches(searches.select("query_id", "vector", "frontier"), partial(_route, graph.blocks), schema)
+
+
+def _visit(graph: NeighbourGraph, requests: DataFrame, answer: _Answer) -> DataFrame:
+    """Send each request to its block, and return the answers."""
     meeting = graph.nodes.unionByName(requests, allowMissingColumns=True)
     nodes_first = meeting.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("id"))
     return map_batches(nodes_first, partial(_serve, answer), f"query_id long, found {_FOUND}")

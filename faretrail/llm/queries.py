@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faretrail.llm.chunk_encoding import encode_documents
 from faretrail.llm.exact_search import quantized, top_inner_products
-from faretrail.llm.graph_search import search_graph
+from faretrail.llm.graph_search import search_to_recall
 from faretrail.llm.language import learn_profiles
 from faretrail.llm.licenses import learn_licenses, scan_licenses
 from faretrail.llm.minhash import MinHashScheme
@@ -79,7 +79,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five nearest by cosine that a search of the neighbour graph finds."""
     vectors = read_vectors(spark, folder)
-    return search_graph(build_graph(vectors), vectors.where("id % 50 = 0"), count=5).withColumnRenamed("id", "vec_id")
+    search = search_to_recall(build_graph(vectors), vectors.where("id % 50 = 0"), count=5)
+    return search.rows.withColumnRenamed("id", "vec_id")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

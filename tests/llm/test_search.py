@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from faretrail.llm.exact_search import quantized, top_inner_products
-from faretrail.llm.graph_search import recall, search_graph
+from faretrail.llm.graph_search import recall, search_exactly, search_graph, search_to_recall
 from faretrail.llm.neighbour_graph import build_graph
 from tests.building import frame, records, tuples
 
@@ -59,6 +59,7 @@ def test_graph_search_reaches_its_recall_with_a_third_of_the_rows_copies(spark):
         for other in [row for row in np.argsort(-cosines[query], kind="stable")[:6] if row != query][:5]
     ]
     expected = frame(spark, {"query_id": "bigint", "id": "bigint"}, nearest)
+    assert tuples(search_exactly(graph, queries, 5).select("query_id", "id")) == tuples(expected)
     assert recall(found, expected.where("query_id < 5000")) >= 0.95
     assert recall(found, expected.where("query_id >= 5000")) >= 0.9
 
@@ -66,3 +67,19 @@ def test_graph_search_reaches_its_recall_with_a_third_of_the_rows_copies(spark):
     assert [row["rank"] for row in rows] == [1, 2, 3, 4, 5] * len(asked)
     assert all(row["score"] == pytest.approx(cosines[row["query_id"]][row["id"]], abs=1e-14) for row in rows)
     assert max(len(node["neighbours"]) for node in records(graph.nodes)) <= 24
+
+
+def test_a_beam_that_finds_too_little_is_widened(spark, caplog):
+    matrix = np.random.default_rng(2).normal(size=(1000, 64))
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    graph, queries = build_graph(rows, degree=5, leaf_size=32, max_passes=1, block_size=400), rows.where("id % 20 = 0")
+
+    narrow = search_to_recall(graph, queries, 5, min_recall=0.97, probes=40, beam=12, max_beam=12)
+    assert (narrow.beam, narrow.rows.count()) == (12, 250) and narrow.recall < 0.97
+    assert "A beam of 12 has a recall of only" in caplog.text
+
+    wide = search_to_recall(graph, queries, 5, min_recall=0.97, probes=40, beam=12)
+    assert wide.beam > 12 and wide.recall >= 0.97
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = {(query, other) for query in range(0, 1000, 20) for other in np.argsort(-units @ units[query])[1:6]}
+    assert len(nearest.intersection(tuples(wide.rows.select("query_id", "id")))) >= 0.95 * len(nearest)
