@@ -17,6 +17,9 @@ TOKENIZER_BLOCK_BYTES = 3 << 20
 WORD_CACHE_BYTES = 32 << 20
 TOKEN_TYPE = np.dtype("<u4")
 
+_ID_LISTS = pa.list_(pa.int32())
+_CACHE_SCHEMA = pa.schema({"word": pa.binary(), "ids": _ID_LISTS})
+_CACHE_PARTS = 32
 _WORDS_PER_CALL = 256
 _SEPARATOR = b" \x01 "
 # The stages that are known to treat every word on its own and to drop the spaces between words.
@@ -45,6 +48,32 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+class WordCache:
+    """The ids of words met before, within `WORD_CACHE_BYTES`. It is kept in parts, so growing copies little."""
+
+    def __init__(self) -> None:
+        self._parts: list[pa.RecordBatch] = []
+
+    @property
+    def nbytes(self) -> int:
+        return sum(part.nbytes for part in self._parts)
+
+    def find(self, distinct_words: pa.BinaryArray) -> tuple[np.ndarray, pa.ListArray]:
+        """The places of the known words among these, and their ids."""
+        known = pa.Table.from_batches(self._parts, _CACHE_SCHEMA)
+        places = pc.index_in(known["word"], value_set=distinct_words)
+        return places.drop_null().to_numpy(), known["ids"].filter(places.is_valid()).combine_chunks()
+
+    def add(self, new_words: pa.BinaryArray, ids: pa.ListArray) -> None:
+        part = pa.record_batch([new_words, ids], schema=_CACHE_SCHEMA)
+        if self._parts and self._parts[-1].nbytes < WORD_CACHE_BYTES / _CACHE_PARTS:
+            part = pa.concat_batches([self._parts.pop(), part])
+        self._parts.append(part)
+        # The words met first tend to be the frequent ones, so a full cache forgets its newest.
+        if self.nbytes > WORD_CACHE_BYTES:
+            del self._parts[len(self._parts) * 3 // 4 :]
+
+
 class Codec:
     """Gives the ids that the library gives without special tokens, truncation or padding."""
 
@@ -56,12 +85,11 @@ class Codec:
         self._tokenizer.no_padding()
         self._is_wordwise = _is_wordwise(json.loads(definition))
         self._separator_ids = self._library_ids(_SEPARATOR)
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._cache = WordCache()
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         ids = self._encode_by_word(texts) if self._is_wordwise else self._encode_directly(texts)
-        # The cache is copied as it grows, and Arrow would keep the old copies' memory for the life of the process.
+        # Arrow would otherwise keep the working memory of its largest block for the life of the process.
         pa.default_memory_pool().release_unused()
         return ids
 
@@ -87,7 +115,7 @@ class Codec:
         return np.array(encoding.ids, dtype=np.int32)
 
     def _encode_directly(self, texts: list[bytes]) -> pa.ListArray:
-        return pa.array(map(self._library_ids, texts), self._word_ids.type)
+        return pa.array(map(self._library_ids, texts), _ID_LISTS)
 
     def _encode_together(self, words: list[bytes]) -> pa.ListArray:
         """Encode words in one call, and part them at the id of a separator unless a word has that id too."""
@@ -105,22 +133,16 @@ class Codec:
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _ids_of(self, distinct_words: pa.BinaryArray) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, value_set=distinct_words).fill_null(-1).to_numpy()
-        cached = np.flatnonzero(wanted_as >= 0)
+        known, known_ids = self._cache.find(distinct_words)
         places = np.full(len(distinct_words), -1)
-        places[wanted_as[cached]] = cached
+        places[known] = np.arange(len(known))
         new_words = distinct_words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        places[places < 0] = len(known) + np.arange(len(new_words))
 
-        words = pa.concat_arrays([self._words, new_words])
         calls = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new_words) // _WORDS_PER_CALL + 1)
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_together, calls)])
-        # The words met first tend to be the frequent ones, so a full cache forgets its newest.
-        kept = len(words)
-        while words[:kept].nbytes + word_ids[:kept].nbytes > WORD_CACHE_BYTES:
-            kept = kept * 3 // 4
-        self._words, self._word_ids = words[:kept], word_ids[:kept]
-        return word_ids.take(places)
+        new_ids = pa.concat_arrays([*map(self._encode_together, calls)])
+        self._cache.add(new_words, new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
 
 
 @lru_cache(maxsize=1)

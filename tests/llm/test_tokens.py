@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -52,6 +53,16 @@ def test_a_full_word_cache_changes_no_ids(codec, library, monkeypatch):
         assert codec.encode([text.encode()]).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
 
 
+def test_the_word_cache_stays_within_its_size_and_keeps_its_first_words(monkeypatch):
+    monkeypatch.setattr(tokenizer, "WORD_CACHE_BYTES", 2000)
+    cache = tokenizer.WordCache()
+    for number in range(500):
+        cache.add(pa.array([b"word%d" % number]), pa.array([[number]], pa.list_(pa.int32())))
+        assert cache.nbytes <= 2000
+    places, ids = cache.find(pa.array([b"word7", b"stranger", b"word0", b"word300"]))
+    assert dict(zip(places.tolist(), ids.to_pylist())) == {0: [7], 2: [0]}
+
+
 def test_a_passage_falls_into_the_same_chunks_wherever_it_stands():
     passage = prose(random.Random(0), 3000, "east").encode()
     texts = [passage, b"", b"Something else first. " + passage]
