@@ -2,13 +2,14 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from faretrail.llm.arrays import from_lists, offsets_of, to_lists
 
@@ -28,16 +29,17 @@ _WORDWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_SPACE_DROPPING_SPLITS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-]
+_LETTER_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SPACE_DROPPING_SPLITS = [{"type": "Whitespace"}, {"type": "WhitespaceSplit"}, _LETTER_SPLIT]
+_BYTE_LEVEL_OPTIONS = {"add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+_WORD_END = "</w>"
+# In UTF-8: letters from A to ÿ, and at most a full stop or a comma after them.
+_PLAIN_WORD = r"^(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+[.,]?$"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -74,6 +76,27 @@ class WordCache:
             del self._parts[len(self._parts) * 3 // 4 :]
 
 
+class _PlainWords:
+    """Encodes plain words without the library's normalizing and splitting, which cost more than its merges.
+
+    All that those stages do to such a word is to lower its case and to part it from its closing mark.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        stages = [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(**_BYTE_LEVEL_OPTIONS)]
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence(stages)
+        vocabulary = self._bare.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def encode(self, words: list[bytes]) -> pa.ListArray:
+        text = b" ".join(words).decode().lower().replace(".", " .").replace(",", " ,")
+        ids = np.array(self._bare.encode_batch_fast([text])[0].ids, dtype=np.int32)
+        ends = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return to_lists(ids, ends[offsets_of([1 + (word[-1] in b".,") for word in words])])
+
+
 class Codec:
     """Gives the ids that the library gives without special tokens, truncation or padding."""
 
@@ -83,7 +106,9 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_wordwise = _is_wordwise(json.loads(definition))
+        stated = json.loads(definition)
+        self._is_wordwise = _is_wordwise(stated)
+        self._plain_words = _PlainWords(self._tokenizer) if _has_plain_words(stated) else None
         self._separator_ids = self._library_ids(_SEPARATOR)
         self._cache = WordCache()
 
@@ -139,11 +164,24 @@ class Codec:
         new_words = distinct_words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new_words))
 
-        calls = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new_words) // _WORDS_PER_CALL + 1)
-        new_ids = pa.concat_arrays([*map(self._encode_together, calls)])
+        new_ids = self._encode_words(new_words)
         self._cache.add(new_words, new_ids)
         return pa.concat_arrays([known_ids, new_ids]).take(places)
 
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        if self._plain_words is None:
+            return _in_calls(self._encode_together, words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        others = _in_calls(self._encode_together, words.filter(~is_plain))
+        plain = _in_calls(self._plain_words.encode, words.filter(is_plain))
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([others, plain]).take(places)
+
+
+def _in_calls(encode: Callable[[list[bytes]], pa.ListArray], words: pa.BinaryArray) -> pa.ListArray:
+    calls = np.array_split(words.to_numpy(zero_copy_only=False), len(words) // _WORDS_PER_CALL + 1)
+    return pa.concat_arrays([encode(call.tolist()) for call in calls])
+
 
 @lru_cache(maxsize=1)
 def codec_for(definition: str) -> Codec:
@@ -151,15 +189,29 @@ def codec_for(definition: str) -> Codec:
     return Codec(definition)
 
 
-def _is_wordwise(definition: dict) -> bool:
-    """Whether a text's ids are certain to be those of its space-separated parts, one after another."""
+def _stages(stage: dict | None, members: str) -> list[dict]:
+    return stage.get(members, [stage]) if stage else []
 
-    def stages(stage: dict | None, members: str) -> list[dict]:
-        return stage.get(members, [stage]) if stage else []
 
-    splits = stages(definition["pre_tokenizer"], "pretokenizers")
+def _has_plain_words(definition: dict) -> bool:
+    """Whether `_PlainWords` is certain to give the library's ids, and the last id of every word shows its end."""
+    model, splits = definition["model"], _stages(definition["pre_tokenizer"], "pretokenizers")
+    return (
+        _is_wordwise(definition)
+        and {"type": "Lowercase"} in _stages(definition["normalizer"], "normalizers")
+        and splits == [_LETTER_SPLIT, {"type": "ByteLevel", **_BYTE_LEVEL_OPTIONS}]
+        and all(token["content"].startswith("<") for token in definition["added_tokens"])
+        and model.get("end_of_word_suffix") == _WORD_END
+        and not model.get("ignore_merges")
+        and all(symbol + _WORD_END in model["vocab"] for symbol in pre_tokenizers.ByteLevel.alphabet())
+    )
+
+
+def _is_wordwise(definition: dict) -> bool:
+    """Whether a text's ids are certain to be those of its space-separated parts, one after another."""
+    splits = _stages(definition["pre_tokenizer"], "pretokenizers")
     return (
-        all(stage in _WORDWISE_NORMALIZERS for stage in stages(definition["normalizer"], "normalizers"))
+        all(stage in _WORDWISE_NORMALIZERS for stage in _stages(definition["normalizer"], "normalizers"))
         and any(stage in _SPACE_DROPPING_SPLITS for stage in splits[:1])
         and all(stage["type"] == "ByteLevel" for stage in splits[1:])
         and not any(" " in token["content"] for token in definition["added_tokens"])

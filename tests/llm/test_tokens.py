@@ -47,6 +47,13 @@ def test_encoding_by_word_gives_the_ids_of_the_library(codec, library, texts):
     assert codec.encode([text.encode() for text in texts]).to_pylist() == expected
 
 
+def test_plain_words_and_their_near_misses_get_the_ids_of_the_library(codec, library):
+    shapes = ["{}", "{}.", "Ab{}c,", "ab{}", "ab.{}", "{}ab.,"]
+    texts = [shape.format(chr(point)) for point in range(0x400) for shape in shapes]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert codec.encode([text.encode() for text in texts]).to_pylist() == expected
+
+
 def test_a_full_word_cache_changes_no_ids(codec, library, monkeypatch):
     monkeypatch.setattr(tokenizer, "WORD_CACHE_BYTES", 2000)
     for text in (prose(random.Random(seed), 400) for seed in range(4)):
