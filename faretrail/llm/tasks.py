@@ -92,6 +92,13 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterable[Columns
     return rows.mapInArrow(by_batch, schema)
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
+    """The texts and the rows of each block, from batches with a binary column `text`."""
+    for batch in batches:
+        for start, block in _blocks(batch["text"], block_bytes):
+            yield block, batch.slice(start, len(block))
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[list[bytes], pa.RecordBatch], Iterable[Columns]],
@@ -101,9 +108,8 @@ def map_texts(
     """The rows that `function(texts, rows)` yields for each block of rows with a column `text`."""
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for start, block in _blocks(batch["text"], block_bytes):
-                yield from function(block, batch.slice(start, len(block)))
+        for texts, block in text_blocks(batches, block_bytes):
+            yield from function(texts, block)
 
     return map_batches(rows.withColumn("text", F.col("text").cast("binary")), by_block, schema)
 
