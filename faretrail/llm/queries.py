@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretrail.llm.alignment import alignment_scores, index_links
 from faretrail.llm.chunk_encoding import encode_documents
 from faretrail.llm.exact_search import quantized, top_inner_products
 from faretrail.llm.graph_search import search_to_recall
+from faretrail.llm.infilling import fill_in_middle, restored_text
 from faretrail.llm.language import learn_profiles
 from faretrail.llm.licenses import learn_licenses, scan_licenses
 from faretrail.llm.minhash import MinHashScheme
@@ -13,11 +15,21 @@ from faretrail.llm.near_duplicates import near_duplicate_groups
 from faretrail.llm.neighbour_graph import build_graph
 from faretrail.llm.packing import cut_pieces, pack_pieces
 from faretrail.llm.quality import learn_quality
-from faretrail.llm.settings import END_OF_TEXT_ID, MIN_QUALITY, MIN_TOXICITY, SEQUENCE_TOKENS, TOKENIZER_FILE
+from faretrail.llm.settings import (
+    ALIGNED_TOKENIZER_FILES,
+    END_OF_TEXT_ID,
+    MIN_QUALITY,
+    MIN_TOXICITY,
+    SEQUENCE_TOKENS,
+    TOKENIZER_FILE,
+)
 from faretrail.llm.substrings import remove_repeats
-from faretrail.llm.tables import read_documents, read_labels, read_vectors
+from faretrail.llm.tables import read_documents, read_labels, read_pages, read_vectors
+from faretrail.llm.token_groups import TokenizerPair
 from faretrail.llm.tokenizer import read_tokenizer
 from faretrail.llm.toxicity import learn_toxicity
+from faretrail.llm.warc import read_archive, resolve_revisits, write_archive
+from faretrail.scratch import scratch_path
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -97,6 +109,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from a WARC archive that holds repeated payloads once."""
+    archive = scratch_path(spark, "archive")
+    write_archive(read_pages(spark, folder), archive)
+    size, digest = F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
+    records = resolve_revisits(read_archive(spark, archive), size, digest)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for infilling, with digests of the result and of the text restored from it."""
+    restored = restored_text(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return fill_in_middle(read_documents(spark, folder)).withColumns(digests).drop("output")
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are in the corpus."""
+    digest = F.expr("IF(groups = '', '', sha2(groups, 256)) AS groups_sha256")
+    index = index_links(read_documents(spark, folder), TokenizerPair.read(*ALIGNED_TOKENIZER_FILES), digest)
+    return alignment_scores(index).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -110,5 +147,8 @@ QUERIES = {
         nearest_embeddings,
         document_licenses,
         quality_scores,
+        archived_pages,
+        infilling_digests,
+        token_alignments,
     )
 }

@@ -8,6 +8,10 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/pages.parquet")
+
+
 def read_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
     """`doc_id`, and one column of the labels as `label`."""
     return spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col(column).alias("label"))

@@ -20,7 +20,10 @@ from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import documents, edited, labels, prose
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicates, queries.largest_inner_products])
+@pytest.mark.parametrize(
+    "query",
+    [queries.near_duplicates, queries.largest_inner_products, queries.archived_pages, queries.infilling_digests],
+)
 def test_query_returns_what_its_statement_does(spark, sample_folder, query):
     assert_same_table(query(spark, sample_folder), run_sql(sample_folder, statement(query.__name__)))
 
@@ -53,11 +56,11 @@ def test_digests_are_those_of_the_library(spark, sample_folder):
 
 
 def test_empty_tables_give_empty_results(spark, sample_folder, tmp_path):
-    for name in ("documents", "labels", "embeddings"):
+    for name in ("documents", "labels", "embeddings", "pages"):
         spark.read.parquet(f"{sample_folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     with ThreadPoolExecutor(max_workers=4) as pool:
         jobs = [*queries.QUERIES.values(), corpus_pipeline.run]
-        assert list(pool.map(lambda job: records(job(spark, str(tmp_path))), jobs)) == [[]] * 11
+        assert list(pool.map(lambda job: records(job(spark, str(tmp_path))), jobs)) == [[]] * 14
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
