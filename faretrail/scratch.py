@@ -1,6 +1,8 @@
 """Working space in the shared folder that `spark.checkpoint.dir` names, safe from lost executors."""
 
 import tempfile
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,7 +16,9 @@ from faretrail.sources import filesystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_step_paths: ContextVar[list[str]] = ContextVar("step_paths")
+_step_tables: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("step_tables")
+_releasing_writes: Counter[SparkSession] = Counter()
+_releasing_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,20 +54,28 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
+@contextmanager
+def tidying() -> Iterator[list[tuple[SparkSession, str]]]:
+    """Delete the scratch tables that are staged within this block, once it has ended well."""
+    own_tables: list[tuple[SparkSession, str]] = []
+    outer = _step_tables.set(own_tables)
+    try:
+        yield own_tables
+    finally:
+        _step_tables.reset(outer)
+    for spark, path in own_tables:
+        _delete_own(spark, path)
+
+
 def tidy_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorate a function so that its result is staged, and the tables that it staged on the way are deleted."""
 
     @wraps(step)
     def tidily(*args: object, **options: object) -> DataFrame:
-        own_paths: list[str] = []
-        outer = _step_paths.set(own_paths)
-        try:
-            rows = step(*args, **options)
-        finally:
-            _step_paths.reset(outer)
-        result = staged(rows, step.__name__.strip("_"))
-        for path in own_paths:
-            _delete_own(rows.sparkSession, path)
+        with tidying() as own_tables:
+            result = staged(step(*args, **options), step.__name__.strip("_"))
+            kept = own_tables.pop()
+        _step_tables.get([]).append(kept)
         return result
 
     return tidily
@@ -89,7 +101,7 @@ class LoopState:
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with _shuffles_released(rows.sparkSession):
         rows.write.parquet(path)
-    _step_paths.get([]).append(path)
+    _step_tables.get([]).append((rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -101,12 +113,22 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, and not at some later garbage collection."""
-    was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
-    if not was_on:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    """Have Spark free a write's shuffle files when it ends, and not at some later garbage collection.
+
+    A session that has the setting, as those of `build_session` do, is left alone. In any other it is on
+    from the first of several concurrent writes to the last.
+    """
+    with _releasing_lock:
+        is_ours = spark in _releasing_writes or spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+        if is_ours:
+            _releasing_writes[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        if not was_on:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+        if is_ours:
+            with _releasing_lock:
+                _releasing_writes[spark] -= 1
+                if not _releasing_writes[spark]:
+                    del _releasing_writes[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
