@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faretrail import catalog
 from faretrail.operators.searches import search_plan
-from faretrail.plans import archive, daily, ingest, merge, network, report
+from faretrail.plans import archive, audit, daily, ingest, merge, network, report
 from faretrail.session import build_session
 from faretrail.settings import REPORT_PERIOD, REPORT_ROUTE_ID, Period
 from faretrail.sources import inventory, landing, schemas, sqlite
+from faretrail.sources.buckets import BucketedHistory
 from faretrail.sources.store import Store, StoreError
 from faretrail.sources.versions import publish
-from faretrail.streaming import alerts, fares
-from faretrail.streaming.ingest import ingest_landed_runs
+from faretrail.streaming import alerts, deliveries, fares
+from faretrail.streaming.ingest import ingest_landed_lines, ingest_landed_runs
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ STREAMS = {
     "rolling-prices": fares.RollingRoutePrices,
     "collection-spells": fares.CollectionSpells,
     "price-drops": alerts.PriceDropAlerts,
+    "deliveries": deliveries.DeliveredOffers,
     "failures": alerts.FailureAlerts,
     "rejects": alerts.RejectAlerts,
 }
@@ -47,7 +49,7 @@ PATH_HELP = {
     "rules": "route rules",
     "pages": "landed search pages, as Parquet",
     "lines": "folder of raw JSON Lines pages",
-    "landing": "folder in which Parquet files land",
+    "landing": "folder in which files land, or a table of a store",
     "progress": "folder in which the job remembers what it has read",
     "tables": "folder of tables, such as a store",
     "file": "SQLite file that every machine can read at this path",
@@ -86,19 +88,19 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _log_ingested(ingested: ingest.Ingested) -> None:
-    counts = ingested.journeys.rows.count(), ingested.offers.rows.count(), ingested.rejects.count()
+    counts = ingested.journeys.count, ingested.offers.count, ingested.failure_count
     log.info("Added %d journeys and %d offers; met %d failures", *counts)
 
 
 def sync_stations(spark: SparkSession, args: Namespace) -> None:
     """Resolve wanted station names and update the station table, all or nothing; report the hits."""
-    _deliver(network.sync_stations(_store(spark, args), *_station_inputs(spark, args)), args.output)
+    _deliver(network.sync_stations(_store(spark, args), *_station_inputs(spark, args)).rows, args.output)
 
 
 def build_routes(spark: SparkSession, args: Namespace) -> None:
     """Insert the routes that the rules yield, and report them."""
     rules = _input(spark, args, args.rules, schemas.ROUTE_RULES)
-    _deliver(network.build_routes(_store(spark, args), rules), args.output)
+    _deliver(network.build_routes(_store(spark, args), rules).rows, args.output)
 
 
 def build_network(spark: SparkSession, args: Namespace) -> None:
@@ -124,9 +126,26 @@ def run_day(spark: SparkSession, args: Namespace) -> None:
 
 def archive_journeys(spark: SparkSession, args: Namespace) -> None:
     """Move the journeys that arrived before a time, and their offers, to an archive."""
+    archive.archive_past_journeys(_store(spark, args), Store(spark, args.archive), args.before)
+
+
+def list_obsolete(spark: SparkSession, args: Namespace) -> None:
+    """Print the store's day folders that nothing reads any more, for a retention rule to remove."""
+    for folder in _store(spark, args).layout().obsolete_folders():
+        print(folder)
+
+
+def audit_store(spark: SparkSession, args: Namespace) -> None:
+    """Count the breaches of the store's rules, scanning only the days that changed since the last audit."""
     store = _store(spark, args)
-    archive.archive_past_journeys(store, Store(spark, args.archive), args.before)
-    log.info("The live offers are in %s", store.path(schemas.OFFERS))
+    store.require(*schemas.LIVE_TABLES)
+    found = audit.audit_changes(store)
+    _deliver(found.by_day if args.by_day else found.totals, args.output)
+
+
+def bucket_history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the copy of the history that is bucketed by journey up to date; analyses then use it."""
+    BucketedHistory(_store(spark, args)).refresh(args.buckets)
 
 
 def plan_searches(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +168,8 @@ def ingest_lines(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_landed(spark: SparkSession, args: Namespace) -> None:
     """Take in the page files that have landed since the last call, then end."""
-    ingest_landed_runs(_store(spark, args), args.landing, args.progress, max_files=args.max_files)
+    take_in = ingest_landed_runs if args.format == "parquet" else ingest_landed_lines
+    take_in(_store(spark, args), args.landing, args.progress, max_files=args.max_files)
 
 
 def import_tables(spark: SparkSession, args: Namespace) -> None:
@@ -263,6 +283,7 @@ def build_parser() -> ArgumentParser:
     command(ingest_lines, "store", "lines")
     landed = command(ingest_landed, "store", "landing", "progress")
     landed.add_argument("--max-files", type=int, help="files per batch")
+    landed.add_argument("--format", choices=FORMATS, default="parquet", help="json for raw JSON Lines")
 
     command(import_tables, "store", "tables")
     command(import_sqlite, "store", "file")
@@ -278,6 +299,11 @@ def build_parser() -> ArgumentParser:
     whole_day.add_argument("--format", choices=FORMATS, default="parquet", help="of names, lookups and rules")
     archiving = command(archive_journeys, "store", "archive")
     archiving.add_argument("--before", type=datetime.fromisoformat, required=True, help="with an offset")
+    command(list_obsolete, "store")
+    auditing = command(audit_store, "store")
+    auditing.add_argument("--by-day", action="store_true", help="show on which days the breaches lie")
+    auditing.add_argument("--output", help=optional_output)
+    command(bucket_history, "store").add_argument("--buckets", type=int, help="default: as before, or as in a shuffle")
 
     command(stream, "landing", "output").add_argument("name", choices=STREAMS)
     command(stream_summary, "offers", "journeys", "output")
@@ -299,7 +325,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("faretrail").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except (StoreError, ValueError, PySparkException) as error:
+    except (StoreError, FileNotFoundError, ValueError, PySparkException) as error:
         log.error("%s", error)
         return 1
     return 0

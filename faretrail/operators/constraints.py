@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
@@ -27,9 +27,12 @@ class Constraints:
     def unique(self) -> dict[str, Sequence[str]]:
         return {"repeated_id": [self.id_column], "repeated_key": self.key}
 
+    @property
+    def is_incomplete(self) -> Column:
+        return F.expr(" OR ".join(f"{name} IS NULL" for name in self.rows.columns if name not in OPTIONAL_COLUMNS))
+
     def incomplete(self) -> DataFrame:
-        required = [name for name in self.rows.columns if name not in OPTIONAL_COLUMNS]
-        return self.rows.where(" OR ".join(f"{name} IS NULL" for name in required))
+        return self.rows.where(self.is_incomplete)
 
     def orphans(self, column: str) -> DataFrame:
         known = self.parents[column].toDF(column).distinct()
@@ -97,13 +100,22 @@ def check_export(journey_exports: DataFrame, offer_exports: DataFrame, routes: D
     return breaches(journeys).unionByName(breaches(offers))
 
 
-def audit_store(stations: DataFrame, routes: DataFrame, journeys: DataFrame, offers: DataFrame) -> DataFrame:
-    """How many stored rows break each rule; all zeros in a sound store."""
-    station_ids = stations.select("station_id")
+def audit_network(stations: DataFrame, routes: DataFrame) -> DataFrame:
+    """How many stations and routes break each rule."""
     tables = [
         Constraints("stations", stations, "station_id", ["station_name"]),
-        Constraints("routes", routes, "route_id", ROUTE_KEY, dict.fromkeys(ROUTE_KEY, station_ids)),
-        Constraints("journeys", journeys, "journey_id", JOURNEY_KEY, {"route_id": routes.select("route_id")}),
-        Constraints("offers", offers, "offer_id", OFFER_KEY, {"journey_id": journeys.select("journey_id")}),
+        Constraints("routes", routes, "route_id", ROUTE_KEY, dict.fromkeys(ROUTE_KEY, stations.select("station_id"))),
     ]
     return reduce(DataFrame.unionByName, map(breach_counts, tables))
+
+
+def audit_store(
+    stations: DataFrame, routes: DataFrame, journeys: DataFrame, offers: DataFrame, archived: DataFrame | None = None
+) -> DataFrame:
+    """How many stored rows break each rule; all zeros in a sound store. Offers may refer to `archived` journeys."""
+    known = journeys if archived is None else journeys.unionByName(archived)
+    tables = [
+        Constraints("journeys", journeys, "journey_id", JOURNEY_KEY, {"route_id": routes.select("route_id")}),
+        Constraints("offers", offers, "offer_id", OFFER_KEY, {"journey_id": known.select("journey_id")}),
+    ]
+    return reduce(DataFrame.unionByName, map(breach_counts, tables), audit_network(stations, routes))

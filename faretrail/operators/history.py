@@ -37,6 +37,13 @@ def offer_history(offers: DataFrame, journeys: DataFrame) -> DataFrame:
     return with_days_in_advance(offers.drop("route_id").join(journeys, "journey_id"))
 
 
+def with_previous_offers(history: DataFrame) -> DataFrame:
+    """Number each journey's offers in `observation_no`, and add the `previous_price`, if that offer had one."""
+    return history.withColumns(
+        {"observation_no": F.row_number().over(by_journey()), "previous_price": F.lag("price").over(by_journey())}
+    )
+
+
 def priced_history(offers: DataFrame, journeys: DataFrame, period: Period | None = None) -> DataFrame:
     return offer_history(filter_priced_offers(offers, period), journeys)
 

@@ -15,6 +15,7 @@ from faretrail.sources.schemas import PAGE_KEY, RESULT_KEY, SEARCH_KEY
 
 PAGE_FAILURES = ("request_failed", "no_journeys")
 FATAL_DEFECTS = ("invalid_document", "no_legs", "no_arrival", "no_station")
+IS_FAILURE = "verdict NOT IN ('accepted', 'late')"
 
 
 def _earlier_results() -> WindowSpec:
@@ -138,7 +139,7 @@ def accepted_results(readings: DataFrame) -> DataFrame:
 def failures(readings: DataFrame, *more_columns: str) -> DataFrame:
     """The failures that were met. `scope` tells whether one cost the rest of its search or a row."""
     scope = "IF(verdict = 'bad_departure', 'row', 'search') AS scope"
-    failed = readings.where("verdict NOT IN ('accepted', 'late')")
+    failed = readings.where(IS_FAILURE)
     return failed.selectExpr(*RESULT_KEY, scope, "verdict AS reason", "detail", *more_columns)
 
 

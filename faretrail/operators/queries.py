@@ -9,7 +9,9 @@ from faretrail.functions import slimming, times
 from faretrail.operators import constraints, curves, history, pages, routes, searches, sightings, spelling, stations
 from faretrail.operators.exports import price_agreement
 from faretrail.settings import NEXT_RUN, REPORT_PERIOD
+from faretrail.sources.buckets import read_history
 from faretrail.sources.schemas import (
+    ARCHIVED_JOURNEYS,
     HISTORY_TABLES,
     JOURNEY_EXPORTS,
     JOURNEY_PAGES,
@@ -25,6 +27,7 @@ from faretrail.sources.schemas import (
     STATION_REQUESTS,
     STATIONS,
 )
+from faretrail.sources.store import Store
 from faretrail.sources.tables import empty_table, read_table, read_tables
 
 
@@ -230,13 +233,14 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def collector_price_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Per route, how often a second collector's prices agree with the store's nearest observations."""
-    stored = history.offer_history(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    stored = history.offer_history(*read_history(Store(spark, folder)))
     return price_agreement(*read_tables(spark, folder, OFFER_EXPORTS, JOURNEY_EXPORTS, ROUTES), stored)
 
 
 def store_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored rows break each of the store's rules."""
-    return constraints.audit_store(*read_tables(spark, folder, *HISTORY_TABLES))
+    archived = Store(spark, folder).read(ARCHIVED_JOURNEYS)
+    return constraints.audit_store(*read_tables(spark, folder, *HISTORY_TABLES), archived)
 
 
 def epoch_seconds(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,13 +265,13 @@ def filter_priced_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 def offer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every offer with its journey's route and departure."""
-    joined = history.offer_history(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    joined = history.offer_history(*read_history(Store(spark, folder)))
     return joined.select("journey_id", "scrape_ts", "route_id", "departure", "price", "currency")
 
 
 def days_in_advance(spark: SparkSession, folder: str) -> DataFrame:
     """The lead time of every offer."""
-    joined = history.offer_history(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    joined = history.offer_history(*read_history(Store(spark, folder)))
     return joined.select("offer_id", "scrape_ts", "departure", "days_in_advance")
 
 

@@ -18,6 +18,7 @@ from faretrail.functions.times import whole_seconds
 from faretrail.sources.schemas import JOURNEY_KEY, OFFER_KEY, PAGE_KEY, RESULT_KEY
 
 SEEN_ORDER = ("scrape_ts", "travel_date", "page_no", "pos")
+SIGHTING_KEY = [*JOURNEY_KEY, "scrape_ts"]
 
 
 def new_journeys(
@@ -44,9 +45,29 @@ def first_offers(sightings: DataFrame) -> DataFrame:
     )
 
 
-def new_offers(candidates: DataFrame, offers: DataFrame, above: int) -> DataFrame:
-    """The candidates whose journey and run have no stored offer, with ids greater than `above`."""
-    return assign_ids(candidates.join(offers, OFFER_KEY, "left_anti"), OFFER_KEY, "offer_id", above)
+def first_journeys(journeys: DataFrame) -> DataFrame:
+    """One journey per route, departure and arrival. Should an imported history repeat one, its least id counts."""
+    return first_per_key(journeys, JOURNEY_KEY, ["journey_id"])
+
+
+def with_journey_keys(offers: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The offers with the route, departure and arrival of their journeys."""
+    return offers.drop("route_id").join(journeys.select("journey_id", *JOURNEY_KEY), "journey_id")
+
+
+def new_offers(candidates: DataFrame, journeys: DataFrame, offers: DataFrame, above: int) -> DataFrame:
+    """The candidates whose journey and run have no offer yet, with its id and one of their own greater than `above`."""
+    unknown = candidates.join(with_journey_keys(offers, journeys), SIGHTING_KEY, "left_anti")
+    return assign_ids(resolve_journey_ids(unknown, first_journeys(journeys)), OFFER_KEY, "offer_id", above)
+
+
+def earlier_sightings(candidates: DataFrame, offers: DataFrame) -> DataFrame:
+    """The stored offers, read in full, whose run saw one of the candidates first; with that one's price and place.
+
+    An offer that does not know where it was seen, being imported or merged, is never among them.
+    """
+    stored = offers.where("seen_at IS NOT NULL").selectExpr(*OFFER_KEY, "offer_id", "insert_no", "seen_at AS stored_at")
+    return candidates.join(stored, OFFER_KEY).where("seen_at < stored_at").drop("stored_at", "departure")
 
 
 def with_payloads(offers: DataFrame, pages: DataFrame) -> DataFrame:

@@ -1,65 +1,81 @@
 """Moving past journeys and their offers out of the live store, so that it stays small.
 
 A journey's document rarely changes from one run to the next. The archive holds each distinct one once
-per journey, and its offers point to it by a SHA-256 digest.
+per journey, and its offers point to it by a SHA-256 digest. The store keeps an index of what has left,
+by day and without documents, so that late runs and exports are checked against it without the archive.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import first_per_key, join_on_group
-from faretrail.scratch import staged
-from faretrail.sources.schemas import JOURNEYS, OFFERS, Table
-from faretrail.sources.store import Store, StoreError, days_of
-
-_OFFER_FACTS = {name: kind for name, kind in OFFERS.columns.items() if name != "payload"}
-_DOCUMENT_KEY = ["journey_id", "digest"]
-
-# All three are filed under the journey's day of arrival, so each run of the job adds new days.
-PAST_JOURNEYS = Table("past_journeys", JOURNEYS.columns, ["journey_id"], by_day_of="arrival")
-PAST_OFFERS = Table(
-    "past_offers", {**_OFFER_FACTS, "digest": "binary", "arrival": "timestamp"}, ["offer_id"], by_day_of="arrival"
-)
-PAST_DOCUMENTS = Table(
-    "past_documents",
-    {"journey_id": "bigint", "route_id": "bigint", "arrival": "timestamp", "digest": "binary", "payload": "string"},
-    _DOCUMENT_KEY,
-    by_day_of="arrival",
+from faretrail.functions.times import utc_date
+from faretrail.scratch import staged, tidying
+from faretrail.sources.schemas import (
+    ARCHIVED_JOURNEYS,
+    ARCHIVED_OFFERS,
+    JOURNEY_KEY,
+    JOURNEYS,
+    OFFERS,
+    PAST_DOCUMENTS,
+    PAST_JOURNEYS,
+    PAST_OFFERS,
+    Table,
 )
+from faretrail.sources.store import Rewrite, Store, StoreError, days_of
+
+_DOCUMENT_KEY = PAST_DOCUMENTS.key
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2("payload", 256)).alias("digest")
 
 
+@tidying()
 def archive_past_journeys(store: Store, archive: Store, cutoff: datetime) -> None:
-    """Move the journeys that arrive before `cutoff`, with their offers. Offers without a journey stay.
+    """Move the journeys that arrive before `cutoff` with their offers, and late offers of journeys moved before.
 
-    The live store changes in one step at the end, and only if the archive gives every row back. Until
-    then a stop leaves it whole, and a rerun adds just what the archive still lacks.
+    Offers without a journey stay. The key columns tell which days lose rows, and no other day is rewritten
+    or has its documents read. The live store changes in one step at the end, and only if the archive gives
+    every row back. Until then a stop leaves it whole, and a rerun adds just what the archive still lacks.
     """
     store.require(JOURNEYS, OFFERS)
-    journeys = store.read(JOURNEYS)
-    is_past = F.col("arrival") < cutoff
+    for table in (JOURNEYS, OFFERS):
+        store.settle_inserts(table)
+    is_past, live_offers = F.col("arrival") < cutoff, store.read(OFFERS.in_full)
+    journey_days = days_of(store.read(JOURNEYS).where(is_past), "arrival")
+    journeys = store.read_days(JOURNEYS.in_full, journey_days)
     past = journeys.where(is_past)
-    days = days_of(past, "arrival")
-    if not days:
-        return
-    offers = staged(store.read(OFFERS).join(past.select("journey_id", "arrival"), "journey_id", "left"), "offers")
-    moving = offers.where("arrival IS NOT NULL").select("*", _digest())
 
+    gone = past.unionByName(store.read_referred(ARCHIVED_JOURNEYS.in_full, live_offers))
+    gone = staged(gone.groupBy("journey_id").agg(F.min("arrival").alias("arrival")), "journeys")
+    touched = live_offers.select("journey_id", "scrape_ts").join(gone, "journey_id")
+    run_days, arrival_days = touched.select(*(F.collect_set(utc_date(at)) for at in ("scrape_ts", "arrival"))).first()
+
+    rewrites = []
+    if run_days:
+        offers = store.read_days(OFFERS.in_full, run_days)
+        moving = staged(offers.drop("arrival").join(gone, "journey_id").select("*", _digest()), "offers")
+        _hand_over_offers(archive, moving, arrival_days)
+        rewrites += [Rewrite(OFFERS, offers.join(gone, "journey_id", "left_anti"), run_days)]
+        rewrites += [Rewrite(ARCHIVED_OFFERS, moving)]
+    if journey_days:
+        archive.append_missing(PAST_JOURNEYS, past)
+        _require_held(PAST_JOURNEYS, past, archive.read_days(PAST_JOURNEYS, journey_days))
+        rewrites += [Rewrite(JOURNEYS, journeys.where(~is_past), journey_days), Rewrite(ARCHIVED_JOURNEYS, past)]
+    if rewrites:
+        store.rewrite(*rewrites, archive=archive)
+
+
+def _hand_over_offers(archive: Store, moving: DataFrame, days: list[date]) -> None:
     documents = first_per_key(moving.where("payload IS NOT NULL"), _DOCUMENT_KEY, ["offer_id"])
     archive.append_missing(PAST_DOCUMENTS, documents)
     archive.append_missing(PAST_OFFERS, moving)
-    archive.append_missing(PAST_JOURNEYS, past)
-
     intact = archive.read_days(PAST_DOCUMENTS, days).select("journey_id", _digest(), F.lit(True).alias("is_intact"))
     held = archive.read_days(PAST_OFFERS, days).join(intact, _DOCUMENT_KEY, "left")
     _require_held(PAST_OFFERS, moving, held.where("is_intact OR digest IS NULL"))
-    _require_held(PAST_JOURNEYS, past, archive.read_days(PAST_JOURNEYS, days))
-    store.start_generation(journeys.where(~is_past.eqNullSafe(True)), offers.where("arrival IS NULL"))
 
 
 def _require_held(table: Table, rows: DataFrame, held: DataFrame) -> None:
@@ -71,14 +87,46 @@ def _require_held(table: Table, rows: DataFrame, held: DataFrame) -> None:
 def whole_history(store: Store, archive: Store) -> tuple[DataFrame, DataFrame]:
     """Journeys and offers of both places, with their `place`. What a stopped job left in both counts as live."""
     documents = archive.read(PAST_DOCUMENTS).select(*_DOCUMENT_KEY, "payload")
-    restored = archive.read(PAST_OFFERS).join(documents, _DOCUMENT_KEY, "left")
+    restored = _moved(store, OFFERS, archive.read(PAST_OFFERS)).join(documents, _DOCUMENT_KEY, "left")
+    journeys = _placed(store.read(JOURNEYS), _moved(store, JOURNEYS, archive.read(PAST_JOURNEYS)))
+    return journeys, _placed(store.read(OFFERS), restored)
+
+
+def _moved(store: Store, table: Table, archived: DataFrame) -> DataFrame:
+    return archived.join(store.read(table), table.id_column, "left_anti")
+
+
+def _placed(live: DataFrame, moved: DataFrame) -> DataFrame:
+    return live.selectExpr("*", "'live' AS place").union(moved.selectExpr(*live.columns, "'archive' AS place"))
 
-    def together(table: Table, archived: DataFrame) -> DataFrame:
-        moved = archived.join(store.read(JOURNEYS), "journey_id", "left_anti")
-        live = store.read(table).selectExpr("*", "'live' AS place")
-        return live.unionByName(moved.selectExpr(*table.columns, "'archive' AS place"))
 
-    return together(JOURNEYS, archive.read(PAST_JOURNEYS)), together(OFFERS, restored)
+def connection_totals(store: Store, archive: Store) -> DataFrame:
+    """Per route, departure and arrival with offers in either place: its journeys, and what those offers amount to.
+
+    `journey_rows` is 1 throughout a sound history, and `journey_id` is the least id.
+    """
+    journeys, _ = whole_history(store, archive)
+    offers = _placed(store.read(OFFERS).drop("payload"), _moved(store, OFFERS, archive.read(PAST_OFFERS)))
+    seen = offers.groupBy("journey_id").agg(
+        F.count("*").alias("offer_count"),
+        F.count("price").alias("priced_count"),
+        F.min("price").alias("min_price"),
+        F.max("scrape_ts").alias("last_seen"),
+    )
+    return (
+        journeys.join(seen, "journey_id", "left")
+        .groupBy(*JOURNEY_KEY)
+        .agg(
+            F.count("*").alias("journey_rows"),
+            F.min("journey_id").alias("journey_id"),
+            F.min("place").alias("place"),
+            F.sum("offer_count").alias("offer_count"),
+            F.sum("priced_count").alias("priced_count"),
+            F.min("min_price").alias("min_price"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .where("offer_count > 0")
+    )
 
 
 def holdings(store: Store, archive: Store) -> DataFrame:

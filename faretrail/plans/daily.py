@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.operators.constraints import audit_store
 from faretrail.plans import ingest, network, report
+from faretrail.plans.audit import audit_changes
 from faretrail.settings import Period
-from faretrail.sources.schemas import HISTORY_TABLES
 from faretrail.sources.store import Store
 from faretrail.sources.versions import publish
 
@@ -57,5 +56,5 @@ def run_day(
     except network.StationUpdateRefused as refusal:
         log.warning("%s", refusal)
     ingested = ingest.ingest_pages(store, pages)
-    audit = publish(audit_store(*map(store.read, HISTORY_TABLES)), f"{output}/audit")
+    audit = publish(audit_changes(store).totals, f"{output}/audit")
     return Day(ingested, audit, report.write_price_report(store, output, period))

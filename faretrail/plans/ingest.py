@@ -1,7 +1,7 @@
 """The daily job: landed search pages become journeys, offers and rejects in the store.
 
-Journeys are written before their offers, and each write first leaves out what the store holds. A
-rerun therefore completes a job that stopped halfway, and a replay adds nothing.
+Journeys are written before their offers, and each write first leaves out what the store holds or has
+archived. A rerun therefore completes a job that stopped halfway, and a replay adds nothing.
 """
 
 from collections.abc import Sequence
@@ -12,90 +12,142 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.operators.pages import accepted_results, failures, read_searches
+from faretrail.functions.times import utc_date
+from faretrail.metrics import Tally
+from faretrail.operators.pages import IS_FAILURE, accepted_results, failures, read_searches
 from faretrail.operators.sightings import (
     SEEN_ORDER,
+    earlier_sightings,
     first_offers,
     new_journeys,
     new_offers,
     resolve_journey_ids,
     with_payloads,
 )
-from faretrail.scratch import checkpointed
+from faretrail.scratch import checkpointed, staged
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources import landing
 from faretrail.sources.schemas import JOURNEYS, OFFERS, REJECTS, Table
-from faretrail.sources.store import ID_BLOCK, Store, days_of
+from faretrail.sources.store import ID_BLOCK, Rewrite, Store, days_of
 
 
 @dataclass(frozen=True)
 class Inserted:
-    """An insert into some days of a table, whose rows got the ids greater than `above`."""
+    """An insert of `count` rows into some days of a table. They got the ids greater than `above`."""
 
     store: Store
     table: Table
     days: list[date]
     above: int
+    count: int
 
     @property
     def is_new(self) -> Column:
         return F.col(self.table.id_column) > self.above
 
     @cached_property
-    def stored(self) -> DataFrame:
-        """All rows of those days, as read back."""
-        return self.store.read_days(self.table, self.days)
+    def known(self) -> DataFrame:
+        """All rows of those days, live or archived, as read back."""
+        return self.store.read_known(self.table, self.days)
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
         """The rows that this insert added."""
-        return self.stored.where(F.col(self.table.id_column).between(self.above + 1, self.above + ID_BLOCK))
+        is_own = F.col(self.table.id_column).between(self.above + 1, self.above + ID_BLOCK)
+        return self.store.read_days(self.table, self.days).where(is_own)
 
 
 @dataclass(frozen=True)
 class Ingested:
+    """What an ingest read and wrote. Its counts were taken on the way, so asking for them starts no job."""
+
     readings: DataFrame
     journeys: Inserted
     offers: Inserted
+    accepted_count: int
+    failure_count: int
 
     @property
     def rejects(self) -> DataFrame:
         return failures(self.readings)
 
+    @property
+    def counts(self) -> dict[str, int]:
+        return {
+            "accepted_results": self.accepted_count,
+            "new_journeys": self.journeys.count,
+            "new_offers": self.offers.count,
+            "failures": self.failure_count,
+        }
 
-def insert_journeys(store: Store, sightings: DataFrame, order: Sequence[str] = SEEN_ORDER) -> Inserted:
-    """Append the sighted journeys that are new. Stored ones keep their id and token."""
+
+def insert_journeys(
+    store: Store, sightings: DataFrame, order: Sequence[str] = SEEN_ORDER, days: list[date] | None = None
+) -> Inserted:
+    """Append the sighted journeys that are new. Stored and archived ones keep their id and token.
+
+    A caller that knows the `days` on which they arrive saves a pass over them.
+    """
     above = store.reserve_ids(JOURNEYS, OFFERS)
-    days = days_of(sightings, "arrival")
-    store.append(JOURNEYS, new_journeys(sightings, store.read_days(JOURNEYS, days), above, order))
-    return Inserted(store, JOURNEYS, days, above)
+    days = days_of(sightings, "arrival") if days is None else days
+    count = store.append(JOURNEYS, new_journeys(sightings, store.read_known(JOURNEYS, days), above, order))
+    return Inserted(store, JOURNEYS, days, above, count)
 
 
-def insert_offers(store: Store, sightings: DataFrame, journeys: DataFrame, pages: DataFrame) -> Inserted:
-    """Append each run's first offer for each of the stored journeys, unless the store has one for that run."""
+def insert_offers(
+    store: Store, candidates: DataFrame, days: list[date], journeys: DataFrame, pages: DataFrame | None = None
+) -> Inserted:
+    """Append the candidates, seen on these days, whose journey has no stored or archived offer for their run.
+
+    Their documents come from `pages`. A late offer for an archived journey gets that journey's id, and
+    waits in the live store for the next archiving.
+    """
     above = store.reserve_ids(OFFERS)
-    days = days_of(sightings, "scrape_ts")
-    candidates = resolve_journey_ids(first_offers(sightings), journeys)
-    store.append(OFFERS, with_payloads(new_offers(candidates, store.read_days(OFFERS, days), above), pages))
-    return Inserted(store, OFFERS, days, above)
+    new = new_offers(candidates, journeys, store.read_known(OFFERS, days), above)
+    whole = new.withColumn("payload", F.lit(None)) if pages is None else with_payloads(new, pages)
+    return Inserted(store, OFFERS, days, above, store.append(OFFERS, whole))
+
+
+def revise_offers(store: Store, candidates: DataFrame, days: list[date], pages: DataFrame) -> None:
+    """Let a live offer take the price and document of a sighting that its run made earlier, but that landed later.
+
+    The offer keeps its id. Only a day on which this happens is written anew.
+    """
+    if not store.layout().locate(OFFERS, days).day_folders:
+        return
+    earlier = staged(earlier_sightings(candidates, store.read_days(OFFERS.in_full, days)), "revisions")
+    if revised_days := days_of(earlier, "scrape_ts"):
+        others = store.read_days(OFFERS.in_full, revised_days).join(earlier, "offer_id", "left_anti")
+        store.rewrite(Rewrite(OFFERS, others.unionByName(with_payloads(earlier, pages)), revised_days))
 
 
-def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:
+def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RULES, revise: bool = False) -> Ingested:
     """Take in each search as far as the given pages reach. Failed searches and results are logged, not raised.
 
     Of the store, only the days on which these pages were seen and their journeys arrive are opened.
+    What is stored wins, unless `revise` says that a run is being taken in piecemeal.
     """
     store.create_missing(JOURNEYS, OFFERS, REJECTS)
-    readings = checkpointed(read_searches(pages, rules))
+    is_accepted = F.col("verdict") == "accepted"
+    tally = Tally(
+        accepted=F.count_if(is_accepted),
+        failures=F.count_if(F.expr(IS_FAILURE)),
+        arrival_days=F.collect_set(F.when(is_accepted, utc_date("arrival"))),
+        run_days=F.collect_set(F.when(is_accepted, utc_date("scrape_ts"))),
+    )
+    readings = checkpointed(tally.watch(read_searches(pages, rules)))
     sightings = accepted_results(readings)
 
-    journeys = insert_journeys(store, sightings)
-    ingested = Ingested(readings, journeys, insert_offers(store, sightings, journeys.stored, pages))
-    store.append_missing(REJECTS, ingested.rejects)
-    return ingested
+    journeys = insert_journeys(store, sightings, days=sorted(tally["arrival_days"]))
+    candidates, run_days = first_offers(sightings), sorted(tally["run_days"])
+    if revise:
+        revise_offers(store, resolve_journey_ids(candidates, journeys.known), run_days, pages)
+    offers = insert_offers(store, candidates, run_days, journeys.known, pages)
+    if tally["failures"]:
+        store.append_missing(REJECTS, failures(readings))
+    return Ingested(readings, journeys, offers, tally["accepted"], tally["failures"])
 
 
 def ingest_lines(store: Store, lines: DataFrame, rules: SearchRules = DEFAULT_RULES) -> Ingested:
     """Take in pages that are still JSON Lines text. A page whose line is broken counts as lost."""
-    screened = landing.quarantine_broken(store, landing.parse_page_lines(lines))
-    return ingest_pages(store, landing.pages_of_lines(screened), rules)
+    return ingest_pages(store, landing.screened_pages(store, lines), rules)

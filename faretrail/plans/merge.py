@@ -1,21 +1,14 @@
-"""Merging another collector's export into the store. Nothing stored is changed or doubled."""
+"""Merging another collector's export into the store. Nothing stored or archived is changed or doubled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import first_per_key, join_on_group
 from faretrail.operators import exports
-from faretrail.operators.sightings import new_offers
-from faretrail.plans.ingest import insert_journeys
+from faretrail.operators.sightings import SIGHTING_KEY, first_journeys, with_journey_keys
+from faretrail.plans.ingest import Inserted, insert_journeys, insert_offers
 from faretrail.scratch import checkpointed
-from faretrail.sources.schemas import (
-    JOURNEY_KEY,
-    OFFER_KEY,
-    OFFERS,
-    QUARANTINED_JOURNEYS,
-    QUARANTINED_OFFERS,
-    ROUTES,
-)
+from faretrail.sources.schemas import JOURNEY_KEY, QUARANTINED_JOURNEYS, QUARANTINED_OFFERS, ROUTES
 from faretrail.sources.store import Store, days_of
 
 
@@ -24,6 +17,10 @@ def merge_journeys(store: Store, journey_exports: DataFrame) -> DataFrame:
 
     Returns the usable rows with the id and token that the store now has for each.
     """
+    return _merge_journeys(store, journey_exports)[0]
+
+
+def _merge_journeys(store: Store, journey_exports: DataFrame) -> tuple[DataFrame, Inserted]:
     store.require(ROUTES)
     keyed = checkpointed(exports.keyed_journeys(journey_exports, store.read(ROUTES)))
     store.append_missing(QUARANTINED_JOURNEYS, keyed.where("reason IS NOT NULL"))
@@ -31,11 +28,8 @@ def merge_journeys(store: Store, journey_exports: DataFrame) -> DataFrame:
     usable = keyed.where("reason IS NULL")
     inserted = insert_journeys(store, usable, order=["row_no"])
     stored_id = F.when(~inserted.is_new, F.col("journey_id")).alias("stored_journey_id")
-    return (
-        usable.drop("token")
-        .join(inserted.stored, JOURNEY_KEY)
-        .select("row_no", "source_journey_id", *JOURNEY_KEY, "token", stored_id, "journey_id")
-    )
+    mapped = usable.drop("token").join(first_journeys(inserted.known), JOURNEY_KEY)
+    return mapped.select("row_no", "source_journey_id", *JOURNEY_KEY, "token", stored_id, "journey_id"), inserted
 
 
 def merge_export(store: Store, journey_exports: DataFrame, offer_exports: DataFrame) -> DataFrame:
@@ -43,24 +37,21 @@ def merge_export(store: Store, journey_exports: DataFrame, offer_exports: DataFr
 
     Returns each exported offer with its `outcome` and the price that the store now has for its key.
     """
-    journeys = merge_journeys(store, journey_exports)
-    keyed = checkpointed(exports.keyed_offers(offer_exports, journeys))
+    mapped, journeys = _merge_journeys(store, journey_exports)
+    keyed = checkpointed(exports.keyed_offers(offer_exports, mapped).drop("journey_id"))
     store.append_missing(QUARANTINED_OFFERS, keyed.where("reason IS NOT NULL"))
 
-    days = days_of(keyed, "scrape_ts")
-    above = store.reserve_ids(OFFERS)
-    firsts = first_per_key(keyed.where("reason IS NULL"), OFFER_KEY, ["row_no"])
-    new = new_offers(firsts, store.read_days(OFFERS, days), above)
-    store.append(OFFERS, new.withColumn("payload", F.lit(None)))
+    firsts = first_per_key(keyed.where("reason IS NULL"), SIGHTING_KEY, ["row_no"])
+    offers = insert_offers(store, firsts, days_of(keyed, "scrape_ts"), journeys.known)
 
-    stored = store.read_days(OFFERS, days).select(*OFFER_KEY, "offer_id", "price", "currency")
-    winners = firsts.selectExpr(*OFFER_KEY, "row_no AS first_row").join(stored, OFFER_KEY)
+    stored = first_per_key(with_journey_keys(offers.known, journeys.known), SIGHTING_KEY, ["offer_id"])
+    winners = firsts.selectExpr(*SIGHTING_KEY, "row_no AS first_row").join(stored, SIGHTING_KEY)
     outcome = f"""
         CASE WHEN reason IS NOT NULL THEN 'rejected'
-             WHEN offer_id <= {above} THEN 'known'
+             WHEN offer_id <= {offers.above} THEN 'known'
              WHEN row_no = first_row THEN 'inserted'
              ELSE 'repeat' END AS outcome
     """
-    return join_on_group(keyed.drop("price", "currency"), winners, OFFER_KEY, "left").selectExpr(
+    return join_on_group(keyed.drop("price", "currency"), winners, SIGHTING_KEY, "left").selectExpr(
         "row_no", outcome, *JOURNEY_KEY, "scrape_ts", "price", "currency"
     )

@@ -3,9 +3,12 @@
 import logging
 from dataclasses import dataclass
 from importlib import resources
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from faretrail.metrics import Tally, counts_table
 from faretrail.operators import routes, stations
 from faretrail.scratch import checkpointed, scratch_path
 from faretrail.sources import filesystem
@@ -33,28 +36,35 @@ class StationUpdateRefused(StoreError):
     """The update would have left a null or repeated station name, so none of it was written."""
 
 
+class Load(NamedTuple):
+    """Rows that a job has stored, and their number, which was taken while they were written."""
+
+    rows: DataFrame
+    row_count: int
+
+
 @dataclass(frozen=True)
 class NetworkBuild:
     """The lookup hits that were saved and the routes that were inserted."""
 
     hits: DataFrame
     new_routes: DataFrame
+    counts: dict[str, int]
 
     def load_counts(self) -> DataFrame:
         """Stations saved, with renames and repeats, and routes inserted, without those known already."""
-        saved = self.hits.selectExpr("'stations' AS table_name", "count(*) AS row_count")
-        inserted = self.new_routes.selectExpr("'routes' AS table_name", "count(*) AS row_count")
-        return saved.unionByName(inserted)
+        return counts_table(self.hits.sparkSession, self.counts, "table_name")
 
 
-def sync_stations(store: Store, requests: DataFrame, lookups: DataFrame) -> DataFrame:
+def sync_stations(store: Store, requests: DataFrame, lookups: DataFrame) -> Load:
     """Resolve the names that are not stored and upsert the hits, all or nothing. Returns the hits.
 
     Requests without a hit are recorded in the store's `unresolved_requests` and hold nothing up.
     """
     store.create_missing(STATIONS)
     stored = store.read(STATIONS)
-    answers = checkpointed(stations.answer_requests(stations.missing_stations(requests, stored), lookups))
+    tally = Tally(saved=F.count("station_id"), aliases=F.expr("count_if(outcome = 'alias')"), asked=F.count("*"))
+    answers = checkpointed(tally.watch(stations.answer_requests(stations.missing_stations(requests, stored), lookups)))
     store.append_missing(UNRESOLVED_REQUESTS, answers.where("station_id IS NULL"))
 
     hits = stations.resolved_stations(answers)
@@ -64,28 +74,27 @@ def sync_stations(store: Store, requests: DataFrame, lookups: DataFrame) -> Data
         raise StationUpdateRefused(f"Station names would be missing or repeated, among them {names}")
     store.replace(STATIONS, updated)
 
-    if log.isEnabledFor(logging.INFO):
-        counts = answers.selectExpr("count(station_id)", "count_if(outcome = 'alias')", "count_if(station_id IS NULL)")
-        log.info("Saved %d stations, %d of them named unlike their search term; %d names had no hit", *counts.first())
-    return hits
+    counts = tally["saved"], tally["aliases"], tally["asked"] - tally["saved"]
+    log.info("Saved %d stations, %d of them named unlike their search term; %d names had no hit", *counts)
+    return Load(hits, tally["saved"])
 
 
-def build_routes(store: Store, rules: DataFrame) -> DataFrame:
+def build_routes(store: Store, rules: DataFrame) -> Load:
     """Insert the routes that the rules yield and the store lacks. Returns them with their `rule_no`."""
     store.create_missing(ROUTES)
     pairs = routes.route_union(routes.rule_yields(rules, store.read(STATIONS)))
     new = routes.new_routes(pairs, store.read(ROUTES), store.highest_id(ROUTES, JOURNEYS))
-    store.append(ROUTES, new)
-    if log.isEnabledFor(logging.INFO):
-        log.info("Inserted %d routes", new.count())
-    return new
+    count = store.append(ROUTES, new)
+    log.info("Inserted %d routes", count)
+    return Load(new, count)
 
 
 def build_network(store: Store, requests: DataFrame, lookups: DataFrame, rules: DataFrame) -> NetworkBuild:
     """Update the stations and then, unless that was refused, the routes."""
     store.create_missing(STATIONS, ROUTES)
-    hits = sync_stations(store, requests, lookups)
-    return NetworkBuild(hits, build_routes(store, rules))
+    saved = sync_stations(store, requests, lookups)
+    inserted = build_routes(store, rules)
+    return NetworkBuild(saved.rows, inserted.rows, {"stations": saved.row_count, "routes": inserted.row_count})
 
 
 def load_network(store: Store, names: str, lookups: str, rules: str) -> NetworkBuild:

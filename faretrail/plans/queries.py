@@ -9,14 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faretrail.metrics import counts_table
 from faretrail.operators import pages, searches
 from faretrail.operators.curves import curve_points
-from faretrail.operators.history import offer_history
+from faretrail.operators.history import offer_history, with_previous_offers
 from faretrail.operators.routes import with_station_names
 from faretrail.operators.stations import station_actions
-from faretrail.plans import archive, daily, ingest, merge, network, report
+from faretrail.plans import archive, audit, daily, ingest, merge, network, report
 from faretrail.scratch import checkpointed, scratch_path
 from faretrail.settings import ARCHIVE_CUTOFF, NEXT_RUN, REPORT_PERIOD, REPORT_ROUTE_ID
+from faretrail.sources.buckets import BucketedHistory, read_history
 from faretrail.sources.schemas import (
     JOURNEY_EXPORTS,
     JOURNEY_KEY,
@@ -52,13 +54,13 @@ def station_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The routes that the rules add, with their new ids."""
-    return network.build_routes(Store.scratch(spark, folder), read_table(spark, folder, ROUTE_RULES))
+    return network.build_routes(Store.scratch(spark, folder), read_table(spark, folder, ROUTE_RULES)).rows
 
 
 def route_build(spark: SparkSession, folder: str) -> DataFrame:
     """All routes after the rules were applied; the new ones show the rule that added them."""
     store = Store.scratch(spark, folder)
-    added = network.build_routes(store, read_table(spark, folder, ROUTE_RULES)).select("route_id", "rule_no")
+    added = network.build_routes(store, read_table(spark, folder, ROUTE_RULES)).rows.select("route_id", "rule_no")
     return store.read(ROUTES).join(added, "route_id", "left").select(*ROUTE_KEY, "route_id", "rule_no")
 
 
@@ -192,3 +194,37 @@ def archive_past_journeys(spark: SparkSession, folder: str, cutoff: datetime = A
     places = Store.scratch(spark, folder), Store.scratch(spark)
     archive.archive_past_journeys(*places, cutoff)
     return archive.holdings(*places)
+
+
+def ingest_after_archive(spark: SparkSession, folder: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """The one history that store and archive hold after archiving, ingest and merge have each run twice."""
+    store, past = Store.scratch(spark, folder), Store.scratch(spark)
+    highest_before = store.highest_id(JOURNEYS)
+    for _ in range(2):
+        archive.archive_past_journeys(store, past, cutoff)
+        ingest.ingest_pages(store, read_table(spark, folder, JOURNEY_PAGES))
+        merge.merge_export(store, *read_tables(spark, folder, JOURNEY_EXPORTS, OFFER_EXPORTS))
+    stored_id = F.when(F.col("journey_id") <= highest_before, F.col("journey_id"))
+    totals = archive.connection_totals(store, past).withColumn("journey_id", stored_id)
+    return totals.withColumnRenamed("journey_id", "stored_journey_id")
+
+
+def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the ingest of the landed pages accepts, adds and rejects, counted during its own writes."""
+    ingested = ingest.ingest_pages(Store.scratch(spark, folder), read_table(spark, folder, JOURNEY_PAGES))
+    return counts_table(spark, ingested.counts, "figure")
+
+
+def audit_after_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's breaches after an ingest, from the audit before it and a scan of the days that it changed."""
+    store = Store.scratch(spark, folder)
+    audit.audit_changes(store)
+    ingest.ingest_pages(store, read_table(spark, folder, JOURNEY_PAGES))
+    return audit.audit_changes(store).totals
+
+
+def bucketed_offer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every offer with its journey and the offer before it, read without a shuffle from a copy bucketed by journey."""
+    store = Store.scratch(spark, folder)
+    BucketedHistory(store).refresh()
+    return with_previous_offers(offer_history(*read_history(store))).drop("offer_id", "arrival", "token")

@@ -26,25 +26,31 @@ def report_folder(output: str, period: Period, route_id: int | None = None) -> s
 
 
 def period_history(store: Store, period: Period) -> DataFrame:
-    """The period's priced offers with their journeys. Only the period's days are read."""
+    """The period's priced offers with their journeys. Only the days of those offers and journeys are read."""
     store.require(JOURNEYS, OFFERS)
-    return history.priced_history(store.read_days(OFFERS, period.utc_days), store.read(JOURNEYS), period)
+    return history.offer_history(*_priced_in(store, period))
 
 
 def price_development(store: Store, period: Period, route_ids: Sequence[int] | None = None) -> DataFrame:
     """The period's priced offers with lead time and station names, for some routes or for all."""
     store.require(*HISTORY_TABLES)
-    journeys = history.labelled_journeys(*map(store.read, (JOURNEYS, ROUTES, STATIONS)), route_ids)
-    offers = store.read_days(OFFERS, period.utc_days)
-    if route_ids is not None and store.offers_follow_routes():
-        # Each day's files are sorted by route, so this filter skips the row groups of all others.
-        offers = select_routes(offers, route_ids)
-    elif route_ids is not None:
+    can_filter_offers = route_ids is None or store.offers_follow_routes()
+    offers, journeys = _priced_in(store, period, route_ids if can_filter_offers else None)
+    journeys = history.labelled_journeys(journeys, store.read(ROUTES), store.read(STATIONS), route_ids)
+    if not can_filter_offers:
         # Once Spark knows how few the chosen journeys are, it need not shuffle all offers to meet them.
         journeys = staged(journeys, "journeys")
     return history.price_development(offers, journeys, period)
 
 
+def _priced_in(store: Store, period: Period, route_ids: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The period's priced offers, and the journeys of the days of arrival to which they refer."""
+    priced = history.filter_priced_offers(store.read_days(OFFERS.in_full, period.utc_days), period)
+    # Each day's files are sorted by route, so this filter skips the row groups of all others.
+    offers = select_routes(priced, route_ids)
+    return offers.select(*OFFERS.columns), store.read_referred(JOURNEYS, offers)
+
+
 def write_price_series(store: Store, output: str, period: Period) -> DataFrame:
     """Write one row per journey with its ordered points; an empty period writes nothing.
 

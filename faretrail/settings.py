@@ -61,3 +61,4 @@ REPORT_PERIOD = Period(date(2026, 6, 4), date(2026, 7, 5))
 REPORT_ROUTE_ID = 1
 NEXT_RUN = datetime(2026, 8, 25, 22, 30, tzinfo=UTC)
 ARCHIVE_CUTOFF = datetime(2026, 8, 1, tzinfo=ZoneInfo(LOCAL_ZONE))
+NEXT_ARCHIVE_CUTOFF = datetime(2026, 9, 1, tzinfo=ZoneInfo(LOCAL_ZONE))

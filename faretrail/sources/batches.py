@@ -16,11 +16,12 @@ from faretrail.sources.schemas import Table
 from faretrail.sources.tables import empty_table
 from faretrail.sources.versions import Versions
 
-MAX_PARTS = 4096
+# A prime, so that the blocks of ids of successive inserts, a power of two apart, fall into different parts.
+MAX_PARTS = 32_749
 
 
 def id_range(column: str, ids: int = 1 << 22) -> Column:
-    """A part for every so many ids. Ids grow with time, so a batch touches only the recent parts."""
+    """A part for every so many ids. Each insert has ids of its own, so a batch touches only the recent parts."""
     return F.expr(f"{column} DIV {ids}")
 
 
@@ -58,7 +59,8 @@ class UpsertTable(_BatchTable):
     """Every batch writes only the rows it changed, and a read takes each key's newest row.
 
     Rows are filed in parts by `part`, an integer made from their key. A lookup opens only the parts of
-    its keys. After `compact_every` batches, the parts that changed are folded into a snapshot.
+    its keys. After `compact_every` batches, the parts that changed are folded into a snapshot, which
+    leaves out the deleted rows. Earlier batches are then needed only to read the table as it was.
     """
 
     def __init__(
@@ -69,15 +71,16 @@ class UpsertTable(_BatchTable):
         self._part = F.lit(0) if part is None else F.coalesce(F.pmod(part, F.lit(MAX_PARTS)), F.lit(0))
         self._snapshots = Versions(spark, f"{folder}/{table.name}/snapshots")
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply a batch that has one row per key."""
-        self._write(self._stamped(rows, batch_id), batch_id, ["part"])
+    def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
+        """Apply a batch that has one row per key, and remove the rows with the keys of `deleted`."""
+        changes = self._stamped(rows, batch_id)
+        if deleted is not None:
+            keys = empty_table(self.spark, self.table).unionByName(deleted.select(*self.table.key), True)
+            changes = changes.union(self._stamped(keys, batch_id, is_deleted=True))
+        self._write(changes, batch_id, ["part"])
         folded_up_to, _ = self._snapshots.latest(batch_id) or (-1, None)
         if batch_id - max(folded_up_to, 0) >= self.compact_every:
-            changes = self._batches.between(folded_up_to + 1, batch_id).values()
-            changed = {name for path in changes for name in self._part_folders(path)}
-            folded = self._newest(self._rows(batch_id, changed))
-            self._snapshots.write(self._stamped(folded, batch_id), batch_id, ["part"])
+            self._fold(self._batches.between(folded_up_to + 1, batch_id).values(), batch_id)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table now, or as it was after batch `up_to`."""
@@ -88,12 +91,21 @@ class UpsertTable(_BatchTable):
         parts = {f"part={part}" for part in keys.select(F.collect_set(self._part)).first()[0]}
         return self._newest(join_on_group(self._rows(up_to, parts), keys.distinct(), keys.columns, "left_semi"))
 
-    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        stamp = F.lit(batch_id).cast("long").alias("batch_id")
-        return rows.select(*self.table.columns, stamp, self._part.alias("part"))
+    def _fold(self, batches: Collection[str], batch_id: int) -> None:
+        changed = {name for path in batches for name in self._part_folders(path)}
+        folded = self._stamped(self._newest(self._rows(batch_id, changed)), batch_id)
+        # Each part gets a row that never counts. One that has emptied would otherwise fall back to an older snapshot.
+        numbers = ", ".join(name.removeprefix("part=") for name in changed)
+        marks = self.spark.sql(f"SELECT -1L AS batch_id, true AS is_deleted, explode(array({numbers})) AS part")
+        self._snapshots.write(folded.unionByName(marks, allowMissingColumns=True), batch_id, ["part"])
+
+    def _stamped(self, rows: DataFrame, batch_id: int, is_deleted: bool = False) -> DataFrame:
+        stamps = F.lit(batch_id).cast("long").alias("batch_id"), F.lit(is_deleted).alias("is_deleted")
+        return rows.select(*self.table.columns, *stamps, self._part.alias("part"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.table.key, [F.desc("batch_id")]).drop("batch_id")
+        newest = first_per_key(rows, self.table.key, [F.desc("batch_id"), "is_deleted"])
+        return newest.where("is_deleted IS NOT TRUE").drop("batch_id", "is_deleted")
 
     def _rows(self, up_to: int | None, parts: Collection[str] | None = None) -> DataFrame:
         """Each part's latest snapshot, and its changes since."""
@@ -102,8 +114,8 @@ class UpsertTable(_BatchTable):
         changes = map(self._part_folders, self._batches.between(max(snapshots, default=-1) + 1, up_to).values())
         paths = [path for found in (folded, *changes) for name, path in found.items() if parts is None or name in parts]
         if not paths:
-            return empty_table(self.spark, self.table).withColumn("batch_id", F.lit(0))
-        return self.spark.read.schema(f"{self.table.ddl}, batch_id bigint").parquet(*paths)
+            return self._stamped(empty_table(self.spark, self.table), 0).drop("part")
+        return self.spark.read.schema(f"{self.table.ddl}, batch_id bigint, is_deleted boolean").parquet(*paths)
 
     def _part_folders(self, version: str) -> dict[str, str]:
         names = filesystem.entry_names(self.spark, version)

@@ -1,15 +1,23 @@
 """Folder operations on whichever file system a path names: HDFS, an object store or a local disk."""
 
 from contextlib import closing
+from functools import lru_cache
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a path."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return _resolve(spark.sparkContext, path)
+
+
+@lru_cache(maxsize=1024)
+def _resolve(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -17,9 +25,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(target)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    filesystem, target = resolve(spark, pattern)
-    return bool(filesystem.globStatus(target))
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same in every process."""
+    filesystem, target = resolve(spark, path)
+    return filesystem.makeQualified(target).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -39,4 +48,35 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, target = resolve(spark, folder)
     if not filesystem.isDirectory(target):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(target))
+    # Joining the paths in the JVM saves several calls into it for each entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.listStatus(target))
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+
+class HadoopFiles:
+    """Small files, through the session's own file systems."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+
+    def names(self, folder: str) -> list[str]:
+        return entry_names(self._spark, folder)
+
+    def is_file(self, path: str) -> bool:
+        filesystem, target = resolve(self._spark, path)
+        return filesystem.isFile(target)
+
+    def read(self, path: str) -> bytes:
+        filesystem, target = resolve(self._spark, path)
+        with closing(filesystem.open(target)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def publish(self, path: str, content: bytes) -> None:
+        """Make a file appear whole, failing if it exists."""
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/.{name}-{uuid4().hex}"
+        make_file(self._spark, draft, content)
+        filesystem, target = resolve(self._spark, path)
+        if filesystem.exists(target) or not filesystem.rename(resolve(self._spark, draft)[1], target):
+            raise FileExistsError(f"Another writer has made {path}")

@@ -15,11 +15,17 @@ def import_rows(store: Store, table: Table, rows: DataFrame) -> None:
     """Copy a whole table into a new store with its ids. Importing it again adds nothing."""
     if store.has_own_ids():
         raise StoreError(f"The store at {store.root} has given out ids of its own; merge an export instead")
+    if store.layout().archives:
+        raise StoreError(f"The store at {store.root} has been archived; merge an export instead")
     if table in LIVE_TABLES:
         journeys, offers = (rows if side is table else store.read(side) for side in (JOURNEYS, OFFERS))
         paired = offers.selectExpr("journey_id", "route_id AS named_route").distinct().join(journeys, "journey_id")
         if not paired.where("NOT named_route <=> route_id").isEmpty():
             store.note_stray_routes()
+    if table is OFFERS:
+        # Knowing their journeys' days lets a report on the offers skip all other days.
+        arrival = F.expr("IF(min(arrival) = max(arrival), min(arrival), NULL) AS arrival")
+        rows = rows.select(*table.columns).join(journeys.groupBy("journey_id").agg(arrival), "journey_id", "left")
     if table.versioned:
         stored = store.read(table)
         store.replace(table, stored.unionByName(rows.join(stored, table.key, "left_anti")))

@@ -101,3 +101,8 @@ def pages_of_lines(parsed: DataFrame) -> DataFrame:
     """One row per page; of several lines for one page, the first to land counts."""
     first = first_per_key(parsed.where("status = 'ok'"), PAGE_KEY, ["line_id"])
     return first.drop(*PAGE_LINES.columns, "status")
+
+
+def screened_pages(store: Store, lines: DataFrame) -> DataFrame:
+    """The pages of raw lines, after the broken ones have been set aside."""
+    return pages_of_lines(quarantine_broken(store, parse_page_lines(lines)))

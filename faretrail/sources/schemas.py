@@ -1,6 +1,6 @@
 """The declared columns and keys of every table. No schema is ever inferred."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 SEARCH_KEY = ["scrape_ts", "route_id", "travel_date"]
 PAGE_KEY = [*SEARCH_KEY, "page_no"]
@@ -15,7 +15,8 @@ class Table:
     """A table's name, its columns with their SQL types, and the natural key that identifies a row.
 
     A table is partitioned by the UTC date of the column that `by_day_of` names, if any. One that is
-    `versioned` is replaced as a whole; all others only grow.
+    `versioned` is replaced as a whole; all others only grow. A store keeps the `bookkeeping` columns
+    beside the others for its own use; they are null where rows came without them.
     """
 
     name: str
@@ -24,6 +25,12 @@ class Table:
     id_column: str | None = None
     by_day_of: str | None = None
     versioned: bool = False
+    bookkeeping: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def in_full(self) -> "Table":
+        """The table for reading with its bookkeeping."""
+        return replace(self, columns=self.columns | self.bookkeeping)
 
     @property
     def ddl(self) -> str:
@@ -58,6 +65,7 @@ JOURNEYS = Table(
     key=JOURNEY_KEY,
     id_column="journey_id",
     by_day_of="arrival",
+    bookkeeping={"insert_no": "bigint"},
 )
 OFFERS = Table(
     "offers",
@@ -73,10 +81,53 @@ OFFERS = Table(
     key=OFFER_KEY,
     id_column="offer_id",
     by_day_of="scrape_ts",
+    # The insert that added the offer, its journey's arrival, and the search result that it was taken from.
+    bookkeeping={
+        "insert_no": "bigint",
+        "arrival": "timestamp",
+        "seen_at": "struct<scrape_ts: timestamp, route_id: bigint, travel_date: date, page_no: int, pos: int>",
+    },
 )
 HISTORY_TABLES = (STATIONS, ROUTES, JOURNEYS, OFFERS)
 LIVE_TABLES = (JOURNEYS, OFFERS)
 
+# The store's index of the rows that it has moved to an archive, filed by the same days as the live ones.
+_OFFER_FACTS = {name: kind for name, kind in OFFERS.columns.items() if name != "payload"}
+ARCHIVED_JOURNEYS = replace(JOURNEYS, name="archived_journeys")
+ARCHIVED_OFFERS = replace(
+    OFFERS,
+    name="archived_offers",
+    columns=_OFFER_FACTS,
+    bookkeeping={"insert_no": "bigint", "arrival": "timestamp", "digest": "binary"},
+)
+ARCHIVE_INDEX = {JOURNEYS.name: ARCHIVED_JOURNEYS, OFFERS.name: ARCHIVED_OFFERS}
+
+# The archive itself. All three are filed under the journey's day of arrival, so each run of the job adds new days.
+PAST_JOURNEYS = Table("past_journeys", JOURNEYS.columns, ["journey_id"], by_day_of="arrival")
+PAST_OFFERS = Table(
+    "past_offers", {**_OFFER_FACTS, "digest": "binary", "arrival": "timestamp"}, ["offer_id"], by_day_of="arrival"
+)
+PAST_DOCUMENTS = Table(
+    "past_documents",
+    {"journey_id": "bigint", "route_id": "bigint", "arrival": "timestamp", "digest": "binary", "payload": "string"},
+    ["journey_id", "digest"],
+    by_day_of="arrival",
+)
+
+# Searches of some journeys every few hours. They are no part of the store.
+FARE_PROBES = Table(
+    "fare_probes",
+    {
+        "probe_ts": "timestamp",
+        "route_id": "bigint",
+        "travel_date": "date",
+        "journey_id": "bigint",
+        "price": "double",
+        "currency": "string",
+    },
+    key=["journey_id", "probe_ts"],
+)
+
 PAGE_KEY_COLUMNS = {"scrape_ts": "timestamp", "route_id": "bigint", "travel_date": "date", "page_no": "int"}
 
 JOURNEY_PAGES = Table(

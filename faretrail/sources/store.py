@@ -1,8 +1,9 @@
 """The fare store: a folder of Parquet tables with one writer at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,31 @@ from faretrail.algorithms.keys import join_on_group
 from faretrail.functions.times import utc_date
 from faretrail.scratch import scratch_path
 from faretrail.sources import filesystem, tables
-from faretrail.sources.schemas import JOURNEYS, OFFERS, Table
-from faretrail.sources.tables import empty_table, is_kept_by_day, read_days, read_table, table_path
+from faretrail.sources.layout import Day, Layout
+from faretrail.sources.notes import Journal, Notes
+from faretrail.sources.schemas import ARCHIVE_INDEX, LIVE_TABLES, OFFERS, Table
+from faretrail.sources.tables import day_name, empty_table, read_days, read_table
 from faretrail.sources.versions import Versions
 
 # The ids set aside for one insert: about 10^12, which leaves room for eight million inserts.
 ID_BLOCK = 2**40
 
 _STRAY_ROUTES = "_stray_routes"
+_RESERVATIONS = "_reserved_ids"
 
 
 class StoreError(Exception):
     """The store was not named, or is not in a state in which the job can run."""
 
 
+class Rewrite(NamedTuple):
+    """Rows that take the place of some days of a table. Without days, they are added to it."""
+
+    table: Table
+    rows: DataFrame
+    days: Collection[Day] = ()
+
+
 def days_of(rows: DataFrame, column: str) -> list[date]:
     """The UTC days of a column of instants. The calendar bounds their number."""
     return sorted(rows.select(F.collect_set(utc_date(column))).first()[0])
@@ -43,65 +55,129 @@ class Store:
             raise StoreError("A store path is required")
         self.spark = spark
         self.root = root
-        self._folders = [root, base] if base else [root]
-        self._reservations = f"{root}/_reserved_ids"
+        self.folders = [root, base] if base else [root]
+        self._files = filesystem.HadoopFiles(spark)
 
     @classmethod
     def scratch(cls, spark: SparkSession, base: str | None = None) -> "Store":
         """A new store in the shared working space, for running a job without changing `base`."""
         return cls(spark, scratch_path(spark, "store"), base)
 
+    def layout(self) -> Layout:
+        return Layout(self._files, self.folders)
+
+    def journal(self, table: Table) -> Journal:
+        return Journal(self._files, self.folders, table.name)
+
+    def notes(self, subject: str) -> Notes:
+        """Where a job keeps what it must remember about this store."""
+        return Notes(self._files, f"{self.root}/_{subject}")
+
     def path(self, table: Table) -> str:
         """The folder to which the table's new rows go."""
-        return table_path(self.spark, self.root, table)
+        return self.layout().target(table)
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
             filesystem.make_folder(self.spark, self.path(table))
+            if table in LIVE_TABLES:
+                filesystem.make_folder(self.spark, self.journal(table).folders[0])
 
     def require(self, *tables: Table) -> None:
         if missing := [table.name for table in tables if not self._folders_with(table)]:
             raise StoreError(f"No store at {self.root}: it lacks {', '.join(missing)}")
 
     def read(self, table: Table) -> DataFrame:
+        if table.by_day_of:
+            return self.read_days(table, None)
         if table.versioned and self._versions(table).latest():
             return read_table(self.spark, self.root, table)
-        return self._union(table, [read_table(self.spark, folder, table) for folder in self._folders_with(table)])
+        parts = [read_table(self.spark, folder, table) for folder in self._folders_with(table)]
+        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, table)
 
-    def read_days(self, table: Table, days: Sequence[date]) -> DataFrame:
-        """The rows of the given UTC days."""
-        return self._union(table, [read_days(self.spark, folder, table, days) for folder in self._folders_with(table)])
+    def read_days(self, table: Table, days: Collection[Day] | None) -> DataFrame:
+        """The rows of the given UTC days, or of all."""
+        return read_days(self.spark, self.layout(), table, days)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys and ids the caller knows to be new. An offer must carry its journey's route."""
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()))
-        writer, path = rows.write, self.path(table)
+    def read_known(self, table: Table, days: Collection[Day] | None = None) -> DataFrame:
+        """The journeys or offers that were ever stored, live or archived, without their documents."""
+        layout, index = self.layout(), ARCHIVE_INDEX[table.name]
+        live, archived = (read_days(self.spark, layout, part, days) for part in (table, index))
+        return live.select(*index.columns).union(archived)
+
+    def read_inserts(self, table: Table, after: int, up_to: int) -> DataFrame:
+        """The live rows that a range of inserts added. Only the days to which those wrote are opened."""
+        rows = self.read_days(table.in_full, self.journal(table).days(after, up_to))
+        return rows.where(F.coalesce("insert_no", F.lit(0)).between(after + 1, up_to)).select(*table.columns)
+
+    def read_referred(self, table: Table, offers: DataFrame) -> DataFrame:
+        """Of a table of journeys, the days of arrival to which these rows of `OFFERS.in_full` refer.
+
+        Spark's own dynamic pruning would list every day first, and by default works only beside a broadcast.
+        An offer that does not know its journey's arrival, like one in a plain export, may refer to any day.
+        """
+        if not self.layout().locate(table).day_folders:
+            return self.read(table)
+        days = [day for (day,) in offers.select(utc_date("arrival")).distinct().collect()]
+        return self.read_days(table, None if None in days else days)
+
+    def append(self, table: Table, rows: DataFrame) -> int:
+        """Add rows whose keys and ids the caller knows to be new, and return their number.
+
+        An offer must carry its journey's route, and should carry its `arrival`.
+        """
+        layout = self.layout()
+        path = layout.target(table)
         # A table that was begun as plain files stays so, since Spark cannot read both layouts in one folder.
-        if table.by_day_of and not filesystem.any_match(self.spark, f"{path}/*.parquet"):
-            # Rebalancing gives a small day one file and splits a large day over many tasks. Sorting by
-            # route puts similar documents next to each other, where they compress well.
-            day = table.day_partition
-            by_day = rows.withColumn(day, utc_date(table.by_day_of)).hint("rebalance", day)
-            writer = by_day.sortWithinPartitions(day, "route_id", *table.key).write.partitionBy(day)
-        # Writes that share an attempt number share a staging folder, and a commit would then also
-        # publish the files that a killed job left there.
-        writer = writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31)
-        writer.mode("append").parquet(path)
-
-    def append_missing(self, table: Table, rows: DataFrame) -> None:
+        by_day = bool(table.by_day_of) and not layout.is_plain(path, table)
+        if table not in LIVE_TABLES:
+            return tables.write_rows(rows, table, path, by_day)["row_count"]
+        journal, number = self.journal(table), self.settle_inserts(table) + 1
+        journal.begin(number)
+        written = tables.write_rows(rows.withColumn("insert_no", F.lit(number)), table, path, by_day)
+        journal.finish(number, written["row_count"], written["days"])
+        return written["row_count"]
+
+    def append_missing(self, table: Table, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
         if self._may_hold_rows(table):
             stored = self.read_days(table, days_of(rows, table.by_day_of)) if table.by_day_of else self.read(table)
             rows = join_on_group(rows, stored.select(*table.key).distinct(), table.key, "left_anti")
-        self.append(table, rows)
+        return self.append(table, rows)
+
+    def settle_inserts(self, table: Table) -> int:
+        """The number of the last insert. If that was stopped, whatever it stored is first entered in the journal."""
+        journal = self.journal(table)
+        number = journal.last_begun()
+        if number > journal.last_finished():
+            stored = self.read(table.in_full).where(F.col("insert_no") == number)
+            journal.finish(number, *stored.select(F.count("*"), F.collect_set(day_name(table))).first())
+        return number
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Swap in a new version of a versioned table, all or nothing."""
         self._versions(table).write_next(rows.select(*table.columns))
 
+    def rewrite(self, *rewrites: Rewrite, archive: "Store | None" = None) -> None:
+        """Replace some days of the journeys and offers and add to their archive index, all or nothing.
+
+        The former files of those days are left to a retention rule; see `Layout.obsolete_folders`.
+        """
+        if not self.offers_follow_routes():
+            self.note_stray_routes()
+        layout = self.layout()
+        name = f"live-{layout.rewrites + 1:08d}-{uuid4().hex[:8]}"
+        for table, rows, _ in rewrites:
+            tables.write_rows(rows, table, f"{self.root}/{name}/{table.name}.parquet", by_day=True)
+        for table in LIVE_TABLES:
+            filesystem.make_folder(self.spark, f"{self.root}/{name}/{table.name}.parquet")
+        archives = [filesystem.qualified(self.spark, folder) for folder in archive.folders] if archive else []
+        layout.switch(name, {table.name: days for table, _, days in rewrites}, archives)
+
     def highest_id(self, table: Table, *children: Table) -> int:
         """The highest of a table's ids, at least 0. Its children's count too, so no new row adopts an orphan."""
-        ids = reduce(DataFrame.union, (self.read(holder).select(table.id_column) for holder in (table, *children)))
+        holders = (self.read_known(part) if part in LIVE_TABLES else self.read(part) for part in (table, *children))
+        ids = reduce(DataFrame.union, (rows.select(table.id_column) for rows in holders))
         return ids.selectExpr(f"greatest(max({table.id_column}), 0)").first()[0]
 
     def reserve_ids(self, table: Table, *children: Table) -> int:
@@ -109,14 +185,14 @@ class Store:
 
         The end of each block is noted in the store, so only the very first insert looks at stored ids.
         """
-        notes = f"{self._reservations}/{table.name}"
+        notes = f"{self.root}/{_RESERVATIONS}/{table.name}"
         ends = filesystem.entry_names(self.spark, notes)
         above = int(ends[-1]) if ends else self.highest_id(table, *children)
         filesystem.make_file(self.spark, f"{notes}/{above + ID_BLOCK:019d}")
         return above
 
     def has_own_ids(self) -> bool:
-        return filesystem.exists(self.spark, self._reservations)
+        return filesystem.exists(self.spark, f"{self.root}/{_RESERVATIONS}")
 
     def note_stray_routes(self) -> None:
         """Record that some imported offers name another route than their journey does."""
@@ -124,40 +200,18 @@ class Store:
 
     def offers_follow_routes(self) -> bool:
         """Whether every offer is known to carry its journey's route. A plain export gives no such promise."""
-        return all(
-            is_kept_by_day(self.spark, table_path(self.spark, folder, OFFERS), OFFERS)
-            and not filesystem.exists(self.spark, f"{folder}/{_STRAY_ROUTES}")
-            for folder in self._folders_with(OFFERS)
-        )
-
-    def start_generation(self, journeys: DataFrame, offers: DataFrame) -> None:
-        """Make these rows the store's only journeys and offers, all or nothing.
-
-        They go to a new folder. The former files are no longer read, and are left to a retention rule.
-        """
-        # From here on new ids come from the reservations, so those of the dropped rows never return.
-        self.reserve_ids(JOURNEYS, OFFERS)
-        self.reserve_ids(OFFERS)
-        if not self.offers_follow_routes():
-            self.note_stray_routes()
-        names = f"{self.root}/{tables.GENERATIONS}"
-        name = f"live-{len(filesystem.entry_names(self.spark, names)) + 1:08d}-{uuid4().hex[:8]}"
-        successor = Store(self.spark, f"{self.root}/{name}")
-        successor.append(JOURNEYS, journeys)
-        successor.append(OFFERS, offers)
-        filesystem.make_file(self.spark, f"{names}/{name}")
+        is_noted = any(filesystem.exists(self.spark, f"{folder}/{_STRAY_ROUTES}") for folder in self.folders)
+        return not (is_noted or self.layout().locate(OFFERS).plain)
 
     def _versions(self, table: Table) -> Versions:
         return Versions(self.spark, self.path(table))
 
     def _folders_with(self, table: Table) -> list[str]:
-        if tables.generation(self.spark, self.root, table):
-            return [self.root]
-        return [path for path in self._folders if filesystem.exists(self.spark, table_path(self.spark, path, table))]
+        layout = self.layout()
+        return [folder for folder in self.folders if filesystem.exists(self.spark, layout.target(table, folder))]
 
     def _may_hold_rows(self, table: Table) -> bool:
+        if table.by_day_of:
+            return any(self.layout().locate(table))
         in_base = any(folder != self.root for folder in self._folders_with(table))
-        return in_base or filesystem.any_match(self.spark, f"{self.path(table)}/*")
-
-    def _union(self, table: Table, parts: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, parts) if parts else empty_table(self.spark, table)
+        return in_base or bool(filesystem.entry_names(self.spark, self.path(table)))

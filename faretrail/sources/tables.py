@@ -1,32 +1,23 @@
-"""Reading a folder of tables, each of which is a Parquet file or folder called `<name>.parquet`."""
+"""Reading and writing tables, each of which is a Parquet file or folder called `<name>.parquet`."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection
+from functools import reduce
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.functions.times import utc_date
-from faretrail.sources import filesystem
-from faretrail.sources.schemas import LIVE_TABLES, Table
+from faretrail.metrics import Tally
+from faretrail.sources.filesystem import HadoopFiles
+from faretrail.sources.layout import NO_DAY, Day, Layout
+from faretrail.sources.schemas import Table
 from faretrail.sources.versions import Versions
 
-# Archiving starts a new generation of the live tables: a folder that counts once it is named here.
-GENERATIONS = "_generations"
 
-
-def generation(spark: SparkSession, folder: str, table: Table) -> str | None:
-    """The name of the folder that has taken over this table, if any has."""
-    names = filesystem.entry_names(spark, f"{folder}/{GENERATIONS}") if table in LIVE_TABLES else []
-    return max(names, default=None)
-
-
-def table_path(spark: SparkSession, folder: str, table: Table) -> str:
-    return "/".join(filter(None, [folder, generation(spark, folder, table), f"{table.name}.parquet"]))
-
-
-def is_kept_by_day(spark: SparkSession, path: str, table: Table) -> bool:
-    """Whether the table at this path has a folder per day. Exports and older stores hold plain files."""
-    return filesystem.any_match(spark, f"{path}/{table.day_partition}=*")
+def day_name(table: Table) -> Column:
+    """The day under which a row is filed, as it stands in the folder's name."""
+    return F.coalesce(utc_date(table.by_day_of).cast("string"), F.lit(NO_DAY))
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -35,29 +26,65 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """A table with its declared columns. The folder may be a store or a plain export."""
-    path = table_path(spark, folder, table)
+    """A table with its declared columns. The folder may be a store or a plain export, and must have the table."""
+    path = f"{folder}/{table.name}.parquet"
+    if table.by_day_of and (layout := Layout(HadoopFiles(spark), [folder])).rewrites:
+        return read_days(spark, layout, table)
     if table.versioned and (latest := Versions(spark, path).latest()):
         path = latest[1]
     rows = spark.read.schema(table.ddl).parquet(path)
     return rows.drop(table.day_partition) if table.by_day_of else rows
 
 
-def read_days(spark: SparkSession, folder: str, table: Table, days: Sequence[date]) -> DataFrame:
-    """The rows of the given UTC days. Of a table kept by day, no other day is even listed."""
-    if not days:
-        return empty_table(spark, table)
-    path = table_path(spark, folder, table)
-    if is_kept_by_day(spark, path, table):
-        wanted = {f"{table.day_partition}={day}" for day in days}
-        found = [f"{path}/{name}" for name in filesystem.entry_names(spark, path) if name in wanted]
-        return spark.read.schema(table.ddl).parquet(*found) if found else empty_table(spark, table)
-
-    in_range = f"BETWEEN TIMESTAMP '{min(days)} 00:00:00Z' AND TIMESTAMP '{max(days)} 23:59:59.999999Z'"
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    rows = read_table(spark, folder, table).where(f"{table.by_day_of} {in_range}")
-    return rows.withColumn("day", utc_date(table.by_day_of)).where(f"day IN ({listed})").drop("day")
-
-
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     return [read_table(spark, folder, table) for table in tables]
+
+
+def read_days(spark: SparkSession, layout: Layout, table: Table, days: Collection[Day] | None = None) -> DataFrame:
+    """The rows of some or all UTC days. Of a table kept by day, no other day is even listed."""
+    location = layout.locate(table, days)
+    parts = [spark.read.schema(table.ddl).parquet(*location.day_folders)] if location.day_folders else []
+    for path, replaced in location.plain.items():
+        rows = spark.read.schema(table.ddl).parquet(path)
+        if days is not None:
+            rows = _on_days(rows, table, set(map(str, days)) - replaced)
+        elif replaced:
+            rows = _filtered_by_day(rows, table, "NOT IN", replaced)
+        parts.append(rows)
+    return reduce(DataFrame.unionByName, parts) if parts else empty_table(spark, table)
+
+
+def write_rows(rows: DataFrame, table: Table, path: str, by_day: bool) -> Tally:
+    """Append rows with the table's columns, and those of its bookkeeping that they have.
+
+    The result gives their `row_count` and their `days`, both noted during the write itself.
+    """
+    absent = dict.fromkeys(table.bookkeeping.keys() - set(rows.columns), "NULL")
+    columns = table.in_full.columns.items()
+    rows = rows.selectExpr(*(f"CAST({absent.get(name, name)} AS {kind}) AS {name}" for name, kind in columns))
+    tally = Tally(row_count=F.count("*"), days=F.collect_set(day_name(table) if table.by_day_of else F.lit(NO_DAY)))
+    if by_day:
+        # Rebalancing gives a small day one file and splits a large day over many tasks. Sorting by
+        # route puts similar documents next to each other, where they compress well.
+        day = table.day_partition
+        balanced = tally.watch(rows.withColumn(day, utc_date(table.by_day_of)).hint("rebalance", day))
+        writer = balanced.sortWithinPartitions(day, "route_id", *table.key).write.partitionBy(day)
+    else:
+        writer = tally.watch(rows).write
+    # Writes that share an attempt number share a staging folder, and a commit would then also
+    # publish the files that a killed job left there.
+    writer.option("mapreduce.job.application.attempt.id", uuid4().int % 2**31).mode("append").parquet(path)
+    return tally
+
+
+def _on_days(rows: DataFrame, table: Table, days: set[str]) -> DataFrame:
+    if NO_DAY not in days:
+        # Unlike the list of days, their range reaches the Parquet reader.
+        ends = f"TIMESTAMP '{min(days)} 00:00:00Z' AND TIMESTAMP '{max(days)} 23:59:59.999999Z'"
+        rows = rows.where(f"{table.by_day_of} BETWEEN {ends}")
+    return _filtered_by_day(rows, table, "IN", days)
+
+
+def _filtered_by_day(rows: DataFrame, table: Table, test: str, days: set[str]) -> DataFrame:
+    listed = ", ".join(f"'{day}'" for day in sorted(days))
+    return rows.withColumn("_day", day_name(table)).where(f"_day {test} ({listed})").drop("_day")

@@ -8,11 +8,11 @@ from faretrail.functions.documents import excerpt
 from faretrail.functions.money import cents, is_fare
 from faretrail.operators.pages import failures, read_searches
 from faretrail.operators.searches import is_debug_search
-from faretrail.scratch import checkpointed
+from faretrail.scratch import checkpointed, tidying
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources.batches import AppendTable, UpsertTable, id_range, period_of
 from faretrail.sources.schemas import JOURNEY_PAGES, OFFER_KEY, OFFERS, PAGE_KEY, PAGE_KEY_COLUMNS, REJECTS, Table
-from faretrail.streaming.files import StreamJob, drain, read_stream
+from faretrail.streaming.files import Source, StreamJob, drain, read_stream
 from faretrail.streaming.searches import OpenSearches
 
 FAILURE_OUTBOX = Table(
@@ -65,7 +65,7 @@ class FailureAlerts(StreamJob):
             .dropDuplicates(PAGE_KEY)
             .withColumn("headline", F.substring_index("detail", "\n", 1))
         )
-        drain(alerts.writeStream.foreachBatch(self._outbox.append), self.progress)
+        drain(alerts, self._outbox.append, self.progress)
 
     def read(self) -> DataFrame:
         return self._outbox.read()
@@ -88,18 +88,20 @@ class RejectAlerts(StreamJob):
 
     def update(self, page_files: str) -> None:
         pages = read_stream(self.spark, page_files, JOURNEY_PAGES).where(~is_debug_search(self.rules))
-        drain(pages.writeStream.foreachBatch(self._apply), self.progress)
+        drain(pages, self._apply, self.progress)
 
     def read(self) -> DataFrame:
         return self._outbox.read()
 
-    def _apply(self, pages: DataFrame, batch_id: int) -> None:
-        readings = checkpointed(read_searches(self._open.with_earlier_pages(pages, batch_id), self.rules))
+    @tidying()
+    def _apply(self, landed: DataFrame, batch_id: int) -> None:
+        pages = self._open.pages_to_read(landed, batch_id)
+        readings = checkpointed(read_searches(pages, self.rules))
         found = failures(readings, "IF(verdict = 'bad_departure', arrival, NULL) AS arrival")
         found = found.where("reason <> 'request_failed'")
         raised = self._outbox.lookup(found.select(*REJECT_OUTBOX.key), up_to=batch_id - 1)
         self._outbox.upsert(join_on_group(found, raised, REJECT_OUTBOX.key, "left_anti"), batch_id)
-        self._open.hold_unfinished(pages, readings, batch_id)
+        self._open.settle(pages, readings, batch_id)
 
 
 class PriceDropAlerts(StreamJob):
@@ -115,10 +117,10 @@ class PriceDropAlerts(StreamJob):
         self._alerts = AppendTable(spark, folder, PRICE_DROPS)
         self._lows = UpsertTable(spark, folder, LOWEST_FARES, id_range("journey_id"))
 
-    def update(self, offer_files: str) -> None:
-        offers = read_stream(self.spark, offer_files, OFFERS)
+    def update(self, offer_source: Source) -> None:
+        offers = read_stream(self.spark, offer_source, OFFERS)
         fares = offers.where(is_fare()).select(*OFFER_KEY, "route_id", cents("price").alias("price_cents"))
-        drain(fares.writeStream.foreachBatch(self._apply), self.progress)
+        drain(fares, self._apply, self.progress)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -12,7 +12,7 @@ from faretrail.operators.history import filter_priced_offers, with_days_in_advan
 from faretrail.scratch import checkpointed
 from faretrail.sources.batches import UpsertTable, id_range, period_of
 from faretrail.sources.schemas import JOURNEYS, OFFERS, Table
-from faretrail.streaming.files import StreamJob, drain, read_stream
+from faretrail.streaming.files import Source, StreamJob, drain, read_stream
 
 ROUTES_PER_PART = 1 << 14
 
@@ -79,15 +79,15 @@ class LatestFares(StreamJob):
         super().__init__(spark, folder, LATEST_FARES)
         self._table = UpsertTable(spark, folder, LATEST_FARES, id_range("journey_id"))
 
-    def update(self, offer_files: str) -> None:
+    def update(self, offer_source: Source) -> None:
         newest = F.max_by(F.struct("offer_id", "route_id", "scrape_ts", "price", "currency"), "scrape_ts")
         changed = (
-            read_stream(self.spark, offer_files, OFFERS)
+            read_stream(self.spark, offer_source, OFFERS)
             .groupBy("journey_id")
             .agg(newest.alias("newest"), F.size(F.collect_set("scrape_ts")).cast("long").alias("offer_count"))
             .select("journey_id", "newest.*", "offer_count")
         )
-        drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
+        drain(changed, self._table.upsert, self.progress, "update")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -104,9 +104,9 @@ class RollingRoutePrices(StreamJob):
         super().__init__(spark, folder, ROLLING_PRICES)
         self._table = UpsertTable(spark, folder, ROLLING_PRICES, period_of("window_start", 64))
 
-    def update(self, offer_files: str) -> None:
+    def update(self, offer_source: Source) -> None:
         changed = (
-            filter_priced_offers(read_stream(self.spark, offer_files, OFFERS))
+            filter_priced_offers(read_stream(self.spark, offer_source, OFFERS))
             .select("route_id", "scrape_ts", "price")
             .groupBy("route_id", F.window("scrape_ts", "7 days", "1 day"))
             .agg(
@@ -117,7 +117,7 @@ class RollingRoutePrices(StreamJob):
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        drain(changed.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
+        drain(changed, self._table.upsert, self.progress, "update")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -136,11 +136,11 @@ class CollectionSpells(StreamJob):
         self._pause = max_pause // timedelta(microseconds=1)
         self._table = UpsertTable(spark, folder, COLLECTION_SPELLS, period_of("slot", 64))
 
-    def update(self, offer_files: str) -> None:
+    def update(self, offer_source: Source) -> None:
         slot = F.timestamp_micros(F.floor(F.unix_micros("scrape_ts") / self._pause) * self._pause).alias("slot")
         figures = F.min("scrape_ts"), F.max("scrape_ts"), F.count("*"), F.count("price")
-        slots = read_stream(self.spark, offer_files, OFFERS).groupBy("route_id", slot).agg(*self._named(figures))
-        drain(slots.writeStream.outputMode("update").foreachBatch(self._table.upsert), self.progress)
+        slots = read_stream(self.spark, offer_source, OFFERS).groupBy("route_id", slot).agg(*self._named(figures))
+        drain(slots, self._table.upsert, self.progress, "update")
 
     def read(self) -> DataFrame:
         route = Window.partitionBy("route_id").orderBy("slot")
@@ -167,12 +167,12 @@ class LeadTimeSummary(StreamJob):
         self._journeys = UpsertTable(spark, folder, KNOWN_JOURNEYS, id_range("journey_id"))
         self._totals = UpsertTable(spark, folder, LEAD_TIME_TOTALS, id_range("route_id", ROUTES_PER_PART))
 
-    def update(self, offer_files: str, journey_files: str) -> None:
-        offers = filter_priced_offers(read_stream(self.spark, offer_files, OFFERS))
+    def update(self, offer_source: Source, journey_source: Source) -> None:
+        offers = filter_priced_offers(read_stream(self.spark, offer_source, OFFERS))
         offers = offers.select("journey_id", F.array(F.struct("scrape_ts", "price")).alias("held"))
-        journeys = read_stream(self.spark, journey_files, JOURNEYS).select("journey_id", "route_id", "departure")
+        journeys = read_stream(self.spark, journey_source, JOURNEYS).select("journey_id", "route_id", "departure")
         arrivals = offers.unionByName(journeys, allowMissingColumns=True)
-        drain(arrivals.writeStream.foreachBatch(self._apply), self.progress)
+        drain(arrivals, self._apply, self.progress)
 
     def read(self) -> DataFrame:
         return self._totals.read().selectExpr(

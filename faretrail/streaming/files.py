@@ -1,33 +1,81 @@
-"""Folders of Parquet files as streams."""
+"""Landing folders and stores as streams, and jobs that catch up with them and then end."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from faretrail.sources import filesystem
+from faretrail.sources.feed import follow
 from faretrail.sources.schemas import Table
+from faretrail.sources.store import Store
 
+Source = Store | str
 
-def read_stream(spark: SparkSession, path: str, table: Table, max_files: int | None = None) -> DataFrame:
-    """The files under `path` with a table's declared columns. The path may be a table of a store.
 
-    A batch takes all new files, unless `max_files` limits it.
+def read_stream(spark: SparkSession, source: Source, table: Table, max_files: int | None = None) -> DataFrame:
+    """A store's table, or the Parquet files under a path with the table's declared columns.
+
+    The path of a store's table stands for the store, since its files do not stay there. Of other folders
+    a batch takes all new files, unless `max_files` limits it.
+    """
+    if isinstance(source, Store):
+        return follow(source, table)
+    folder, _, name = source.rstrip("/").rpartition("/")
+    store = Store(spark, folder or ".")
+    if name == f"{table.name}.parquet" and filesystem.exists(spark, store.journal(table).folders[0]):
+        return follow(store, table)
+    return _new_files(spark, max_files).schema(table.ddl).parquet(source)
+
+
+def read_line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The lines of the text files that land under a folder. `file_name` is a file's path within it.
+
+    A file must appear whole, as by a rename. Pass each batch through `in_landing_order`.
     """
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true")
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"There is no landing folder {folder}")
+    depth = len([step for step in filesystem.qualified(spark, folder).split("/") if step])
+    steps = F.array_remove(F.split("_metadata.file_path", "/"), "")
+    quoted_name = F.array_join(F.slice(steps, depth + 1, F.size(steps)), "/")
+    # Spark takes files by their time. A pattern's matches are sorted, so equal times go by name.
+    lines = _new_files(spark, max_files).text(f"{folder}/[^_.]*")
+    return lines.select(
+        F.expr("struct(_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start) AS block"),
+        F.url_decode(F.replace(quoted_name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def in_landing_order(lines: DataFrame) -> DataFrame:
+    """Give a batch's lines a `line_id` that sorts by their file's time, its path, and their place in it.
+
+    Batches follow each other in the same order, so it holds for the whole stream however that is cut.
+    """
+    line_id = F.struct("block", F.monotonically_increasing_id().alias("place"))
+    return lines.select(line_id.alias("line_id"), "file_name", "line_text")
+
+
+def _new_files(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     # By default Spark overlooks a file that is a week older than the newest, as backfills can be.
-    reader = reader.option("maxFileAge", "36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def drain(writer: DataStreamWriter, progress: str) -> None:
-    """Process the files that are new since the last call with this progress folder, then stop."""
-    writer.option("checkpointLocation", progress).trigger(availableNow=True).start().awaitTermination()
+def drain(rows: DataFrame, apply: Callable[[DataFrame, int], None], progress: str, mode: str = "append") -> None:
+    """Apply a function to the batches that are new since the last call with this progress folder, then stop."""
+    logs = (filesystem.entry_names(rows.sparkSession, f"{progress}/{log}") for log in ("offsets", "commits"))
+    last_begun, last_done = (max(map(int, filter(str.isdigit, names)), default=-1) for names in logs)
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", progress)
+    # A source written in Python gets one batch per start, and repeating a stopped batch uses that up.
+    for _ in range(1 if last_begun == last_done else 2):
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 class StreamJob(ABC):
-    """A table that is kept current from landed files. It and the job's progress lie under one folder."""
+    """A table that is kept current from landed files or a store. It and the job's progress lie under one folder."""
 
     reads_documents = False
 
@@ -36,8 +84,8 @@ class StreamJob(ABC):
         self.progress = f"{folder}/{table.name}/progress"
 
     @abstractmethod
-    def update(self, *landings: str) -> None:
-        """Take in the files that have landed in these folders since the last call."""
+    def update(self, *sources: Source) -> None:
+        """Take in what these sources have been given since the last call."""
 
     @abstractmethod
     def read(self) -> DataFrame:

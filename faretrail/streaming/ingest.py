@@ -1,34 +1,58 @@
-"""Keeping the store current as the pages of each run land."""
+"""Keeping the store current as the pages of each run land, as Parquet or as the provider's raw JSON Lines.
+
+Runs may land in any order or twice, and a search may be spread over any files. No run is too old, and a
+repeated batch adds nothing. The stored prices do not depend on where batches are cut: an offer remembers
+where in its run it was seen, and yields to an earlier sighting that lands later.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame
 
 from faretrail.plans.ingest import ingest_pages
+from faretrail.scratch import staged, tidying
 from faretrail.settings import DEFAULT_RULES, SearchRules
+from faretrail.sources.landing import screened_pages
 from faretrail.sources.schemas import JOURNEY_PAGES
 from faretrail.sources.store import Store
-from faretrail.streaming.files import drain, read_stream
+from faretrail.streaming.files import drain, in_landing_order, read_line_stream, read_stream
 from faretrail.streaming.searches import OpenSearches
 
+log = logging.getLogger(__name__)
+
 
 def ingest_landed_runs(
-    store: Store,
-    landing: str,
-    progress: str,
-    rules: SearchRules = DEFAULT_RULES,
-    max_files: int | None = None,
+    store: Store, landing: str, progress: str, rules: SearchRules = DEFAULT_RULES, max_files: int | None = None
+) -> None:
+    """Take in the Parquet pages that have landed since the last call. `max_files` limits a batch."""
+
+    @tidying()
+    def take_in(pages: DataFrame, batch_id: int) -> None:
+        _ingest_batch(store, pages, progress, rules, batch_id)
+
+    drain(read_stream(store.spark, landing, JOURNEY_PAGES, max_files), take_in, progress)
+
+
+def ingest_landed_lines(
+    store: Store, landing: str, progress: str, rules: SearchRules = DEFAULT_RULES, max_files: int | None = None
 ) -> None:
-    """Take in the page files that have landed since the last call.
+    """Take in the JSON Lines files that have landed since the last call. `max_files` limits a batch.
 
-    Runs may land in any order or twice, and a search may be spread over any files: its pages are held
-    until its end has been seen. Give `max_files` to work off a backlog in smaller batches. No run is too
-    old, and a repeated batch adds nothing. Should two searches of one run list the same journey, the
-    one in the earlier batch supplies the offer.
+    Of several good lines for one page the first to land counts. Broken lines are quarantined whole, and
+    their page counts as missing until a good line for it lands.
     """
-    open_searches = OpenSearches(store.spark, progress)
 
-    def take_in(pages: DataFrame, batch_id: int) -> None:
-        ingested = ingest_pages(store, open_searches.with_earlier_pages(pages, batch_id), rules)
-        open_searches.hold_unfinished(pages, ingested.readings, batch_id)
+    @tidying()
+    def take_in(lines: DataFrame, batch_id: int) -> None:
+        pages = staged(screened_pages(store, in_landing_order(lines)), "pages")
+        _ingest_batch(store, pages, progress, rules, batch_id)
+
+    drain(read_line_stream(store.spark, landing, max_files), take_in, progress)
+
 
-    landed = read_stream(store.spark, landing, JOURNEY_PAGES, max_files)
-    drain(landed.writeStream.foreachBatch(take_in), progress)
+def _ingest_batch(store: Store, landed: DataFrame, progress: str, rules: SearchRules, batch_id: int) -> None:
+    searches = OpenSearches(store.spark, progress)
+    pages = searches.pages_to_read(landed, batch_id)
+    ingested = ingest_pages(store, pages, rules, revise=True)
+    searches.settle(pages, ingested.readings, batch_id)
+    log.info("Batch %d: %s", batch_id, ingested.counts)

@@ -1,17 +1,34 @@
-"""The streaming jobs, fed by replaying a folder of tables in three deliveries with a restart after each."""
+"""The streaming jobs, fed by replaying a folder of tables in several deliveries with a restart after each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.analytics.timelines import journey_coverage
+from faretrail.operators.history import offer_history
+from faretrail.plans.archive import archive_past_journeys
+from faretrail.plans.ingest import ingest_pages
+from faretrail.plans.merge import merge_export
 from faretrail.scratch import scratch_path
-from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, Table
+from faretrail.settings import ARCHIVE_CUTOFF, NEXT_ARCHIVE_CUTOFF
+from faretrail.sources.schemas import (
+    JOURNEY_EXPORTS,
+    JOURNEY_KEY,
+    JOURNEY_PAGES,
+    JOURNEYS,
+    OFFER_EXPORTS,
+    OFFERS,
+    PAGE_LINES,
+    QUARANTINED_LINES,
+    Table,
+)
 from faretrail.sources.store import Store
-from faretrail.sources.tables import read_table
+from faretrail.sources.tables import read_table, read_tables
 from faretrail.streaming.alerts import FailureAlerts, PriceDropAlerts, RejectAlerts
+from faretrail.streaming.deliveries import DeliveredOffers
 from faretrail.streaming.fares import CollectionSpells, LatestFares, LeadTimeSummary, RollingRoutePrices
 from faretrail.streaming.files import StreamJob
-from faretrail.streaming.ingest import ingest_landed_runs
-from faretrail.streaming.replay import Cut, in_any_order, in_run_order, replay
+from faretrail.streaming.ingest import ingest_landed_lines, ingest_landed_runs
+from faretrail.streaming.replay import DELIVERIES, Cut, in_any_order, in_run_order, land_lines, replay
 
 
 def _replayed(spark: SparkSession, folder: str, job_type: type[StreamJob], *feeds: tuple[Table, Cut]) -> DataFrame:
@@ -35,6 +52,36 @@ def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return journey_coverage(store.read(OFFERS), store.read(JOURNEYS))
 
 
+def stream_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers of a store that was fed the raw lines, with each search's pages scattered over the deliveries."""
+    store, lines = Store.scratch(spark), read_table(spark, folder, PAGE_LINES)
+    landing, progress = scratch_path(spark, "landing"), scratch_path(spark, "progress")
+    for delivery in range(DELIVERIES):
+        land_lines(lines.where(F.pmod("line_id", F.lit(DELIVERIES)) == delivery), landing)
+        ingest_landed_lines(store, landing, progress)
+    quarantined = store.read(QUARANTINED_LINES).select(F.count("*")).scalar().alias("quarantined_lines")
+    history = offer_history(store.read(OFFERS), store.read(JOURNEYS))
+    return history.select(*JOURNEY_KEY, "scrape_ts", "price", "currency", quarantined)
+
+
+def stream_store_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What one stream of the store's offers is given in four catch-ups, between ingest, merging and archiving."""
+    store, archive, output = Store.scratch(spark, folder), Store.scratch(spark), scratch_path(spark, "stream")
+
+    def catch_up() -> None:
+        DeliveredOffers(spark, output).update(store)
+
+    catch_up()
+    ingest_pages(store, read_table(spark, folder, JOURNEY_PAGES))
+    archive_past_journeys(store, archive, ARCHIVE_CUTOFF)
+    catch_up()
+    merge_export(store, *read_tables(spark, folder, JOURNEY_EXPORTS, OFFER_EXPORTS))
+    catch_up()
+    archive_past_journeys(store, archive, NEXT_ARCHIVE_CUTOFF)
+    catch_up()
+    return DeliveredOffers(spark, output).read()
+
+
 def stream_latest_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Each journey's current fare."""
     return _replayed(spark, folder, LatestFares, (OFFERS, in_any_order))

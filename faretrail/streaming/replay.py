@@ -1,11 +1,14 @@
 """Replaying stored rows through a streaming job, to backfill its tables or to try it on real history."""
 
+import time
 from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.functions.times import epoch_seconds
+from faretrail.sources import filesystem
 
 Cut = Callable[[DataFrame], list[DataFrame]]
 
@@ -38,3 +41,17 @@ def replay(deliveries: Mapping[str, Sequence[DataFrame]], job: Callable[[], None
         for path, part in zip(deliveries, parts, strict=True):
             part.write.mode("append").parquet(path)
         job()
+
+
+def land_lines(lines: DataFrame, folder: str) -> None:
+    """Let stored lines land as text files, in the order of `line_id`. Line breaks within one become spaces."""
+    spark, name = lines.sparkSession, f"delivery-{time.time_ns()}-{uuid4().hex[:8]}"
+    draft = f"{folder}/_{name}"
+    lines.orderBy("line_id").select(F.translate("line_text", "\r\n", "  ")).write.text(draft)
+    file_system, delivery = filesystem.resolve(spark, f"{folder}/{name}")
+    # Tasks finish in any order. With one time for all files, their names decide.
+    now = time.time_ns() // 1_000_000
+    for file in filesystem.entry_names(spark, draft):
+        file_system.setTimes(filesystem.resolve(spark, f"{draft}/{file}")[1], now, -1)
+    if not file_system.rename(filesystem.resolve(spark, draft)[1], delivery):
+        raise OSError(f"The delivery {draft} could not be put in place")

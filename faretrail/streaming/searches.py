@@ -1,30 +1,55 @@
 """Searches whose pages land in different batches of a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group
 from faretrail.operators.pages import search_outcomes
+from faretrail.scratch import staged
 from faretrail.sources.batches import UpsertTable, period_of
 from faretrail.sources.schemas import JOURNEY_PAGES, PAGE_KEY, SEARCH_KEY, Table
 
 HELD_PAGES = Table("held_pages", JOURNEY_PAGES.columns, key=PAGE_KEY)
+ENDED_SEARCHES = Table("ended_searches", {name: JOURNEY_PAGES.columns[name] for name in SEARCH_KEY}, key=SEARCH_KEY)
 
 
 class OpenSearches:
     """Holds the pages of the searches whose end has not been seen, for as long as it takes.
 
-    A page's verdict depends only on the pages before it. Reading a search again with more pages can
-    therefore add to what was found, but never takes anything back.
+    A page's verdict depends only on the pages before it, so a page keeps its documents only while one of
+    those is missing. Once read, it is cut down to its cursors. Of a search that has ended just the key is
+    kept, by which pages that land again or too late are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._held = UpsertTable(spark, folder, HELD_PAGES, period_of("scrape_ts", 7))
-
-    def with_earlier_pages(self, pages: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's pages, and the held ones of the same searches."""
-        return pages.unionByName(self._held.lookup(pages.select(*SEARCH_KEY), up_to=batch_id - 1))
-
-    def hold_unfinished(self, pages: DataFrame, readings: DataFrame, batch_id: int) -> None:
-        """Keep those of a batch's pages whose search, as read with the earlier ones, has not ended."""
-        unfinished = search_outcomes(readings).where("outcome = 'truncated'").select(*SEARCH_KEY)
-        self._held.upsert(join_on_group(pages, unfinished, SEARCH_KEY, "left_semi").dropDuplicates(PAGE_KEY), batch_id)
+        self._ended = UpsertTable(spark, folder, ENDED_SEARCHES, period_of("scrape_ts", 7))
+
+    def held_pages(self) -> DataFrame:
+        return self._held.read()
+
+    def pages_to_read(self, landed: DataFrame, batch_id: int) -> DataFrame:
+        """Those of a batch's pages that are new to an open search, and the ones that those searches hold."""
+        searches = staged(landed.select(*SEARCH_KEY).distinct(), "searches")
+        held, ended = (table.lookup(searches, up_to=batch_id - 1) for table in (self._held, self._ended))
+        # Once Spark knows how few these are, it need not shuffle the landed documents to meet them.
+        known = staged(held.unionByName(ended, allowMissingColumns=True), "known")
+        held, ended = known.where("page_no IS NOT NULL"), known.where("page_no IS NULL")
+        new = join_on_group(landed.select(*HELD_PAGES.columns), ended.select(*SEARCH_KEY), SEARCH_KEY, "left_anti")
+        new = join_on_group(new, held.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+        return new.withColumn("was_held", F.lit(False)).unionByName(held.withColumn("was_held", F.lit(True)))
+
+    def settle(self, pages: DataFrame, readings: DataFrame, batch_id: int) -> None:
+        """After `pages_to_read` have been read: release the searches that ended, and hold the others' pages."""
+        # The page after the last one read can only have landed with a wrong cursor.
+        is_end = "outcome <> 'truncated' OR page_no = pages_read OR (page_no = pages_read - 1 AND later_ref IS NULL)"
+        cursors = pages.select(*PAGE_KEY, "later_ref").distinct()
+        searches = join_on_group(cursors, search_outcomes(readings), SEARCH_KEY).groupBy(*SEARCH_KEY, "pages_read")
+        searches = staged(searches.agg(F.bool_or(F.expr(is_end)).alias("has_ended")), "searches")
+        ended = searches.where("has_ended")
+
+        waiting = join_on_group(pages, searches.where("NOT has_ended"), SEARCH_KEY)
+        held = waiting.withColumn("journeys", F.expr("IF(page_no < pages_read, array(), journeys)"))
+        released = join_on_group(pages.where("was_held"), ended, SEARCH_KEY, "left_semi")
+        self._held.upsert(held.dropDuplicates(PAGE_KEY), batch_id, deleted=released)
+        self._ended.upsert(ended, batch_id)

@@ -3,7 +3,8 @@
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -87,6 +88,19 @@ def page(day: str, page_no: int, journeys: list[str] | None, **changes: object)
     }
 
 
+def search(day: str, price: float | None, days_later: int = 0) -> dict:
+    """The one page that a run, some days after the usual one, gets for a travel date with a single train."""
+    return page(day, 0, [document("t", day, "08:00", "09:00", price)], scrape_ts=RUN + timedelta(days=days_later))
+
+
+def spoil(*folders: str | Path) -> None:
+    """Corrupt the Parquet files in these folders on purpose, so that a job fails if it opens one."""
+    files = [file for folder in folders for file in Path(folder).rglob("part-*.parquet")]
+    assert files
+    for file in files:
+        file.write_text("not parquet")
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -2,6 +2,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from faretrail.session import build_session, local_settings
@@ -15,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         **local_settings(cores=8),
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Neither UTC nor Berlin, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -49,3 +51,23 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Run a job so that it stops right after a chosen write, before anything has recorded that write."""
+
+    def run(job, owner, method, chosen):
+        original = getattr(owner, method)
+
+        def write_and_stop(self, *args, **options):
+            result = original(self, *args, **options)
+            if chosen(self, *args):
+                raise OSError("stopped")
+            return result
+
+        with monkeypatch.context() as patch, pytest.raises((StreamingQueryException, OSError), match="stopped"):
+            patch.setattr(owner, method, write_and_stop)
+            job()
+
+    return run

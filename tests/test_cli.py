@@ -3,9 +3,11 @@
 import pytest
 
 from faretrail import catalog, cli
+from faretrail.sources.buckets import BucketedHistory
 from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTES, STATIONS
 from faretrail.sources.tables import read_table
 from faretrail.sources.versions import read_published
+from faretrail.streaming.deliveries import DeliveredOffers
 from faretrail.streaming.fares import LatestFares, LeadTimeSummary
 from tests.building import tuples
 
@@ -104,3 +106,19 @@ def test_a_day_on_a_new_store_and_its_archiving(spark, run, store, odd_folder, t
 
     assert run("archive-journeys", store=store.root, archive=tmp_path / "past", before="2100-01-01T00:00Z") == 0
     assert store.read(OFFERS).isEmpty() and store.read(JOURNEYS).isEmpty()
+
+
+def test_raw_files_are_followed_audited_and_bucketed(spark, run, store, odd_rows, tmp_path, capsys):
+    following = {"store": store.root, "landing": tmp_path / "raw", "progress": tmp_path / "progress", "format": "json"}
+    assert run("ingest-landed", **following) == 1
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/pages.jsonl").write_text("\n".join(line["line_text"] for line in odd_rows["page_lines"]))
+    assert run("ingest-landed", **following) == 0
+
+    assert run("stream", "deliveries", landing=f"{store.root}/offers.parquet", output=tmp_path) == 0
+    assert run("audit-store", "--by-day", store=store.root, output=tmp_path / "audit") == 0
+    assert run("bucket-history", store=store.root, buckets=2) == 0
+    assert run("list-obsolete", store=store.root) == 0 and capsys.readouterr().out == ""
+    delivered = DeliveredOffers(spark, str(tmp_path)).read().selectExpr("sum(offer_count)").first()[0]
+    assert delivered == BucketedHistory(store).read(OFFERS).count() == store.read(OFFERS).count()
+    assert set(tuples(read_published(spark, f"{tmp_path}/audit"), "violation")) == {("unknown_route_id",)}

@@ -99,7 +99,7 @@ def test_a_rerun_completes_a_job_that_stopped_between_its_writes(store, interrup
     def failing_append(self, table, rows):
         if table is interrupted:
             raise OSError("stopped")
-        append(self, table, rows)
+        return append(self, table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Store, "append", failing_append)

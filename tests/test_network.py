@@ -99,7 +99,7 @@ def test_hits_are_upserted_and_misses_recorded(spark, store, caplog):
         ("Offline", "timed out"),
     ]
     with caplog.at_level(logging.INFO, "faretrail"):
-        hits = network.sync_stations(store, *station_inputs(spark, answers))
+        hits = network.sync_stations(store, *station_inputs(spark, answers)).rows
 
     assert tuples(store.read(STATIONS)) == [("1", "Alpha Central"), ("2", "Beta")]
     assert tuples(hits, "search_term", "is_alias") == [("Alfa", True), ("Alfa Central", True), ("Beta", False)]

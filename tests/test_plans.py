@@ -13,11 +13,12 @@ from faretrail.algorithms.graphs import detours
 from faretrail.analytics import connections, itineraries, movements
 from faretrail.operators import spelling
 from faretrail.plans import report
+from faretrail.plans.ingest import ingest_pages
 from faretrail.settings import REPORT_PERIOD, Period
 from faretrail.sources.inventory import import_rows, import_tables
-from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTES, STATIONS
+from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, ROUTES, STATIONS
 from faretrail.sources.store import Store
-from tests.building import configured, frame, tuples, utc
+from tests.building import configured, frame, search, tuples, utc
 
 QUERIES = catalog.queries()
 
@@ -72,6 +73,26 @@ def test_a_report_reads_only_its_days_and_columns(spark, store, odd_folder):
     assert "payload" not in scan
 
 
+def test_a_report_opens_only_the_arrival_days_to_which_its_offers_refer(spark, store):
+    def opened(rows):
+        return sorted(re.findall(r"arrival_date=2026-([\d-]+)", " ".join(rows.inputFiles()))), rows.count()
+
+    seen, gone, unseen = utc("2026-06-10 03:00"), utc("2026-01-05 08:00"), utc("2026-02-05 08:00")
+    import_rows(store, STATIONS, frame(spark, STATIONS, [("A", "Alpha"), ("B", "Beta")]))
+    import_rows(store, ROUTES, frame(spark, ROUTES, [(1, "A", "B"), (2, "B", "A")]))
+    import_rows(store, JOURNEYS, frame(spark, JOURNEYS, [(5, 1, gone, gone), (6, 1, unseen, unseen)]))
+    import_rows(store, OFFERS, frame(spark, OFFERS, [(9, 5, 1, seen, 10.0)]))
+    searches = [search("2026-06-20", 1.0), search("2026-06-21", None), search("2026-06-22", 1.0, days_later=-30)]
+    ingest_pages(store, frame(spark, JOURNEY_PAGES, [*searches, search("2026-06-23", 1.0) | {"route_id": 2}]))
+
+    assert opened(report.period_history(store, REPORT_PERIOD)) == (["01-05", "06-20", "06-23"], 3)
+    assert opened(report.price_development(store, REPORT_PERIOD)) == (["01-05", "06-20", "06-23"], 3)
+    assert opened(report.price_development(store, REPORT_PERIOD, [2])) == (["06-23"], 1)
+
+    store.append(OFFERS, frame(spark, OFFERS, [(8, 6, 1, seen, 10.0)]))
+    assert report.price_development(store, REPORT_PERIOD).count() == 4
+
+
 @pytest.mark.parametrize("named_route", [1, 2], ids=["own_route", "stray_route"])
 def test_a_route_filter_reaches_the_offers_unless_one_names_a_stray_route(spark, store, named_route):
     seen, departs = utc("2026-06-10 03:00"), utc("2026-06-20 08:00")

@@ -3,15 +3,15 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from faretrail.plans.ingest import ingest_pages
 from faretrail.sources.batches import UpsertTable, id_range
 from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, REJECTS, Table
 from faretrail.sources.store import Store
 from faretrail.sources.versions import Versions
 from faretrail.streaming import alerts, fares, replay
 from faretrail.streaming.ingest import ingest_landed_runs
-from tests.building import RUN, document, frame, page, tuples, utc
+from tests.building import RUN, document, frame, page, search, tuples, utc
 
 START = utc("2026-06-01 03:00")
 DAY = "2026-06-20"
@@ -31,26 +31,6 @@ def land(spark, tmp_path):
     return write
 
 
-@pytest.fixture
-def stop_once(monkeypatch):
-    """Run a job so that it stops right after a chosen write, before Spark has recorded the batch."""
-
-    def run(job, owner, method, chosen):
-        original = getattr(owner, method)
-
-        def write_and_stop(self, *args, **options):
-            result = original(self, *args, **options)
-            if chosen(self, *args):
-                raise OSError("stopped")
-            return result
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(owner, method, write_and_stop)
-            job()
-
-    return run
-
-
 def writes_to(table):
     return lambda versions, *_: f"/{table.name}/" in versions.folder
 
@@ -188,6 +168,31 @@ def test_a_batch_opens_and_compacts_only_the_parts_of_its_keys(spark, tmp_path):
     assert table.read().count() == 30
 
 
+def test_the_ids_of_each_ingest_have_parts_of_their_own(spark, store, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), JOURNEYS, id_range("journey_id"), compact_every=2)
+    for batch_id, day in enumerate(["2026-06-20", "2026-06-21", "2026-06-22", "2026-06-23"]):
+        added = ingest_pages(store, frame(spark, JOURNEY_PAGES, [search(day, 1.0)])).journeys.rows
+        table.upsert(added, batch_id)
+    found = table.lookup(added.select("journey_id"), up_to=3)
+    assert tuples(found) == tuples(added)
+    assert ["/batches/v00000003-" in file for file in found.inputFiles()] == [True]
+
+
+def test_deleted_rows_stay_away_after_compaction_and_can_come_back(spark, tmp_path):
+    counters = Table("counters", {"id": "bigint", "value": "bigint"}, key=["id"])
+    table = UpsertTable(spark, str(tmp_path), counters, id_range("id", 10), compact_every=2)
+    batches = [([None, 1, 2, 11], []), ([], []), ([], [2]), ([], [11, 55]), ([2], []), ([11], [1])]
+    for batch_id, changes in enumerate(batches):
+        written, deleted = (frame(spark, counters, [(number, batch_id) for number in ids]) for ids in changes)
+        table.upsert(written, batch_id, deleted)
+
+    assert tuples(table.read(up_to=1), "id") == [(None,), (1,), (2,), (11,)]
+    assert tuples(table.read(up_to=4)) == [(None, 0), (1, 0), (2, 4)]
+    assert tuples(table.read()) == [(None, 0), (2, 4), (11, 5)]
+    (folded,) = tmp_path.glob("counters/snapshots/v00000004-*")
+    assert tuples(spark.read.parquet(str(folded)).dropna(), "id") == [(1,), (2,)]
+
+
 def test_a_search_split_over_files_is_ingested_whole(store, land, tmp_path):
     results = [("08:00", "09:00", 10.0), ("12:00", "13:00", 20.0), ("21:00", "22:00", 30.0), ("15:00", "16:00", 40.0)]
     for page_no in (1, 3, 0, 2):

@@ -13,7 +13,7 @@ from faretrail.plans import archive, daily
 from faretrail.plans.ingest import ingest_pages
 from faretrail.settings import REPORT_PERIOD
 from faretrail.sources import queries as source_queries
-from faretrail.sources import schemas
+from faretrail.sources import schemas, tables
 from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, PAGE_LINES, REJECTS
 from faretrail.sources.store import Store, StoreError
 from faretrail.sources.tables import read_table
@@ -37,16 +37,16 @@ def places(spark, store, tmp_path):
 
 
 def stopped_at(monkeypatch, table, job):
-    """Run a job so that it stops when it is about to append to a table."""
-    append = Store.append
+    """Run a job so that it stops when it is about to write to a table."""
+    write_rows = tables.write_rows
 
-    def append_or_stop(store, target, rows):
+    def write_or_stop(rows, target, *place, **options):
         if target is table:
             raise OSError("stopped")
-        append(store, target, rows)
+        return write_rows(rows, target, *place, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(Store, "append", append_or_stop)
+        patch.setattr(tables, "write_rows", write_or_stop)
         job()
 
 
@@ -59,7 +59,7 @@ def test_archiving_loses_and_doubles_nothing_across_stops(spark, places, monkeyp
         assert [tuples(rows.drop("place")) for rows in archive.whole_history(*places)] == list(map(tuples, given))
 
     live, past = places
-    for table in (archive.PAST_OFFERS, OFFERS):
+    for table in (archive.PAST_OFFERS, OFFERS, schemas.ARCHIVED_JOURNEYS):
         stopped_at(monkeypatch, table, job)
         assert live.read(OFFERS).count() == len(HISTORY)
     assert_history_is_whole()
