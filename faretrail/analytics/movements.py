@@ -21,6 +21,45 @@ def fare_moves(offers: DataFrame) -> DataFrame:
     )
 
 
+def hidden_price_moves(offers: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per route, how much the stored curves miss of what searches every few hours have seen.
+
+    A gap is two consecutive fares of a journey with a probed fare strictly between them, and belongs to the
+    later one's route. `stored_changes` compares its ends and `path_changes` all neighbours along it. It has
+    a dip if a probe undercuts both ends, and `mean_dip` is the mean share by which dips undercut the cheaper.
+
+    Offers and probes are merged into one timeline per journey, so no probe is paired with a range of offers.
+    """
+    probed = probes.where(is_fare()).selectExpr("journey_id", "probe_ts AS at", "price").distinct()
+    stored = offers.where(is_fare()).selectExpr("journey_id", "scrape_ts AS at", "price", "offer_id", "route_id")
+    timeline = Window.partitionBy("journey_id").orderBy("at", F.asc_nulls_last("offer_id"))
+    offer_before = F.expr("lag(IF(offer_id IS NULL, NULL, struct(at, offer_id, price))) IGNORE NULLS").over(timeline)
+    gaps = (
+        stored.join(probed.select("journey_id").distinct(), "journey_id", "left_semi")
+        .unionByName(probed, allowMissingColumns=True)
+        .withColumn("opening", offer_before)
+        .where("offer_id IS NOT NULL OR at > opening.at")
+        .withColumn("has_moved", F.col("price") != F.lag("price").over(timeline))
+        .groupBy("journey_id", "opening")
+        .agg(
+            F.max("route_id").alias("route_id"),
+            F.expr("max(price) FILTER (WHERE offer_id IS NOT NULL) AS closing_price"),
+            F.expr("min(price) FILTER (WHERE offer_id IS NULL) AS lowest_probe"),
+            F.count_if("has_moved").alias("moves"),
+        )
+        .dropna(subset=["opening", "closing_price", "lowest_probe"])
+        .withColumn("cheaper_end", F.least("opening.price", "closing_price"))
+        .withColumn("dip", F.expr("IF(lowest_probe < cheaper_end, 1 - lowest_probe / cheaper_end, NULL)"))
+    )
+    return gaps.groupBy("route_id").agg(
+        F.count("*").alias("gap_count"),
+        F.expr("count_if(opening.price <> closing_price) AS stored_changes"),
+        F.sum("moves").alias("path_changes"),
+        F.count("dip").alias("dip_count"),
+        F.avg("dip").alias("mean_dip"),
+    )
+
+
 def top_price_jumps(offers: DataFrame, count: int = 10) -> DataFrame:
     """Each route's largest rises and largest drops between two observations of a journey."""
     jumps = (

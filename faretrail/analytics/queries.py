@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from faretrail.analytics import booking, connections, itineraries, market, movements, sketches, timelines
 from faretrail.operators.routes import hubs
 from faretrail.scratch import scratch_path
-from faretrail.sources.schemas import JOURNEYS, OFFERS, ROUTE_RULES, ROUTES, STATIONS
+from faretrail.sources.buckets import read_history
+from faretrail.sources.schemas import FARE_PROBES, JOURNEYS, OFFERS, ROUTE_RULES, ROUTES, STATIONS
+from faretrail.sources.store import Store
 from faretrail.sources.tables import read_table, read_tables
 from faretrail.sources.versions import publish
 
@@ -28,47 +30,47 @@ def daily_price_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_at_horizons(spark: SparkSession, folder: str) -> DataFrame:
     """Each journey's price 60, 30, 14, 7 and 1 days before departure."""
-    return timelines.price_at_horizons(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return timelines.price_at_horizons(*read_history(Store(spark, folder)))
 
 
 def fare_availability(spark: SparkSession, folder: str) -> DataFrame:
     """When journeys have no fare: not yet, for a while, or no longer."""
-    return timelines.fare_availability(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return timelines.fare_availability(*read_history(Store(spark, folder)))
 
 
 def missed_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps in curves, and trains that vanished."""
-    return timelines.missed_observations(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return timelines.missed_observations(*read_history(Store(spark, folder)))
 
 
 def lead_time_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's typical price and spread by days before departure."""
-    return booking.lead_time_profile(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return booking.lead_time_profile(*read_history(Store(spark, folder)))
 
 
 def best_booking_day(spark: SparkSession, folder: str) -> DataFrame:
     """When each journey was cheapest."""
-    return booking.best_booking_day(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return booking.best_booking_day(*read_history(Store(spark, folder)))
 
 
 def buy_or_wait(spark: SparkSession, folder: str) -> DataFrame:
     """How often waiting would have paid."""
-    return booking.buy_or_wait(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return booking.buy_or_wait(*read_history(Store(spark, folder)))
 
 
 def first_fare_survival(spark: SparkSession, folder: str) -> DataFrame:
     """How long first fares last on each route."""
-    return booking.first_fare_survival(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return booking.first_fare_survival(*read_history(Store(spark, folder)))
 
 
 def fare_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The cheapest currently known journey for each route and travel date."""
-    return booking.fare_calendar(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return booking.fare_calendar(*read_history(Store(spark, folder)))
 
 
 def efficient_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """The offers of each search that are worth considering."""
-    return booking.efficient_journeys(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return booking.efficient_journeys(*read_history(Store(spark, folder)))
 
 
 def top_price_jumps(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +78,11 @@ def top_price_jumps(spark: SparkSession, folder: str) -> DataFrame:
     return movements.top_price_jumps(read_table(spark, folder, OFFERS))
 
 
+def hidden_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes and brief bargains that close probing shows between two stored offers."""
+    return movements.hidden_price_moves(*read_tables(spark, folder, OFFERS, FARE_PROBES))
+
+
 def fare_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's ladder of fare levels and the moves between them."""
     return movements.fare_transitions(read_table(spark, folder, OFFERS))
@@ -83,17 +90,17 @@ def fare_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def fare_index(spark: SparkSession, folder: str) -> DataFrame:
     """The network's fare level by week."""
-    return movements.fare_index(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return movements.fare_index(*read_history(Store(spark, folder)))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Prices far from the usual, such as zero or tenfold fares."""
-    return movements.price_outliers(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return movements.price_outliers(*read_history(Store(spark, folder)))
 
 
 def departure_slot_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Which weekdays and hours are dear or cheap."""
-    return market.departure_slot_fares(*read_tables(spark, folder, OFFERS, JOURNEYS))
+    return market.departure_slot_fares(*read_history(Store(spark, folder)))
 
 
 def fare_rollup(spark: SparkSession, folder: str) -> DataFrame:

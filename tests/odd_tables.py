@@ -24,6 +24,7 @@ TABLES = (
     schemas.ROUTE_RULES,
     schemas.JOURNEY_EXPORTS,
     schemas.OFFER_EXPORTS,
+    schemas.FARE_PROBES,
 )
 
 STATIONS = {
@@ -264,6 +265,18 @@ def _exports(random: Random, journeys: list[dict]) -> tuple[list[tuple], list[tu
     return exported, offers
 
 
+def _probes(random: Random, journeys: list[dict]) -> list[tuple]:
+    """Rounds at, just after and long after each run, and one before all of them. Some rows come twice."""
+    rounds = {run + timedelta(seconds=later) for run in RUNS for later in (0, 1, 14_400, 90_000)} | {utc("2026-01-01")}
+    probes = [
+        (at, 4, at.date(), journey["journey_id"], random.choice(PRICES), random.choice(CURRENCIES))
+        for journey in random.sample(journeys, 120)
+        for at in sorted(rounds)
+        if random.random() < 0.3
+    ]
+    return probes + probes[::7]
+
+
 def build(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every table, by its name."""
     random = Random(seed)
@@ -281,6 +294,7 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
         "route_rules": RULES,
         "journey_exports": journey_exports,
         "offer_exports": offer_exports,
+        "fare_probes": _probes(random, journeys),
     }
     return {table.name: arrow_table(table, rows[table.name]).to_pylist() for table in TABLES}
 
