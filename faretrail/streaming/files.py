@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from faretrail.sources import filesystem
 from faretrail.sources.feed import follow
@@ -71,7 +72,17 @@ def drain(rows: DataFrame, apply: Callable[[DataFrame, int], None], progress: st
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply).option("checkpointLocation", progress)
     # A source written in Python gets one batch per start, and repeating a stopped batch uses that up.
     for _ in range(1 if last_begun == last_done else 2):
-        writer.trigger(availableNow=True).start().awaitTermination()
+        _run_to_end(writer.trigger(availableNow=True))
+
+
+def _run_to_end(writer: DataStreamWriter, attempts: int = 4) -> None:
+    try:
+        writer.start().awaitTermination()
+    except StreamingQueryException as failure:
+        # Spark gives the process of a Python source ten seconds to start, which a busy machine can miss.
+        if attempts == 1 or "failed to connect back" not in str(failure):
+            raise
+        _run_to_end(writer, attempts - 1)
 
 
 class StreamJob(ABC):
