@@ -1,6 +1,7 @@
 """Numpy helpers for ragged data, held as flat values and the offsets at which each row starts."""
 
-from functools import lru_cache
+from collections.abc import Iterable
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 # Polynomials modulo 2^64 collide on some long, regular sequences, so long spans are hashed directly.
 _LONGEST_POLYNOMIAL = 256
+_HASH_WINDOW = 1 << 20
 _SIEVE_MASK = np.uint64((1 << 18) - 1)
 
 
@@ -47,6 +49,18 @@ def tally_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return values[runs[:-1]], np.searchsorted(runs[:-1], offsets), np.diff(runs)
 
 
+def merged_tallies(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One tally from one or more, each of ascending keys and their counts."""
+
+    def merged(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+        keys, counts = map(np.concatenate, zip(one, other, strict=True))
+        order = np.argsort(keys, kind="stable")
+        firsts = run_offsets(keys[order])[:-1]
+        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+    return reduce(merged, tallies)
+
+
 def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and their offsets."""
     return tally_per_row(values, offsets)[:2]
@@ -62,24 +76,34 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, count: int) -> np.ndarray:
-    return np.cumprod(np.full(count, base, dtype=np.uint64))
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(_HASH_WINDOW + _LONGEST_POLYNOMIAL, base, dtype=np.uint64))
 
 
 class SpanHasher:
-    """64-bit hashes of any spans of a sequence of unsigned integers, from one pass of prefix sums."""
+    """64-bit hashes of spans of a sequence of unsigned integers, from the prefix sums of a window at a time."""
 
     def __init__(self, symbols: np.ndarray):
-        capacity = 1 << max(20, len(symbols).bit_length())
         self._symbols = symbols
-        self._inverse_powers = _powers(_INVERSE_BASE, capacity)
-        self._sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
-        np.multiply(symbols, _powers(_BASE, capacity)[: len(symbols)], out=self._sums[1:])
-        np.cumsum(self._sums, out=self._sums)
+        self._window_start, self._sums = None, None
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        lengths = ends - starts
-        hashes = mix((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+        """The spans must be in the order of their starts."""
+        hashes = np.empty(len(starts), dtype=np.uint64)
+        for window_start in range(0, len(self._symbols) + 1, _HASH_WINDOW):
+            inside = slice(*np.searchsorted(starts, [window_start, window_start + _HASH_WINDOW]))
+            hashes[inside] = self._in_window(window_start, starts[inside], ends[inside])
+        return hashes
+
+    def _in_window(self, window_start: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        if window_start != self._window_start:
+            symbols = self._symbols[window_start : window_start + _HASH_WINDOW + _LONGEST_POLYNOMIAL]
+            self._window_start, self._sums = window_start, np.zeros(len(symbols) + 1, dtype=np.uint64)
+            np.multiply(symbols, _powers(_BASE)[: len(symbols)], out=self._sums[1:])
+            np.cumsum(self._sums, out=self._sums)
+        firsts, lengths = starts - window_start, ends - starts
+        sums = self._sums.take(firsts + lengths, mode="clip") - self._sums[firsts]
+        hashes = mix(sums * _powers(_INVERSE_BASE)[firsts])
         hashes += lengths.astype(np.uint64)
         for span in np.flatnonzero(lengths > _LONGEST_POLYNOMIAL):
             hashes[span] = xxhash.xxh3_64_intdigest(self._symbols[starts[span] : ends[span]].tobytes())

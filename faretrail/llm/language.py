@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import top_per_key
-from faretrail.llm.arrays import Vocabulary, owners_of, ranges, run_offsets, to_structs
+from faretrail.llm.arrays import Vocabulary, merged_tallies, ranges, run_offsets, to_structs
 from faretrail.llm.tasks import Columns, map_texts, text_column
-from faretrail.llm.text import character_class, code_points, folding
+from faretrail.llm.text import character_class, code_points, folding, in_slices
 
 UNDETERMINED = "und"
 
@@ -44,15 +44,18 @@ class LanguageProfiles:
 
         The score is one minus the distance as a share of the largest possible: 0 if the text has no
         n-gram of any profile. Ties go to the first language in alphabetical order. A null text, a
-        text without a letter, and any text if no language was learned, is `und` with score 0.
+        text without a letter, and any text if no language was learned, is `und` with score 0. A very
+        long text is counted in slices, so that it takes little more memory than its own.
         """
         return text_column(self._identify, "struct<language: string, score: double>", text)
 
     def _identify(self, texts: list[bytes]) -> pa.StructArray:
         if not self.languages:
             return to_structs(language=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
-        points, offsets = code_points(texts)
-        owners, grams, ranks = _text_profiles(points, offsets, self.text_profile_size)
+        owners, grams, counts = _count_grams(texts, np.arange(len(texts)))
+        is_letter = (grams >> _CHARACTER_BITS == 0) & character_class(r"\p{L}").take(grams.view(np.int64), mode="clip")
+        has_letter = np.bincount(owners[is_letter], minlength=len(texts)) > 0
+        owners, grams, ranks = _text_profiles(owners, grams, counts, self.text_profile_size)
         places, known = self.grams.find(grams)
         closeness = np.zeros((len(self.languages), len(texts)))
         for language, profile in enumerate(self.ranks):
@@ -60,7 +63,6 @@ class LanguageProfiles:
             credit = np.where(profile[known] < 0, 0, self.profile_size - displacement)
             closeness[language] = np.bincount(owners[places], credit, len(texts))
         worst = np.maximum(np.bincount(owners, minlength=len(texts)), 1) * self.profile_size
-        has_letter = np.logical_or.reduceat(character_class(r"\p{L}").take(points), offsets[:-1])
         nearest = np.where(has_letter, closeness.argmax(axis=0), len(self.languages))
         return to_structs(
             language=pa.array([*self.languages, UNDETERMINED]).take(nearest),
@@ -88,17 +90,22 @@ def learn_profiles(documents: DataFrame, profile_size: int = 1000, text_profile_
 
 def _count_by_language(texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
     languages = rows["lang"].dictionary_encode()
-    points, offsets = code_points(texts)
-    owners, grams, counts = _count_grams(points, np.repeat(languages.indices.to_numpy(), np.diff(offsets)))
+    owners, grams, counts = _count_grams(texts, languages.indices.to_numpy())
     yield {"lang": languages.dictionary.take(owners), "gram": grams.view(np.int64), "occurrences": counts}
 
 
-def _count_grams(points: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_grams(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Owner, n-gram and count, in that order, of the 1- to 3-grams of words with a space on each side."""
+    keys, counts = merged_tallies(_tally_grams(block, owners) for block in in_slices(texts))
+    return (keys >> _GRAM_BITS).view(np.int64), keys & _GRAM_MASK, counts
+
+
+def _tally_grams(texts: list[bytes], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    points, offsets = code_points(texts)
     spelled = np.pad(np.maximum(folding(_SPELLING).take(points), _SPACE), 1, constant_values=_SPACE)
     is_letter = spelled != _SPACE
     spelled = spelled.astype(np.uint64)
-    tags = owners.astype(np.uint64) << _GRAM_BITS
+    tags = np.repeat(owners.astype(np.uint64) << _GRAM_BITS, np.diff(offsets))
     pairs = spelled[:-2] << _CHARACTER_BITS | spelled[1:-1]
     keys = np.concatenate(
         [
@@ -109,13 +116,11 @@ def _count_grams(points: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np
     )
     keys.sort()
     runs = run_offsets(keys)
-    keys = keys[runs[:-1]]
-    return (keys >> _GRAM_BITS).view(np.int64), keys & _GRAM_MASK, np.diff(runs)
+    return keys[runs[:-1]], np.diff(runs)
 
 
-def _text_profiles(points: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _text_profiles(owners: np.ndarray, grams: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """Text, n-gram and rank from 0 of each text's `size` most frequent n-grams."""
-    owners, grams, counts = _count_grams(points, owners_of(offsets))
     by_frequency = np.argsort((owners << 32) - counts, kind="stable")
     runs = run_offsets(owners)
     lengths = np.minimum(np.diff(runs), size)

@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.llm.arrays import distinct_per_row, run_offsets, sigmoid
+from faretrail.llm.arrays import SpanHasher, distinct_per_row, offsets_of, run_offsets, sigmoid
 from faretrail.llm.corpus import labelled_sample
 from faretrail.llm.tasks import Columns, map_texts, text_column
-from faretrail.llm.text import NEWLINE, WORD_CHARACTERS, Words, character_class, code_points
+from faretrail.llm.text import NEWLINE, WORD_CHARACTERS, Words, character_class, code_points, in_slices, phrases
 
 _SENTENCE_MARKS = r"[.,;:。，、]"
 _SYMBOLS = r"[^\p{L}\p{M}\p{N}\s.,;:。，、]"
+_CHARACTER_KINDS = (r"\p{Lu}", r"\p{N}", _SENTENCE_MARKS, _SYMBOLS)
 _SHORT_WORD = 3
 # Added to the denominator of every share, so that one odd character does not define a tiny text.
 _SHARE_PRIOR = 8
@@ -28,43 +29,67 @@ _LEAST_VARIANCE = 1e-6
 
 def text_statistics(texts: list[bytes]) -> np.ndarray:
     """One row of statistics per text: sizes as logarithms, and shares by the arcsine of their root."""
-    points, offsets = code_points(texts)
-    words = Words.where(character_class(r"\S").take(points), points, offsets)
-    lengths = words.ends - words.starts
-    lines = run_offsets(np.searchsorted(np.flatnonzero(points == NEWLINE), words.starts))
-    line_offsets = np.searchsorted(lines[:-1], words.offsets)
+    counts, hashes, lines = _read_words(texts)
+    characters, word_count, *parts = counts
+    offsets = offsets_of(word_count)
+    line_offsets = np.searchsorted(lines[:-1], offsets)
+    line_count, phrase_hashes = np.diff(line_offsets), SpanHasher(hashes)
 
-    def characters_like(pattern: str) -> np.ndarray:
-        return np.diff(np.searchsorted(np.flatnonzero(character_class(pattern).take(points)), offsets))
-
-    def sum_over_words(values: np.ndarray) -> np.ndarray:
-        return np.diff(np.cumulative_sum(values, include_initial=True)[words.offsets])
+    def repeats(values: np.ndarray, row_offsets: np.ndarray) -> np.ndarray:
+        return np.diff(row_offsets) - np.diff(distinct_per_row(values, row_offsets)[1])
 
-    def repeats(hashes: np.ndarray, row_offsets: np.ndarray) -> np.ndarray:
-        return np.diff(row_offsets) - np.diff(distinct_per_row(hashes, row_offsets)[1])
-
-    characters, word_count, line_count = sum_over_words(lengths), np.diff(words.offsets), np.diff(line_offsets)
-    stutters = np.append(words.hashes[1:] == words.hashes[:-1], False)[: len(lengths)]
-    stutters[words.offsets[1:][word_count > 0] - 1] = False
+    stutters = np.append(hashes[1:] == hashes[:-1], False)[: len(hashes)]
+    stutters[offsets[1:][word_count > 0] - 1] = False
     sizes = [word_count, characters / np.maximum(word_count, 1), word_count / np.maximum(line_count, 1)]
     shares = [
-        (characters_like(r"\p{Lu}"), characters),
-        (characters_like(r"\p{N}"), characters),
-        (characters_like(_SENTENCE_MARKS), characters),
-        (characters_like(_SYMBOLS), characters),
-        (sum_over_words(lengths <= _SHORT_WORD), word_count),
-        (sum_over_words(~character_class(WORD_CHARACTERS)[points[words.starts]]), word_count),
-        (sum_over_words(character_class(_SYMBOLS)[points[words.ends - 1]]), word_count),
-        (sum_over_words(stutters), word_count),
-        (repeats(words.hashes, words.offsets), word_count),
-        (repeats(*words.phrases(words.offsets[:-1], words.offsets[1:], 3)), word_count),
-        (repeats(words.phrase_hashes(lines[:-1], lines[1:]), line_offsets), line_count),
+        *((part, characters) for part in parts[: len(_CHARACTER_KINDS)]),
+        *((part, word_count) for part in parts[len(_CHARACTER_KINDS) :]),
+        (np.diff(offsets_of(stutters)[offsets]), word_count),
+        (repeats(hashes, offsets), word_count),
+        (repeats(*phrases(phrase_hashes, offsets[:-1], offsets[1:], 3)), word_count),
+        (repeats(phrase_hashes(lines[:-1], lines[1:]), line_offsets), line_count),
     ]
     return np.column_stack(
         [*np.log1p(sizes), *(np.arcsin(np.sqrt(part / (whole + _SHARE_PRIOR))) for part, whole in shares)]
     )
 
 
+def _read_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' `_counts`, the hashes of all their words, and the offsets of the lines among those."""
+    counts, hashes, line_numbers, lines_before = 0, [], [], 0
+    for block in in_slices(texts):
+        points, offsets = code_points(block)
+        words = Words.where(character_class(r"\S").take(points), points, offsets)
+        breaks = np.flatnonzero(points == NEWLINE)
+        counts += _counts(words, offsets)
+        hashes.append(words.hashes)
+        line_numbers.append(lines_before + np.searchsorted(breaks, words.starts))
+        lines_before += len(breaks) - 1
+    return counts, np.concatenate(hashes), run_offsets(np.concatenate(line_numbers))
+
+
+def _counts(words: Words, offsets: np.ndarray) -> np.ndarray:
+    """Per text: characters in words, words, characters of each kind, short words, and odd starts and ends of words."""
+    points, lengths = words.symbols, words.ends - words.starts
+
+    def characters_like(pattern: str) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(character_class(pattern).take(points)), offsets))
+
+    def sum_over_words(values: np.ndarray) -> np.ndarray:
+        return np.diff(offsets_of(values)[words.offsets])
+
+    return np.array(
+        [
+            sum_over_words(lengths),
+            np.diff(words.offsets),
+            *map(characters_like, _CHARACTER_KINDS),
+            sum_over_words(lengths <= _SHORT_WORD),
+            sum_over_words(~character_class(WORD_CHARACTERS)[points[words.starts]]),
+            sum_over_words(character_class(_SYMBOLS)[points[words.ends - 1]]),
+        ]
+    )
+
+
 @dataclass(frozen=True)
 class ClassDensity:
     """A normal density times a class prior, kept as the inverse of its covariance's Cholesky factor."""
@@ -89,7 +114,10 @@ class QualityModel:
     good: ClassDensity
 
     def score(self, text: Column) -> Column:
-        """The chance that a whole text is good. A null text is scored as an empty one."""
+        """The chance that a whole text is good. A null text is scored as an empty one.
+
+        A very long text is read in slices, of which only the hashes of the words are kept.
+        """
         return text_column(lambda texts: pa.array(self.chances(text_statistics(texts))), "double", text)
 
     def chances(self, statistics: np.ndarray) -> np.ndarray:
@@ -107,7 +135,8 @@ def learn_quality(
 
     `pooling` is the weight of the pooled covariance in each class's, and `shrinkage` that of a sphere
     in standardised units. Spark sums the moments, and only those are collected. Without examples of
-    both classes, every text gets the smoothed share of good examples: a half if there are none.
+    both classes, every text gets the smoothed share of good examples: a half if there are none. A
+    repeated row is an example each time, while a repeated label counts once.
     """
     examples = labelled_sample(documents, labels, max_examples)
     partial = map_texts(examples, _partial_moments, "label int, cell int, total double")

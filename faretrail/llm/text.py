@@ -1,6 +1,8 @@
 """Blocks of texts as arrays of characters and of hashed words."""
 
+import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 
@@ -12,6 +14,9 @@ from faretrail.llm.arrays import SpanHasher, distinct_per_row, offsets_of, range
 NEWLINE = ord("\n")
 WORD_CHARACTERS = r"[\p{L}\p{M}\p{N}]"
 
+_SLICE_BYTES = 1 << 19
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 @cache
 def character_class(pattern: str) -> np.ndarray:
@@ -32,6 +37,19 @@ def folding(pattern: str) -> np.ndarray:
     return folded * character_class(pattern)
 
 
+def in_slices(texts: list[bytes], cut_after: re.Pattern = _WHITE_SPACE) -> Iterator[list[bytes]]:
+    """The block itself or, if it is one long text, that text's slices as a block each.
+
+    Arrays per character take many times a text's size. Working through slices and merging their
+    results bounds that, unless the text offers no place to cut.
+    """
+    start = 0
+    while len(texts) == 1 and (cut := cut_after.search(texts[0], start + _SLICE_BYTES)):
+        yield [texts[0][start : cut.end()]]
+        start = cut.end()
+    yield [texts[0][start:]] if start else texts
+
+
 def code_points(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of the texts, each text followed by a newline, and the offsets of the texts."""
     decoded = [text.decode(errors="replace") for text in texts]
@@ -39,6 +57,13 @@ def code_points(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return points, offsets_of([len(text) + 1 for text in decoded])
 
 
+def phrases(hasher: SpanHasher, firsts: np.ndarray, lasts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every `size` consecutive words in each run of words; a shorter run is one phrase."""
+    counts = np.maximum(lasts - firsts - size + 1, lasts > firsts)
+    starts = ranges(firsts, counts)
+    return hasher(starts, np.minimum(starts + size, np.repeat(lasts, counts))), offsets_of(counts)
+
+
 @dataclass
 class Words:
     """The words of a block of texts, as spans of the block's `symbols`."""
@@ -78,10 +103,7 @@ class Words:
         return SpanHasher(self.hashes)
 
     def phrases(self, firsts: np.ndarray, lasts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of every `size` consecutive words in each run of words; a shorter run is one phrase."""
-        counts = np.maximum(lasts - firsts - size + 1, lasts > firsts)
-        starts = ranges(firsts, counts)
-        return self.phrase_hashes(starts, np.minimum(starts + size, np.repeat(lasts, counts))), offsets_of(counts)
+        return phrases(self.phrase_hashes, firsts, lasts, size)
 
     def shingle_sets(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct phrases of each whole text."""
