@@ -7,54 +7,57 @@ Indexes", 2011).
 
 import numpy as np
 
-from faretrail.llm.arrays import offsets_of, owners_of, ranges
+from faretrail.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 
 _FIRST_BLOCKS = 4
 # Keeps rounding from pushing a block's bound below the score of one of its rows.
 _BOUND_SLACK = 1e-12
+_LEAST_SCORE = np.finfo(float).tiny
 
 
 class BlockMaxIndex:
     """Indexes sparse rows with positive weights, given as flat terms and weights with row offsets."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray, term_count: int, block: int = 64):
-        rows = owners_of(offsets)
-        self._block = block
-        self._block_count = -(-(len(offsets) - 1) // block)
-        cells = terms * self._block_count + rows // block
-        order = np.argsort(cells, kind="stable")
-        self._places = (rows[order] % block).astype(np.int32)
-        self._weights = weights[order]
-        self._cell_offsets = offsets_of(np.bincount(cells, minlength=term_count * self._block_count))
-        self._maxima = np.zeros((term_count, self._block_count))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        order = np.argsort(terms, kind="stable")
+        terms, rows = terms[order], owners_of(offsets)[order]
+        self._rows, self._weights = rows.astype(np.int32), weights[order]
+        self._row_count, self._block_count = len(offsets) - 1, -(-(len(offsets) - 1) // block)
+        # A cell is the postings of one term in one block. Only those that are not empty exist.
+        self._cell_offsets = run_offsets(terms, rows // block).astype(np.int32)
+        firsts = self._cell_offsets[:-1]
+        self._cell_blocks = self._rows[firsts] // block
+        self._maxima = np.maximum.reduceat(self._weights, firsts)
+        self._term_cells = np.searchsorted(terms[firsts], np.arange(term_count + 1)).astype(np.int32)
 
     def top(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The `count` rows with the largest positive products, best first, ties to the lower row."""
-        bounds = weights @ self._maxima[terms]
-        waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        rows, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        step, floor = _FIRST_BLOCKS, np.finfo(float).tiny
-        while len(waiting):
-            blocks, waiting = waiting[:step], waiting[step:]
-            products = self._products(terms, weights, blocks)
-            found = np.flatnonzero(products >= floor)
-            rows = np.concatenate([rows, blocks[found // self._block] * self._block + found % self._block])
-            scores = np.concatenate([scores, products[found]])
-            best = np.lexsort((rows, -scores))[:count]
-            rows, scores = rows[best], scores[best]
-            if len(rows) == count:
-                floor = scores[-1]
-                waiting = waiting[bounds[waiting] + _BOUND_SLACK >= floor]
-            step *= 4
-        return rows, scores
-
-    def _products(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The exact products with all rows of these blocks, block after block."""
-        cells = (terms[:, None] * self._block_count + blocks).ravel()
+        firsts = self._term_cells[terms]
+        sizes = self._term_cells[terms + 1] - firsts
+        cells, weights = ranges(firsts, sizes), weights.repeat(sizes)
+        blocks = self._cell_blocks[cells]
+        bounds = np.bincount(blocks, weights * self._maxima[cells], self._block_count)
+        is_first = np.zeros(self._block_count, dtype=bool)
+        is_first[bounds.argsort()[-_FIRST_BLOCKS:]] = True
+
+        # The most promising blocks set a floor, and only blocks whose bound reaches it are read after them.
+        scores = self._products(cells, weights, is_first[blocks])
+        is_needed = ~is_first & (bounds + _BOUND_SLACK >= _floor(scores, count))
+        scores = scores + self._products(cells, weights, is_needed[blocks])
+        rows = np.flatnonzero(scores >= _floor(scores, count))
+        best = rows[np.argsort(-scores[rows], kind="stable")[:count]]
+        return best, scores[best]
+
+    def _products(self, cells: np.ndarray, weights: np.ndarray, is_chosen: np.ndarray) -> np.ndarray:
+        """The exact products with the rows of the blocks whose cells are chosen, and 0 for all others."""
+        cells = cells[is_chosen]
         starts = self._cell_offsets[cells]
-        counts = self._cell_offsets[cells + 1] - starts
-        postings = ranges(starts, counts)
-        term, block = np.divmod(np.repeat(np.arange(len(cells)), counts), len(blocks))
-        targets = block * self._block + self._places[postings]
-        return np.bincount(targets, weights[term] * self._weights[postings], len(blocks) * self._block)
+        sizes = self._cell_offsets[cells + 1] - starts
+        postings = ranges(starts, sizes)
+        products = weights[is_chosen].repeat(sizes) * self._weights[postings]
+        return np.bincount(self._rows[postings], products, self._row_count)
+
+
+def _floor(scores: np.ndarray, count: int) -> float:
+    """What a row must score to be among the `count` best with a positive score."""
+    return max(np.partition(scores, -count)[-count] if len(scores) >= count else 0, _LEAST_SCORE)

@@ -1,14 +1,14 @@
 """Toxicity scores from the votes of the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a text toxic, and over a full vocabulary its topic would drown them. The dimensions
-are therefore the terms that the labels show to lean toxic, plus one for all other terms together, so
-that cosine sees which of them a text uses and how densely. Terms are words and their first few
-characters, which joins the inflections of a stem.
+Every word is a dimension. A few words make a text toxic, though, and its topic would drown them, so the
+terms that the labels show to lean toxic weigh more. Those may also be the first few characters of a word,
+which joins the inflections of a stem.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,15 @@ from faretrail.algorithms.keys import first_per_key
 from faretrail.llm import arrays
 from faretrail.llm.arrays import SpanHasher, Vocabulary
 from faretrail.llm.block_max import BlockMaxIndex
-from faretrail.llm.corpus import labelled_sample
-from faretrail.llm.tasks import BLOCK_BYTES, Columns, map_texts, text_column
-from faretrail.llm.text import Words, code_points
+from faretrail.llm.corpus import bounded_sample, labelled_sample
+from faretrail.llm.tasks import BLOCK_BYTES, Columns, map_batches, map_texts, text_blocks, text_column
+from faretrail.llm.text import Words, code_points, in_slices
 from faretrail.scratch import staged
 
 STEM_LENGTHS = (4, 5, 6)
-# A term becomes a dimension if its use, or its heavy use, is this many times as common among toxic
+# A leaning term's weight is raised by this factor times this power of the toxic share of its examples.
+LEANING_GAIN, LEANING_POWER = 10.0, 4
+# A term leans toxic if its use, or its heavy use, is this many times as common among toxic
 # examples as among clean ones, and significantly so.
 MIN_LIFT = 5.0
 # A text uses a term heavily if it repeats it and the term makes up this share of all its terms.
@@ -36,51 +38,52 @@ HEAVY_SHARE = 0.001
 USE_SIGNIFICANCE = 19.51
 HEAVY_USE_SIGNIFICANCE = 6.63
 
-_VERDICT = "struct<score: double, evidence: array<struct<example_id: long, similarity: double, toxic_share: double>>>"
+_VERDICT = "struct<score: double, evidence: array<struct<example_id: long, similarity: double, is_toxic: boolean>>>"
 _EVIDENCE = 3
 # Added to a neighbour's cosine distance, so that an identical one has a finite weight.
 _SOFTENING = 0.05
+# A clean vote that is always cast, so that distant neighbours convict no text. It weighs as a cosine of about 0.6.
+_BENEFIT_OF_DOUBT = 1.4
 _VOTE_DIGITS = 3
 
 
-class Example(NamedTuple):
-    """The labelled documents that have one and the same vector, named after the first of them."""
+class Vectors(NamedTuple):
+    """The dimensions and weights of several texts, one text after another, and the offsets of the texts."""
 
-    doc_id: int
-    documents: int
-    toxic: int
-
-
-class Vector(NamedTuple):
     dimensions: np.ndarray
     weights: np.ndarray
-
-    @property
-    def key(self) -> bytes:
-        return self.dimensions.tobytes() + self.weights.tobytes()
+    offsets: np.ndarray
 
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The chosen terms and their inverse document frequencies; the last dimension is all other terms."""
+    """The words of the indexed examples and the leaning terms, with the `scales` by which their counts are weighted.
 
-    terms: Vocabulary
-    idf: np.ndarray
+    Any other word matches no example. It only adds to a text's norm, with the `other_scale` of a unique word.
+    """
 
-    def vectors(self, texts: list[bytes]) -> list[Vector]:
-        """Unit vectors of (1 + log of the count) times idf."""
-        owners, dimensions, counts = _count_dimensions(texts, self.terms)
-        weights = (1 + np.log(counts)) * self.idf[dimensions]
+    terms: Vocabulary
+    scales: np.ndarray
+    other_scale: float
+    leaning: Vocabulary
+
+    def vectors(self, texts: list[bytes]) -> Vectors:
+        """The known part of the unit vectors of (1 + log of the count) times the scale."""
+        used, offsets, counts = _count_terms(texts, self.leaning)
+        places, dimensions = self.terms.find(used)
+        scales, owners = np.full(len(used), self.other_scale), arrays.owners_of(offsets)
+        scales[places] = self.scales[dimensions]
+        weights = (1 + np.log(counts)) * scales
         weights /= np.sqrt(np.bincount(owners, weights * weights))[owners]
-        cuts = np.searchsorted(owners, np.arange(1, len(texts)))
-        return list(map(Vector, np.split(dimensions, cuts), np.split(weights, cuts)))
+        return Vectors(dimensions, weights[places], np.searchsorted(places, offsets))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     space: TermSpace
     index: BlockMaxIndex
-    examples: list[Example]
+    example_ids: np.ndarray
+    is_toxic: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = 0.0
@@ -88,81 +91,66 @@ class ToxicityModel:
     def judge(self, text: Column) -> Column:
         """A struct of `score`, the calibrated chance that a whole text is toxic, and `evidence`.
 
-        The evidence lists the nearest examples with their cosine and toxic share. A null text or one
-        without words has no neighbours, and gets the score of a unanimous clean vote.
+        The evidence lists the nearest examples with their cosine; a neighbour shares at least one term.
+        Ties go to the example that comes first in the index, and thus to a clean one. A text without
+        neighbours, as a null or empty one, gets the score of a unanimous clean vote. Equal texts get equal
+        verdicts. A very long text is counted in slices.
         """
         return text_column(self._judge, _VERDICT, text)
 
-    def _judge(self, texts: list[bytes]) -> pa.StructArray:
-        vectors = self.space.vectors(texts)
-        verdicts = {key: self._verdict(vector) for key, vector in {vector.key: vector for vector in vectors}.items()}
-        return pa.array([verdicts[vector.key] for vector in vectors])
-
-    def _verdict(self, vector: Vector) -> dict:
-        nearest = self._nearest(vector)
-        evidence = [
-            {"example_id": example.doc_id, "similarity": cosine, "toxic_share": example.toxic / example.documents}
-            for example, cosine, _ in self._voters(nearest)[:_EVIDENCE]
-        ]
-        return {"score": arrays.sigmoid(self.slope * self._vote(nearest) + self.intercept), "evidence": evidence}
-
-    def _nearest(self, vector: Vector) -> list[tuple[Example, float]]:
-        rows, cosines = self.index.top(*vector, self.neighbours + 1)
-        return [(self.examples[row], cosine) for row, cosine in zip(rows.tolist(), cosines.tolist())]
-
-    def _voters(self, nearest: list[tuple[Example, float]]) -> list[tuple[Example, float, int]]:
-        """The examples that hold the `neighbours` nearest documents, with how many each holds."""
-        voters, free = [], self.neighbours
-        for example, cosine in nearest:
-            if seats := min(free, example.documents):
-                voters.append((example, cosine, seats))
-                free -= seats
-        return voters
-
-    def _vote(self, nearest: list[tuple[Example, float]]) -> float:
-        """The toxic share of the neighbours, each weighted by its inverse squared distance."""
-        toxic = total = 0.0
-        for example, cosine, seats in self._voters(nearest):
-            weight = seats / (1 - cosine + _SOFTENING) ** 2
-            toxic += weight * example.toxic / example.documents
-            total += weight
-        return toxic / total if total else 0.0
-
-    def votes_of_others(self, texts: list[bytes], labels: pa.Array) -> pa.Array:
-        """The vote that each training example gets when it is left out itself."""
-        votes, found = [], {}
-        for vector, label in zip(self.space.vectors(texts), labels.to_pylist()):
-            if vector.key not in found:
-                found[vector.key] = self._nearest(vector)
-            own, others = found[vector.key][:1], found[vector.key][1:]
-            rest = [(Example(same.doc_id, same.documents - 1, same.toxic - label), cosine) for same, cosine in own]
-            votes.append(self._vote(rest + others))
+    def votes_of_others(self, texts: list[bytes], ids: pa.Array) -> pa.Array:
+        """The vote that each labelled document gets from the examples other than itself."""
+        votes = []
+        for (rows, cosines), own_id in zip(self._nearest(texts, self.neighbours + 1), ids.to_pylist(), strict=True):
+            others = np.flatnonzero(self.example_ids[rows] != own_id)[: self.neighbours]
+            votes.append(self._vote(rows[others], cosines[others]))
         return pa.array(votes)
 
+    def _judge(self, texts: list[bytes]) -> pa.StructArray:
+        nearest = self._nearest(texts, self.neighbours)
+        votes = np.array([self._vote(*found) for found in nearest])
+        rows, cosines = (np.concatenate([found[part][:_EVIDENCE] for found in nearest]) for part in (0, 1))
+        cited = arrays.to_structs(example_id=self.example_ids[rows], similarity=cosines, is_toxic=self.is_toxic[rows])
+        evidence = arrays.to_lists(cited, arrays.offsets_of([min(len(found), _EVIDENCE) for found, _ in nearest]))
+        return arrays.to_structs(score=arrays.sigmoid(self.slope * votes + self.intercept), evidence=evidence)
+
+    def _nearest(self, texts: list[bytes], count: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        dimensions, weights, offsets = self.space.vectors(texts)
+        return [self.index.top(dimensions[start:end], weights[start:end], count) for start, end in pairwise(offsets)]
+
+    def _vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """The toxic share of the neighbours, each weighted by its cosine over its cosine distance."""
+        weights = cosines / (1 - cosines + _SOFTENING)
+        return weights @ self.is_toxic[rows] / (weights.sum() + _BENEFIT_OF_DOUBT)
+
 
 def learn_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 2048,
+    max_indexed: int = 1024,
     neighbours: int = 7,
 ) -> ToxicityModel:
-    """Index at most `max_examples` documents that `labels` marks toxic (1) or clean (0).
+    """Learn from at most `max_examples` documents that `labels` marks toxic (1) or clean (0).
 
-    Copies and most near copies count as one example, or their rare words would look significant.
-    Document frequencies come from all documents. The model holds at most `max_examples` vectors of
-    `max_terms + 1` dimensions. With examples of one class only, every text gets the smoothed toxic
-    share; without any example, 0.
+    All of those choose the leaning terms and calibrate the votes, and at most `max_indexed` of each class
+    are indexed, with all their words. Repeated rows, copies and most near copies count as one example, or
+    their rare words would look significant. Document frequencies come from all rows. With examples of one
+    class only, every text gets the smoothed toxic share; without any example, 0.
     """
     sample = labelled_sample(documents, labels, max_examples)
     sample = sample.withColumn("gist", text_column(_least_shingles, "long", F.col("text")))
     sample = staged(first_per_key(sample, ["gist", "label"], ["doc_id", "text"]).drop("gist"), "examples")
     class_sizes = dict(sample.groupBy("label").count().collect())
-    terms = _toxic_terms(sample, class_sizes.get(1, 0), class_sizes.get(0, 0), max_terms)
-    space = TermSpace(terms, _inverse_frequencies(documents, terms))
-    model = ToxicityModel(space, *_index_examples(sample, space), neighbours)
+    leaning, toxic_shares = _toxic_terms(sample, class_sizes.get(1, 0), class_sizes.get(0, 0))
+
+    clean, toxic = (bounded_sample(sample.where(F.col("label") == label), "doc_id", max_indexed) for label in (0, 1))
+    examples = _counted_examples(clean.union(toxic), leaning)
+    terms = Vocabulary(np.concatenate([arrays.from_lists(examples["terms"])[0].view(np.uint64), leaning.keys]))
+    space = _term_space(documents, terms, leaning, toxic_shares)
+    model = ToxicityModel(space, *_index_examples(examples, space), neighbours)
 
-    vote = text_column(model.votes_of_others, "double", F.col("text"), F.col("label"))
+    vote = text_column(model.votes_of_others, "double", F.col("text"), F.col("doc_id"))
     tally = sample.select(F.round(vote, _VOTE_DIGITS).alias("vote"), "label").groupBy("vote", "label").count()
     slope, intercept = _platt_scaling(*np.array(sorted(tally.collect()), dtype=float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
@@ -174,96 +162,111 @@ def _least_shingles(texts: list[bytes]) -> pa.Array:
     return pa.array(np.append(shingles.view(np.int64), 0)[offsets[:-1]], mask=np.diff(offsets) == 0)
 
 
-def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words and stems, and their offsets."""
+def _count_terms(texts: list[bytes], stems: Vocabulary | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes of each text's words and of its stems, all or the given ones; their offsets and counts."""
+    tallies = (arrays.tally_per_row(*_terms(block, stems)) for block in in_slices(texts))
+    if len(texts) > 1:
+        return next(tallies)
+    used, counts = arrays.merged_tallies((used, counts) for used, _, counts in tallies)
+    return used, np.array([0, len(used)]), counts
+
+
+def _terms(texts: list[bytes], stems: Vocabulary | None) -> tuple[np.ndarray, np.ndarray]:
     words = Words.alphanumeric(*code_points(texts))
     counts = 1 + np.searchsorted(STEM_LENGTHS, words.ends - words.starts)
     term_offsets = arrays.offsets_of(counts)
     starts = np.repeat(words.starts, counts)
     ends = starts + np.array([*STEM_LENGTHS, 0])[arrays.ranges(np.zeros_like(counts), counts)]
     ends[term_offsets[1:] - 1] = words.ends
-    return SpanHasher(words.symbols)(starts, ends), term_offsets[words.offsets]
-
-
-def _count_dimensions(texts: list[bytes], terms: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, dimension and count, in that order, of the dimensions that the texts use."""
-    hashes, offsets = _terms(texts)
-    places, dimensions = terms.find(hashes)
-    width = len(terms) + 1
-    cells = (np.searchsorted(offsets, places, side="right") - 1) * width + dimensions
-    counts = np.bincount(cells, minlength=len(texts) * width).reshape(-1, width)
-    counts[:, -1] = np.diff(offsets) - counts.sum(axis=1)
-    used = np.nonzero(counts)
-    return *used, counts[used]
+    hashes, offsets = SpanHasher(words.symbols)(starts, ends), term_offsets[words.offsets]
+    if stems is None:
+        return hashes, offsets
+    is_kept = np.zeros(len(hashes), dtype=bool)
+    is_kept[term_offsets[1:] - 1] = is_kept[stems.find(hashes)[0]] = True
+    kept = np.flatnonzero(is_kept)
+    return hashes[kept], np.searchsorted(kept, offsets)
 
 
 def _count_examples_by_term(texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
     """How many toxic and clean examples use each term at all, and how many use it heavily."""
-    hashes, offsets = _terms(texts)
-    used, used_offsets, counts = arrays.tally_per_row(hashes, offsets)
-    owners = arrays.owners_of(used_offsets)
+    used, offsets, counts = _count_terms(texts)
+    owners = arrays.owners_of(offsets)
     is_toxic = rows["label"].to_numpy()[owners] == 1
-    for heavily, least in ((False, 1), (True, np.maximum(2, HEAVY_SHARE * np.diff(offsets))[owners])):
-        chosen = counts >= least
-        terms, numbers, totals = np.unique(used[chosen], return_inverse=True, return_counts=True)
-        toxic = np.bincount(numbers[is_toxic[chosen]], minlength=len(terms))
-        use = {"term": terms.view(np.int64), "heavily": np.full(len(terms), heavily)}
-        yield {**use, "toxic": toxic, "clean": totals - toxic}
+    is_heavy = counts >= np.maximum(2, HEAVY_SHARE * np.bincount(owners, counts))[owners]
+    terms, numbers = np.unique(used, return_inverse=True)
+    kinds = {"toxic": is_toxic, "clean": ~is_toxic}
+    kinds |= {f"heavy_{name}": is_heavy & is_of_class for name, is_of_class in kinds.items()}
+    yield {"term": terms.view(np.int64)} | {name: np.bincount(numbers[kinds[name]], None, len(terms)) for name in kinds}
 
 
-def _toxic_terms(sample: DataFrame, toxic_total: int, clean_total: int, limit: int) -> Vocabulary:
-    """The terms that lean toxic most significantly."""
+def _toxic_terms(sample: DataFrame, toxic_total: int, clean_total: int) -> tuple[Vocabulary, np.ndarray]:
+    """The terms that lean toxic, whose number the sample bounds, and the toxic share of the examples with each."""
     if not (toxic_total and clean_total):
-        return Vocabulary(np.empty(0, dtype=np.uint64))
-    schema = "term long, heavily boolean, toxic long, clean long"
+        return Vocabulary(np.empty(0, dtype=np.uint64)), np.empty(0)
+    schema = "term long, toxic long, clean long, heavy_toxic long, heavy_clean long"
     by_block = map_texts(sample, _count_examples_by_term, schema, 2 * BLOCK_BYTES)
-    counts = by_block.groupBy("term", "heavily").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = by_block.groupBy("term").agg(*(F.sum(name).alias(name) for name in by_block.columns[1:]))
 
     def log_likelihood(*parts: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / sum(parts))).otherwise(0.0) for part in parts)
 
-    apart = log_likelihood(toxic, clean) + log_likelihood(toxic_total - toxic, clean_total - clean)
-    significance = 2 * (apart - log_likelihood(F.lit(toxic_total), F.lit(clean_total)))
-    needed = F.when(F.col("heavily"), HEAVY_USE_SIGNIFICANCE).otherwise(USE_SIGNIFICANCE)
-    leaning = counts.where((toxic / toxic_total >= MIN_LIFT * clean / clean_total) & (significance >= needed))
-    strongest = leaning.groupBy("term").agg(F.max(significance).alias("significance"))
-    chosen = strongest.orderBy(F.desc("significance"), "term").limit(limit).toArrow()
-    return Vocabulary(chosen["term"].to_numpy().view(np.uint64))
-
-
-def _count_documents_by_dimension(terms: Vocabulary, texts: list[bytes], _: pa.RecordBatch) -> Iterator[Columns]:
-    dimensions, documents = np.unique(_count_dimensions(texts, terms)[1], return_counts=True)
-    yield {"dimension": dimensions, "documents": documents}
-
-
-def _inverse_frequencies(documents: DataFrame, terms: Vocabulary) -> np.ndarray:
-    count = partial(_count_documents_by_dimension, terms)
-    by_block = map_texts(documents.select("text"), count, "dimension long, documents long")
-    frequencies = np.zeros(len(terms) + 1)
-    for dimension, frequency in by_block.groupBy("dimension").agg(F.sum("documents")).collect():
-        frequencies[dimension] = frequency
-    return 1 + np.log((1 + documents.count()) / (1 + frequencies))
-
-
-def _index_examples(sample: DataFrame, space: TermSpace) -> tuple[BlockMaxIndex, list[Example]]:
-    """Index the distinct vectors, sorted so that those with the same terms share blocks."""
-    vector = text_column(
-        lambda texts: pa.array([vector._asdict() for vector in space.vectors(texts)]),
-        "struct<dimensions: array<long>, weights: array<double>>",
-        F.col("text"),
-    )
-    distinct = (
-        sample.withColumn("vector", vector)
-        .groupBy("vector.dimensions", "vector.weights")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("documents"), F.sum("label").alias("toxic"))
-        .orderBy("dimensions", "weights")
-        .toArrow()
-    )
-    dimensions, offsets = arrays.from_lists(distinct["dimensions"].combine_chunks())
-    weights, _ = arrays.from_lists(distinct["weights"].combine_chunks())
-    examples = [Example(**row) for row in distinct.select(Example._fields).to_pylist()]
-    return BlockMaxIndex(dimensions, weights, offsets, len(space.idf)), examples
+    def leans(toxic: Column, clean: Column, needed: float) -> Column:
+        apart = log_likelihood(toxic, clean) + log_likelihood(toxic_total - toxic, clean_total - clean)
+        significance = 2 * (apart - log_likelihood(F.lit(toxic_total), F.lit(clean_total)))
+        return (toxic / toxic_total >= MIN_LIFT * clean / clean_total) & (significance >= needed)
+
+    by_use = leans(counts.toxic, counts.clean, USE_SIGNIFICANCE)
+    by_heavy_use = leans(counts.heavy_toxic, counts.heavy_clean, HEAVY_USE_SIGNIFICANCE)
+    chosen = counts.where(by_use | by_heavy_use).selectExpr("term", "toxic / (toxic + clean + 1) AS share").toArrow()
+    hashes = chosen["term"].to_numpy().view(np.uint64)
+    return Vocabulary(hashes), chosen["share"].to_numpy()[np.argsort(hashes)]
+
+
+def _counted_examples(examples: DataFrame, leaning: Vocabulary) -> pa.RecordBatch:
+    """Each example's `doc_id` and `label`, its distinct `terms` and their `counts`."""
+
+    def count(texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
+        used, offsets, counts = _count_terms(texts, leaning)
+        lists = {"terms": arrays.to_lists(used.view(np.int64), offsets), "counts": arrays.to_lists(counts, offsets)}
+        yield {"doc_id": rows["doc_id"], "label": rows["label"], **lists}
+
+    table = map_texts(examples, count, "doc_id long, label int, terms array<long>, counts array<int>").toArrow()
+    return pa.record_batch([column.combine_chunks() for column in table.columns], schema=table.schema)
+
+
+def _count_documents(terms: Vocabulary, leaning: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    documents = np.zeros(len(terms), np.int64)
+    for texts, _ in text_blocks(batches, BLOCK_BYTES):
+        np.add.at(documents, terms.find(_count_terms(texts, leaning)[0])[1], 1)
+    yield {"dimension": np.flatnonzero(documents), "documents": documents[documents > 0]}
+
+
+def _term_space(documents: DataFrame, terms: Vocabulary, leaning: Vocabulary, toxic_shares: np.ndarray) -> TermSpace:
+    texts = documents.select(F.col("text").cast("binary"))
+    by_task = map_batches(texts, partial(_count_documents, terms, leaning), "dimension int, documents long")
+    counted = by_task.groupBy("dimension").agg(F.sum("documents").alias("documents")).toArrow()
+    frequencies = np.ones(len(terms) + 1)
+    frequencies[counted["dimension"].to_numpy()] = counted["documents"].to_numpy()
+    scales = 1 + np.log((1 + documents.count()) / (1 + frequencies))
+    scales[terms.find(leaning.keys)[1]] *= 1 + LEANING_GAIN * toxic_shares**LEANING_POWER
+    return TermSpace(terms, scales[:-1], scales[-1], leaning)
+
+
+def _index_examples(examples: pa.RecordBatch, space: TermSpace) -> tuple[BlockMaxIndex, np.ndarray, np.ndarray]:
+    """The index, and each row's id and class. Examples of one class and commonest word share blocks."""
+    hashes, offsets = arrays.from_lists(examples["terms"])
+    dimensions, owners = space.terms.find(hashes.view(np.uint64))[1], arrays.owners_of(offsets)
+    weights = (1 + np.log(arrays.from_lists(examples["counts"])[0])) * space.scales[dimensions]
+    weights /= np.sqrt(np.bincount(owners, weights * weights))[owners]
+
+    ids, is_toxic = examples["doc_id"].to_numpy(), examples["label"].to_numpy() == 1
+    least_scales = np.full(len(ids), np.inf)
+    np.minimum.at(least_scales, owners, space.scales[dimensions])
+    order = np.lexsort((ids, least_scales, is_toxic))
+    sizes = np.diff(offsets)[order]
+    places = arrays.ranges(offsets[order], sizes)
+    index = BlockMaxIndex(dimensions[places], weights[places], arrays.offsets_of(sizes), len(space.terms))
+    return index, ids[order], is_toxic[order]
 
 
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
