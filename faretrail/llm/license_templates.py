@@ -36,12 +36,10 @@ NOTICES = {
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
-        "SPDX-License-Identifier: ISC",
     ],
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
-        "SPDX-License-Identifier: MIT",
     ],
     "proprietary": [
         "All rights reserved.",
@@ -55,6 +53,10 @@ NOTICES = {
     ],
 }
 
+# Families whose bare name states a licence, but only in a short form or beside another licence.
+IDENTIFIERS = ["AGPL", "Apache", "BSD", "GPL", "ISC", "LGPL", "MIT"]
+SHORT_FORMS = ["License: {}", "Licence: {}", "SPDX-License-Identifier: {}", "Licensed under {}.", "{}-licensed"]
+
 # The usual ways to put a work under a named licence.
 GRANTS = [
     "{}",
@@ -69,6 +71,22 @@ GRANTS = [
     "by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
 ]
 
+# Ways to name two licences at once, and to say that one does not apply.
+JOINT_GRANTS = [
+    "SPDX-License-Identifier: {} OR {}",
+    "SPDX-License-Identifier: {} AND {}",
+    "Licensed under {} or {}.",
+    "Licensed under {} and {}.",
+]
+DENIALS = ["This work is not licensed under the {}.", "It was never released under {}.", "No longer covered by the {}."]
+
+# Words that start a denial, and words that end one before its clause does.
+NEGATIONS = ["not", "never", "neither", "nor", "no longer", "isn't", "aren't", "wasn't", "cannot"]
+EXCEPTIONS = ["but", "except", "unless", "only", "and"]
+
+# Words that any long English paragraph has.
+FUNCTION_WORDS = "a an and are as at be by for from in is it not of on or that the they this to was were with you"
+
 # Made-up licences and harmless sentences that use the same words. They teach the class `unknown`.
 OTHER_NAMES = ["Harbour Community License", "Open Terms Public License", "General Terms of Use", "Studio License 2.0"]
 OTHER_SENTENCES = [

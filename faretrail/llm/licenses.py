@@ -1,13 +1,17 @@
-"""Licence scans: a trained classifier names each paragraph's licence family, and templates confirm it.
+"""Licence scans: a trained classifier names each paragraph's licence families, and templates confirm them.
 
-The classifier is a multinomial logistic regression on which words and word pairs a paragraph has. It
-learns the families from varied copies of their notices, and the class `unknown` from the corpus's own
-paragraphs and from other licences. A finding is confirmed if the paragraph also holds most word pairs
-of one of its family's templates.
+Each family has a logistic regression on which words and word pairs a paragraph has, so a paragraph can
+state several. It learns from varied copies of the family's notices, against the other families, denials,
+other licences and the corpus's own paragraphs. A paragraph for which no calibrated chance reaches a half
+is `unknown`. A finding is confirmed if the paragraph also holds most word pairs of one of its templates.
 """
 
 import random
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +19,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faretrail.llm import license_templates as templates
-from faretrail.llm.arrays import Vocabulary, mix, run_offsets, to_lists, to_structs
+from faretrail.llm.arrays import Vocabulary, from_lists, mix, ranges, run_offsets, sigmoid, to_lists, to_structs
 from faretrail.llm.corpus import labelled_sample
 from faretrail.llm.tasks import text_column
-from faretrail.llm.text import NEWLINE, Words, code_points
+from faretrail.llm.text import NEWLINE, Words, character_class, code_points, in_slices
 
 UNKNOWN = "unknown"
-CLASSES = [UNKNOWN, *sorted({*templates.NAMES, *templates.NOTICES})]
+FAMILIES = sorted({*templates.NAMES, *templates.NOTICES})
 MIN_TEMPLATE_OVERLAP = 0.8
 
 _FINDINGS = "array<struct<start: int, end: int, family: string, chance: double, overlap: double, confirmed: boolean>>"
-# A line of about this length that does not end a sentence was wrapped, and its paragraph goes on.
-_WRAPPED_LENGTHS = (50, 100)
-_EXAMPLES_PER_CLASS = 160
-_LONGEST_EXAMPLE = 4000
+# Any other line may have been wrapped, at whatever width, and its paragraph goes on.
+_PARAGRAPH_END = re.compile(rb"[.!?\n]\r?\n")
+_EXAMPLES_PER_KIND = 200
+_DENIED = np.uint64(0x5DEECE66D)
+
+_Example = tuple[set[str], str]
 
 
 @dataclass
@@ -46,13 +52,12 @@ class _Paragraphs:
         points, offsets = code_points(texts)
         words = Words.alphanumeric(points, offsets)
         breaks = np.flatnonzero(points == NEWLINE)
-        lengths = np.diff(breaks, prepend=-1) - 1
-        ends_sentence = np.isin(points[breaks - 1], [*map(ord, ".!?")])
-        is_wrapped = (lengths >= _WRAPPED_LENGTHS[0]) & (lengths <= _WRAPPED_LENGTHS[1]) & ~ends_sentence
-        bounds = np.union1d(breaks[~is_wrapped] + 1, offsets)
+        last = points[breaks - 1 - (points[breaks - 1] == ord("\r"))]
+        bounds = np.union1d(breaks[np.isin(last, [*map(ord, ".!?\n")])] + 1, offsets)
         owners = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         starts, ends = bounds[:-1] - offsets[owners], bounds[1:] - 1 - offsets[owners]
-        return cls(owners, starts, ends, words.hashes, np.searchsorted(words.starts, bounds))
+        word_offsets = np.searchsorted(words.starts, bounds)
+        return cls(owners, starts, ends, _with_denials_marked(words, word_offsets), word_offsets)
 
     def grams(self, known_words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """Paragraph and hash of the known words and of their adjacent pairs."""
@@ -63,6 +68,34 @@ class _Paragraphs:
         return np.concatenate([paragraphs, paragraphs[adjacent]]), np.concatenate([self.words[places], pairs])
 
 
+@cache
+def _word_hashes(phrase: str) -> np.ndarray:
+    return Words.alphanumeric(*code_points([phrase.encode()])).hashes
+
+
+def _places_after(phrases: list[str], hashes: np.ndarray) -> np.ndarray:
+    """The places that follow an occurrence of one of these phrases."""
+    found = []
+    for wanted in map(_word_hashes, phrases):
+        places = np.flatnonzero(hashes[: len(hashes) - len(wanted) + 1] == wanted[0])
+        for step in range(1, len(wanted)):
+            places = places[hashes[places + step] == wanted[step]]
+        found.append(places + len(wanted))
+    return np.concatenate(found)
+
+
+def _with_denials_marked(words: Words, paragraph_offsets: np.ndarray) -> np.ndarray:
+    """The hashes of the words, with other ones for those between a negation and the end of its clause."""
+    marks = np.flatnonzero(character_class(r"[.,;:!?]")[words.symbols[words.ends]])
+    marks = marks[words.symbols[words.ends[marks] + 1] <= ord(" ")]
+    stops = np.sort(np.concatenate([marks + 1, _places_after(templates.EXCEPTIONS, words.hashes), paragraph_offsets]))
+    starts = _places_after(templates.NEGATIONS, words.hashes)
+    clauses, firsts = np.unique(np.searchsorted(stops, np.sort(starts)), return_index=True)
+    starts, hashes = np.sort(starts)[firsts], words.hashes.copy()
+    hashes[ranges(starts, stops[clauses] - starts)] ^= _DENIED
+    return hashes
+
+
 @dataclass(frozen=True)
 class _Features:
     """A sparse matrix of ones, with a row per paragraph and a column per n-gram."""
@@ -77,6 +110,13 @@ class _Features:
         product[self.rows[firsts]] = np.add.reduceat(matrix[self.columns], firsts)
         return product
 
+    @classmethod
+    def of(cls, rows: Sequence[np.ndarray]) -> "_Features":
+        return cls(np.repeat(np.arange(len(rows)), [*map(len, rows)]), np.concatenate(rows), len(rows))
+
+    def by_row(self) -> list[np.ndarray]:
+        return np.split(self.columns, np.searchsorted(self.rows, np.arange(1, self.height)))
+
     def take(self, chosen: np.ndarray) -> "_Features":
         kept = np.isin(self.rows, chosen)
         return _Features(np.searchsorted(chosen, self.rows[kept]), self.columns[kept], len(chosen))
@@ -94,7 +134,10 @@ class _GramSpace:
     @classmethod
     def of(cls, paragraphs: _Paragraphs) -> "_GramSpace":
         words = Vocabulary(paragraphs.words)
-        return cls(words, Vocabulary(paragraphs.grams(words)[1]))
+        # An identifier may be a word of any language, so it counts only in pairs, as a function word does.
+        common, identifiers = _word_hashes(templates.FUNCTION_WORDS), _word_hashes(" ".join(templates.IDENTIFIERS))
+        meaningless = np.concatenate([identifiers, common, np.add.outer(mix(common), common).ravel()])
+        return cls(words, Vocabulary(np.setdiff1d(paragraphs.grams(words)[1], meaningless)))
 
     def features(self, paragraphs: _Paragraphs) -> _Features:
         rows, grams = paragraphs.grams(self.words)
@@ -102,23 +145,32 @@ class _GramSpace:
         cells = np.sort(rows[places] * len(self.grams) + columns)
         return _Features(*np.divmod(cells[run_offsets(cells)[:-1]], len(self.grams)), len(paragraphs.owners))
 
+    def of_one_paragraph(self, texts: list[bytes]) -> pa.ListArray:
+        """The features of a paragraph of each text, chosen by the text's length."""
+        paragraphs = _Paragraphs.of(texts)
+        firsts = np.searchsorted(paragraphs.owners, np.arange(len(texts) + 1))
+        chosen = self.features(paragraphs).take(firsts[:-1] + np.array([*map(len, texts)]) % np.diff(firsts))
+        return to_lists(chosen.columns, np.searchsorted(chosen.rows, np.arange(len(texts) + 1)))
+
 
 @dataclass(frozen=True)
 class _Templates:
-    """Each template's class, and the share of it that each n-gram makes up."""
+    """Each template's family, and the share of it that each n-gram makes up."""
 
-    classes: np.ndarray
+    families: np.ndarray
     shares: np.ndarray
 
     @classmethod
     def of(cls, space: _GramSpace) -> "_Templates":
-        classes, texts = zip(*_standard_texts(["{}"]))
+        second = product(templates.IDENTIFIERS, templates.JOINT_GRANTS)
+        beside_others = [({family}, grant.format("another", family)) for family, grant in second]
+        stated, texts = zip(*_standard_texts(["{}"]), *beside_others)
         features = space.features(_as_paragraphs(texts))
         present = np.zeros((len(space.grams), len(texts)))
         present[features.columns, features.rows] = 1
         pairs = present * ~np.isin(space.grams.keys, space.words.keys)[:, None]
         compared = np.where(pairs.any(axis=0), pairs, present)
-        return cls(np.array(classes), compared / compared.sum(axis=0))
+        return cls(np.array([FAMILIES.index(family) for (family,) in stated]), compared / compared.sum(axis=0))
 
 
 @dataclass(frozen=True)
@@ -129,46 +181,46 @@ class LicenseScanner:
     biases: np.ndarray
 
     def findings(self, text: Column) -> Column:
-        """The paragraphs of a whole text that are not classed `unknown`, in order.
+        """Each family that a paragraph of a whole text states, by paragraph and then in alphabetical order.
 
-        Each has its `start` and `end` in characters, its `family` with the calibrated `chance`, the
-        `overlap` with the family's nearest template, and whether that has `confirmed` it. A paragraph
-        has one family, the first in alphabetical order on a tie. A null or empty text has no findings.
+        A paragraph ends at a blank line or with a line that ends a sentence. A finding has its `start` and `end`
+        in characters, its `family` with the calibrated `chance`, the `overlap` with the family's nearest
+        template, and whether that has `confirmed` it. A null or empty text has no findings. A very long text
+        is read in slices of whole paragraphs.
         """
         return text_column(self._findings, _FINDINGS, text)
 
     def _findings(self, texts: list[bytes]) -> pa.ListArray:
-        paragraphs = _Paragraphs.of(texts)
-        features = self.space.features(paragraphs)
-        chances = _softmax(features @ self.weights + self.biases)
-        found = np.flatnonzero(chances.argmax(axis=1))
-        classes = chances[found].argmax(axis=1)
-        overlaps = features.take(found) @ self.templates.shares
-        overlap = (overlaps * (self.templates.classes == classes[:, None])).max(axis=1).round(6)
-        findings = to_structs(
-            start=paragraphs.starts[found],
-            end=paragraphs.ends[found],
-            family=pa.array(CLASSES).take(classes),
-            chance=chances[found, classes],
-            overlap=overlap,
-            confirmed=overlap >= MIN_TEMPLATE_OVERLAP,
-        )
-        return to_lists(findings, np.searchsorted(paragraphs.owners[found], np.arange(len(texts) + 1)))
+        owners, findings, start = [], [], 0
+        for paragraphs in map(_Paragraphs.of, in_slices(texts, _PARAGRAPH_END)):
+            features = self.space.features(paragraphs)
+            log_odds = features @ self.weights + self.biases
+            found, families = np.nonzero(log_odds >= 0)
+            stating, places = np.unique(found, return_inverse=True)
+            overlaps = (features.take(stating) @ self.templates.shares)[places]
+            overlap = (overlaps * (self.templates.families == families[:, None])).max(axis=1).round(6)
+            span = {"start": start + paragraphs.starts[found], "end": start + paragraphs.ends[found]}
+            verdict = {"family": pa.array(FAMILIES).take(families), "chance": sigmoid(log_odds[found, families])}
+            findings.append(to_structs(**span, **verdict, overlap=overlap, confirmed=overlap >= MIN_TEMPLATE_OVERLAP))
+            owners.append(paragraphs.owners[found])
+            start += paragraphs.ends[-1]
+        return to_lists(pa.concat_arrays(findings), np.searchsorted(np.concatenate(owners), np.arange(len(texts) + 1)))
 
 
 def scan_licenses(documents: DataFrame, scanner: LicenseScanner) -> DataFrame:
     """For every row, also a repeated one: `doc_id`, its confirmed `families` and all its `findings`.
 
-    `license` is the family of the likeliest confirmed finding and `chance` its chance; without any
-    they are `unknown` and 0.
+    `license` is the family of the likeliest confirmed finding, the first in alphabetical order on a tie, and
+    `chance` its chance; without any they are `unknown` and 0.
     """
     scanned = documents.select("doc_id", scanner.findings(F.col("text")).alias("findings"))
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    best = F.array_max(F.arrays_zip(confirmed.chance.alias("chance"), confirmed.family.alias("family")))
+    ranked = F.transform(confirmed, lambda one: F.struct((-one.chance).alias("doubt"), one.family.alias("family")))
+    best = F.array_min(ranked)
     return scanned.select(
         "doc_id",
         F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
-        F.coalesce(best.chance, F.lit(0.0)).alias("chance"),
+        F.coalesce(-best.doubt, F.lit(0.0)).alias("chance"),
         F.sort_array(F.array_distinct(confirmed.family)).alias("families"),
         "findings",
     )
@@ -177,91 +229,102 @@ def scan_licenses(documents: DataFrame, scanner: LicenseScanner) -> DataFrame:
 def learn_licenses(documents: DataFrame, max_background: int = 2000) -> LicenseScanner:
     """Train a scanner, with one paragraph each of at most `max_background` documents as ordinary text.
 
-    Every fifth example is held back to calibrate the chances and the share of the class `unknown`.
+    Only their features are collected, so they may be of any length. Every fifth example is held back to
+    calibrate the chances, and with them the share of `unknown`.
     """
-    space = _GramSpace.of(_as_paragraphs([text for _, text in [*_standard_texts(templates.GRANTS), *_other_texts()]]))
+    stated, texts = zip(*_examples())
+    space = _GramSpace.of(_as_paragraphs([*texts, *(text for _, text in _standard_texts(templates.GRANTS))]))
     known = _Templates.of(space)
-    background = _background(documents, max_background)
-    is_plain = (space.features(_as_paragraphs(background)) @ known.shares).max(axis=1) < MIN_TEMPLATE_OVERLAP
-    classes, texts = zip(*_examples([text for text, plain in zip(background, is_plain) if plain]))
-
-    features, targets = space.features(_as_paragraphs(texts)), np.eye(len(CLASSES), dtype=np.float32)[list(classes)]
-    fitted, held_back = (np.flatnonzero((np.arange(len(texts)) % 5 == 0) == held) for held in (False, True))
+    background = _background(documents, space, max_background)
+    background = [row for row in background if known.shares[row].sum(axis=0).max() < MIN_TEMPLATE_OVERLAP]
+
+    chance, rows = random.Random(0), space.features(_as_paragraphs(texts)).by_row()
+    rows = [np.union1d(row, chance.choice(background)) if background and chance.random() < 0.3 else row for row in rows]
+    features = _Features.of(rows + background)
+    targets = np.zeros((features.height, len(FAMILIES)), np.float32)
+    targets[: len(stated)] = [[family in own for family in FAMILIES] for own in stated]
+    fitted, held_back = (np.flatnonzero((np.arange(len(targets)) % 5 == 0) == held) for held in (False, True))
     weights, biases = _logistic_regression(features.take(fitted), targets[fitted], len(space.grams))
     sharpness, shift = _calibration(features.take(held_back) @ weights + biases, targets[held_back])
     return LicenseScanner(space, known, sharpness * weights, sharpness * biases + shift)
 
 
-def _as_paragraphs(texts: list[str]) -> _Paragraphs:
+def _as_paragraphs(texts: Sequence[str]) -> _Paragraphs:
     return _Paragraphs.of([text.encode() for text in texts])
 
 
-def _background(documents: DataFrame, limit: int) -> list[str]:
+def _background(documents: DataFrame, space: _GramSpace, limit: int) -> list[np.ndarray]:
     sample = labelled_sample(documents, documents.select("doc_id", F.lit(0).alias("label")), limit)
-    lines = F.split("text", "\n")
-    line = F.get(lines, F.pmod(F.hash("text"), F.size(lines))).alias("line")
-    chosen = sample.select(line).where(F.length("line") <= _LONGEST_EXAMPLE).orderBy("line").limit(limit)
-    return [row.line for row in chosen.collect()]
+    features = text_column(space.of_one_paragraph, "array<long>", F.col("text")).alias("features")
+    chosen = sample.select("doc_id", features).distinct().orderBy("doc_id", "features").limit(limit).toArrow()
+    columns, offsets = from_lists(chosen["features"].combine_chunks())
+    return np.split(columns, offsets[1:])[:-1]
 
 
-def _standard_texts(grants: list[str]) -> list[tuple[int, str]]:
-    """The class and text of every notice, and of every name in each of these grants."""
+def _standard_texts(grants: list[str]) -> list[_Example]:
+    """Every notice, every short form, and every name in each of these grants."""
     return [
-        (number, text)
-        for number, family in enumerate(CLASSES)
+        ({family}, text)
+        for family in FAMILIES
         for text in [
             *templates.NOTICES.get(family, []),
+            *(form.format(family) for form in templates.SHORT_FORMS if family in templates.IDENTIFIERS),
             *(grant.format(name) for name in templates.NAMES.get(family, []) for grant in grants),
         ]
     ]
 
 
-def _other_texts() -> list[tuple[int, str]]:
-    grants = [grant for grant in templates.GRANTS if "All rights reserved" not in grant]
-    others = [grant.format(name) for name in templates.OTHER_NAMES for grant in grants]
-    return [(CLASSES.index(UNKNOWN), text) for text in [*others, *templates.OTHER_SENTENCES, ""]]
-
-
-def _examples(background: list[str]) -> list[tuple[int, str]]:
-    """Ordinary paragraphs, and each class's texts with a few words lost and at times ordinary text around."""
+def _examples() -> list[_Example]:
+    """Texts that state one family, two or none, about equally many of each kind and with a few words lost."""
     chance = random.Random(0)
-    examples = [(CLASSES.index(UNKNOWN), text) for text in background]
-    sources = [*_standard_texts(templates.GRANTS), *_standard_texts([]) * 3, *_other_texts()]
-    for number in range(len(CLASSES)):
-        texts = [text for source, text in sources if source == number]
-        for turn in range(_EXAMPLES_PER_CLASS):
-            words = texts[turn % len(texts)].split()
-            kept = [word for word in words if len(words) < 12 or chance.random() > 0.05]
-            around = chance.choice(background) if background and chance.random() < 0.3 else ""
-            examples.append((number, " ".join([*kept, around])))
+    single = [*_standard_texts(templates.GRANTS), *_standard_texts([]) * 3]
+    names = [(family, name) for family, own in templates.NAMES.items() for name in own]
+    names += [(family, family) for family in templates.IDENTIFIERS] * 4
+    grants = [grant for grant in templates.GRANTS if "All rights reserved" not in grant]
+    others = [grant.format(name) for name in templates.OTHER_NAMES for grant in grants] + templates.OTHER_SENTENCES * 3
+
+    def joint_grant() -> _Example:
+        families, chosen = zip(*chance.sample(names, 2))
+        return set(families), chance.choice(templates.JOINT_GRANTS).format(*chosen)
+
+    def two_grants() -> _Example:
+        (one, first), (other, second) = chance.sample(single, 2)
+        return one | other, f"{first} {second}"
+
+    kinds = [[example for example in single if example[0] == {family}] for family in FAMILIES]
+    kinds += [[(set(), text) for text in others], [(set(), "")]] * 2
+    kinds += [[(set(), denial.format(name)) for denial in templates.DENIALS for _, name in names]]
+    kinds += [[make() for _ in range(_EXAMPLES_PER_KIND)] for make in (joint_grant, two_grants) * 2]
+    examples = []
+    for kind in kinds:
+        for turn in range(_EXAMPLES_PER_KIND):
+            families, text = kind[turn % len(kind)]
+            words = text.split()
+            examples.append((families, " ".join(word for word in words if len(words) < 12 or chance.random() > 0.03)))
     chance.shuffle(examples)
     return examples
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
-
-
 def _logistic_regression(
-    features: _Features, targets: np.ndarray, width: int, steps: int = 120, rate: float = 0.5, penalty: float = 1e-4
+    features: _Features, targets: np.ndarray, width: int, steps: int = 120, rate: float = 0.5, penalty: float = 2e-5
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and biases with a ridge penalty, by AdaGrad, whose steps suit rare and common n-grams alike."""
     by_gram = features.transposed(width)
     parameters, squares = np.zeros((2, width + 1, targets.shape[1]), dtype=np.float32)
+    # Starting from the base rates keeps the frequent words from taking over the biases' work.
+    parameters[-1] = np.log(targets.mean(axis=0))
     for _ in range(steps):
-        errors = (_softmax(features @ parameters[:-1] + parameters[-1]) - targets) / len(targets)
+        errors = (sigmoid(features @ parameters[:-1] + parameters[-1]) - targets) / len(targets)
         gradient = np.vstack([by_gram @ errors + penalty * parameters[:-1], errors.sum(axis=0)])
         squares += gradient * gradient
         parameters -= rate * gradient / (np.sqrt(squares) + 1e-4)
     return parameters[:-1], parameters[-1]
 
 
-def _calibration(logits: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor on all logits, and the shift of that of `unknown`, that best explain held-back examples."""
-    shifts = np.outer(np.linspace(-3, 3, 13), np.eye(len(CLASSES))[CLASSES.index(UNKNOWN)])
+def _calibration(log_odds: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
+    """The factor on all log-odds, and their shift against `unknown`, that best explain held-back examples."""
 
-    def log_likelihood(choice: tuple[float, np.ndarray]) -> float:
-        return np.log((_softmax(choice[0] * logits + choice[1]) * targets).sum(axis=1) + 1e-12).sum()
+    def log_loss(choice: tuple[float, float]) -> float:
+        return np.logaddexp(0, (1 - 2 * targets) * (choice[0] * log_odds + choice[1])).sum()
 
-    return max(((factor, shift) for factor in np.geomspace(0.5, 2, 9) for shift in shifts), key=log_likelihood)
+    return min(product(np.geomspace(0.5, 2, 9), np.linspace(-3, 3, 13)), key=log_loss)
