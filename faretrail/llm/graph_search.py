@@ -35,10 +35,13 @@ _Answer = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[Columns]]
 
 @dataclass(frozen=True)
 class MeasuredSearch:
-    """The `rows` of a graph search, the `beam` that found them, and their `recall` on a sample of the queries."""
+    """The `rows` of a graph search, the `beam` that found them, and their `recall` on a sample of the queries.
+
+    The beam is None if none was wide enough, and the rows are then those of the exact search.
+    """
 
     rows: DataFrame
-    beam: int
+    beam: int | None
     recall: float
 
 
@@ -55,8 +58,8 @@ def search_to_recall(
 
     The beam that is needed grows with the table and with how evenly its vectors are spread. Recall is
     therefore measured against brute force for at most `probes` of the queries, chosen by the hash of
-    their id. A search that falls short of `min_recall` even at `max_beam`, which bounds the memory of a
-    query, is returned with a warning.
+    their id. If it falls short of `min_recall` even at `max_beam`, which bounds the memory of a query,
+    all queries are answered by `search_exactly`.
     """
     sample = bounded_sample(usable_vectors(queries), "id", probes)
     expected = staged(search_exactly(graph, sample, count), "exact-neighbours")
@@ -64,10 +67,11 @@ def search_to_recall(
     while True:
         rows = state.replace(search_graph(graph, queries, count, beam, beam // 4, patience))
         measured = recall(rows, expected)
-        if measured < min_recall:
-            log.warning("A beam of %d has a recall of only %.3f", beam, measured)
-        if measured >= min_recall or beam >= max_beam:
+        if measured >= min_recall:
             return MeasuredSearch(rows, beam, measured)
+        log.warning("A beam of %d has a recall of only %.3f", beam, measured)
+        if beam >= max_beam:
+            return MeasuredSearch(state.replace(search_exactly(graph, queries, count)), None, 1.0)
         beam, patience = min(4 * beam, max_beam), patience + 1
 
 
@@ -102,7 +106,7 @@ def search_graph(
 
 
 def search_exactly(graph: NeighbourGraph, queries: DataFrame, count: int) -> DataFrame:
-    """What `search_graph` should find, by brute force: each of a few queries meets every node of every block."""
+    """What `search_graph` should find, by brute force: each query meets every node, a block at a time."""
     asked = usable_vectors(queries).repartition(graph.blocks // _BLOCKS_PER_SENDER + 1, "id")
     requests = asked.select(
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(graph.blocks - 1))).alias("block"),

@@ -69,17 +69,18 @@ def test_graph_search_reaches_its_recall_with_a_third_of_the_rows_copies(spark):
     assert max(len(node["neighbours"]) for node in records(graph.nodes)) <= 24
 
 
-def test_a_beam_that_finds_too_little_is_widened(spark, caplog):
+def test_a_beam_that_finds_too_little_is_widened_and_at_last_replaced_by_the_exact_search(spark, caplog):
     matrix = np.random.default_rng(2).normal(size=(1000, 64))
     rows = vectors(spark, enumerate(matrix.tolist()))
     graph, queries = build_graph(rows, degree=5, leaf_size=32, max_passes=1, block_size=400), rows.where("id % 20 = 0")
 
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = {(query, other) for query in range(0, 1000, 20) for other in np.argsort(-units @ units[query])[1:6]}
+
     narrow = search_to_recall(graph, queries, 5, min_recall=0.97, probes=40, beam=12, max_beam=12)
-    assert (narrow.beam, narrow.rows.count()) == (12, 250) and narrow.recall < 0.97
+    assert narrow.beam is None and set(tuples(narrow.rows.select("query_id", "id"))) == nearest
     assert "A beam of 12 has a recall of only" in caplog.text
 
     wide = search_to_recall(graph, queries, 5, min_recall=0.97, probes=40, beam=12)
     assert wide.beam > 12 and wide.recall >= 0.97
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    nearest = {(query, other) for query in range(0, 1000, 20) for other in np.argsort(-units @ units[query])[1:6]}
     assert len(nearest.intersection(tuples(wide.rows.select("query_id", "id")))) >= 0.95 * len(nearest)
