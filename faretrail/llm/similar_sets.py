@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.graphs import connected_components
@@ -60,7 +60,8 @@ def confirm_components(members: DataFrame, scheme: MinHashScheme, block_members:
 
     `members` has `item`, `family`, `sketch` and `shingles`. A family that fits a block is one tile. A
     larger one is dealt into blocks twice, differently, which connects its dense core at linear cost.
-    Whatever that leaves outside the core is then compared with the whole family, so no link is lost.
+    Whatever that leaves outside the core is then compared with all members that it could be similar to,
+    so no link is lost.
     """
     load = F.ceil(F.size("shingles") / SHINGLES_PER_MEMBER)
     members = staged(members.select("family", "item", "sketch", "shingles", load.alias("load")), "family-members")
@@ -89,13 +90,8 @@ def _tiles_beyond_core(crowd: DataFrame, components: DataFrame, scheme: MinHashS
     """Tiles in which each member outside its family's largest component meets all other members."""
     parts = crowd.select("family", "item", "load").join(_loners(crowd, scheme), "item", "left_anti")
     parts = parts.join(components, "item", "left").withColumn("part", F.coalesce("component", "item"))
-    parts = staged(parts.drop("component"), "parts")
-    loads = parts.groupBy("family", "part").agg(F.sum("load").alias("load"))
-    layouts = loads.groupBy("family").agg(
-        F.max(F.struct("load", "part")).part.alias("core"),
-        F.ceil(F.max("load") / block_members).alias("core_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_members).alias("outer_blocks"),
-    )
+    parts = _split_families(staged(parts.drop("component"), "parts"), crowd, scheme, block_members)
+    layouts = _layouts(parts, block_members)
 
     def dealt(blocks: str) -> Column:
         return F.pmod(F.xxhash64("item"), F.col(blocks))
@@ -104,7 +100,8 @@ def _tiles_beyond_core(crowd: DataFrame, components: DataFrame, scheme: MinHashS
     block = F.when(in_core, F.col("outer_blocks") + dealt("core_blocks")).otherwise(dealt("outer_blocks"))
     partners = F.col("outer_blocks") + F.when(in_core, 0).otherwise(F.col("core_blocks"))
     placed = join_on_group(parts, layouts.where("outer_blocks > 0"), ["family"])
-    placed = placed.select("item", "part", block.alias("block"), partners.alias("partners")).join(crowd, "item")
+    placed = placed.select("family", "item", "part", block.alias("block"), partners.alias("partners"))
+    placed = placed.join(crowd.drop("family"), "item")
     return placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1))).select(
         "family",
         F.least("block", "partner").alias("low_block"),
@@ -113,6 +110,45 @@ def _tiles_beyond_core(crowd: DataFrame, components: DataFrame, scheme: MinHashS
     )
 
 
+def _layouts(parts: DataFrame, block_members: int) -> DataFrame:
+    """Each family's largest part as its `core`, and the blocks that it and all other parts fill."""
+    loads = parts.groupBy("family", "part").agg(F.sum("load").alias("load"))
+    return loads.groupBy("family").agg(
+        F.max(F.struct("load", "part")).part.alias("core"),
+        F.ceil(F.max("load") / block_members).alias("core_blocks"),
+        F.ceil((F.sum("load") - F.max("load")) / block_members).alias("outer_blocks"),
+    )
+
+
+def _split_families(parts: DataFrame, crowd: DataFrame, scheme: MinHashScheme, block_members: int) -> DataFrame:
+    """Split the families that have more than a block outside their core, so that each dense group is a core.
+
+    With shingles ordered by rarity, the first that two similar sets share must come early in both, and very
+    early in the smaller (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection",
+    2008). Parts stay together only through such a shingle, and a member without one needs no more tests.
+    """
+    tangled = staged(_layouts(parts, block_members).where("outer_blocks > 1").select("family"), "tangled-families")
+    if tangled.isEmpty():
+        return parts
+    numerator, denominator = scheme.ratio
+    key = ["family", "shingle"]
+    members = join_on_group(parts, tangled, ["family"], "left_semi").join(crowd.select("item", "shingles"), "item")
+    sized = members.withColumn("size", F.size("shingles").cast("long"))
+    held = sized.select("family", "item", "part", "size", F.explode("shingles").alias("shingle"))
+    from_here_on = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle")).cast("long")
+    ranked = join_on_group(held, held.groupBy(*key).count(), key).withColumn("rest", from_here_on)
+    early = staged(ranked.where(f"rest * {denominator} >= size * {numerator}"), "early-shingles")
+
+    is_very_early = F.expr(f"bool_or(rest * {denominator + numerator} >= size * {2 * numerator}) AS is_very_early")
+    shared = early.groupBy(*key).agg(F.min("part").alias("least"), F.max("part").alias("most"), is_very_early)
+    meetings = join_on_group(early, shared.where("is_very_early AND least < most"), key)
+    meetings = staged(meetings.select("item", "part", "least").distinct(), "meetings")
+    circles = connected_components(meetings.select("part", "least")).toDF("part", "circle")
+    regrouped = join_on_group(parts.join(meetings, "item", "left_semi"), circles, ["part"], "left")
+    regrouped = regrouped.withColumn("family", F.coalesce("circle", "part")).drop("circle")
+    return staged(join_on_group(parts, tangled, ["family"], "left_anti").unionByName(regrouped), "split-parts")
+
+
 def _loners(crowd: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The members with too many shingles that no other has for any link to be possible.
 
