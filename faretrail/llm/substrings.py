@@ -38,25 +38,30 @@ def remove_repeats(
     min_words: int = 50,
     scheme: MinHashScheme = PARAGRAPH_SCHEME,
     block_members: int = BLOCK_MEMBERS,
+    min_paragraph_words: int = 20,
 ) -> DataFrame:
     """Cut from every text what repeats something earlier in the corpus, in the order of `doc_id`.
 
-    Two things go: a paragraph (a line) of at least `min_words` that is connected to an earlier one
-    by similar pairs, and every `min_words` consecutive words that also start at an earlier place, even
-    in the same text. Words are what lies between ASCII white space, with A to Z in lower case.
+    Two things go: a paragraph (a line) of at least `min_paragraph_words` that is connected to an earlier
+    one by similar pairs, and every `min_words` consecutive words that also start at an earlier place, even
+    in the same text. Shorter lines, such as headings and greetings, recur without having been copied.
+    Words are what lies between ASCII white space, with A to Z in lower case.
 
     Returns for every row `original`, that row as a struct; the remaining `text`; `removed_words`; and
     `removals`, each with `start` and `end` in words, `kind` and the `source_id` of the earlier copy. A
     text without repeats, null and empty ones included, is returned unchanged, and one that is all
     repeats becomes empty. Repeated rows are one document and get the same result; a null id sorts first.
     """
-    return _cut_out(documents, _repeats(keyed_texts(documents), min_words, scheme, block_members))
+    repeats = _repeats(keyed_texts(documents), min_words, min_paragraph_words, scheme, block_members)
+    return _cut_out(documents, repeats)
 
 
 @tidy_step
-def _repeats(texts: DataFrame, min_words: int, scheme: MinHashScheme, block_members: int) -> DataFrame:
+def _repeats(
+    texts: DataFrame, min_words: int, min_paragraph_words: int, scheme: MinHashScheme, block_members: int
+) -> DataFrame:
     """For each document that has any, the spans to remove. They may overlap."""
-    spans = map_texts(texts, partial(_sign_spans, min_words, scheme), _SIGNED_SPAN)
+    spans = map_texts(texts, partial(_sign_spans, min_words, min_paragraph_words, scheme), _SIGNED_SPAN)
     spans = staged(spans.withColumn("item", F.monotonically_increasing_id()), "spans")
     paragraphs = spans.where("kind = 'paragraph'")
     sets = distinct_sets(paragraphs)
@@ -78,7 +83,9 @@ def _repeats(texts: DataFrame, min_words: int, scheme: MinHashScheme, block_memb
     return repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_set("removal").alias("repeats"))
 
 
-def _sign_spans(min_words: int, scheme: MinHashScheme, texts: list[bytes], rows: pa.RecordBatch) -> Iterator[Columns]:
+def _sign_spans(
+    min_words: int, min_paragraph_words: int, scheme: MinHashScheme, texts: list[bytes], rows: pa.RecordBatch
+) -> Iterator[Columns]:
     """From one reading of the texts: signed paragraphs, hashed stretches, and the runs of echoes."""
     words = Words.between_spaces(texts)
 
@@ -90,7 +97,7 @@ def _sign_spans(min_words: int, scheme: MinHashScheme, texts: list[bytes], rows:
 
     lasts = np.searchsorted(words.starts, np.flatnonzero(words.symbols == NEWLINE))
     lengths = np.diff(lasts, prepend=0)
-    firsts, lasts = (lasts - lengths)[lengths >= min_words], lasts[lengths >= min_words]
+    firsts, lasts = (lasts - lengths)[lengths >= min_paragraph_words], lasts[lengths >= min_paragraph_words]
     shingle_sets = distinct_per_row(*words.phrases(firsts, lasts, scheme.shingle_words))
     yield located("paragraph", firsts, lasts, scheme.signatures(*shingle_sets))
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from faretrail.llm import similar_sets
 from faretrail.llm.arrays import SpanHasher, from_binary
 from faretrail.llm.minhash import MinHashScheme, differing_bits
 from faretrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -38,6 +39,21 @@ def test_groups_are_those_of_all_pairs_however_crowded_the_buckets(spark, block_
     ]
 
 
+def test_groups_that_share_boilerplate_cost_tiles_in_proportion_to_their_texts(spark, monkeypatch):
+    chance, link_tiles, tile_rows = random.Random(4), similar_sets._link_tiles, []
+    boilerplate, bodies = words(chance, 160), [words(chance, 30) for _ in range(2)]
+
+    def counted(tiles, key, test_for):
+        tile_rows.append(tiles.count() * ("shingles" in tiles.columns))
+        return link_tiles(tiles, key, test_for)
+
+    monkeypatch.setattr(similar_sets, "_link_tiles", counted)
+    texts = [" ".join([*boilerplate, *bodies[number % 2], f"w{number}"]) for number in range(900)]
+    groups = near_duplicate_groups(documents(spark, texts), block_members=32)
+    assert tuples(groups, "doc_id", "component_id") == [(number, number % 2) for number in range(900)]
+    assert sum(tile_rows) == 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     tokens = [f"w{number}" for number in range(104)]
     at_threshold, just_below = " ".join(tokens[:84]), " ".join(tokens[21:])
@@ -95,7 +111,7 @@ def words_left(texts, min_words):
                 gone.update((number, place) for place in range(first, first + min_words))
             seen.add(window)
         for line in map(split_words, (text or "").split("\n")):
-            if len(line) >= min_words:
+            if len(line) >= 20:
                 paragraphs.append((number, range(start, start + len(line)), shingles(line)))
             start += len(line)
     for index, first in enumerate(least_connected([members for *_, members in paragraphs], Fraction(4, 5))):
@@ -110,7 +126,7 @@ def words_left(texts, min_words):
 @pytest.mark.parametrize(("min_words", "block_members"), [(50, 1024), (20, 8)])
 def test_what_is_removed_is_what_brute_force_finds(spark, min_words, block_members):
     chance = random.Random(2)
-    shared = [words(chance, size) for size in (min_words - 1, min_words, min_words + 1, 75, 90, 200)]
+    shared = [words(chance, size) for size in (19, 25, min_words - 1, min_words, min_words + 1, 75, 90, 200)]
 
     def line():
         passage, around = chance.choice(shared), words(chance, chance.randint(0, 90))
@@ -119,7 +135,7 @@ def test_what_is_removed_is_what_brute_force_finds(spark, min_words, block_membe
         return " ".join(chance.choice([around, around, pasted, edited(chance, passage, chance.randint(0, 3))]))
 
     texts = ["\n".join(line() for _ in range(chance.randint(1, 5))) for _ in range(120)]
-    texts += ["ha " * 300, "tick tock " * 90, " ".join(words(chance, 90_000) + shared[3]), *ODD_TEXTS]
+    texts += ["ha " * 300, "tick tock " * 90, " ".join(words(chance, 90_000) + shared[5]), *ODD_TEXTS]
     cleaned = records(remove_repeats(documents(spark, texts), min_words, block_members=block_members))
     cleaned.sort(key=lambda row: row["original"]["doc_id"])
     for text, expected, row in zip(texts, words_left(texts, min_words), cleaned, strict=True):
