@@ -1,8 +1,11 @@
 """The classifiers, on held-out texts and against plain versions of their arithmetic."""
 
+import math
 import random
 import re
+import textwrap
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -14,7 +17,7 @@ from faretrail.llm.corpus import bounded_sample, labelled_sample
 from faretrail.llm.language import learn_profiles
 from faretrail.llm.licenses import learn_licenses, scan_licenses
 from faretrail.llm.quality import ClassDensity, learn_quality, text_statistics
-from faretrail.llm.toxicity import learn_toxicity
+from faretrail.llm.toxicity import LEANING_GAIN, LEANING_POWER, learn_toxicity
 from tests.building import records, tuples
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, labels, prose
 
@@ -82,6 +85,45 @@ def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
     assert np.array_equal(text_statistics(texts), np.vstack([text_statistics([text]) for text in texts]))
 
 
+def plain_statistics(text):
+    tokens, lines = text.split(), [tuple(line.split()) for line in text.split("\n") if line.strip()]
+    letters = "".join(tokens)
+    triples = [tuple(tokens[start : start + 3]) for start in range(max(len(tokens) - 2, bool(tokens)))]
+
+    def is_symbol(character):
+        return not (character.isalnum() or character in ".,;:")
+
+    shares = [(sum(map(kind, letters)), letters) for kind in (str.isupper, str.isdigit, ".,;:".__contains__, is_symbol)]
+    kinds = lambda word: len(word) <= 3, lambda word: not word[0].isalnum(), lambda word: is_symbol(word[-1])
+    shares += [(sum(map(kind, tokens)), tokens) for kind in kinds]
+    shares += [(sum(one == other for one, other in zip(tokens, tokens[1:])), tokens)]
+    repeatable = (tokens, tokens), (triples, tokens), (lines, lines)
+    shares += [(len(parts) - len(set(parts)), whole) for parts, whole in repeatable]
+    sizes = len(tokens), len(letters) / max(len(tokens), 1), len(tokens) / max(len(lines), 1)
+    return [*map(math.log1p, sizes), *(math.asin(math.sqrt(part / (len(whole) + 8))) for part, whole in shares)]
+
+
+def test_quality_scores_are_those_of_a_plain_discriminant_in_which_repeated_rows_count_again(spark):
+    chance = random.Random(7)
+    texts = [junk(chance) if number % 4 == 0 else prose(chance, chance.randint(1, 200)) for number in range(120)]
+    ids, marks = [*range(120), 0, 0, 1], np.array([chance.random() < 0.6 for _ in texts], dtype=int)
+    rows = documents(spark, [texts[number] for number in ids], ids)
+    model = learn_quality(rows, labels(spark, enumerate(marks.tolist())), pooling=0.3, shrinkage=0.2)
+
+    asked = np.array([plain_statistics(text) for text in [*texts, "", "x"]])
+    classes = [asked[ids][marks[ids] == label] for label in (0, 1)]
+    covariances = [np.cov(members.T, bias=True) for members in classes]
+    pooled, variances = np.average(covariances, 0, [*map(len, classes)]), asked[ids].var(axis=0) + 1e-6
+    log_densities = []
+    for members, own in zip(classes, covariances):
+        blended = 0.7 * own + 0.3 * pooled
+        shrunk = 0.8 * blended + np.diag(0.2 * variances * np.mean(np.diag(blended) / variances) + 1e-6)
+        distances = [away @ np.linalg.solve(shrunk, away) for away in asked - members.mean(axis=0)]
+        log_densities.append(np.log(len(members) + 1) - (np.linalg.slogdet(shrunk)[1] + distances) / 2)
+    expected = np.exp(log_densities[1] - np.logaddexp(*log_densities))
+    assert applied(spark, model.score, [*texts, None, "x"]) == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_cholesky_factor_gives_the_normal_log_density():
     rows = np.random.default_rng(0).normal(size=(50, 4))
     mean, covariance = rows.mean(axis=0), np.cov(rows.T)
@@ -119,17 +161,38 @@ def test_toxicity_is_right_on_held_out_texts_and_cites_toxic_examples(spark):
     assert np.mean((scores[:200] >= 0.3) == marks[400:]) >= 0.98
     assert np.mean(np.square(scores[:200] - marks[400:])) < 0.02
     assert scores[200:].max() < 0.3 and verdicts[201]["evidence"] == []
-
-    def dense(some_texts):
-        matrix = np.zeros((len(some_texts), len(model.space.idf)))
-        for row, vector in zip(matrix, model.space.vectors([text.encode() for text in some_texts])):
-            row[vector.dimensions] = vector.weights
-        return matrix
-
-    for cosines, verdict in zip(dense(texts[400:]) @ dense(texts[:400]).T, verdicts):
-        nearest = verdict["evidence"][0]
-        assert nearest["similarity"] == pytest.approx(cosines.max()) == cosines[nearest["example_id"]]
-        assert verdict["score"] < 0.9 or marks[nearest["example_id"]] == 1
+    assert all(verdict["score"] < 0.9 or marks[verdict["evidence"][0]["example_id"]] == 1 for verdict in verdicts)
+
+
+def test_neighbours_and_votes_are_those_of_plain_tf_idf_over_all_words(spark):
+    chance = random.Random(6)
+    texts = [prose(chance, chance.randint(20, 60)) + " ugh" * 3 * (number % 8 == 0) for number in range(460)]
+    marks = {number: int(number % 8 == 0) for number in range(400)}
+    # The first document comes three times, and is still one example.
+    rows = documents(spark, [*texts, texts[0], texts[0]], [*range(460), 0, 0])
+    model = learn_toxicity(rows, labels(spark, marks.items()))
+    assert len(model.space.leaning) == 1
+
+    counts = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
+    indexed = set().union(*counts[:400])
+    holders = Counter(word for own in [*counts, counts[0], counts[0]] for word in own if word in indexed)
+
+    def vector(own):
+        weights = {word: (1 + np.log(own[word])) * (1 + np.log(463 / (1 + holders.get(word, 1)))) for word in own}
+        weights["ugh"] = weights.get("ugh", 0) * (1 + LEANING_GAIN * (50 / 51) ** LEANING_POWER)
+        return {word: weight / math.hypot(*weights.values()) for word, weight in weights.items()}
+
+    vectors = list(map(vector, counts))
+    *verdicts, unrelated, foreign = applied(spark, model.judge, [*texts[400:], "zzzz qqqq", "日本語の文"])
+    assert unrelated["evidence"] == foreign["evidence"] == []
+    for own, verdict in zip(vectors[400:], verdicts, strict=True):
+        cosines = np.array([sum(own[word] * other.get(word, 0) for word in own) for other in vectors[:400]])
+        nearest = np.argsort(-cosines)[:7]
+        weights = cosines[nearest] / (1.05 - cosines[nearest])
+        vote = weights @ [marks[number] for number in nearest] / (weights.sum() + 1.4)
+        assert verdict["score"] == pytest.approx(1 / (1 + np.exp(-model.slope * vote - model.intercept)))
+        cited = [(number, pytest.approx(cosines[number]), marks[number]) for number in nearest[:3]]
+        assert [tuple(example.values()) for example in verdict["evidence"]] == cited
 
 
 def test_two_examples_teach_an_insult_that_they_repeat_but_not_a_word_that_they_merely_share(spark):
@@ -174,7 +237,7 @@ def test_licences_are_found_in_wordings_that_training_has_not_seen(spark):
         "They lost their fishing license at MIT.": "unknown",
         "The general public has rights.": "unknown",
     }
-    texts = [f"{prose(chance, 40)}\n{notice}\n{prose(chance, 30)}" for notice in notices]
+    texts = [f"{prose(chance, 40)}\n{notice}\n\n{prose(chance, 30)}" for notice in notices]
     plain = [*(prose(chance, 80) for _ in range(100)), prose(chance, 100_000), *ODD_TEXTS]
     rows = documents(spark, [*texts, *plain, "Released under the MIT License.\nAll rights reserved."])
     *scans, mixed = sorted(records(scan_licenses(rows, learn_licenses(rows))), key=lambda row: row["doc_id"])
@@ -184,3 +247,25 @@ def test_licences_are_found_in_wordings_that_training_has_not_seen(spark):
     for text, notice, scan in zip(texts[:9], notices, scans):
         (finding,) = scan["findings"]
         assert text[finding["start"] : finding["end"]] == notice and finding["chance"] > 0.5
+
+
+def test_a_paragraph_can_state_several_licences_deny_one_and_be_wrapped_at_any_width(spark):
+    wrapped = "Licensed under the GNU General Public License, version 3."
+    # The notices are made up for the test.
+    notices = {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache", "MIT"],
+        "Code is released under the MIT License. Data is licensed under CC BY-NC 4.0.": ["CC-BY-NC", "MIT"],
+        "License: MIT": ["MIT"],
+        "This file is not released under the MIT License.": [],
+        "It isn't under the GPL-3.0 but under the BSD License.": ["BSD"],
+        "They chose between Oxford or MIT.": [],
+        **{textwrap.fill(wrapped, width).replace("\n", end): ["GPL"] for width in (9, 30) for end in ("\n", "\r\n")},
+    }
+    rows = documents(spark, [*notices, *notices], [*range(len(notices))] * 2)
+    scanner = learn_licenses(rows)
+    scans = records(scan_licenses(rows, scanner).orderBy("doc_id"))
+    assert scans[::2] == scans[1::2] and [scan["families"] for scan in scans[::2]] == list(notices.values())
+
+    certain = replace(scanner, weights=1000 * scanner.weights, biases=1000 * scanner.biases)
+    assert tuples(scan_licenses(rows.where("doc_id = 0"), certain), "license", "chance") == [("Apache", 1.0)] * 2

@@ -68,7 +68,8 @@ def test_texts_are_cut_as_by_plain_slicing_and_can_be_restored(spark, options):
     chance = random.Random(1)
     mixed = ["\n".join(prose(chance, chance.randrange(200), name) for name in ("east", "north")) for _ in range(60)]
     near_markers = ["".join(chance.choices("<>PSM", k=6)) for _ in range(200)]
-    texts = [*ODD_TEXTS * 4, "a<S>b", "⟦mid⟧", "\n\n", "é🙂 a\n" * 400_000, *mixed, *near_markers, mixed[0], mixed[0], "no id"]
+    texts = [*ODD_TEXTS * 4, "a<S>b", "⟦mid⟧", "\n\n", "é🙂 a\n" * 400_000, *mixed, *near_markers]
+    texts += [mixed[0], mixed[0], "no id"]
     ids = [*range(-5, len(texts) - 8), 2**62, 2**62, None]
     rows = documents(spark, texts, ids).withColumns(dict.fromkeys(["n", "form", "cuts", "output"], F.lit("extra")))
     cut = fill_in_middle(rows, options).withColumn("restored", restored_text(F.col("output"), F.col("form"), options))

@@ -15,7 +15,7 @@ from faretrail.crosscheck import statement
 from faretrail.llm import queries
 from faretrail.llm.settings import TOKENIZER_FILE
 from faretrail.llm.tokenizer import read_tokenizer
-from tests.building import records
+from tests.building import records, tuples
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import documents, edited, labels, prose
 
@@ -55,6 +55,40 @@ def test_digests_are_those_of_the_library(spark, sample_folder):
     assert texts.empty
 
 
+def test_every_fiftieth_embedding_gets_its_nearest(spark, sample_folder):
+    table = pd.read_parquet(f"{sample_folder}/embeddings.parquet")
+    ids, matrix = table.vec_id.to_numpy(), np.stack(table.embedding).astype(float)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = {
+        (query, other)
+        for query, unit in zip(ids[ids % 50 == 0], units[ids % 50 == 0])
+        for other in [near for near in ids[np.lexsort((ids, -units @ unit))[:6]] if near != query][:5]
+    }
+    found = set(tuples(queries.nearest_embeddings(spark, sample_folder), "query_id", "vec_id"))
+    assert sorted(query for query, _ in found) == sorted(query for query, _ in nearest)
+    assert len(found & nearest) >= 0.9 * len(nearest)
+
+
+def test_every_notice_of_the_sample_is_found_and_nothing_else(spark, sample_folder):
+    phrases = {"Apache": "Apache License", "CC-BY-NC": "CC BY-NC", "GPL": "GNU General Public License"}
+    phrases |= {"MIT": "MIT License", "proprietary": "All rights reserved"}
+    table = pd.read_parquet(f"{sample_folder}/documents.parquet")
+    assert tuples(queries.document_licenses(spark, sample_folder), "doc_id", "families") == sorted(
+        (row.doc_id, [family for family in phrases if phrases[family] in row.text]) for row in table.itertuples()
+    )
+
+
+def test_the_packed_pieces_of_the_sample_are_the_library_ids_without_gaps(spark, sample_folder):
+    library, expected = Tokenizer.from_str(read_tokenizer(TOKENIZER_FILE)), []
+    for row in pd.read_parquet(f"{sample_folder}/documents.parquet").itertuples():
+        ids = np.array([*library.encode(row.text, add_special_tokens=False).ids, 1], "<u4")
+        expected += [(row.doc_id, start, zlib.crc32(ids[start : start + 4096])) for start in range(0, len(ids), 4096)]
+    pieces = queries.packed_pieces(spark, sample_folder).toArrow().to_pandas().sort_values("offset")
+    assert sorted(zip(pieces.doc_id, pieces.start, pieces.ids_crc32)) == sorted(expected)
+    ends = pieces.groupby("sequence_id").length.cumsum()
+    assert (ends == pieces.offset + pieces.length).all() and ends.max() <= 4096
+
+
 def test_empty_tables_give_empty_results(spark, sample_folder, tmp_path):
     for name in ("documents", "labels", "embeddings", "pages"):
         spark.read.parquet(f"{sample_folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

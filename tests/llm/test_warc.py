@@ -78,7 +78,8 @@ def test_odd_pages_come_back_whole_and_long_copies_revisit_the_largest_id(spark,
     restored = resolve_revisits(read_archive(spark, folder), F.col("payload").cast("string").alias("html"))
     given = pages(spark, ODD_PAGES).fillna("", ["html"])
     assert tuples(restored, "page_id", "url", "html") == tuples(given, "page_id", "url", "html")
-    assert tuples(restored.where("record_type = 'revisit' OR refers_to IS NOT NULL"), "page_id", "url", "refers_to") == [
+    revisits = restored.where("record_type = 'revisit' OR refers_to IS NOT NULL")
+    assert tuples(revisits, "page_id", "url", "refers_to") == [
         (None, "", 7),
         (1, "https://example.org/a", 7),
         (7, None, 7),
@@ -131,7 +132,9 @@ def test_only_the_files_of_the_newest_manifest_count(spark, crawl, tmp_path):
         assert tuples(read_archive(spark, str(tmp_path)), "page_id") == [row[:1] for row in rows]
 
 
-@pytest.mark.parametrize("damage", [lambda data: data[:900] + b"??" + data[902:], lambda data: data[:-9], lambda _: b""])
+@pytest.mark.parametrize(
+    "damage", [lambda data: data[:900] + b"??" + data[902:], lambda data: data[:-9], lambda _: b""]
+)
 def test_damage_stops_a_reader_unless_its_urls_lie_elsewhere(spark, crawl, tmp_path, damage):
     write_archive(pages(spark, crawl[:90]), str(tmp_path), SMALL_FILES)
     name, data = next(iter(files_of(tmp_path).items()))
