@@ -53,7 +53,8 @@ class _Paragraphs:
         words = Words.alphanumeric(points, offsets)
         breaks = np.flatnonzero(points == NEWLINE)
         last = points[breaks - 1 - (points[breaks - 1] == ord("\r"))]
-        bounds = np.union1d(breaks[np.isin(last, [*map(ord, ".!?\n")])] + 1, offsets)
+        following = points.take(breaks + 1 + (points.take(breaks + 1, mode="clip") == ord("\r")), mode="clip")
+        bounds = np.union1d(breaks[np.isin(last, [*map(ord, ".!?\n")]) | (following == NEWLINE)] + 1, offsets)
         owners = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         starts, ends = bounds[:-1] - offsets[owners], bounds[1:] - 1 - offsets[owners]
         word_offsets = np.searchsorted(words.starts, bounds)
@@ -238,9 +239,9 @@ def learn_licenses(documents: DataFrame, max_background: int = 2000) -> LicenseS
     background = _background(documents, space, max_background)
     background = [row for row in background if known.shares[row].sum(axis=0).max() < MIN_TEMPLATE_OVERLAP]
 
-    chance, rows = random.Random(0), space.features(_as_paragraphs(texts)).by_row()
-    rows = [np.union1d(row, chance.choice(background)) if background and chance.random() < 0.3 else row for row in rows]
-    features = _Features.of(rows + background)
+    rows = space.features(_as_paragraphs(texts)).by_row()
+    within_ordinary_text = list(map(np.union1d, rows[: len(rows) // 3], background))
+    features = _Features.of(within_ordinary_text + rows[len(within_ordinary_text) :] + background)
     targets = np.zeros((features.height, len(FAMILIES)), np.float32)
     targets[: len(stated)] = [[family in own for family in FAMILIES] for own in stated]
     fitted, held_back = (np.flatnonzero((np.arange(len(targets)) % 5 == 0) == held) for held in (False, True))
