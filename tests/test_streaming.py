@@ -173,7 +173,7 @@ def test_the_ids_of_each_ingest_have_parts_of_their_own(spark, store, tmp_path):
     for batch_id, day in enumerate(["2026-06-20", "2026-06-21", "2026-06-22", "2026-06-23"]):
         added = ingest_pages(store, frame(spark, JOURNEY_PAGES, [search(day, 1.0)])).journeys.rows
         table.upsert(added, batch_id)
-    found = table.lookup(added.select("journey_id"), up_to=3)
+    found = table.lookup(frame(spark, JOURNEYS, tuples(added)).select("journey_id"), up_to=3)
     assert tuples(found) == tuples(added)
     assert ["/batches/v00000003-" in file for file in found.inputFiles()] == [True]
 
