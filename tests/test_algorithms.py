@@ -19,6 +19,14 @@ def longs(*names):
     return dict.fromkeys(names, "bigint")
 
 
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_stays_out_of_the_catalog(spark):
+    table = scratch.bucketed(spark.range(30).selectExpr("id % 3 AS remainder"), "remainders", "remainder", 2)
+    counts = table.groupBy("remainder").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert tuples(counts) == [(0, 10), (1, 10), (2, 10)]
+    assert spark.sql("SHOW TABLES LIKE 'faretrail_scratch_*'").isEmpty()
+
+
 def test_the_first_row_wins_with_its_nulls(spark):
     rows = frame(spark, longs("key", "place", "value"), [(1, 2, 5), (1, 1, None), (None, 1, 7), (None, 0, 8)])
     assert tuples(keys.first_per_key(rows, ["key"], ["place"])) == [(None, 0, 8), (1, 1, None)]
