@@ -1,8 +1,8 @@
 """Greedy beam search over a neighbour graph, for all queries at once.
 
 In each hop a query goes to the blocks that hold the neighbours of what it has just found. They are
-scored there on the original vectors, and the best come back with their own neighbours. No task holds
-more than one block of the graph and a bounded number of its visitors.
+scored there on the original vectors, and the best come back with their own neighbours. Only requests and
+replies are shuffled, never the graph. No task holds more than one block and a bounded number of its visitors.
 """
 
 import logging
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.keys import join_on_group, top_per_key
@@ -54,7 +54,7 @@ def search_to_recall(
     beam: int = 256,
     max_beam: int = 16_384,
 ) -> MeasuredSearch:
-    """`search_graph` for all queries, repeated with four times the beam until it finds enough.
+    """`search_graph` for all queries, continued with four times the beam until it finds enough.
 
     The beam that is needed grows with the table and with how evenly its vectors are spread. Recall is
     therefore measured against brute force for at most `probes` of the queries, chosen by the hash of
@@ -63,9 +63,9 @@ def search_to_recall(
     """
     sample = bounded_sample(usable_vectors(queries), "id", probes)
     expected = staged(search_exactly(graph, sample, count), "exact-neighbours")
-    state, patience = LoopState("found-neighbours"), 2
+    searches, state, patience = _Searches(graph, queries, count), LoopState("found-neighbours"), 2
     while True:
-        rows = state.replace(search_graph(graph, queries, count, beam, beam // 4, patience))
+        rows = state.replace(searches.run(beam, beam // 4, patience))
         measured = recall(rows, expected)
         if measured >= min_recall:
             return MeasuredSearch(rows, beam, measured)
@@ -86,23 +86,40 @@ def search_graph(
     expanded or `patience` hops have not changed its answer. Ties go to the smaller id. Vectors of
     different lengths are compared as if filled up with zeros.
     """
-    asked = staged(usable_vectors(queries).withColumnRenamed("id", "query_id"), "queries")
-    distinct = asked.groupBy("vector").agg(F.min("query_id").alias("query_id"))
-    start = {"idle_hops": F.lit(0), "found": F.array().cast(_FOUND), "frontier": F.array("query_id")}
-    state = LoopState("searches")
-    searches = state.replace(distinct.withColumns(start))
-
-    width, entries = max(beam, count + 1), max(entry_points, count + 1)
-    # Ids are hashed to blocks, so a block rarely holds twice its share of a beam.
-    per_block = min(width, 2 * width // graph.blocks + count + 1)
-    while not (active := searches.where(F.size("frontier") > 0)).isEmpty():
-        replies = _visit(graph, _requests(graph, active), partial(_answer, per_block, entries))
-        searches, entries = state.replace(_advance(searches, replies, count + 1, width, patience)), 0
-
-    answers = searches.select("vector", F.slice("found", 1, count + 1).alias("found"))
-    others = F.slice(F.filter("found", lambda node: node.id != F.col("query_id")), 1, count)
-    ranked = join_on_group(asked, answers, ["vector"]).select("query_id", F.posexplode(others).alias("place", "node"))
-    return ranked.selectExpr("query_id", "place + 1 AS rank", "node.id", "0 - node.distance AS score")
+    return _Searches(graph, queries, count).run(beam, entry_points, patience)
+
+
+class _Searches:
+    """One search for each distinct vector among the queries. A further run starts from the beams of the last."""
+
+    def __init__(self, graph: NeighbourGraph, queries: DataFrame, count: int):
+        self._graph, self._count = graph, count
+        self._asked = staged(usable_vectors(queries).withColumnRenamed("id", "query_id"), "queries")
+        distinct = self._asked.groupBy("vector").agg(F.min("query_id").alias("query_id"))
+        self._beams = distinct.withColumn("found", F.array().cast(_FOUND))
+        self._state = LoopState("searches")
+
+    def run(self, beam: int, entry_points: int, patience: int) -> DataFrame:
+        graph, answer_size = self._graph, self._count + 1
+        frontier = F.array_union(F.array("query_id"), "found.id")
+        start = {"idle_hops": F.lit(0), "found": F.array().cast(_FOUND), "frontier": frontier}
+        searches = self._state.replace(self._beams.withColumns(start))
+
+        width, entries = max(beam, answer_size), max(entry_points, answer_size)
+        # Ids are hashed to blocks, so a block rarely holds twice its share of a beam.
+        per_block = min(width, 2 * width // graph.blocks + answer_size)
+        while not (active := searches.where(F.size("frontier") > 0)).isEmpty():
+            replies = _visit(graph, _requests(graph, active), partial(_answer, per_block, entries))
+            searches, entries = self._state.replace(_advance(searches, replies, answer_size, width, patience)), 0
+        self._beams = searches
+        return self._answers()
+
+    def _answers(self) -> DataFrame:
+        nearest = self._beams.select("vector", F.slice("found", 1, self._count + 1).alias("found"))
+        others = F.slice(F.filter("found", lambda node: node.id != F.col("query_id")), 1, self._count)
+        answered = join_on_group(self._asked, nearest, ["vector"])
+        ranked = answered.select("query_id", F.posexplode(others).alias("place", "node"))
+        return ranked.selectExpr("query_id", "place + 1 AS rank", "node.id", "0 - node.distance AS score")
 
 
 def search_exactly(graph: NeighbourGraph, queries: DataFrame, count: int) -> DataFrame:
@@ -133,10 +150,16 @@ def _requests(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
 
 
 def _visit(graph: NeighbourGraph, requests: DataFrame, answer: _Answer) -> DataFrame:
-    """Send each request to its block, and return the answers."""
-    meeting = graph.nodes.unionByName(requests, allowMissingColumns=True)
-    nodes_first = meeting.repartition("block").sortWithinPartitions("block", F.asc_nulls_last("id"))
-    return map_batches(nodes_first, partial(_serve, answer), f"query_id long, found {_FOUND}")
+    """Send each request to its block, and return the answers.
+
+    The requests are partitioned as the graph is, and a union keeps that. The window demands whole blocks
+    without forcing a shuffle, so Spark adds one only if the two sides should not line up.
+    """
+    meeting = requests.repartition(graph.buckets, "block").unionByName(graph.nodes, allowMissingColumns=True)
+    nodes_first = F.asc_nulls_last("id")
+    queues = meeting.withColumn("turn", F.row_number().over(Window.partitionBy("block").orderBy(nodes_first)))
+    in_turn = queues.sortWithinPartitions("block", nodes_first)
+    return map_batches(in_turn, partial(_serve, answer), f"query_id long, found {_FOUND}")
 
 
 def _route(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

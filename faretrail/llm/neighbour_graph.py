@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 from faretrail.algorithms.keys import first_per_key, join_on_group, top_per_key
 from faretrail.llm import arrays
 from faretrail.llm.tasks import Columns, map_batches, map_groups
-from faretrail.scratch import LoopState, staged
+from faretrail.scratch import LoopState, bucketed, staged
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """`nodes` has `id`, `block`, the original `vector`, and `neighbours` in both directions."""
+    """`nodes` has `id`, `block`, the original `vector`, and `neighbours` in both directions.
+
+    It is stored in `buckets` of whole blocks, so a search reads it in place.
+    """
 
     nodes: DataFrame
     blocks: int
+    buckets: int
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -86,7 +90,8 @@ def build_graph(
     adjacency = _both_ways(links, degree).groupBy("id").agg(F.collect_set("neighbour").alias("neighbours"))
     nodes = points.join(adjacency, "id", "left")
     nodes = nodes.select("id", "block", "vector", F.coalesce("neighbours", F.array()).alias("neighbours"))
-    return NeighbourGraph(state.replace(nodes), blocks)
+    buckets = min(blocks, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return NeighbourGraph(bucketed(nodes, "graph", "block", buckets), blocks, buckets)
 
 
 def _prepare(blocks: int, planes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,8 +1,11 @@
 """Vector searches, against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
+from faretrail.llm import graph_search
 from faretrail.llm.exact_search import quantized, top_inner_products
 from faretrail.llm.graph_search import recall, search_exactly, search_graph, search_to_recall
 from faretrail.llm.neighbour_graph import build_graph
@@ -84,3 +87,17 @@ def test_a_beam_that_finds_too_little_is_widened_and_at_last_replaced_by_the_exa
     wide = search_to_recall(graph, queries, 5, min_recall=0.97, probes=40, beam=12)
     assert wide.beam > 12 and wide.recall >= 0.97
     assert len(nearest.intersection(tuples(wide.rows.select("query_id", "id")))) >= 0.95 * len(nearest)
+
+
+def test_a_hop_shuffles_only_its_requests_and_stays_right_if_the_sides_do_not_line_up(spark, monkeypatch):
+    rows = vectors(spark, enumerate(np.random.default_rng(3).normal(size=(300, 4)).tolist()))
+    graph, queries = build_graph(rows, degree=8, max_passes=0, block_size=50), rows.where("id % 30 = 0")
+    visit, hops = graph_search._visit, []
+    with monkeypatch.context() as patch:
+        patch.setattr(graph_search, "_visit", lambda *args: hops.append(visit(*args)) or hops[-1])
+        found = tuples(search_graph(graph, queries, 3))
+
+    for plan in (hop._jdf.queryExecution().executedPlan().toString() for hop in hops):
+        assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+        assert plan.index("Union") < plan.index("Exchange") < plan.index("frontier")
+    assert hops and found == tuples(search_exactly(replace(graph, buckets=graph.buckets + 1), queries, 3))
