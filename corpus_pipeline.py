@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Every stage works on
+whole texts of any length, takes a null `doc_id` as an id, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are at least as likely good as poor. Without any labels, all stay."""
+    """Keep the texts that are at least as likely good as poor. Without any labels, all stay.
+
+    A null text is judged as an empty one, and repeated rows stay or go together.
+    """
     model = learn_quality(docs, read_labels(spark, sf_dir, "quality"))
     return docs.where(model.score(F.col("text")) >= settings.MIN_QUALITY)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group of near copies, and one of repeated rows."""
+    """Keep the least `doc_id` of each group of near copies, and one of repeated rows. Texts without words stay."""
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what repeats earlier text and correct `n_chars`. A document of which that leaves nothing goes."""
+    """Cut what repeats earlier text and correct `n_chars`. A document of which that leaves nothing goes.
+
+    Null and empty texts stay as they are, and repeated rows get the same result.
+    """
     cleaned = remove_repeats(docs).where("removed_words = 0 OR text <> ''")
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -51,7 +58,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its tokens and its place in a sequence."""
+    """One row per piece of a document, with its tokens and its place in a sequence.
+
+    A null or empty text is just the end token, and a repeated row is packed each time.
+    """
     tokenizer = read_tokenizer(settings.TOKENIZER_FILE)
     pieces = cut_pieces(docs, tokenizer, settings.SEQUENCE_TOKENS, settings.END_OF_TEXT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("tokens")), settings.SEQUENCE_TOKENS)
