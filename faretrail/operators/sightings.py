@@ -64,10 +64,22 @@ def new_offers(candidates: DataFrame, journeys: DataFrame, offers: DataFrame, ab
 def earlier_sightings(candidates: DataFrame, offers: DataFrame) -> DataFrame:
     """The stored offers, read in full, whose run saw one of the candidates first; with that one's price and place.
 
-    An offer that does not know where it was seen, being imported or merged, is never among them.
+    What they had so far is in `former_price` and `former_currency`. An offer that does not know where it
+    was seen, being imported or merged, is never among them.
     """
-    stored = offers.where("seen_at IS NOT NULL").selectExpr(*OFFER_KEY, "offer_id", "insert_no", "seen_at AS stored_at")
-    return candidates.join(stored, OFFER_KEY).where("seen_at < stored_at").drop("stored_at", "departure")
+    former = (f"{name} AS former_{name}" for name in ("price", "currency", "seen_at"))
+    stored = offers.where("seen_at IS NOT NULL").selectExpr(*OFFER_KEY, "offer_id", "insert_no", *former)
+    return candidates.join(stored, OFFER_KEY).where("seen_at < former_seen_at").drop("former_seen_at", "departure")
+
+
+def with_revised_prices(offers: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Rows with an `offer_id`, each with the price and currency of that offer's earliest known sighting.
+
+    It does not matter in which order the revisions were made, or whether a row already has some of them.
+    """
+    in_force = revisions.groupBy("offer_id").agg(F.min_by(F.struct("price", "currency"), "seen_at").alias("revised"))
+    prices = {name: F.expr(f"IF(revised IS NULL, {name}, revised.{name})") for name in ("price", "currency")}
+    return offers.join(in_force, "offer_id", "left").withColumns(prices).select(offers.columns)
 
 
 def with_payloads(offers: DataFrame, pages: DataFrame) -> DataFrame:

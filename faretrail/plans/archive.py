@@ -87,13 +87,15 @@ def _require_held(table: Table, rows: DataFrame, held: DataFrame) -> None:
 def whole_history(store: Store, archive: Store) -> tuple[DataFrame, DataFrame]:
     """Journeys and offers of both places, with their `place`. What a stopped job left in both counts as live."""
     documents = archive.read(PAST_DOCUMENTS).select(*_DOCUMENT_KEY, "payload")
-    restored = _moved(store, OFFERS, archive.read(PAST_OFFERS)).join(documents, _DOCUMENT_KEY, "left")
-    journeys = _placed(store.read(JOURNEYS), _moved(store, JOURNEYS, archive.read(PAST_JOURNEYS)))
-    return journeys, _placed(store.read(OFFERS), restored)
+    restored = _moved_offers(store, archive).join(documents, _DOCUMENT_KEY, "left")
+    moved_journeys = archive.read(PAST_JOURNEYS).join(store.read(JOURNEYS), "journey_id", "left_anti")
+    return _placed(store.read(JOURNEYS), moved_journeys), _placed(store.read(OFFERS), restored)
 
 
-def _moved(store: Store, table: Table, archived: DataFrame) -> DataFrame:
-    return archived.join(store.read(table), table.id_column, "left_anti")
+def _moved_offers(store: Store, archive: Store) -> DataFrame:
+    """The archive's offers that the store's index names, which leaves out what a revision has overtaken."""
+    index = store.read(ARCHIVED_OFFERS.in_full).select(*PAST_OFFERS.key)
+    return join_on_group(archive.read(PAST_OFFERS), index, PAST_OFFERS.key, "left_semi")
 
 
 def _placed(live: DataFrame, moved: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def connection_totals(store: Store, archive: Store) -> DataFrame:
     `journey_rows` is 1 throughout a sound history, and `journey_id` is the least id.
     """
     journeys, _ = whole_history(store, archive)
-    offers = _placed(store.read(OFFERS).drop("payload"), _moved(store, OFFERS, archive.read(PAST_OFFERS)))
+    offers = _placed(store.read(OFFERS).drop("payload"), _moved_offers(store, archive))
     seen = offers.groupBy("journey_id").agg(
         F.count("*").alias("offer_count"),
         F.count("price").alias("priced_count"),

@@ -27,7 +27,7 @@ from faretrail.operators.sightings import (
 from faretrail.scratch import checkpointed, staged
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources import landing
-from faretrail.sources.schemas import JOURNEYS, OFFERS, REJECTS, Table
+from faretrail.sources.schemas import ARCHIVED_OFFERS, JOURNEYS, OFFER_REVISIONS, OFFERS, REJECTS, Table
 from faretrail.sources.store import ID_BLOCK, Rewrite, Store, days_of
 
 
@@ -109,16 +109,30 @@ def insert_offers(
 
 
 def revise_offers(store: Store, candidates: DataFrame, days: list[date], pages: DataFrame) -> None:
-    """Let a live offer take the price and document of a sighting that its run made earlier, but that landed later.
+    """Let an offer take the price and document of a sighting that its run made earlier, but that landed later.
 
-    The offer keeps its id. Only a day on which this happens is written anew.
+    The offer keeps its id, and the change is logged in `OFFER_REVISIONS`. One that was archived comes back
+    to the live store until the next archiving. Only a day on which this happens is written anew.
     """
-    if not store.layout().locate(OFFERS, days).day_folders:
+    layout, places = store.layout(), (OFFERS, ARCHIVED_OFFERS)
+    if not any(layout.locate(table, days).day_folders for table in places):
         return
-    earlier = staged(earlier_sightings(candidates, store.read_days(OFFERS.in_full, days)), "revisions")
-    if revised_days := days_of(earlier, "scrape_ts"):
-        others = store.read_days(OFFERS.in_full, revised_days).join(earlier, "offer_id", "left_anti")
-        store.rewrite(Rewrite(OFFERS, others.unionByName(with_payloads(earlier, pages)), revised_days))
+    live, archived = (store.read_days(table.in_full, days) for table in places)
+    earlier = staged(earlier_sightings(candidates, live.unionByName(archived, allowMissingColumns=True)), "revisions")
+    revised_days = days_of(earlier, "scrape_ts")
+    if not revised_days:
+        return
+
+    def unrevised(table: Table, of_days: list[date]) -> DataFrame:
+        return store.read_days(table.in_full, of_days).join(earlier, "offer_id", "left_anti")
+
+    revised = with_payloads(earlier, pages).select(*OFFERS.in_full.columns)
+    rewrites = [Rewrite(OFFERS, unrevised(OFFERS, revised_days).unionByName(revised), revised_days)]
+    if recalled_days := days_of(archived.join(earlier, "offer_id", "left_semi"), "scrape_ts"):
+        rewrites.append(Rewrite(ARCHIVED_OFFERS, unrevised(ARCHIVED_OFFERS, recalled_days), recalled_days))
+    # The log comes first: once the days are rewritten, a rerun finds nothing left to revise.
+    store.append_missing(OFFER_REVISIONS, earlier)
+    store.rewrite(*rewrites)
 
 
 def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RULES, revise: bool = False) -> Ingested:

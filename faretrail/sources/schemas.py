@@ -98,14 +98,26 @@ ARCHIVED_OFFERS = replace(
     OFFERS,
     name="archived_offers",
     columns=_OFFER_FACTS,
-    bookkeeping={"insert_no": "bigint", "arrival": "timestamp", "digest": "binary"},
+    bookkeeping={**OFFERS.bookkeeping, "digest": "binary"},
 )
 ARCHIVE_INDEX = {JOURNEYS.name: ARCHIVED_JOURNEYS, OFFERS.name: ARCHIVED_OFFERS}
 
+# Every price that a stored offer took from an earlier sighting. Of an offer's rows, the least `seen_at` is in force.
+OFFER_REVISIONS = Table(
+    "offer_revisions",
+    {**_OFFER_FACTS, "former_price": "double", "former_currency": "string", "seen_at": OFFERS.bookkeeping["seen_at"]},
+    key=["offer_id", "seen_at"],
+    by_day_of="scrape_ts",
+)
+
 # The archive itself. All three are filed under the journey's day of arrival, so each run of the job adds new days.
 PAST_JOURNEYS = Table("past_journeys", JOURNEYS.columns, ["journey_id"], by_day_of="arrival")
+# An offer that was revised after it had been handed over is here twice. The store's index names the one that counts.
 PAST_OFFERS = Table(
-    "past_offers", {**_OFFER_FACTS, "digest": "binary", "arrival": "timestamp"}, ["offer_id"], by_day_of="arrival"
+    "past_offers",
+    {**_OFFER_FACTS, "digest": "binary", "arrival": "timestamp"},
+    ["offer_id", "price", "currency", "digest"],
+    by_day_of="arrival",
 )
 PAST_DOCUMENTS = Table(
     "past_documents",

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faretrail.operators.history import filter_priced_offers, with_days_in_advance
+from faretrail.operators.sightings import with_revised_prices
 from faretrail.scratch import checkpointed
-from faretrail.sources.batches import UpsertTable, id_range, period_of
-from faretrail.sources.schemas import JOURNEYS, OFFERS, Table
-from faretrail.streaming.files import Source, StreamJob, drain, read_stream
+from faretrail.sources.batches import AppendTable, UpsertTable, id_range, period_of
+from faretrail.sources.schemas import JOURNEYS, OFFER_REVISIONS, OFFERS, Table
+from faretrail.streaming.files import Source, StreamJob, drain, read_revision_stream, read_stream, store_behind
 
 ROUTES_PER_PART = 1 << 14
 
@@ -72,12 +73,14 @@ LEAD_TIME_TOTALS = Table(
 class LatestFares(StreamJob):
     """Each journey's newest offer and its number of offers, in whatever order they arrive.
 
-    The state remembers a journey's runs, so an offer that is delivered again counts once.
+    The state remembers a journey's runs, so an offer that is delivered again counts once. If the source is
+    a store, its revisions are followed too, and a fare has the price that the store has.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, LATEST_FARES)
         self._table = UpsertTable(spark, folder, LATEST_FARES, id_range("journey_id"))
+        self._revisions = AppendTable(spark, f"{folder}/{LATEST_FARES.name}", OFFER_REVISIONS)
 
     def update(self, offer_source: Source) -> None:
         newest = F.max_by(F.struct("offer_id", "route_id", "scrape_ts", "price", "currency"), "scrape_ts")
@@ -88,9 +91,12 @@ class LatestFares(StreamJob):
             .select("journey_id", "newest.*", "offer_count")
         )
         drain(changed, self._table.upsert, self.progress, "update")
+        store = store_behind(self.spark, offer_source, OFFERS)
+        if store and (revisions := read_revision_stream(store)) is not None:
+            drain(revisions, self._revisions.append, f"{self.progress}-of-revisions")
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return with_revised_prices(self._table.read(), self._revisions.read())
 
 
 class RollingRoutePrices(StreamJob):

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from faretrail.sources import filesystem
 from faretrail.sources.feed import follow
-from faretrail.sources.schemas import Table
+from faretrail.sources.schemas import OFFER_REVISIONS, Table
 from faretrail.sources.store import Store
 
 Source = Store | str
@@ -19,16 +19,30 @@ Source = Store | str
 def read_stream(spark: SparkSession, source: Source, table: Table, max_files: int | None = None) -> DataFrame:
     """A store's table, or the Parquet files under a path with the table's declared columns.
 
-    The path of a store's table stands for the store, since its files do not stay there. Of other folders
-    a batch takes all new files, unless `max_files` limits it.
+    Of a folder that is no store's, a batch takes all new files, unless `max_files` limits it.
     """
+    if store := store_behind(spark, source, table):
+        return follow(store, table)
+    return _new_files(spark, max_files).schema(table.ddl).parquet(source)
+
+
+def store_behind(spark: SparkSession, source: Source, table: Table) -> Store | None:
+    """The store that a source means, if any. The path of a store's table does, since its files do not stay there."""
     if isinstance(source, Store):
-        return follow(source, table)
+        return source
     folder, _, name = source.rstrip("/").rpartition("/")
     store = Store(spark, folder or ".")
-    if name == f"{table.name}.parquet" and filesystem.exists(spark, store.journal(table).folders[0]):
-        return follow(store, table)
-    return _new_files(spark, max_files).schema(table.ddl).parquet(source)
+    is_own_table = name == f"{table.name}.parquet" and filesystem.exists(spark, store.journal(table).folders[0])
+    return store if is_own_table else None
+
+
+def read_revision_stream(store: Store) -> DataFrame | None:
+    """Every revision of a price in the store, once; None until there has been one.
+
+    Their log is never rewritten, so its files can be followed as they are.
+    """
+    log = store.path(OFFER_REVISIONS)
+    return read_stream(store.spark, log, OFFER_REVISIONS) if filesystem.exists(store.spark, log) else None
 
 
 def read_line_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
