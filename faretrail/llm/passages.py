@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import join_on_group
+from faretrail.algorithms.keys import join_on_group, sift
 from faretrail.llm.arrays import owners_of, ranges, run_offsets
 from faretrail.llm.corpus import DOCUMENT_KEY
 from faretrail.llm.tasks import Columns, map_texts
@@ -59,8 +59,10 @@ def mark_repeats(spans: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _colliding(some_stretches: DataFrame) -> DataFrame:
-    shared = some_stretches.groupBy("anchor").count().where("count > 1").drop("count")
-    return staged(join_on_group(some_stretches, shared, ["anchor"], "left_semi"), "colliding-stretches")
+    """The stretches that share their anchor. Of the others, which is most, only the anchor is shuffled."""
+    shared = staged(some_stretches.groupBy("anchor").count().where("count > 1").drop("count"), "shared-anchors")
+    suspects, _ = sift(some_stretches, shared, ["anchor"])
+    return staged(join_on_group(suspects, shared, ["anchor"], "left_semi"), "colliding-stretches")
 
 
 @tidy_step

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.algorithms.graphs import connected_components
-from faretrail.algorithms.keys import first_per_key, join_on_group
+from faretrail.algorithms.keys import first_per_key, join_on_group, sift
 from faretrail.llm.arrays import from_binary, from_lists, owners_of, run_offsets
 from faretrail.llm.minhash import MinHashScheme, differing_bits, parity_bitmaps
 from faretrail.llm.tasks import Columns, map_groups
@@ -41,11 +41,7 @@ def candidate_families(sets: DataFrame, scheme: MinHashScheme, block_members: in
 
     A bucket of more than `block_members` joins a family whole, untested, and is sorted out there.
     """
-    banded = sets.select("item", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("members"), F.min("item").alias("least"))
-    colliding = staged(join_on_group(banded, buckets.where("members > 1"), ["bucket"]), "collisions")
-
-    sketches = sets.select("item", "sketch")
+    colliding, sketches = _collisions(sets), sets.select("item", "sketch")
     is_crowded = F.col("members") > block_members
     tiles = join_on_group(colliding.where(~is_crowded), sketches, ["item"]).select("bucket", "item", "sketch")
     links = _link_tiles(tiles.withColumn("part", F.col("item")), ["bucket"], partial(_sketch_test, scheme))
@@ -54,6 +50,21 @@ def candidate_families(sets: DataFrame, scheme: MinHashScheme, block_members: in
     return sketches.join(families.union(roots).toDF("item", "family"), "item")
 
 
+def _collisions(sets: DataFrame) -> DataFrame:
+    """`bucket` and `item` of the bands that several sets share, with their number of `members` and the `least`.
+
+    All bands are shuffled once, to be counted. That already names both members of a pair, which most
+    collisions are, so only the bands of larger buckets travel again.
+    """
+    banded = sets.select("item", F.explode("bands").alias("bucket"))
+    figures = F.count("*").alias("members"), F.min("item").alias("least"), F.max("item").alias("greatest")
+    shared = staged(banded.groupBy("bucket").agg(*figures).where("members > 1"), "shared-buckets")
+    pairs = shared.where("members = 2").withColumn("item", F.explode(F.array("least", "greatest")))
+    larger = shared.where("members > 2")
+    suspects, _ = sift(banded, larger, ["bucket"])
+    return staged(join_on_group(suspects, larger, ["bucket"]).unionByName(pairs).drop("greatest"), "collisions")
+
+
 @tidy_step
 def confirm_components(members: DataFrame, scheme: MinHashScheme, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """`item` and `component`, its least item, for every member that is not the least itself.
