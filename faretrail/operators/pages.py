@@ -23,14 +23,19 @@ def _earlier_results() -> WindowSpec:
     return search.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def digest_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page, with its number of `deliveries` and its documents as `results`."""
+def digest_pages(pages: DataFrame, by_search: bool = False) -> DataFrame:
+    """One row per distinct page, with its number of `deliveries` and its documents as `results`.
+
+    Copies are identical, and collapse before the shuffle however many there are. With `by_search` they do so
+    after it, and windows over a search need no further one.
+    """
     digested = pages.withColumn("results", F.transform("journeys", digest_journey))
-    # Copies are identical, and collapse before the shuffle however many there are.
-    kept = [F.first(name).alias(name) for name in ("later_than", "later_ref", "error_text", "results")]
-    return digested.groupBy(*PAGE_KEY).agg(
-        F.count("*").alias("deliveries"), F.expr("first(journeys IS NOT NULL) AS has_journeys"), *kept
-    )
+    digested = digested.withColumn("has_journeys", F.isnotnull("journeys")).drop("journeys")
+    if by_search:
+        digested = digested.repartition(*SEARCH_KEY)
+    kept = ("has_journeys", "later_than", "later_ref", "error_text", "results")
+    firsts = [F.first(name).alias(name) for name in kept]
+    return digested.groupBy(*PAGE_KEY).agg(F.count("*").alias("deliveries"), *firsts)
 
 
 def explode_journeys(pages: DataFrame) -> DataFrame:
@@ -120,9 +125,9 @@ def abort_on_defect(results: DataFrame) -> DataFrame:
     return results.withColumn("past_abort", earlier_defects > 0)
 
 
-def read_searches(pages: DataFrame, rules: SearchRules = DEFAULT_RULES) -> DataFrame:
+def read_searches(pages: DataFrame, rules: SearchRules = DEFAULT_RULES, by_search: bool = False) -> DataFrame:
     """Every result and failed page with its `verdict`, which is null beyond the end of its search."""
-    marked = abort_on_defect(page_cutoff(chain_results(page_chain(digest_pages(pages)), rules)))
+    marked = abort_on_defect(page_cutoff(chain_results(page_chain(digest_pages(pages, by_search)), rules)))
     return marked.withColumns(
         {
             "verdict": F.expr("IF(past_cutoff OR past_abort, NULL, verdict)"),

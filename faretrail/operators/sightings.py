@@ -6,16 +6,19 @@ journey. The first sighting wins as a whole, even if it has no price or a later
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import first_per_key
+from faretrail.algorithms.keys import first_per_key, sift
 from faretrail.algorithms.numbering import assign_ids
 from faretrail.functions.columns import evaluated_once
 from faretrail.functions.documents import JOURNEY_FIELDS, lacks_station, parse_object, rides
 from faretrail.functions.slimming import payload_json
 from faretrail.functions.times import whole_seconds
+from faretrail.metrics import Tally
+from faretrail.scratch import staged
 from faretrail.sources.schemas import JOURNEY_KEY, OFFER_KEY, PAGE_KEY, RESULT_KEY
+from faretrail.sources.tables import as_gathered, task_count
 
 SEEN_ORDER = ("scrape_ts", "travel_date", "page_no", "pos")
 SIGHTING_KEY = [*JOURNEY_KEY, "scrape_ts"]
@@ -57,7 +60,8 @@ def with_journey_keys(offers: DataFrame, journeys: DataFrame) -> DataFrame:
 
 def new_offers(candidates: DataFrame, journeys: DataFrame, offers: DataFrame, above: int) -> DataFrame:
     """The candidates whose journey and run have no offer yet, with its id and one of their own greater than `above`."""
-    unknown = candidates.join(with_journey_keys(offers, journeys), SIGHTING_KEY, "left_anti")
+    rivals, _ = sift(offers, resolve_journey_ids(candidates.select(*SIGHTING_KEY), journeys), OFFER_KEY)
+    unknown = candidates.join(with_journey_keys(rivals, journeys), SIGHTING_KEY, "left_anti")
     return assign_ids(resolve_journey_ids(unknown, first_journeys(journeys)), OFFER_KEY, "offer_id", above)
 
 
@@ -85,15 +89,19 @@ def with_revised_prices(offers: DataFrame, revisions: DataFrame) -> DataFrame:
 def with_payloads(offers: DataFrame, pages: DataFrame) -> DataFrame:
     """Fetch and slim the document of each offer from the page on which it was seen.
 
-    Doing this last keeps the text out of every earlier shuffle and slims only what is stored.
+    Doing this last keeps the text out of every earlier shuffle and slims only what is stored. Offers and
+    their documents meet in ranges of time, so the result can be written by day without another shuffle.
     """
-    documents = pages.selectExpr(*(f"{name} AS page_{name}" for name in PAGE_KEY), "journeys")
-    documents = documents.dropDuplicates([f"page_{name}" for name in PAGE_KEY])
-    same_page = F.expr(" AND ".join(f"seen_at.{name} = page_{name}" for name in PAGE_KEY))
-    # Compressed JSON looks far smaller than it is, so the hint rules out broadcasting it.
-    found = offers.join(documents.hint("merge"), same_page)
-    found = found.selectExpr(*offers.columns, "journeys[seen_at.pos] AS payload")
-    return found.withColumn("payload", payload_json("payload"))
+    tally = Tally(row_count=F.count("*"))
+    offers = staged(tally.watch(offers), "offers")
+    wanted = offers.select("seen_at.*")
+    documents, _ = sift(pages.select(*PAGE_KEY, F.posexplode("journeys").alias("pos", "payload")), wanted, RESULT_KEY)
+    documents = documents.select(F.struct(*RESULT_KEY).alias("seen_at"), "payload")
+    both = offers.withColumn("is_offer", F.lit(True)).unionByName(documents, allowMissingColumns=True)
+    both = both.repartitionByRange(task_count(offers.sparkSession, tally["row_count"]), "seen_at")
+    payload = F.first("payload", ignorenulls=True).over(Window.partitionBy("seen_at"))
+    found = both.withColumn("payload", payload).where("is_offer").drop("is_offer")
+    return as_gathered(found.withColumn("payload", payload_json("payload")))
 
 
 def slim_documents(documents: DataFrame) -> DataFrame:

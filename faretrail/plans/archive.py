@@ -1,18 +1,19 @@
 """Moving past journeys and their offers out of the live store, so that it stays small.
 
 A journey's document rarely changes from one run to the next. The archive holds each distinct one once
-per journey, and its offers point to it by a SHA-256 digest. The store keeps an index of what has left,
-by day and without documents, so that late runs and exports are checked against it without the archive.
+per journey, and its offers point to it by a SHA-256 digest, abbreviated where that is unambiguous. The store
+keeps an index of what has left, by day and without documents, so that late runs and exports are checked
+against it without the archive.
 """
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faretrail.algorithms.keys import first_per_key, join_on_group
+from faretrail.algorithms.keys import join_on_group, sift
 from faretrail.functions.times import utc_date
-from faretrail.scratch import staged, tidying
+from faretrail.scratch import bucketed, staged, tidying
 from faretrail.sources.schemas import (
     ARCHIVED_JOURNEYS,
     ARCHIVED_OFFERS,
@@ -25,12 +26,20 @@ from faretrail.sources.schemas import (
     Table,
 )
 from faretrail.sources.store import Rewrite, Store, StoreError, days_of
+from faretrail.sources.tables import COMPRESSION, task_count
 
 _DOCUMENT_KEY = PAST_DOCUMENTS.key
+_SHORT_DIGEST_BYTES = 4
+_ID_BLOCK_BITS = 8
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("payload", 256)).alias("digest")
+def _sha256() -> Column:
+    return F.unhex(F.sha2("payload", 256))
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    """Journeys are shuffled in blocks of neighbouring ids, which tend to be alike and so compress well together."""
+    return rows.withColumn("block", F.shiftright("journey_id", _ID_BLOCK_BITS))
 
 
 @tidying()
@@ -50,17 +59,20 @@ def archive_past_journeys(store: Store, archive: Store, cutoff: datetime) -> Non
     past = journeys.where(is_past)
 
     gone = past.unionByName(store.read_referred(ARCHIVED_JOURNEYS.in_full, live_offers))
-    gone = staged(gone.groupBy("journey_id").agg(F.min("arrival").alias("arrival")), "journeys")
-    touched = live_offers.select("journey_id", "scrape_ts").join(gone, "journey_id")
-    run_days, arrival_days = touched.select(*(F.collect_set(utc_date(at)) for at in ("scrape_ts", "arrival"))).first()
+    gone = gone.groupBy("journey_id").agg(F.min("arrival").alias("arrival"))
+    seen = live_offers.groupBy("journey_id").agg(
+        F.count("*").alias("offer_count"), F.collect_set(utc_date("scrape_ts")).alias("run_days")
+    )
+    seen = staged(seen.join(gone, "journey_id", "left"), "journeys")
+    leaving = seen.where("arrival IS NOT NULL")
+    run_days = [day for (day,) in leaving.select(F.explode("run_days")).distinct().collect()]
 
     rewrites = []
     if run_days:
         offers = store.read_days(OFFERS.in_full, run_days)
-        moving = staged(offers.drop("arrival").join(gone, "journey_id").select("*", _digest()), "offers")
-        _hand_over_offers(archive, moving, arrival_days)
-        rewrites += [Rewrite(OFFERS, offers.join(gone, "journey_id", "left_anti"), run_days)]
-        rewrites += [Rewrite(ARCHIVED_OFFERS, moving)]
+        moved = _hand_over_offers(archive, offers, leaving)
+        rewrites += [Rewrite(OFFERS, offers.join(leaving, "journey_id", "left_anti"), run_days)]
+        rewrites += [Rewrite(ARCHIVED_OFFERS, moved)]
     if journey_days:
         archive.append_missing(PAST_JOURNEYS, past)
         _require_held(PAST_JOURNEYS, past, archive.read_days(PAST_JOURNEYS, journey_days))
@@ -69,18 +81,65 @@ def archive_past_journeys(store: Store, archive: Store, cutoff: datetime) -> Non
         store.rewrite(*rewrites, archive=archive)
 
 
-def _hand_over_offers(archive: Store, moving: DataFrame, days: list[date]) -> None:
-    documents = first_per_key(moving.where("payload IS NOT NULL"), _DOCUMENT_KEY, ["offer_id"])
-    archive.append_missing(PAST_DOCUMENTS, documents)
-    archive.append_missing(PAST_OFFERS, moving)
-    intact = archive.read_days(PAST_DOCUMENTS, days).select("journey_id", _digest(), F.lit(True).alias("is_intact"))
-    held = archive.read_days(PAST_OFFERS, days).join(intact, _DOCUMENT_KEY, "left")
-    _require_held(PAST_OFFERS, moving, held.where("is_intact OR digest IS NULL"))
+def _hand_over_offers(archive: Store, offers: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Give the archive the offers of the leaving journeys and their documents, and return those offers."""
+    count, days = leaving.select(F.sum("offer_count"), F.collect_set(utc_date("arrival"))).first()
+    buckets = task_count(archive.spark, count)
+    candidates, _ = sift(offers.drop("arrival"), leaving, ["journey_id"])
+    documents, _ = sift(archive.read_days(PAST_DOCUMENTS, days), leaving, ["journey_id"])
+    moving = _moving_offers(candidates, leaving, documents, buckets)
+    moving = bucketed(moving, "offers", "block", buckets, compression=COMPRESSION)
+
+    for table, rows in ((PAST_DOCUMENTS, moving.where("payload IS NOT NULL")), (PAST_OFFERS, moving)):
+        has_earlier_rows = any(archive.layout().locate(table, days))
+        archive.append_missing(table, rows)
+        held = archive.read_days(table, days)
+        if has_earlier_rows:
+            held, _ = sift(held, rows, table.key)
+        _require_held(table, rows, held, buckets)
+    return moving
+
+
+def _moving_offers(offers: DataFrame, leaving: DataFrame, documents: DataFrame, buckets: int) -> DataFrame:
+    """The leaving journeys' offers with `arrival` and `digest`. Only a document's first offer keeps its text.
 
+    Whole digests tell documents apart, but they do not compress and would outweigh the rest of an offer. So only
+    their first bytes are stored, unless two documents of a journey share those. Archived `documents` keep theirs.
+    """
+    # Side by side, the repeats of a document add little to the shuffle.
+    rows = offers.sortWithinPartitions("journey_id").withColumn("is_offer", F.lit(True))
+    known = documents.select("journey_id", "digest", _sha256().alias("whole"))
+    for facts in (known, leaving.select("journey_id", "arrival")):
+        rows = rows.unionByName(facts, allowMissingColumns=True)
+    rows = _with_block(rows).repartition(buckets, "block").withColumn("whole", F.coalesce("whole", _sha256()))
+    rows = rows.withColumn("short", F.substring(F.coalesce("digest", "whole"), 1, _SHORT_DIGEST_BYTES))
+
+    alike = Window.partitionBy("block", "journey_id", "short").orderBy("whole", "is_offer", "offer_id")
+    so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns(
+        {
+            "held": F.last(F.expr("IF(digest IS NULL, NULL, struct(whole, digest))"), ignorenulls=True).over(so_far),
+            "is_ambiguous": F.min("whole").over(all_alike) != F.max("whole").over(all_alike),
+            "is_repeat": F.lag(F.expr("IF(is_offer, whole, NULL)")).over(alike) == F.col("whole"),
+        }
+    )
+    rows = rows.withColumn("arrival", F.max("arrival").over(Window.partitionBy("block", "journey_id")))
+    return rows.where("is_offer AND arrival IS NOT NULL").selectExpr(
+        *(*offers.drop("payload").columns, "block", "arrival"),
+        "IF(is_repeat, NULL, payload) AS payload",
+        "CASE WHEN held.whole = whole THEN held.digest WHEN is_ambiguous THEN whole ELSE short END AS digest",
+    )
 
-def _require_held(table: Table, rows: DataFrame, held: DataFrame) -> None:
-    columns = list(table.columns)
-    if not join_on_group(rows.select(columns), held.select(columns), columns, "left_anti").isEmpty():
+
+def _require_held(table: Table, rows: DataFrame, held: DataFrame, buckets: int | None = None) -> None:
+    columns = [_sha256().alias(name) if name == "payload" else name for name in table.columns]
+    held = held.select(columns)
+    if buckets:
+        # Dealt into the buckets of the staged rows, the archive's meet those where they lie.
+        held, columns = _with_block(held).repartition(buckets, "block"), [*columns, "block"]
+    both = held.withColumn("is_held", F.lit(True)).union(rows.select(*columns, F.lit(False)))
+    if not both.groupBy(held.columns).agg(F.bool_or("is_held").alias("is_held")).where("NOT is_held").isEmpty():
         raise StoreError(f"The archive does not give back all {table.name}; the live store is unchanged")
 
 
@@ -93,9 +152,18 @@ def whole_history(store: Store, archive: Store) -> tuple[DataFrame, DataFrame]:
 
 
 def _moved_offers(store: Store, archive: Store) -> DataFrame:
-    """The archive's offers that the store's index names, which leaves out what a revision has overtaken."""
-    index = store.read(ARCHIVED_OFFERS.in_full).select(*PAST_OFFERS.key)
-    return join_on_group(archive.read(PAST_OFFERS), index, PAST_OFFERS.key, "left_semi")
+    """The archive's offers that the store's index names, which leaves out what a revision has overtaken.
+
+    The index names only what the archive has given back. So an id that each of them has once is the same
+    offer in both, and only the others are compared in full.
+    """
+    past, index = archive.read(PAST_OFFERS), store.read(ARCHIVED_OFFERS.in_full).select(*PAST_OFFERS.key)
+    ids = past.selectExpr("offer_id", "true AS is_past").union(index.selectExpr("offer_id", "false"))
+    # Ids hardly repeat within a task, so counting them before the shuffle would only widen its rows.
+    paired = ids.repartition("offer_id").groupBy("offer_id").agg(F.expr("count(*) = 2 AND count_if(is_past) = 1 AS ok"))
+    unpaired = paired.where("NOT ok OR offer_id IS NULL")
+    doubtful, named = sift(past, unpaired, ["offer_id"])
+    return named.union(join_on_group(doubtful, sift(index, unpaired, ["offer_id"])[0], PAST_OFFERS.key, "left_semi"))
 
 
 def _placed(live: DataFrame, moved: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from faretrail.operators.sightings import (
     resolve_journey_ids,
     with_payloads,
 )
-from faretrail.scratch import checkpointed, staged
+from faretrail.scratch import checkpointed, staged, tidying
 from faretrail.settings import DEFAULT_RULES, SearchRules
 from faretrail.sources import landing
 from faretrail.sources.schemas import ARCHIVED_OFFERS, JOURNEYS, OFFER_REVISIONS, OFFERS, REJECTS, Table
@@ -94,6 +94,7 @@ def insert_journeys(
     return Inserted(store, JOURNEYS, days, above, count)
 
 
+@tidying()
 def insert_offers(
     store: Store, candidates: DataFrame, days: list[date], journeys: DataFrame, pages: DataFrame | None = None
 ) -> Inserted:
@@ -149,7 +150,7 @@ def ingest_pages(store: Store, pages: DataFrame, rules: SearchRules = DEFAULT_RU
         arrival_days=F.collect_set(F.when(is_accepted, utc_date("arrival"))),
         run_days=F.collect_set(F.when(is_accepted, utc_date("scrape_ts"))),
     )
-    readings = checkpointed(tally.watch(read_searches(pages, rules)))
+    readings = checkpointed(tally.watch(read_searches(pages, rules, by_search=True)))
     sightings = accepted_results(readings)
 
     journeys = insert_journeys(store, sightings, days=sorted(tally["arrival_days"]))

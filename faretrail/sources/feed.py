@@ -147,9 +147,10 @@ class InsertReader(DataSourceStreamReader):
         """Let the documents of the offers' days of arrival pass by once, and give each offer its own."""
         yield from offers.filter(pc.is_null(offers["digest"])).select(self._schema.names).to_batches(_BATCH_ROWS)
         waiting = offers.filter(pc.is_valid(offers["digest"]))
+        waiting = waiting.append_column("document", _document_keys(waiting))
         days = pc.unique(_utc_day(waiting["arrival"])).to_pylist()
         for documents in self._documents(Layout(self._files, archives).locate(PAST_DOCUMENTS, days).day_folders):
-            places = pc.index_in(waiting["digest"], documents["digest"])
+            places = pc.index_in(waiting["document"], _document_keys(documents))
             for found in waiting.append_column("place", places).filter(pc.is_valid(places)).to_batches(_BATCH_ROWS):
                 payloads = documents["payload"].take(found["place"])
                 yield found.drop_columns("payload").append_column("payload", payloads).select(self._schema.names)
@@ -162,7 +163,12 @@ class InsertReader(DataSourceStreamReader):
     def _documents(self, folders: Iterable[str]) -> Iterator[pa.RecordBatch]:
         for path, _ in (file for folder in folders for file in self._files.data_files(folder)):
             with self._files.open(path) as source:
-                yield from pq.ParquetFile(source).iter_batches(_BATCH_ROWS, columns=["digest", "payload"])
+                yield from pq.ParquetFile(source).iter_batches(_BATCH_ROWS, columns=[*PAST_DOCUMENTS.key, "payload"])
+
+
+def _document_keys(rows: pa.Table | pa.RecordBatch) -> pa.ChunkedArray | pa.Array:
+    """A digest may be abbreviated, and so names a document only together with its journey."""
+    return pc.binary_join_element_wise(rows["journey_id"].cast(pa.string()).cast(pa.binary()), rows["digest"], b":")
 
 
 def _utc_day(instants: pc.Expression | pa.ChunkedArray) -> pc.Expression | pa.ChunkedArray:
