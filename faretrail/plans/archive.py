@@ -6,7 +6,7 @@ keeps an index of what has left, by day and without documents, so that late runs
 against it without the archive.
 """
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from faretrail.sources.schemas import (
     Table,
 )
 from faretrail.sources.store import Rewrite, Store, StoreError, days_of
-from faretrail.sources.tables import COMPRESSION, task_count
+from faretrail.sources.tables import COMPRESSION, as_gathered, gathered_by_day, lies_by_day, task_count
 
 _DOCUMENT_KEY = PAST_DOCUMENTS.key
 _SHORT_DIGEST_BYTES = 4
@@ -71,8 +71,8 @@ def archive_past_journeys(store: Store, archive: Store, cutoff: datetime) -> Non
     if run_days:
         offers = store.read_days(OFFERS.in_full, run_days)
         moved = _hand_over_offers(archive, offers, leaving)
-        rewrites += [Rewrite(OFFERS, offers.join(leaving, "journey_id", "left_anti"), run_days)]
-        rewrites += [Rewrite(ARCHIVED_OFFERS, moved)]
+        staying = _staying_offers(offers, leaving, seen.where("arrival IS NULL"))
+        rewrites += [Rewrite(OFFERS, as_gathered(staying), run_days), Rewrite(ARCHIVED_OFFERS, moved)]
     if journey_days:
         archive.append_missing(PAST_JOURNEYS, past)
         _require_held(PAST_JOURNEYS, past, archive.read_days(PAST_JOURNEYS, journey_days))
@@ -81,6 +81,21 @@ def archive_past_journeys(store: Store, archive: Store, cutoff: datetime) -> Non
         store.rewrite(*rewrites, archive=archive)
 
 
+def _staying_offers(offers: DataFrame, leaving: DataFrame, staying: DataFrame) -> DataFrame:
+    """The offers that stay, gathered by day. If they lie by day already, hardly any is shuffled.
+
+    A bitmap of the leaving journeys lets most staying offers through. A second one, of the staying journeys
+    that the first mistakes for leaving, finds the rest. Only what both mark needs the exact join.
+    """
+    key = ["journey_id"]
+    marked, sure = sift(offers, leaving, key)
+    mistaken, _ = sift(staying, leaving, key)
+    rest = sift(marked, mistaken, key)[0].join(leaving, key, "left_anti")
+    if lies_by_day(offers, OFFERS):
+        return sure.unionByName(gathered_by_day(rest, OFFERS))
+    return gathered_by_day(sure.unionByName(rest), OFFERS)
+
+
 def _hand_over_offers(archive: Store, offers: DataFrame, leaving: DataFrame) -> DataFrame:
     """Give the archive the offers of the leaving journeys and their documents, and return those offers."""
     count, days = leaving.select(F.sum("offer_count"), F.collect_set(utc_date("arrival"))).first()

@@ -9,6 +9,7 @@ Tasks open the store with `pyarrow.fs`, so it must lie on HDFS, an object store
 
 import json
 import re
+import threading
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
@@ -39,6 +40,9 @@ _OPENING_BYTES = 1 << 20
 _BATCH_ROWS = 8192
 _DOCUMENT_POINTER = [("digest", pa.binary()), ("arrival", pa.timestamp("us", "UTC"))]
 
+# Spark refuses a source that two threads register at the same moment.
+_registering = threading.Lock()
+
 
 def follow(store: Store, table: Table, payloads: bool = False, task_bytes: int = TASK_BYTES) -> DataFrame:
     """A streaming frame of all rows that the table has ever been given, and of those to come.
@@ -48,7 +52,8 @@ def follow(store: Store, table: Table, payloads: bool = False, task_bytes: int =
     of archived offers are then fetched from the archive.
     """
     store.require(table)
-    store.spark.dataSource.register(StoreFeed)
+    with _registering:
+        store.spark.dataSource.register(StoreFeed)
     folders = [filesystem.qualified(store.spark, folder) for folder in store.folders]
     reader = store.spark.readStream.format(StoreFeed.name())
     reader = reader.schema((table if payloads else ARCHIVE_INDEX[table.name]).ddl)

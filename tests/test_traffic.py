@@ -7,8 +7,10 @@ from itertools import count
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from faretrail.algorithms import keys
 from faretrail.plans import archive
 from faretrail.plans.ingest import ingest_pages
+from faretrail.sources import tables
 from faretrail.sources.feed import follow
 from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, PAST_DOCUMENTS
 from faretrail.sources.store import Store, StoreError
@@ -104,3 +106,33 @@ def test_ingest_shuffles_documents_once_and_compresses_them_in_any_session(spark
     (file,) = store.read(OFFERS).inputFiles()
     assert file.endswith(".zstd.parquet")
     assert tuples(store.read(OFFERS).selectExpr("get_json_object(payload, '$.price.amount')")) == [("10.0",)]
+
+
+@pytest.mark.parametrize("is_crowded", [False, True], ids=["sparse_bitmap", "crowded_bitmap"])
+def test_staying_offers_are_shuffled_only_if_the_bitmaps_cannot_place_them(store, past, monkeypatch, is_crowded):
+    offers = [offer(number, number or None, f"document {number}") for number in range(200)]
+    append(store, JOURNEYS, *((number, 1, SEEN, PAST if number % 2 else FUTURE) for number in range(1, 190)))
+    append(store, OFFERS, *offers)
+    shuffled, gather = [], tables.gathered_by_day
+
+    def counted(rows, table):
+        shuffled.extend(tuples(rows, "offer_id") if table is OFFERS else [])
+        return gather(rows, table)
+
+    for module in (tables, archive):
+        monkeypatch.setattr(module, "gathered_by_day", counted, raising=False)
+    if is_crowded:
+        monkeypatch.setattr(keys, "BITMAP_WORDS", 1)
+    archive.archive_past_journeys(store, past, CUTOFF)
+
+    assert bool(shuffled) == is_crowded
+    assert tuples(store.read(OFFERS)) == offers[:190:2] + offers[190:]
+    assert tuples(archive.whole_history(store, past)[1].drop("place")) == offers
+
+
+def test_days_that_are_scattered_over_all_tasks_do_not_count_as_gathered(spark):
+    def seen_on(day):
+        return spark.range(0, 800, 1, 8).selectExpr(f"timestamp_seconds(86400 * ({day})) AS scrape_ts")
+
+    assert tables.lies_by_day(seen_on("id DIV 40"), OFFERS)
+    assert not tables.lies_by_day(seen_on("id % 20"), OFFERS)
