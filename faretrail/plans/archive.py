@@ -160,10 +160,16 @@ def _require_held(table: Table, rows: DataFrame, held: DataFrame, buckets: int |
 
 def whole_history(store: Store, archive: Store) -> tuple[DataFrame, DataFrame]:
     """Journeys and offers of both places, with their `place`. What a stopped job left in both counts as live."""
-    documents = archive.read(PAST_DOCUMENTS).select(*_DOCUMENT_KEY, "payload")
+    return _history(store, archive, F.col("payload"))
+
+
+def _history(store: Store, archive: Store, payload: Column) -> tuple[DataFrame, DataFrame]:
+    """Like `whole_history`, with what `payload` makes of each document, which is all of it that is shuffled."""
+    documents = archive.read(PAST_DOCUMENTS).select(*_DOCUMENT_KEY, payload.alias("payload"))
     restored = _moved_offers(store, archive).join(documents, _DOCUMENT_KEY, "left")
     moved_journeys = archive.read(PAST_JOURNEYS).join(store.read(JOURNEYS), "journey_id", "left_anti")
-    return _placed(store.read(JOURNEYS), moved_journeys), _placed(store.read(OFFERS), restored)
+    live_offers = store.read(OFFERS).withColumn("payload", payload)
+    return _placed(store.read(JOURNEYS), moved_journeys), _placed(live_offers, restored)
 
 
 def _moved_offers(store: Store, archive: Store) -> DataFrame:
@@ -216,15 +222,15 @@ def connection_totals(store: Store, archive: Store) -> DataFrame:
 
 def holdings(store: Store, archive: Store) -> DataFrame:
     """Per journey: where it is, what its offers amount to, and how much of their documents is really held."""
-    journeys, offers = whole_history(store, archive)
-    size = F.sum(F.octet_length("payload"))
+    journeys, offers = _history(store, archive, F.octet_length("payload"))
     given_back = offers.groupBy("journey_id").agg(
         F.count("*").alias("offer_count"),
         F.count("price").alias("priced_count"),
         F.max("scrape_ts").alias("last_seen"),
         F.count("payload").alias("payloads"),
-        size.alias("payload_bytes"),
+        F.sum("payload").alias("payload_bytes"),
     )
+    size = F.sum(F.octet_length("payload"))
     held = archive.read(PAST_DOCUMENTS).groupBy("journey_id").agg(F.count("*").alias("documents"), size.alias("bytes"))
     return (
         journeys.join(given_back, "journey_id", "left")

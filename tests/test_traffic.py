@@ -136,3 +136,13 @@ def test_days_that_are_scattered_over_all_tasks_do_not_count_as_gathered(spark):
 
     assert tables.lies_by_day(seen_on("id DIV 40"), OFFERS)
     assert not tables.lies_by_day(seen_on("id % 20"), OFFERS)
+
+
+def test_holdings_are_counted_without_shuffling_documents(store, past):
+    append(store, JOURNEYS, (1, 1, SEEN, PAST), (2, 1, SEEN, FUTURE))
+    append(store, OFFERS, offer(1, 1, "é"), offer(2, 1, "é"), offer(3, 1, None), offer(4, 2, "abc"), offer(5, 2, ""))
+    archive.archive_past_journeys(store, past, CUTOFF)
+    holdings = archive.holdings(store, past)
+    assert "string" not in shuffled_as(holdings, "payload")
+    figures = tuples(holdings, "journey_id", "offer_count", "payload_bytes", "held_payloads", "held_bytes")
+    assert figures == [(1, 3, 4, 1, 2), (2, 2, 3, 2, 3)]
