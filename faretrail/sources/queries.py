@@ -1,6 +1,7 @@
 """Scans and sinks, run over a folder of tables. Whatever they write goes to the shared working space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faretrail.operators.routes import route_labels
 from faretrail.operators.stations import location_candidates
@@ -38,8 +39,10 @@ def table_io(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.scratch(spark)
     inventory.import_tables(store, folder)
     labels = route_labels(store.read(ROUTES), store.read(STATIONS), "left")
-    offers = store.read(OFFERS).selectExpr("* EXCEPT (route_id, payload)", "md5(payload) AS payload_md5")
-    return store.read(JOURNEYS).join(labels, "route_id", "left").join(offers, "journey_id", "full")
+    # Checksums do not compress, so they go through the join as bytes, at half the length of their text.
+    offers = store.read(OFFERS).selectExpr("* EXCEPT (route_id, payload)", "unhex(md5(payload)) AS payload_md5")
+    joined = store.read(JOURNEYS).join(labels, "route_id", "left").join(offers, "journey_id", "full")
+    return joined.withColumn("payload_md5", F.lower(F.hex("payload_md5")))
 
 
 def store_history(spark: SparkSession, folder: str) -> DataFrame:

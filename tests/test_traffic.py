@@ -1,7 +1,7 @@
 """What the store's jobs shuffle and write, and that saving on it loses nothing. All payloads are made up."""
 
 from datetime import timedelta
-from hashlib import sha256
+from hashlib import md5, sha256
 from itertools import count
 
 import pytest
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrameWriter
 from faretrail.algorithms import keys
 from faretrail.plans import archive
 from faretrail.plans.ingest import ingest_pages
-from faretrail.sources import tables
+from faretrail.sources import queries, tables
 from faretrail.sources.feed import follow
-from faretrail.sources.schemas import JOURNEY_PAGES, JOURNEYS, OFFERS, PAST_DOCUMENTS
+from faretrail.sources.schemas import HISTORY_TABLES, JOURNEY_PAGES, JOURNEYS, OFFERS, PAST_DOCUMENTS
 from faretrail.sources.store import Store, StoreError
 from faretrail.streaming.files import drain
 from tests.building import configured, frame, search, tuples, utc
@@ -146,3 +146,12 @@ def test_holdings_are_counted_without_shuffling_documents(store, past):
     assert "string" not in shuffled_as(holdings, "payload")
     figures = tuples(holdings, "journey_id", "offer_count", "payload_bytes", "held_payloads", "held_bytes")
     assert figures == [(1, 3, 4, 1, 2), (2, 2, 3, 2, 3)]
+
+
+def test_checksums_of_documents_are_shuffled_as_bytes(spark, tmp_path):
+    rows = {JOURNEYS.name: [(2, 1, SEEN, PAST)], OFFERS.name: [offer(1, 1, "text"), offer(2, 1, None)]}
+    for table in HISTORY_TABLES:
+        frame(spark, table, rows.get(table.name, [])).write.parquet(f"{tmp_path}/{table.name}.parquet")
+    read_back = queries.table_io(spark, str(tmp_path))
+    assert shuffled_as(read_back, "payload_md5") == ["binary"]
+    assert tuples(read_back, "offer_id", "payload_md5") == [(None, None), (1, md5(b"text").hexdigest()), (2, None)]
