@@ -2,13 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faretrail.functions.times import utc_date
 from faretrail.sources.schemas import HISTORY_TABLES, JOURNEYS, LIVE_TABLES, OFFERS, Table
 from faretrail.sources.store import Store, StoreError
-from faretrail.sources.tables import read_table
+from faretrail.sources.tables import as_gathered, read_table, task_count
 
 
 def import_rows(store: Store, table: Table, rows: DataFrame) -> None:
@@ -23,16 +23,32 @@ def import_rows(store: Store, table: Table, rows: DataFrame) -> None:
         if not paired.where("NOT named_route <=> route_id").isEmpty():
             store.note_stray_routes()
     if table is OFFERS:
-        # Knowing their journeys' days lets a report on the offers skip all other days.
-        arrival = F.expr("IF(min(arrival) = max(arrival), min(arrival), NULL) AS arrival")
-        rows = rows.select(*table.columns).join(journeys.groupBy("journey_id").agg(arrival), "journey_id", "left")
-    if table.versioned:
+        new = store.missing(table, rows.select(*table.columns))
+        store.append(table, _gathered_with_arrivals(new, journeys))
+    elif table.versioned:
         stored = store.read(table)
         store.replace(table, stored.unionByName(rows.join(stored, table.key, "left_anti")))
     else:
         store.append_missing(table, rows)
 
 
+def _gathered_with_arrivals(offers: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The offers gathered by day, with their journeys' arrivals, which let a report on them skip all other days.
+
+    Only the offers' keys are joined to the journeys. The arrivals then meet the offers in the shuffle by day,
+    so that the documents are shuffled once.
+    """
+    day = OFFERS.day_partition
+    place = [day, "route_id", "journey_id"]
+    dated = offers.withColumns({day: utc_date("scrape_ts"), "is_offer": F.lit(True)})
+    arrival = F.expr("IF(min(arrival) = max(arrival), min(arrival), NULL) AS arrival")
+    arrivals = dated.select(*place).join(journeys.groupBy("journey_id").agg(arrival), "journey_id")
+    both = dated.unionByName(arrivals, allowMissingColumns=True)
+    both = both.repartitionByRange(task_count(offers.sparkSession, offers.count()), *place)
+    both = both.withColumn("arrival", F.max("arrival").over(Window.partitionBy(*place)))
+    return as_gathered(both.where("is_offer").drop("is_offer", day))
+
+
 def import_tables(store: Store, folder: str, tables: tuple[Table, ...] = HISTORY_TABLES) -> None:
     for table in tables:
         import_rows(store, table, read_table(store.spark, folder, table))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from faretrail.algorithms import keys
 from faretrail.plans import archive
 from faretrail.plans.ingest import ingest_pages
-from faretrail.sources import queries, tables
+from faretrail.sources import inventory, queries, tables
 from faretrail.sources.feed import follow
 from faretrail.sources.schemas import HISTORY_TABLES, JOURNEY_PAGES, JOURNEYS, OFFERS, PAST_DOCUMENTS
 from faretrail.sources.store import Store, StoreError
@@ -155,3 +155,14 @@ def test_checksums_of_documents_are_shuffled_as_bytes(spark, tmp_path):
     read_back = queries.table_io(spark, str(tmp_path))
     assert shuffled_as(read_back, "payload_md5") == ["binary"]
     assert tuples(read_back, "offer_id", "payload_md5") == [(None, None), (1, md5(b"text").hexdigest()), (2, None)]
+
+
+def test_an_import_shuffles_documents_once_and_still_notes_arrivals(spark, store, written):
+    journeys = [(1, 1, SEEN, PAST), (2, 2, SEEN, PAST), (2, 2, SEEN, FUTURE), (None, 3, SEEN, PAST)]
+    offers = [offer(1, 1, "twice"), offer(1, 1, "twice"), offer(2, 2, None), offer(3, 9, ""), offer(4, None, "text")]
+    inventory.import_rows(store, JOURNEYS, frame(spark, JOURNEYS, journeys))
+    inventory.import_rows(store, OFFERS, frame(spark, OFFERS, offers))
+    assert shuffled_as(written[-1], "payload") == ["string"]
+    assert tuples(store.read(OFFERS)) == offers
+    arrivals = tuples(store.read(OFFERS.in_full), "offer_id", "arrival")
+    assert arrivals == [(1, PAST), (1, PAST), (2, None), (3, None), (4, None)]
