@@ -129,9 +129,12 @@ def _moving_offers(offers: DataFrame, leaving: DataFrame, documents: DataFrame,
     rows = _with_block(rows).repartition(buckets, "block").withColumn("whole", F.coalesce("whole", _sha256()))
     rows = rows.withColumn("short", F.substring(F.coalesce("digest", "whole"), 1, _SHORT_DIGEST_BYTES))
 
-    alike = Window.partitionBy("block", "journey_id", "short").orderBy("whole", "is_offer", "offer_id")
+    # All windows keep to one order. Each further one would sort, and hold, the task's documents once more.
+    order, everything = ("whole", "is_offer", "offer_id"), (Window.unboundedPreceding, Window.unboundedFollowing)
+    journey = Window.partitionBy("block", "journey_id").orderBy("short", *order).rowsBetween(*everything)
+    alike = Window.partitionBy("block", "journey_id", "short").orderBy(*order)
     so_far = alike.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    all_alike = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_alike = alike.rowsBetween(*everything)
     rows = rows.withColumns(
         {
             "held": F.last(F.expr("IF(digest IS NULL, NULL, struct(whole, digest))"), ignorenulls=True).over(so_far),
@@ -139,7 +142,7 @@ def _moving_offers(offers: DataFrame, leaving: DataFrame, documents: DataFrame,
             "is_repeat": F.lag(F.expr("IF(is_offer, whole, NULL)")).over(alike) == F.col("whole"),
         }
     )
-    rows = rows.withColumn("arrival", F.max("arrival").over(Window.partitionBy("block", "journey_id")))
+    rows = rows.withColumn("arrival", F.max("arrival").over(journey))
     return rows.where("is_offer AND arrival IS NOT NULL").selectExpr(
         *(*offers.drop("payload").columns, "block", "arrival"),
         "IF(is_repeat, NULL, payload) AS payload",

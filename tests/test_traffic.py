@@ -41,6 +41,18 @@ def shuffled_as(rows, column):
         return types(rows.select("*")._jdf.queryExecution().executedPlan())
 
 
+def steps_holding(rows, column):
+    """The sorts and shuffles that a column passes, from the last to the first."""
+
+    def steps(node):
+        holds = node.nodeName() in ("Sort", "Exchange") and column in list(node.schema().fieldNames())
+        children = (node.children().apply(place) for place in range(node.children().size()))
+        return [node.nodeName()] * holds + [step for child in children for step in steps(child)]
+
+    with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return steps(rows.select("*")._jdf.queryExecution().executedPlan())
+
+
 def texts_with_one_short_digest():
     seen = {}
     for text in map(str, count()):
@@ -130,6 +142,34 @@ def test_staying_offers_are_shuffled_only_if_the_bitmaps_cannot_place_them(store
     assert tuples(archive.whole_history(store, past)[1].drop("place")) == offers
 
 
+@pytest.fixture
+def hand_over_steps(store, past, monkeypatch):
+    """What the documents of leaving offers pass on their way to the archive, with odd rows among them."""
+    steps, stage = [], archive.bucketed
+
+    def noted(rows, *args, **options):
+        steps.extend(steps_holding(rows, "payload"))
+        return stage(rows, *args, **options)
+
+    monkeypatch.setattr(archive, "bucketed", noted)
+    append(store, JOURNEYS, (1, 1, SEEN, PAST), (1, 1, SEEN, PAST - timedelta(days=1)), (2, 1, SEEN, FUTURE))
+    leaving = [offer(1, 1, "same"), offer(1, 1, "same"), offer(2, 1, None), offer(3, 1, ""), offer(4, 1, "same")]
+    staying = [offer(5, 2, "same"), offer(6, None, "same"), offer(7, 9, None)]
+    append(store, OFFERS, *leaving, *staying)
+    archive.archive_past_journeys(store, past, CUTOFF)
+
+    assert tuples(store.read(OFFERS)) == staying
+    assert tuples(archive.whole_history(store, past)[1].drop("place")) == leaving + staying
+    assert tuples(past.read(PAST_DOCUMENTS), "payload", "arrival") == [
+        (payload, PAST - timedelta(days=1)) for payload in ("", "same")
+    ]
+    return steps
+
+
+def test_leaving_documents_are_sorted_once_after_their_shuffle(hand_over_steps):
+    assert hand_over_steps[:2] == ["Sort", "Exchange"]
+
+
 def test_days_that_are_scattered_over_all_tasks_do_not_count_as_gathered(spark):
     def seen_on(day):
         return spark.range(0, 800, 1, 8).selectExpr(f"timestamp_seconds(86400 * ({day})) AS scrape_ts")
