@@ -121,8 +121,8 @@ def _moving_offers(offers: DataFrame, leaving: DataFrame, documents: DataFrame,
     Whole digests tell documents apart, but they do not compress and would outweigh the rest of an offer. So only
     their first bytes are stored, unless two documents of a journey share those. Archived `documents` keep theirs.
     """
-    # Side by side, the repeats of a document add little to the shuffle.
-    rows = offers.sortWithinPartitions("journey_id").withColumn("is_offer", F.lit(True))
+    # Offers stream into the shuffle. A sort would hold a whole input split decoded, at many times its size on disk.
+    rows = offers.withColumn("is_offer", F.lit(True))
     known = documents.select("journey_id", "digest", _sha256().alias("whole"))
     for facts in (known, leaving.select("journey_id", "arrival")):
         rows = rows.unionByName(facts, allowMissingColumns=True)

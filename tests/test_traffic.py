@@ -170,6 +170,10 @@ def test_leaving_documents_are_sorted_once_after_their_shuffle(hand_over_steps):
     assert hand_over_steps[:2] == ["Sort", "Exchange"]
 
 
+def test_leaving_documents_are_not_held_before_their_shuffle(hand_over_steps):
+    assert hand_over_steps[-1] == "Exchange"
+
+
 def test_days_that_are_scattered_over_all_tasks_do_not_count_as_gathered(spark):
     def seen_on(day):
         return spark.range(0, 800, 1, 8).selectExpr(f"timestamp_seconds(86400 * ({day})) AS scrape_ts")
