@@ -3,13 +3,15 @@
 A neighbour of a neighbour is likely a neighbour. Each pass joins every node's neighbours, in both
 directions, with their vectors, lets them meet each other, and keeps the best that each node has seen
 (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction", 2011). A pass moves at most
-twice the degree in short vectors per node, whatever the size of the table.
+twice the degree in short vectors per node, whatever the size of the table. Links are proposed, merged
+and stored as a list per node, since a row for each would cost Spark far more than scoring them does.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,8 @@ from faretrail.llm import arrays
 from faretrail.llm.tasks import Columns, map_batches, map_groups
 from faretrail.scratch import LoopState, bucketed, staged
 
+_LISTS = "id long, neighbours array<long>, scores array<float>, are_new array<boolean>"
+
 
 @dataclass(frozen=True)
 class NeighbourGraph:
@@ -34,6 +38,33 @@ class NeighbourGraph:
     buckets: int
 
 
+class _Links(NamedTuple):
+    """Links from nodes to their neighbours, one at each place of the arrays."""
+
+    ids: np.ndarray
+    neighbours: np.ndarray
+    scores: np.ndarray
+    are_new: np.ndarray
+
+    def take(self, places: np.ndarray) -> "_Links":
+        return _Links(*(column[places] for column in self))
+
+    def best(self, degree: int) -> "_Links":
+        """Each node's `degree` best in order, ties to the smaller id. A repeated link is new only if it always is."""
+        links = self.take(np.lexsort((self.neighbours, self.ids)))
+        firsts = arrays.run_offsets(links.ids, links.neighbours)[:-1]
+        scores, are_new = np.maximum.reduceat(links.scores, firsts), np.logical_and.reduceat(links.are_new, firsts)
+        links = _Links(links.ids[firsts], links.neighbours[firsts], scores, are_new)
+        nodes, order = arrays.run_offsets(links.ids), np.lexsort((-scores, links.ids))
+        return links.take(order[arrays.ranges(nodes[:-1], np.minimum(np.diff(nodes), degree))])
+
+    def listed(self) -> Columns:
+        """A row for each node. Its links must lie side by side."""
+        nodes = arrays.run_offsets(self.ids)
+        lists = {name: arrays.to_lists(getattr(self, name), nodes) for name in ("neighbours", "scores", "are_new")}
+        return {"id": self.ids[nodes[:-1]], **lists}
+
+
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`id` and `vector`, without those that are null, zero or hold a null or non-finite component.
 
@@ -79,15 +110,16 @@ def build_graph(
     points = staged(map_batches(points, partial(_prepare, blocks, planes), schema), "points")
 
     state = LoopState("neighbours")
-    links = state.replace(_best_links(_introduce(_leaves(points, leaf_size), degree), degree))
+    lists = state.replace(_best_links(_introduce(_leaves(points, leaf_size), degree), degree))
     for _ in range(max_passes):
-        if links.where("is_new").count() <= settled_share * size * degree:
+        if _link_rows(lists).where("is_new").count() <= settled_share * size * degree:
             break
-        proposals = _introduce(_neighbourhoods(points, links, degree), degree)
-        known = links.select("id", "neighbour", "score", F.lit(False).alias("is_new"))
-        links = state.replace(_best_links(known.unionByName(proposals), degree))
+        proposals = _introduce(_neighbourhoods(points, _link_rows(lists), degree), degree)
+        known = lists.drop("are_new").withColumn("is_new", F.lit(False))
+        lists = state.replace(_best_links(known.unionByName(proposals), degree))
 
-    adjacency = _both_ways(links, degree).groupBy("id").agg(F.collect_set("neighbour").alias("neighbours"))
+    links = _both_ways(_link_rows(lists), degree)
+    adjacency = links.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours"))
     nodes = points.join(adjacency, "id", "left")
     nodes = nodes.select("id", "block", "vector", F.coalesce("neighbours", F.array()).alias("neighbours"))
     buckets = min(blocks, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -124,6 +156,13 @@ def _leaves(points: DataFrame, leaf_size: int) -> DataFrame:
     )
 
 
+def _link_rows(lists: DataFrame) -> DataFrame:
+    """A row for each link, with its `rank` among those of its node."""
+    links = lists.select("*", F.posexplode("neighbours").alias("place", "neighbour"))
+    facts = ("scores[place] AS score", "are_new[place] AS is_new", "place + 1 AS rank")
+    return links.selectExpr("id", "neighbour", *facts)
+
+
 def _both_ways(links: DataFrame, degree: int) -> DataFrame:
     """Each node's links, and the `degree` best of those that point to it, so that a hub stays small."""
     turned = links.selectExpr("neighbour AS id", "id AS neighbour", "score", "is_new")
@@ -138,7 +177,7 @@ def _neighbourhoods(points: DataFrame, links: DataFrame, degree: int) -> DataFra
 
 
 def _introduce(members: DataFrame, degree: int) -> DataFrame:
-    schema = "id long, neighbour long, score float"
+    schema = "id long, neighbours array<long>, scores array<float>"
     return map_groups(members, ["group"], ["id"], partial(_propose, degree), schema).withColumn("is_new", F.lit(True))
 
 
@@ -167,9 +206,28 @@ def _propose(degree: int, members: pa.RecordBatch, offsets: np.ndarray) -> Itera
     rows, columns, scores = map(np.concatenate, zip(*proposals))
     is_better = (scores > worst_scores[rows]) | (ids[columns] < worst_ids[rows])
     useful = is_better & (rows != columns) & (is_new[rows] | is_new[columns])
-    yield {"id": ids[rows[useful]], "neighbour": ids[columns[useful]], "score": scores[useful]}
+    # A hub is a member of many groups, but sends on only one list for all of these.
+    yield _Links(ids[rows], ids[columns], scores, np.ones(len(rows), bool)).take(useful).best(degree).listed()
 
 
-def _best_links(links: DataFrame, degree: int) -> DataFrame:
-    distinct = links.groupBy("id", "neighbour").agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
-    return top_per_key(distinct, ["id"], [F.desc("score"), "neighbour"], degree, "rank")
+def _best_links(lists: DataFrame, degree: int) -> DataFrame:
+    """Merge each node's lists into one. The links it has come last, so none is dropped and then taken for new."""
+    in_turn = lists.repartition("id").sortWithinPartitions("id", F.desc("is_new"))
+    return map_batches(in_turn, partial(_merge, degree), _LISTS)
+
+
+def _merge(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Only the best links of a batch's last node are carried over, however many lists that node has."""
+    unfinished = None
+    for batch in filter(len, batches):
+        neighbours, offsets = arrays.from_lists(batch["neighbours"])
+        rows, is_new = arrays.owners_of(offsets), batch["is_new"].to_numpy(zero_copy_only=False)
+        links = _Links(batch["id"].to_numpy()[rows], neighbours, batch["scores"].flatten().to_numpy(), is_new[rows])
+        if unfinished is not None:
+            links = _Links(*map(np.concatenate, zip(unfinished, links)))
+        links = links.best(degree)
+        is_last = links.ids == links.ids[-1]
+        yield links.take(~is_last).listed()
+        unfinished = links.take(is_last)
+    if unfinished is not None:
+        yield unfinished.listed()

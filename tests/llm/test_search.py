@@ -5,11 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from faretrail.llm import graph_search
+from faretrail.llm import graph_search, neighbour_graph
 from faretrail.llm.exact_search import quantized, top_inner_products
 from faretrail.llm.graph_search import recall, search_exactly, search_graph, search_to_recall
 from faretrail.llm.neighbour_graph import build_graph
-from tests.building import frame, records, tuples
+from tests.building import configured, frame, records, tuples
 
 UNUSABLE = [None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
 
@@ -101,3 +101,35 @@ def test_a_hop_shuffles_only_its_requests_and_stays_right_if_the_sides_do_not_li
         assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
         assert plan.index("Union") < plan.index("Exchange") < plan.index("frontier")
     assert hops and found == tuples(search_exactly(replace(graph, buckets=graph.buckets + 1), queries, 3))
+
+
+def test_lists_of_links_are_merged_in_one_shuffle_also_for_a_hub_that_spans_many_batches(spark):
+    numbers = np.random.default_rng(4)
+    lists = [
+        (node, numbers.choice(30, 4, replace=False).tolist(), (numbers.integers(-4, 5, 4) / 4).tolist(), place > 0)
+        for node, count in ((-1, 1), (0, 60), (1, 2), (2, 5))
+        for place in range(count)
+    ]
+    rows = spark.createDataFrame(lists, "id long, neighbours array<long>, scores array<float>, is_new boolean")
+    merged = neighbour_graph._best_links(rows, 6)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+    best = {}
+    for node, neighbours, scores, is_new in lists:
+        for neighbour, score in zip(neighbours, scores):
+            highest, was_new = best.setdefault(node, {}).get(neighbour, (score, True))
+            best[node][neighbour] = max(highest, score), was_new and is_new
+    expected = [
+        (node, neighbour, *links[neighbour], rank)
+        for node, links in best.items()
+        for rank, neighbour in enumerate(sorted(links, key=lambda other: (-links[other][0], other))[:6], 1)
+    ]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert tuples(neighbour_graph._link_rows(merged)) == sorted(expected)
+
+
+@pytest.mark.parametrize("others", [[], [(2, [0.0, 1.0])]], ids=["alone", "pair"])
+def test_odd_and_repeated_rows_get_no_links(spark, others):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 1.0]), *enumerate(UNUSABLE, 3), *others]
+    nodes = build_graph(vectors(spark, rows), degree=1).nodes
+    assert tuples(nodes, "id", "neighbours") == ([(1, [2]), (2, [1])] if others else [(1, [])])
