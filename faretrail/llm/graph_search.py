@@ -109,7 +109,7 @@ class _Searches:
         # Ids are hashed to blocks, so a block rarely holds twice its share of a beam.
         per_block = min(width, 2 * width // graph.blocks + answer_size)
         while not (active := searches.where(F.size("frontier") > 0)).isEmpty():
-            replies = _visit(graph, _requests(graph, active), partial(_answer, per_block, entries))
+            replies = _visit(graph, _requests(graph, active, width), partial(_answer, per_block, entries))
             searches, entries = self._state.replace(_advance(searches, replies, answer_size, width, patience)), 0
         self._beams = searches
         return self._answers()
@@ -129,6 +129,7 @@ def search_exactly(graph: NeighbourGraph, queries: DataFrame, count: int) -> Dat
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(graph.blocks - 1))).alias("block"),
         F.col("id").alias("query_id"),
         "vector",
+        F.lit(np.inf).alias("reach"),
         F.array().cast("array<long>").alias("wanted"),
     )
     replies = _visit(graph, requests, partial(_answer, count + 1, sys.maxsize))
@@ -143,10 +144,15 @@ def recall(found: DataFrame, expected: DataFrame) -> float:
     return join_on_group(expected, found, ["query_id", "id"], "left_semi").count() / total if total else 1.0
 
 
-def _requests(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
-    """One row for each search and each block that holds some of its frontier."""
-    schema = "block long, query_id long, vector array<double>, wanted array<long>"
-    return map_batches(searches.select("query_id", "vector", "frontier"), partial(_route, graph.blocks), schema)
+def _requests(graph: NeighbourGraph, searches: DataFrame, width: int) -> DataFrame:
+    """One row for each search and each block that holds some of its frontier.
+
+    A node farther than the last of a full beam cannot enter it. That distance is the request's `reach`.
+    """
+    reach = F.coalesce(F.get("found.distance", width - 1), F.lit(np.inf))
+    asking = searches.select("query_id", "vector", reach.alias("reach"), "frontier")
+    schema = "block long, query_id long, vector array<double>, reach double, wanted array<long>"
+    return map_batches(asking, partial(_route, graph.blocks), schema)
 
 
 def _visit(graph: NeighbourGraph, requests: DataFrame, answer: _Answer) -> DataFrame:
@@ -171,7 +177,7 @@ def _route(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             order = np.argsort(cells)
             runs = arrays.run_offsets(cells[order])
             askers, targets = np.divmod(cells[order[runs[:-1]]], blocks)
-            carried = {name: searches[name].take(askers) for name in ("query_id", "vector")}
+            carried = {name: searches[name].take(askers) for name in ("query_id", "vector", "reach")}
             yield {"block": targets, **carried, "wanted": arrays.to_lists(wanted[order], runs)}
 
 
@@ -190,18 +196,20 @@ def _serve(answer: _Answer, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
 
 
 def _answer(limit: int, entries: int, nodes: pa.RecordBatch, requests: pa.RecordBatch) -> Iterator[Columns]:
-    """For each request, the `limit` nearest among the nodes it wants and the block's first `entries`."""
+    """For each request, the `limit` nearest within reach among the nodes it wants and the block's first `entries`."""
     dimensions = max(pc.max(side["vector"].value_lengths()).as_py() for side in (nodes, requests))
     ids, units = nodes["id"].to_numpy(), unit_vectors(nodes["vector"], dimensions)
     for start in range(0, len(requests), _QUERIES_AT_ONCE):
         asking = requests.slice(start, _QUERIES_AT_ONCE)
         wanted, offsets = arrays.from_lists(asking["wanted"])
         places, distances = [], []
-        for query, frontier in zip(unit_vectors(asking["vector"], dimensions), np.split(wanted, offsets[1:-1])):
+        queries, frontiers = unit_vectors(asking["vector"], dimensions), np.split(wanted, offsets[1:-1])
+        for query, frontier, reach in zip(queries, frontiers, asking["reach"].to_numpy()):
             rows = np.minimum(np.searchsorted(ids, frontier), len(ids) - 1)
             rows = np.union1d(rows[ids[rows] == frontier], np.arange(min(entries, len(ids))))
             negated = -np.einsum("ij,j->i", units[rows], query)
             nearest = np.argsort(negated, kind="stable")[:limit]
+            nearest = nearest[negated[nearest] <= reach]
             places.append(rows[nearest])
             distances.append(negated[nearest])
         chosen = np.concatenate(places)

@@ -1,6 +1,7 @@
 """Vector searches, against brute force."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -133,3 +134,21 @@ def test_odd_and_repeated_rows_get_no_links(spark, others):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 1.0]), *enumerate(UNUSABLE, 3), *others]
     nodes = build_graph(vectors(spark, rows), degree=1).nodes
     assert tuples(nodes, "id", "neighbours") == ([(1, [2]), (2, [1])] if others else [(1, [])])
+
+
+@pytest.mark.parametrize(
+    ("beam", "expected"),
+    [([], [1, 2, 3]), ([-2.0], [1, 2, 3]), ([-1.0, 0.0], [1, 2]), ([-2.0, -2.0], [])],
+    ids=["empty", "with room", "tie with the last", "out of reach"],
+)
+def test_a_block_sends_back_only_nodes_that_can_enter_the_beam(spark, beam, expected):
+    rows = [(1, 0, [1.0, 0.0], [2]), (2, 0, [0.0, 1.0], []), (3, 0, [-1.0, 0.0], [1])]
+    nodes = spark.createDataFrame(rows, "id long, block long, vector array<double>, neighbours array<long>")
+    graph = neighbour_graph.NeighbourGraph(nodes, blocks=1, buckets=1)
+    searches = spark.createDataFrame(
+        [(7, [1.0, 0.0], [(distance, 9, []) for distance in beam], [1, 2, 3, 3, 8])],
+        f"query_id long, vector array<double>, found {graph_search._FOUND}, frontier array<long>",
+    )
+    requests = graph_search._requests(graph, searches, width=2)
+    replies = graph_search._visit(graph, requests, partial(graph_search._answer, 3, 0))
+    assert tuples(replies.select("found.id")) == [(expected,)]
