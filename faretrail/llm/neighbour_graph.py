@@ -114,11 +114,11 @@ def build_graph(
     for _ in range(max_passes):
         if _link_rows(lists).where("is_new").count() <= settled_share * size * degree:
             break
-        proposals = _introduce(_neighbourhoods(points, _link_rows(lists), degree), degree)
+        proposals = _introduce(_neighbourhoods(points, lists, degree), degree)
         known = lists.drop("are_new").withColumn("is_new", F.lit(False))
         lists = state.replace(_best_links(known.unionByName(proposals), degree))
 
-    links = _both_ways(_link_rows(lists), degree)
+    links = _both_ways(lists, degree)
     adjacency = links.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours"))
     nodes = points.join(adjacency, "id", "left")
     nodes = nodes.select("id", "block", "vector", F.coalesce("neighbours", F.array()).alias("neighbours"))
@@ -163,15 +163,24 @@ def _link_rows(lists: DataFrame) -> DataFrame:
     return links.selectExpr("id", "neighbour", *facts)
 
 
-def _both_ways(links: DataFrame, degree: int) -> DataFrame:
-    """Each node's links, and the `degree` best of those that point to it, so that a hub stays small."""
+def _both_ways(lists: DataFrame, degree: int) -> DataFrame:
+    """Each node's links, and the `degree` best of those that point to it, so that a hub stays small.
+
+    Near nodes often point to each other. Such a link is repeated only if it is new just as an incoming one.
+    """
+    links = _link_rows(lists)
     turned = links.selectExpr("neighbour AS id", "id AS neighbour", "score", "is_new")
-    return links.unionByName(top_per_key(turned, ["id"], [F.desc("score"), "neighbour"], degree, "rank"))
+    incoming = top_per_key(turned, ["id"], [F.desc("score"), "neighbour"], degree, "rank")
+    incoming = incoming.join(lists.drop("scores"), "id", "left")
+    own_is_new = F.expr("get(are_new, int(array_position(neighbours, neighbour)) - 1)")
+    further = incoming.where(own_is_new.isNull() | (F.col("is_new") & ~own_is_new))
+    return links.unionByName(further.select(links.columns))
 
 
-def _neighbourhoods(points: DataFrame, links: DataFrame, degree: int) -> DataFrame:
+def _neighbourhoods(points: DataFrame, lists: DataFrame, degree: int) -> DataFrame:
     """The neighbours of each node as a group, each with the worst link that a proposal must beat."""
-    members = _both_ways(links, degree).selectExpr("id AS group", "neighbour AS id", "is_new")
+    links = _link_rows(lists)
+    members = _both_ways(lists, degree).selectExpr("id AS group", "neighbour AS id", "is_new")
     worst = links.where(F.col("rank") == degree).selectExpr("id", "score AS worst_score", "neighbour AS worst_id")
     return join_on_group(members, points.select("id", "code").join(worst, "id", "left"), ["id"])
 

@@ -129,6 +129,19 @@ def test_lists_of_links_are_merged_in_one_shuffle_also_for_a_hub_that_spans_many
         assert tuples(neighbour_graph._link_rows(merged)) == sorted(expected)
 
 
+def test_a_mutual_link_is_repeated_only_if_its_incoming_side_alone_is_new(spark):
+    rows = [
+        (1, [2, 3, 4, 5], [0.9, 0.8, 0.7, 0.6], [True, False, False, True]),
+        (2, [1], [0.9], [True]),
+        (3, [1], [0.8], [False]),
+        (4, [1], [0.7], [True]),
+        (6, [], [], []),
+    ]
+    links = neighbour_graph._both_ways(spark.createDataFrame(rows, neighbour_graph._LISTS), 4)
+    own = [(node, *link) for node, neighbours, _, are_new in rows for link in zip(neighbours, are_new)]
+    assert tuples(links, "id", "neighbour", "is_new") == sorted([*own, (1, 4, True), (5, 1, True)])
+
+
 @pytest.mark.parametrize("others", [[], [(2, [0.0, 1.0])]], ids=["alone", "pair"])
 def test_odd_and_repeated_rows_get_no_links(spark, others):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 1.0]), *enumerate(UNUSABLE, 3), *others]
