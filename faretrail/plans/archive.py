@@ -82,7 +82,7 @@ def archive_past_journeys(store: Store, archive: Store, cutoff: datetime) -> Non
 
 
 def _staying_offers(offers: DataFrame, leaving: DataFrame, staying: DataFrame) -> DataFrame:
-    """The offers that stay, gathered by day. If they lie by day already, hardly any is shuffled.
+    """The offers that stay, gathered by day. If they lie by day in small tasks already, hardly any is shuffled.
 
     A bitmap of the leaving journeys lets most staying offers through. A second one, of the staying journeys
     that the first mistakes for leaving, finds the rest. Only what both mark needs the exact join.
@@ -91,7 +91,7 @@ def _staying_offers(offers: DataFrame, leaving: DataFrame, staying: DataFrame) -
     marked, sure = sift(offers, leaving, key)
     mistaken, _ = sift(staying, leaving, key)
     rest = sift(marked, mistaken, key)[0].join(leaving, key, "left_anti")
-    if lies_by_day(offers, OFFERS):
+    if lies_by_day(sure, OFFERS):
         return sure.unionByName(gathered_by_day(rest, OFFERS))
     return gathered_by_day(sure.unionByName(rest), OFFERS)
 

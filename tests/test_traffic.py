@@ -182,6 +182,25 @@ def test_days_that_are_scattered_over_all_tasks_do_not_count_as_gathered(spark):
     assert not tables.lies_by_day(seen_on("id % 20"), OFFERS)
 
 
+@pytest.mark.parametrize(("rows_per_task", "is_shuffled"), [(4, True), (5, False)])
+def test_staying_offers_are_shuffled_only_if_a_task_has_too_many_to_sort(
+    spark, monkeypatch, rows_per_task, is_shuffled
+):
+    staying = [offer(1, 2, "twice"), offer(1, 2, "twice"), offer(2, 2, None), offer(3, None, ""), offer(4, 9, "text")]
+    offers = frame(spark, OFFERS, [*staying, offer(5, 1, "leaves")]).repartition(1)
+    shuffled = []
+
+    def counted(rows, table):
+        shuffled.extend(tuples(rows.select(*table.columns)))
+        return tables.gathered_by_day(rows, table)
+
+    monkeypatch.setattr(archive, "gathered_by_day", counted)
+    monkeypatch.setattr(tables, "_ROWS_PER_TASK", rows_per_task)
+    journeys = (spark.createDataFrame(ids, "journey_id long") for ids in ([(1,)], [(2,), (9,), (None,)]))
+    assert tuples(archive._staying_offers(offers, *journeys).select(*OFFERS.columns)) == staying
+    assert shuffled == (staying if is_shuffled else [])
+
+
 def test_holdings_are_counted_without_shuffling_documents(store, past):
     append(store, JOURNEYS, (1, 1, SEEN, PAST), (2, 1, SEEN, FUTURE))
     append(store, OFFERS, offer(1, 1, "é"), offer(2, 1, "é"), offer(3, 1, None), offer(4, 2, "abc"), offer(5, 2, ""))
